@@ -1,0 +1,104 @@
+"""A Parquet table in which a batch replaces the rows of some keys and rewrites no others."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import lookup_join
+from tillhouse.session import local_frame
+
+COMPACT_EVERY = 16
+
+
+class KeyedTable:
+    """A table with numbered versions, of which each is written once the one before it is final.
+
+    Most versions are a small folder with the new rows and a marker per replaced key; a read hides
+    older rows behind those markers. Every ``compact_every``-th version, 0 included, holds the whole
+    table. Writing a version again is harmless, which is what makes a failed batch safe to repeat.
+    Folders are reused in rotation, so the table's size on disk stays bounded. Null is a key too.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        compact_every: int = COMPACT_EVERY,
+    ):
+        self._spark = spark
+        self._folder = folder
+        self._keys = list(keys)
+        self._period = compact_every if keys else 1
+        self._columns = StructType.fromDDL(schema).names
+        self._stored_schema = f"{schema}, _version bigint, _is_row boolean, _is_marker boolean"
+
+    def read(self, version: int, only: DataFrame | None = None) -> DataFrame:
+        """The rows as of a version; none before version 0.
+
+        ``only`` narrows them to those that equal one of its rows in the columns that it has.
+        """
+        first = version - version % self._period
+        stored = self._scan(first, version)
+        rows = stored.where("_is_row")
+        if only is not None:
+            wanted = F.struct(*only.columns).alias("_wanted")
+            rows = lookup_join(rows.select("*", wanted), only.select(wanted), "_wanted", "left_semi")
+        if version > max(first, 0):
+            key = F.struct(*self._keys)
+            markers = self._scan(first + 1, version).where("_is_marker")
+            markers = markers.select(key.alias("_key"), F.col("_version").alias("_replaced_in"))
+            replaced = (key == F.col("_key")) & (F.col("_version") < F.col("_replaced_in"))
+            rows = rows.join(markers, replaced, "left_anti")
+        return rows.select(*self._columns)
+
+    def written_in(self, version: int) -> DataFrame:
+        """The rows that a version brought."""
+        stored = self._scan(version, version)
+        return stored.where(F.col("_is_row") & (F.col("_version") == version)).select(*self._columns)
+
+    def overwrite(self, version: int, rows: DataFrame) -> None:
+        """Store the whole table: as version 0, or as any version of a table without keys."""
+        if version % self._period:
+            raise ValueError(f"version {version} of {self._folder} can only hold changes")
+        self._write(version, [_stamped(rows, version, is_row=True)])
+
+    def upsert(self, version: int, rows: DataFrame) -> None:
+        """Put each row in the place of all rows with its key. A key may come only once."""
+        self._patch(version, rows, [_stamped(rows, version, is_row=True, is_marker=True)])
+
+    def replace(self, version: int, keys: DataFrame, rows: DataFrame) -> None:
+        """Give the distinct ``keys`` these rows in place of theirs. A key may get many, or none."""
+        parts = [_stamped(rows, version, is_row=True), _stamped(keys, version, is_marker=True)]
+        self._patch(version, keys, parts)
+
+    def _patch(self, version: int, keys: DataFrame, parts: list[DataFrame]) -> None:
+        if version and version % self._period == 0:
+            key = F.struct(*self._keys).alias("_key")
+            earlier = self.read(version - 1).select("*", key)
+            kept = lookup_join(earlier, keys.select(key), "_key", "left_anti")
+            parts = [*parts, _stamped(kept, version - 1, is_row=True)]
+        self._write(version, parts)
+
+    def _write(self, version: int, parts: list[DataFrame]) -> None:
+        fields = StructType.fromDDL(self._stored_schema)
+        rows = union_all(parts).select(*(F.col(field.name).cast(field.dataType) for field in fields))
+        rows.write.mode("overwrite").parquet(self._path(version))
+
+    def _scan(self, first: int, last: int) -> DataFrame:
+        if last < 0:
+            return local_frame(self._spark, [], self._stored_schema)
+        paths = map(self._path, range(first, last + 1))
+        return self._spark.read.schema(self._stored_schema).parquet(*paths)
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/slot-{version % (2 * self._period)}"
+
+
+def _stamped(df: DataFrame, version: int, is_row: bool = False, is_marker: bool = False):
+    stamps = {"_version": version, "_is_row": is_row, "_is_marker": is_marker}
+    return df.withColumns({name: F.lit(value) for name, value in stamps.items()})
