@@ -45,7 +45,8 @@ def customer_value(orders: DataFrame, order_items: DataFrame, n_tiers: int = 5)
     customers = customer_activity(orders, order_items)
     n_customers = customers.count()
     last_places = [-(-n_customers * tier // n_tiers) for tier in range(1, n_tiers)]
-    ranked = number_rows(customers.select("revenue", "customer_id"), F.desc("revenue"), "customer_id")
+    revenues = customers.select("revenue", "customer_id")
+    ranked = number_rows(revenues, F.desc("revenue"), "customer_id")
     cuts = dict(ranked.where(F.col("position").isin(last_places)).drop("customer_id").collect())
     passed = ((F.col("revenue") < F.lit(cuts.get(place))).cast("int") for place in last_places)
     return customers.withColumn("tier", sum(passed, F.lit(1)))

@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     parser = _parser()
     args = parser.parse_args(arguments)
-    reads_sources = args.command in ("ingest", "refresh") and not getattr(args, "skip_ingest", False)
+    reads_sources = args.command == "ingest" or (args.command == "refresh" and not args.skip_ingest)
     if reads_sources and not args.csv:
         parser.error("--csv is needed to read the sources")
     logging.basicConfig(format="%(levelname)s %(message)s")

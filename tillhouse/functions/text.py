@@ -38,7 +38,7 @@ def parse_integer(text: Column) -> Column:
 def parse_number(text: Column, data_type: str = "double") -> Column:
     """An optional sign, up to nine digits and an optional fraction; null for other text.
 
-    Outer spaces are allowed. A decimal ``data_type`` rounds halves away from zero.
+    Outer spaces are allowed. For a decimal ``data_type``, halves are rounded away from zero.
     """
     return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
 

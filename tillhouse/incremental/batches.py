@@ -49,11 +49,10 @@ class BatchLog:
         return True
 
 
-def arrival_batches(
-    feeds: Mapping[str, DataFrame], count: int
-) -> dict[str, dict[str, DataFrame]]:
+def arrival_batches(feeds: Mapping[str, DataFrame], count: int) -> dict[str, dict[str, DataFrame]]:
     """Cut feeds into up to ``count`` equal spans of ``received_at``, named by their limits."""
-    arrivals = union_all(feed.select(F.unix_micros("received_at").alias("at")) for feed in feeds.values())
+    arrival = F.unix_micros("received_at").alias("at")
+    arrivals = union_all(feed.select(arrival) for feed in feeds.values())
     batches = {}
     for start, end in equal_spans(*arrivals.agg(F.min("at"), F.max("at")).first(), count):
         since, until = (_EPOCH + timedelta(microseconds=limit) for limit in (start, end))

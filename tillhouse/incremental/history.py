@@ -13,6 +13,7 @@ from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.running import Running, with_running
 from tillhouse.schema import DELETE, INSERT, feed_schema
 
+_FEED_SCHEMA = feed_schema("customers")
 _HISTORY_SCHEMA = (
     "customer_id bigint, version int, country string, segment string,"
     " valid_from timestamp, valid_to timestamp, is_current boolean"
@@ -23,7 +24,8 @@ _STRETCH = timedelta(hours=6)
 
 
 def _along_time(changes: DataFrame, order: list[str], **columns: Running) -> DataFrame:
-    return with_running(changes, ["customer_id"], order, time_slot("changed_at", _STRETCH), **columns)
+    slot = time_slot("changed_at", _STRETCH)
+    return with_running(changes, ["customer_id"], order, slot, **columns)
 
 
 def customer_versions(changes: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ class CustomerHistoryJob:
 
     def __init__(self, spark: SparkSession, root: str):
         self.log = BatchLog(spark, root)
-        self._changes = KeyedTable(spark, f"{root}/changes", feed_schema("customers"), ["change_id"])
+        self._changes = KeyedTable(spark, f"{root}/changes", _FEED_SCHEMA, ["change_id"])
         self._history = KeyedTable(spark, f"{root}/history", _HISTORY_SCHEMA, ["customer_id"])
 
     def apply(self, batch: str, changes: DataFrame) -> bool:

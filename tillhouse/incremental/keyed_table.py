@@ -47,7 +47,8 @@ class KeyedTable:
         rows = stored.where("_is_row")
         if only is not None:
             wanted = F.struct(*only.columns).alias("_wanted")
-            rows = lookup_join(rows.select("*", wanted), only.select(wanted), "_wanted", "left_semi")
+            rows = rows.select("*", wanted)
+            rows = lookup_join(rows, only.select(wanted), "_wanted", "left_semi")
         if version > max(first, 0):
             key = F.struct(*self._keys)
             markers = self._scan(first + 1, version).where("_is_marker")
@@ -58,8 +59,8 @@ class KeyedTable:
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that a version brought."""
-        stored = self._scan(version, version)
-        return stored.where(F.col("_is_row") & (F.col("_version") == version)).select(*self._columns)
+        rows = self._scan(version, version).where("_is_row")
+        return rows.where(F.col("_version") == version).select(*self._columns)
 
     def overwrite(self, version: int, rows: DataFrame) -> None:
         """Store the whole table: as version 0, or as any version of a table without keys."""
@@ -86,8 +87,8 @@ class KeyedTable:
 
     def _write(self, version: int, parts: list[DataFrame]) -> None:
         fields = StructType.fromDDL(self._stored_schema)
-        rows = union_all(parts).select(*(F.col(field.name).cast(field.dataType) for field in fields))
-        rows.write.mode("overwrite").parquet(self._path(version))
+        declared = (F.col(field.name).cast(field.dataType) for field in fields)
+        union_all(parts).select(*declared).write.mode("overwrite").parquet(self._path(version))
 
     def _scan(self, first: int, last: int) -> DataFrame:
         if last < 0:

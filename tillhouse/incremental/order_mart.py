@@ -47,11 +47,14 @@ class OrderMartJob:
 
     def _apply(self, version: int, changes: Mapping[str, DataFrame]) -> None:
         tables = self._sources
-        merged = concurrently(self._spark, lambda name: tables[name].merge(version, changes[name]), FEEDS)
+        merged = concurrently(
+            self._spark, lambda name: tables[name].merge(version, changes[name]), FEEDS
+        )
         affected = store(self._affected_orders(version, merged), f"{self._root}/_work/order_ids")
         orders = store(tables["orders"].rows(version, only=affected), f"{self._root}/_work/orders")
+        buyers = orders.select("customer_id").distinct()
         rebuilt = orders_summary(
-            customers=tables["customers"].rows(version, only=orders.select("customer_id").distinct()),
+            customers=tables["customers"].rows(version, only=buyers),
             products=tables["products"].rows(0),
             orders=orders,
             order_items=tables["order_items"].rows(version, only=affected.dropna()),

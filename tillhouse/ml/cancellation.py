@@ -59,7 +59,8 @@ def _with_lean(orders: DataFrame, history: DataFrame, leave_own_out: bool) -> Da
         settled, cancelled = settled - 1, cancelled - F.col("label")
     rate = (cancelled + PRIOR_ORDERS * shop_rate) / (settled + PRIOR_ORDERS)
     lean = F.log(rate / (1 - rate)) - F.log(shop_rate / (1 - shop_rate))
-    return lookup_join(orders, history, "customer_id").withColumn("customer_lean", F.zeroifnull(lean))
+    with_record = lookup_join(orders, history, "customer_id")
+    return with_record.withColumn("customer_lean", F.zeroifnull(lean))
 
 
 @dataclass(frozen=True)
@@ -107,8 +108,7 @@ class CancellationModel:
 def score_quality(scores: DataFrame) -> dict[str, float | None]:
     """How well the risks of the labelled orders rank them and match their rate of cancellation."""
     labelled = scores.dropna(subset="label")
-    means = labelled.agg(F.avg("label").alias("mean_label"), F.avg("risk").alias("mean_risk")).first()
-    if means.mean_label is None:
-        return means.asDict() | {"area_under_roc": None}
+    mean_label, mean_risk = labelled.agg(F.avg("label"), F.avg("risk")).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
-    return means.asDict() | {"area_under_roc": evaluator.evaluate(labelled)}
+    area = None if mean_label is None else evaluator.evaluate(labelled)
+    return {"mean_label": mean_label, "mean_risk": mean_risk, "area_under_roc": area}

@@ -43,7 +43,8 @@ def forecast(series: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
 
 def forecast_errors(tested: DataFrame) -> dict[str, float | None]:
     """The mean absolute error of the forecast and of the baseline in a :func:`backtest`."""
-    errors = (F.avg(F.abs(F.col(name) - F.col("actual"))).alias(name) for name in ("forecast", "baseline"))
+    actual = F.col("actual")
+    errors = (F.avg(F.abs(F.col(name) - actual)).alias(name) for name in ("forecast", "baseline"))
     return tested.agg(*errors).first().asDict()
 
 

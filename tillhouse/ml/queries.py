@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's standardized recency, orders and revenue, and one of five learned segments."""
+    """Each customer's standardized recency, orders and revenue, and their learned segment."""
     customers = customer_activity(**read_sources(spark, data_dir, "orders", "order_items"))
     folder = scratch_folder(spark, "model")
     Segmentation.fit(customers).save(spark, folder)

@@ -4,7 +4,7 @@ Only a product's closest neighbours and the best sellers are scored for a custom
 grows with the purchases and not with customers times products.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
@@ -71,8 +71,9 @@ class Recommender:
         """
         offers = {"recommended": recommended, "best_sellers": self.best_sellers}
         lists = {**offers, "owned": self._owned, "later": later}
-        marked = union_all(rows.select(*_PAIR, F.lit(1).alias(name)) for name, rows in lists.items())
-        pairs = marked.groupBy(*_PAIR).agg(*((F.count(name) > 0).alias(name) for name in lists))
+        marked = (rows.select(*_PAIR, F.lit(1).alias(name)) for name, rows in lists.items())
+        is_listed = ((F.count(name) > 0).alias(name) for name in lists)
+        pairs = union_all(marked).groupBy(*_PAIR).agg(*is_listed)
         new = F.col("later") & ~F.col("owned")
         customers = pairs.groupBy("customer_id").agg(
             (F.bool_or("owned") & F.bool_or(new)).alias("counts"),
@@ -85,16 +86,18 @@ class Recommender:
         """Per product, those most often in the same order. Decimal confidences add up exactly."""
         members = self._training.select("order_id", "product_id").distinct().toDF("basket", "item")
         pairs = frequent_pairs(materialize(members), MIN_SHARED_ORDERS)
-        directions = (
-            F.struct(
+
+        def direction(one: str, other: str) -> Column:
+            confidence = F.col("n_both") / (F.col(f"n_{one}") + SHRINKAGE)
+            return F.struct(
                 F.col(f"item_{one}").alias("product_id"),
                 F.col(f"item_{other}").alias("neighbour"),
-                (pairs.n_both / (pairs[f"n_{one}"] + SHRINKAGE)).cast("decimal(8,7)").alias("confidence"),
+                confidence.cast("decimal(8,7)").alias("confidence"),
             )
-            for one, other in ("ab", "ba")
-        )
-        links = pairs.select(F.inline(F.array(*directions)))
-        closest = top_per_group(links, ["product_id"], [F.desc("confidence"), "neighbour"], NEIGHBOURS)
+
+        links = pairs.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))
+        closest_first = [F.desc("confidence"), "neighbour"]
+        closest = top_per_group(links, ["product_id"], closest_first, NEIGHBOURS)
         return materialize(closest.drop("position"))
 
     def _best_sellers_not_owned(self) -> DataFrame:

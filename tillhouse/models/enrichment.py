@@ -10,15 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_malformed, is_text, parse_date, parse_number
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup_join
-from tillhouse.schema import MONEY
+from tillhouse.schema import MONEY, SOURCES
 
+ORDER_COLUMNS = tuple(SOURCES["orders"])
+LINE_COLUMNS = tuple(SOURCES["order_items"])
 ENRICHED_ORDER_COLUMNS = (
-    "order_id",
-    "customer_id",
-    "store_id",
-    "order_date",
-    "status",
+    *ORDER_COLUMNS,
     "customer_country",
     "customer_segment",
     "customer_signup_date",
@@ -88,39 +87,41 @@ def orders_enriched(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "customer_id",
         *(F.col(name).alias(f"customer_{name}") for name in ("country", "segment", "signup_date")),
     )
-    own = orders.select("order_id", "customer_id", "store_id", "order_date", "status")
-    return lookup_join(own, attributes, "customer_id").select(*ENRICHED_ORDER_COLUMNS)
+    joined = lookup_join(orders.select(*ORDER_COLUMNS), attributes, "customer_id")
+    return joined.select(*ENRICHED_ORDER_COLUMNS)
 
 
-def order_items_enriched(order_items: DataFrame, products: DataFrame) -> DataFrame:
-    """Every line with its total and its product's name and category; null if unknown."""
+def _with_product(order_items: DataFrame, products: DataFrame) -> DataFrame:
     attributes = products.select(
         "product_id", *(F.col(name).alias(f"product_{name}") for name in ("name", "category"))
     )
-    own = order_items.select("item_id", "order_id", "product_id", "quantity", "unit_price")
-    joined = lookup_join(own, attributes, "product_id")
-    return joined.withColumn("total_price", line_total(joined)).select(*ENRICHED_LINE_COLUMNS)
+    joined = lookup_join(order_items.select(*LINE_COLUMNS), attributes, "product_id")
+    return joined.withColumn("total_price", line_total(joined))
 
 
-def orders_with_items(enriched_orders: DataFrame, enriched_lines: DataFrame) -> DataFrame:
-    """The line-level detail behind the order mart: one row per order and line.
+def order_items_enriched(order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Every line with its total and its product's name and category; null if unknown."""
+    return _with_product(order_items, products).select(*ENRICHED_LINE_COLUMNS)
+
+
+def orders_with_items(
+    customers: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame
+) -> DataFrame:
+    """The line-level detail behind the order mart: one row per enriched order and line.
 
     An order without lines gives one row with ``has_line`` false; a line without an order is lost.
     A left join could not split an order that has a large share of all lines, so the matches are
     found from the side of the lines and the orders without any are added.
     """
-    orders = enriched_orders.select(
-        "order_id", "order_date", "status", "customer_country", "customer_segment"
-    )
+    heads = ["order_id", "order_date", "status", "customer_country", "customer_segment"]
     details = ["product_id", "product_category", "quantity", "total_price"]
-    lines = enriched_lines.select("order_id", *details)
-    matched = lookup_join(lines, orders, "order_id", "inner")
-    empty = lookup_join(orders, lines.select("order_id").distinct(), "order_id", "left_anti")
-    return (
-        matched.withColumn("has_line", F.lit(True))
-        .unionByName(empty.withColumn("has_line", F.lit(False)), allowMissingColumns=True)
-        .select(*orders.columns, "has_line", *details)
-    )
+    enriched = orders_enriched(orders, customers)
+    lines = _with_product(order_items, products)
+    matched = lookup_join(lines, enriched.select(*heads), "order_id", "inner", LINE_COLUMNS)
+    ordered = order_items.select("order_id").distinct()
+    empty = lookup_join(enriched, ordered, "order_id", "left_anti", ORDER_COLUMNS)
+    detail = union_all([matched.withColumn("has_line", F.lit(True)), empty])
+    return detail.fillna(False, "has_line").select(*heads, "has_line", *details)
 
 
 def both_enrichments(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -10,10 +10,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.enrichment import line_total, order_day
+from tillhouse.models.enrichment import LINE_COLUMNS, ORDER_COLUMNS, line_total, order_day
 from tillhouse.operators.frames import sum_or_zero
 from tillhouse.operators.joins import lookup_join
-from tillhouse.schema import MONEY_TOTAL, SOURCES
+from tillhouse.schema import MONEY_TOTAL
 
 ORDER_MART = "mart_orders_summary"
 CATEGORY_MART = "mart_revenue_by_category"
@@ -39,7 +39,7 @@ def weighted_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.col("country").alias("customer_country"),
         F.col("segment").alias("customer_segment"),
     ).agg(F.count("*").alias("weight"))
-    return _weigh(orders.select(*SOURCES["orders"]), weights, "customer_id")
+    return _weigh(orders.select(*ORDER_COLUMNS), weights, "customer_id")
 
 
 def weighted_lines(lines: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
@@ -61,7 +61,7 @@ def enriched_line_totals(order_items: DataFrame, products: DataFrame) -> DataFra
     No product attribute is needed, so only the few repeated product ids are looked up.
     """
     weights = products.groupBy("product_id").agg(F.count("*").alias("weight"))
-    lines = order_items.select(*SOURCES["order_items"])
+    lines = order_items.select(*LINE_COLUMNS)
     weight = F.col("weight")
     return (
         _weigh(lines, weights.where(weight > 1), "product_id")
@@ -107,7 +107,7 @@ def revenue_by_category(order_items: DataFrame, products: DataFrame) -> DataFram
 
     Orders are not consulted, so lines of unknown orders add revenue here and not in the order mart.
     """
-    lines = weighted_lines(order_items.select(*SOURCES["order_items"]), products)
+    lines = weighted_lines(order_items.select(*LINE_COLUMNS), products)
     return lines.groupBy("product_category").agg(
         F.count_distinct("order_id").alias("nb_orders"), F.sum("revenue").alias("total_revenue")
     )

@@ -43,8 +43,7 @@ def order_items_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_with_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line-level detail behind the order mart."""
-    orders, lines = enrichment.both_enrichments(read_sources(spark, data_dir)).values()
-    return money_as_double(enrichment.orders_with_items(orders, lines))
+    return money_as_double(enrichment.orders_with_items(**read_sources(spark, data_dir)))
 
 
 def orders_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import IngestError
-from tillhouse.functions.text import named
+from tillhouse.functions.text import named, parse_date, parse_integer, parse_number
 from tillhouse.operators.joins import lookup_join
 
 
@@ -30,6 +30,22 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*(named(name).cast("string").alias(name) for name in df.columns))
 
 
+def infer_types(df: DataFrame) -> DataFrame:
+    """Give each text column the type that all its values have: integer, number or date.
+
+    This costs a pass over the rows. Afterwards ``1.0`` equals ``1.00``, and ``7`` equals ``007``.
+    """
+    texts = [name for name, data_type in df.dtypes if data_type == "string"]
+    parsers = (parse_date, parse_number, parse_integer)
+    readings = [(name, parse(named(name))) for name in texts for parse in parsers]
+    if not readings:
+        return df
+    parses = (F.when(named(name).isNotNull(), parsed.isNotNull()) for name, parsed in readings)
+    always = df.agg(*map(F.bool_and, parses)).first()
+    # The narrowest type comes last, so it wins.
+    return df.withColumns({name: parsed for (name, parsed), fits in zip(readings, always) if fits})
+
+
 def clean(df: DataFrame) -> DataFrame:
     """Normalize the names and drop repeated rows. Rows that only share an id all stay."""
     return normalize_columns(df).distinct()

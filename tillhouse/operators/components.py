@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     a star. That takes a number of passes logarithmic in the longest chain, and a node's neighbours
     are only ever aggregated, never gathered.
     """
-    links = _directed(edges, *edges.columns)
+    links = _directed(edges, *edges.columns).hint("rebalance", "root")
     links = materialize(links.mapInArrow(_contractor(chunk_size), "node bigint, root bigint"))
     while not _all_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))
@@ -55,7 +55,9 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _all_stars(links: DataFrame) -> bool:
     """Whether every node that has a root has just one, and is not itself a root."""
     ends = links.unpivot([], ["node", "root"], "role", "id")
-    roles = ends.groupBy("id").agg(F.count("*").alias("n"), F.bool_or(F.col("role") == "node").alias("child"))
+    roles = ends.groupBy("id").agg(
+        F.count("*").alias("n"), F.bool_or(F.col("role") == "node").alias("child")
+    )
     return roles.where(F.col("child") & (F.col("n") > 1)).isEmpty()
 
 

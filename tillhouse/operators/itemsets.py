@@ -15,9 +15,11 @@ from tillhouse.storage import materialize
 # Baskets with more items than this count as large. It is also the side of a tile of pairs.
 LARGE_BASKET = 64
 
+_PAIR = ["item_a", "item_b"]
+
 
 def frequent_pairs(members: DataFrame, min_count: int, large: int = LARGE_BASKET) -> DataFrame:
-    """Pairs ``item_a < item_b`` in ``min_count`` or more baskets, with ``n_both``, ``n_a``, ``n_b``.
+    """Pairs ``item_a < item_b`` with ``n_both >= min_count`` baskets, and ``n_a`` and ``n_b``.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each item *sits out* up to
     ``min_count - 1`` of its largest baskets. Two items that share ``min_count`` baskets still meet
@@ -29,28 +31,9 @@ def frequent_pairs(members: DataFrame, min_count: int, large: int = LARGE_BASKET
     in_large = materialize(lookup_join(members, large_baskets, "basket", "inner"))
     items = materialize(_frequent_items(members, in_large, min_count))
 
-    present = lookup_join(members, items, "item", "inner")
-    present = present.where(~F.array_contains("sat_out", F.col("basket")))
-    met = _count_meetings(present.select("basket", "item", F.size("sat_out").alias("slack")), large)
-    candidates = met.where(F.col("n_both") + F.col("slack") >= min_count).drop("slack")
-    for side in "ab":
-        details = items.toDF(f"item_{side}", f"n_{side}", f"sat_out_{side}")
-        candidates = lookup_join(candidates, details, f"item_{side}", "inner")
-
-    # One row for the meetings counted so far, then one per basket still to be looked up.
-    baskets = F.array_prepend(F.array_union("sat_out_a", "sat_out_b"), None)
-    a_is_there = F.array_contains("sat_out_a", F.col("basket"))
-    other = F.when(a_is_there, F.col("item_b")).otherwise(F.col("item_a"))
-    probe = F.when(F.col("basket").isNotNull(), _membership(other))
-    probes = candidates.withColumn("basket", F.explode(baskets)).withColumn("membership", probe)
-    known = in_large.select(_membership(F.col("item")).alias("membership"), F.lit(1).alias("found"))
-    shared = F.when(F.col("basket").isNull(), F.col("n_both")).otherwise(F.col("found"))
-    return (
-        lookup_join(probes.drop("sat_out_a", "sat_out_b"), known, "membership")
-        .groupBy("item_a", "item_b", "n_a", "n_b")
-        .agg(F.sum(shared).alias("n_both"))
-        .where(F.col("n_both") >= min_count)
-    )
+    met = _count_meetings(_present(members, items), _present(in_large, items), large)
+    candidates = materialize(met.where(F.col("n_both") + F.col("slack") >= min_count))
+    return _add_sat_out(candidates, items, in_large).where(F.col("n_both") >= min_count)
 
 
 def frequent_sets(members: DataFrame, min_count: int, max_size: int) -> DataFrame:
@@ -60,9 +43,8 @@ def frequent_sets(members: DataFrame, min_count: int, max_size: int) -> DataFram
     common and grows only at its end, so a best seller, which is in everything, starts nothing.
     """
     pairs = frequent_pairs(members, min_count)
-    ranked = F.sort_array(
-        F.array(*(F.struct(F.col(f"n_{s}").alias("n"), F.col(f"item_{s}").alias("id")) for s in "ab"))
-    )
+    sides = (F.struct(pairs[f"n_{s}"].alias("n"), pairs[f"item_{s}"].alias("id")) for s in "ab")
+    ranked = F.sort_array(F.array(*sides))
     level = materialize(pairs.select(ranked["id"].alias("items"), pairs.n_both.alias("n_baskets")))
     links = level.select(F.col("items")[0].alias("last"), F.col("items")[1].alias("item"))
     known = members.select(_membership(F.col("item")).alias("membership"))
@@ -113,27 +95,56 @@ def _frequent_items(members: DataFrame, in_large: DataFrame, min_count: int) ->
     return counts.join(sat_out, "item", "left").withColumn("sat_out", F.coalesce("sat_out", none))
 
 
-def _count_meetings(present: DataFrame, tile: int) -> DataFrame:
+def _present(members: DataFrame, items: DataFrame) -> DataFrame:
+    """The members that make pairs. ``slack`` is the number of baskets that the item sits out."""
+    frequent = lookup_join(members, items, "item", "inner")
+    present = frequent.where(~F.array_contains("sat_out", F.col("basket")))
+    return present.select("basket", "item", F.size("sat_out").alias("slack"))
+
+
+def _count_meetings(present: DataFrame, present_in_large: DataFrame, tile: int) -> DataFrame:
     """Per pair, the baskets where both are present, and how many more they could share.
 
-    What is left of a large basket is cut into blocks, and each pair of blocks is a join key of its
-    own, so a task meets about ``tile`` by ``tile`` items at a time.
+    What is left of a large basket is cut into blocks, and each two blocks are a join key of their
+    own, so a task meets about ``tile`` by ``tile`` items at a time. Other baskets are one block.
     """
-    present = materialize(present)
-    sizes = present.groupBy("basket").agg(F.ceil(F.count("*") / tile).alias("n_blocks"))
+    blocks = present_in_large.groupBy("basket").agg(F.ceil(F.count("*") / tile).alias("n_blocks"))
     n_blocks = F.coalesce("n_blocks", F.lit(1))
-    tiled = lookup_join(present, sizes.where(F.col("n_blocks") > 1), "basket").select(
-        "basket",
-        F.pmod(F.xxhash64("item"), n_blocks),
-        F.explode(F.sequence(F.lit(0), n_blocks - 1)),
-        "item",
-        "slack",
+    tiled = (
+        lookup_join(present, materialize(blocks), "basket", salt_by=["basket", "item"])
+        .withColumn("block", F.pmod(F.xxhash64("item"), n_blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .withColumn("tile", F.least("block", "partner") * n_blocks + F.greatest("block", "partner"))
     )
-    side_a = tiled.toDF("basket", "block_a", "block_b", "item_a", "slack_a")
-    side_b = tiled.toDF("basket", "block_b", "block_a", "item_b", "slack_b")
+    side = tiled.select("basket", "tile", "item", "slack", F.sign(tiled.block - tiled.partner))
+    side_a = side.toDF("basket", "tile", "item_a", "slack_a", "half_a")
+    side_b = side.toDF("basket", "tile", "item_b", "slack_b", "half_b")
+    # In a tile of two blocks, only items from opposite halves meet.
+    meet = (F.col("item_a") < F.col("item_b")) & (F.col("half_a") + F.col("half_b") == 0)
     return (
-        side_a.join(side_b.hint("merge"), ["basket", "block_a", "block_b"])
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
+        side_a.join(side_b.hint("merge"), ["basket", "tile"])
+        .where(meet)
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("n_both"), F.min(F.least("slack_a", "slack_b")).alias("slack"))
     )
+
+
+def _add_sat_out(candidates: DataFrame, items: DataFrame, in_large: DataFrame) -> DataFrame:
+    """Complete each count with the baskets that one item sat out and the other is in."""
+    for side in "ab":
+        details = items.toDF(f"item_{side}", f"n_{side}", f"sat_out_{side}")
+        candidates = lookup_join(candidates, details, f"item_{side}", "inner", _PAIR)
+
+    # One row for the meetings counted so far, then one per basket to look up.
+    baskets = F.array_prepend(F.array_union("sat_out_a", "sat_out_b"), None)
+    a_is_there = F.array_contains("sat_out_a", F.col("basket"))
+    other = F.when(a_is_there, F.col("item_b")).otherwise(F.col("item_a"))
+    probe = F.when(F.col("basket").isNotNull(), _membership(other))
+    probes = candidates.withColumn("basket", F.explode(baskets)).withColumn("membership", probe)
+    known = in_large.select(_membership(F.col("item")).alias("membership"), F.lit(1).alias("found"))
+    shared = F.when(F.col("basket").isNull(), F.col("n_both")).otherwise(F.col("found"))
+    return (
+        lookup_join(probes, known, "membership", salt_by=_PAIR)
+        .groupBy(*_PAIR, "n_a", "n_b")
+        .agg(F.sum(shared).alias("n_both"))
+    )

@@ -1,5 +1,7 @@
 """Joining facts to a lookup table when a few keys hold much of the facts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,32 +13,41 @@ HOT_KEY_SAMPLE_RATE = 0.01
 SLICES_PER_PARTITION = 4
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "left", salt_by: Sequence[str] = ()
+) -> DataFrame:
     """The rows of ``facts.join(lookup, key, how)``, without sending a hot key to one task.
 
     Spark broadcasts a lookup table that is small enough, and the facts then do not move at all.
-    Beyond that size the join is salted.
+    Beyond that size the join is a :func:`salted_join`.
     """
     if fits_broadcast(lookup):
         return facts.join(lookup, key, how)
-    return salted_join(facts, lookup, key, how)
+    return salted_join(facts, lookup, key, how, salt_by)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "left", salt_by: Sequence[str] = ()
+) -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join that spreads hot keys.
 
-    The facts of a hot key are dealt over many slices by a hash of the whole row, and only that
-    key's lookup rows are copied to each slice. Facts with a null key match nothing, so they are
-    dealt out too. Which keys count as hot decides where rows are joined, never which rows result.
+    The facts of a hot key are dealt over many slices by a hash of the row, and only that key's
+    lookup rows are copied to each slice. Facts with a null key match nothing, so they are dealt out
+    too. Which keys count as hot decides where rows are joined, never which rows result.
+
+    ``salt_by`` narrows the hash to some columns. If the facts are a join themselves, name those of
+    their main table: the sample that finds the hot keys is then drawn right at its scan.
     """
+    salt_by = salt_by or facts.columns
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     max_slices = SLICES_PER_PARTITION * partitions
-    hot = F.broadcast(_hot_keys(facts, key, max_slices))
+    sample = facts.where(draw_chance(row_hash("sample", salt_by), HOT_KEY_SAMPLE_RATE))
+    hot = F.broadcast(_hot_keys(sample, key, max_slices))
     slices = F.coalesce("_slices", F.lit(1))
 
     spread = F.when(F.col(key).isNull(), max_slices).otherwise(slices)
     dealt = facts.join(hot, key, "left").withColumn(
-        "_slice", F.pmod(row_hash("slice", facts.columns), spread)
+        "_slice", F.pmod(row_hash("slice", salt_by), spread)
     )
     copied = lookup.join(hot, key, "left").withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
@@ -44,15 +55,14 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
     return dealt.drop("_slices").join(copied.drop("_slices"), [key, "_slice"], how).drop("_slice")
 
 
-def _hot_keys(facts: DataFrame, key: str, max_slices: int) -> DataFrame:
+def _hot_keys(sample: DataFrame, key: str, max_slices: int) -> DataFrame:
     """At most ``MAX_HOT_KEYS`` keys, each with a number of slices that grows with its rows.
 
     The sample and the ranking are deterministic, so both sides of the join see the same keys,
     also when a task runs again.
     """
     return (
-        facts.where(draw_chance(row_hash("sample", facts.columns), HOT_KEY_SAMPLE_RATE))
-        .groupBy(key)
+        sample.groupBy(key)
         .agg(F.count("*").alias("_seen"))
         .where(F.col("_seen") > 1)
         .orderBy(F.desc("_seen"), key)

@@ -1,7 +1,7 @@
 """Ready-made queries that run a whole job in a temporary warehouse and report what it stored."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
@@ -63,7 +63,9 @@ def _mart_totals(warehouse: Warehouse) -> tuple[int | None, float | None]:
 
 def _stored_order_mart(warehouse: Warehouse) -> DataFrame:
     mart = warehouse.find(relation_of(ORDER_MART))
-    return money_as_double(mart or local_frame(warehouse.spark, [], ORDER_MART_SCHEMA))
+    if mart is None:
+        mart = local_frame(warehouse.spark, [], ORDER_MART_SCHEMA)
+    return money_as_double(mart)
 
 
 def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +131,7 @@ def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_order_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order mart that readers see after all deliveries, with the delivery that it stems from."""
+    """The order mart that readers see after all deliveries, with the delivery it stems from."""
     deliveries = Deliveries.from_archive(spark, data_dir)
     with temporary_warehouse(spark) as warehouse:
         for delivery_no in deliveries.catalog:
@@ -147,12 +149,10 @@ def refresh_skip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     with temporary_warehouse(spark) as warehouse:
         land(warehouse, deliveries.extract(oldest, strict=False), origin=oldest)
         for attempt in (1, 2):
-            # As after a restart, all that is left is what was stored.
-            warehouse.detach()
-            warehouse.reopen()
+            restarted = Warehouse(spark, warehouse.root, warehouse.name)
             with _surviving_bad_data():
-                refresh(warehouse, skip_ingest=True)
-            report, totals = read_report(warehouse), _mart_totals(warehouse)
+                refresh(restarted, skip_ingest=True)
+            report, totals = read_report(restarted), _mart_totals(restarted)
             for position, (step, status) in enumerate(report.steps.items(), start=1):
                 steps.append((attempt, position, step, status, report.status, *totals))
     schema = "attempt int, position int, step string, status string, run_status string"
@@ -160,7 +160,7 @@ def refresh_skip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the sources into accepted and rejected rows, and list the rejected with their reasons."""
+    """Split the sources into accepted and rejected rows, and list the rejected with reasons."""
     with temporary_warehouse(spark) as warehouse:
         land_accepted(warehouse, read_extracts(spark, data_dir))
         return union_all(
@@ -181,13 +181,14 @@ def quarantined_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         return _stored_order_mart(warehouse)
 
 
-def remap_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def remap_columns(
+    spark: SparkSession, data_dir: str, renames: Mapping[str, str] = OLD_CUSTOMER_NAMES
+) -> DataFrame:
     """Every delivery's customers under the required column names, read through a named view."""
     deliveries = Deliveries.from_archive(spark, data_dir)
     view = "staging.repaired_customers"
     with temporary_warehouse(spark) as warehouse:
-        repaired = deliveries.remapped_source("customers", OLD_CUSTOMER_NAMES)
-        warehouse.define_session_view(view, repaired)
+        warehouse.define_session_view(view, deliveries.remapped_source("customers", renames))
         return warehouse.table(view)
 
 

@@ -93,10 +93,11 @@ def changed_ids(deliveries: Deliveries) -> DataFrame:
     series = Window.partitionBy("source_name").orderBy(F.col("delivery_no").cast("bigint"))
     earlier = F.max("delivery_no").over(series.rangeBetween(Window.unboundedPreceding, -1))
     later = F.min("delivery_no").over(series.rangeBetween(1, Window.unboundedFollowing))
+    own = F.col("delivery_no")
     files = usable.withColumns(
         {
-            "as_newer": F.struct("delivery_no", earlier.alias("previous_no")),
-            "as_older": F.struct(later.alias("delivery_no"), usable.delivery_no.alias("previous_no")),
+            "as_newer": F.struct(own, earlier.alias("previous_no")),
+            "as_older": F.struct(later.alias("delivery_no"), own.alias("previous_no")),
         }
     )
     row_id = F.col("values")[0]

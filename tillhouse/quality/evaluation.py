@@ -88,7 +88,7 @@ class Checklist:
             .select(F.inline("rules"), "figures")
             .withColumn("measured", F.try_element_at("figures", "measure"))
         )
-        results = judge(gathered, base_rows=F.try_element_at("figures", "baseline"))
+        results = apply_limits(gathered, base_rows=F.try_element_at("figures", "baseline"))
         return results.select(*by, *RESULT_COLUMNS)
 
     def rules(self) -> DataFrame:
@@ -124,7 +124,7 @@ def evaluate(
     return checklist.evaluate(tables)
 
 
-def judge(rules: DataFrame, base_rows: Column | None = None) -> DataFrame:
+def apply_limits(rules: DataFrame, base_rows: Column | None = None) -> DataFrame:
     """Fill in ``observed`` and ``status`` of rules that have their ``measured`` figure beside them.
 
     ``base_rows`` is the row count that a volume in percent refers to.
@@ -157,7 +157,10 @@ def judge(rules: DataFrame, base_rows: Column | None = None) -> DataFrame:
 
 
 def summarize(results: DataFrame) -> DataFrame:
-    """Tallies and a verdict per suite, and over ``all`` suites. Only a FAIL fails a suite."""
+    """Tallies and a verdict per suite, and over ``all`` suites.
+
+    Warnings never fail a suite. A rejected check does, since it has vouched for nothing.
+    """
     tallies = {"passed": PASS, "failed": FAIL, "warned": WARN, "rejected": REJECTED}
     return (
         results.rollup("suite")
@@ -170,7 +173,7 @@ def summarize(results: DataFrame) -> DataFrame:
             F.when(F.col("overall"), "all").otherwise(F.col("suite")).alias("suite"),
             *tallies,
             "total",
-            F.when(F.col("failed") > 0, FAIL).otherwise("OK").alias("verdict"),
+            F.when(F.col("failed") + F.col("rejected") > 0, FAIL).otherwise("OK").alias("verdict"),
         )
     )
 

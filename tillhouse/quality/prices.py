@@ -39,7 +39,7 @@ def median_prices(lines: DataFrame) -> DataFrame:
 
 
 def price_outliers(lines: DataFrame, factor: int = 5) -> DataFrame:
-    """Lines whose price is not positive, or off by more than ``factor`` from the product's median."""
+    """Lines whose price is not positive, or more than ``factor`` off the product's median."""
     price, median = F.col("unit_price"), F.col("median_price")
     reason = (
         F.when(price < 0, "negative")

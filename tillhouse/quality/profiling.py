@@ -74,8 +74,8 @@ def hot_keys(
 
     def summary(name: str) -> Column:
         top = F.call_function("approx_top_k", named(name), F.lit(n_top), F.lit(tracked))
-        n_values = F.count(named(name))
-        return F.struct(F.lit(name).alias("column_name"), top.alias("top"), n_values.alias("n_values"))
+        n_values = F.count(named(name)).alias("n_values")
+        return F.struct(F.lit(name).alias("column_name"), top.alias("top"), n_values)
 
     summaries = union_all(
         _per_column(table, tables[table], [summary(name) for name in names])

@@ -56,11 +56,12 @@ def contract_marts(spark: SparkSession, data_dir: str, **volumes: Volume) -> Dat
 
 def contract_mart_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16 advisory tests of the marts' columns."""
-    return evaluate(spark, MART_COLUMNS, both_marts(read_sources(spark, data_dir))).select(*_VERDICT)
+    marts = both_marts(read_sources(spark, data_dir))
+    return evaluate(spark, MART_COLUMNS, marts).select(*_VERDICT)
 
 
 def quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tallies and verdicts of the staging checks, the mart tests and both. Results go to the log."""
+    """Tallies and verdicts of the staging checks, the mart tests and both. Results are logged."""
     sources = read_sources(spark, data_dir)
     outcome = run_checks(spark, STAGING + MART_COLUMNS, _staged(sources) | both_marts(sources))
     return summarize(outcome.to_frame(spark)).drop("rejected")

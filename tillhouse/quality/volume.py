@@ -13,7 +13,8 @@ def daily_volume(orders: DataFrame, weeks: int = 4, factor: float = 2.0) -> Data
     """
     dated = orders.where(F.col("order_date").isNotNull())
     daily = dated.groupBy("order_date").agg(F.count("*").alias("n_orders"))
-    earlier = Window.partitionBy(F.weekday("order_date")).orderBy("order_date").rowsBetween(-weeks, -1)
+    same_weekday = Window.partitionBy(F.weekday("order_date")).orderBy("order_date")
+    earlier = same_weekday.rowsBetween(-weeks, -1)
     mean = F.when(F.count("*").over(earlier) == weeks, F.avg("n_orders").over(earlier))
     n_orders, expected = F.col("n_orders"), F.col("expected")
     status = (

@@ -28,7 +28,7 @@ def required_columns(source: Column) -> Column:
 
 
 class Deliveries:
-    """Raw CSV text whose files are labelled with ``delivery_no``, ``source_name``, ``file_name``."""
+    """Raw CSV text whose files have a ``delivery_no``, ``source_name`` and ``file_name``."""
 
     def __init__(self, files: DataFrame, lines: DataFrame):
         self.files = raw_csv.with_names(files)
@@ -111,7 +111,7 @@ class Deliveries:
         return rows.select("delivery_no", *values, "remapped")
 
     def filled_fields(self) -> DataFrame:
-        """Per ``file_id`` and ``place`` in its header, the readable lines that have a value there."""
+        """Per ``file_id`` and ``place`` in its header, the readable lines with a value there."""
         readable = raw_csv.read_values(self.files, self.lines)
         fields = readable.select("file_id", F.posexplode("values").alias("place", "value"))
         return fields.groupBy("file_id", "place").agg(F.count("value").alias("n_values"))
@@ -148,7 +148,7 @@ class Deliveries:
         return self.landed_rows.join(self.schemas().select(*TABLE, "columns"), TABLE)
 
     def _text_of(self, schemas: Sequence[Row]) -> tuple[DataFrame, DataFrame]:
-        """Files and lines of some tables of one delivery. The id range lets the scan skip others."""
+        """The text of some tables of one delivery. The id range lets the scan skip the rest."""
         files = self.files.where(
             (F.col("delivery_no") == schemas[0].delivery_no)
             & F.col("source_name").isin([schema.source_name for schema in schemas])

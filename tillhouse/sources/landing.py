@@ -50,7 +50,8 @@ class LandingZone:
     def column_counts(self) -> DataFrame:
         """Per stored column: lines read, rows landed, nulls and distinct non-null values."""
         column = [*TABLE, "place"]
-        cells = self._rows().select(*TABLE, "n_copies", F.posexplode("values").alias("place", "text"))
+        cell = F.posexplode("values").alias("place", "text")
+        cells = self._rows().select(*TABLE, "n_copies", cell)
         counts = cells.groupBy(*column).agg(
             sum_or_zero("n_copies").alias("n_read"),
             F.count("*").alias("n_rows"),
@@ -58,7 +59,8 @@ class LandingZone:
             F.count_distinct("text").alias("n_distinct"),
         )
         measures = ["n_read", "n_rows", "n_null", "n_distinct"]
-        names = self._headings().select(*TABLE, F.posexplode("columns").alias("place", "column_name"))
+        name = F.posexplode("columns").alias("place", "column_name")
+        names = self._headings().select(*TABLE, name)
         return names.join(counts, column, "left").select(*TABLE, "column_name", *measures).fillna(0)
 
     def quarantine(self, deliveries: Deliveries) -> None:

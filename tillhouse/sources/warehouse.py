@@ -108,14 +108,6 @@ class Warehouse:
         self._session_views.add(view)
         df.createOrReplaceTempView(self.sql_name(view))
 
-    def detach(self) -> None:
-        """Take the warehouse's names out of the catalog. Frames already read stay usable."""
-        for view in self._session_views:
-            self.spark.sql(f"DROP VIEW IF EXISTS {self.sql_name(view)}")
-        for layer in self._layers:
-            self.spark.sql(f"DROP DATABASE IF EXISTS {self._database(layer)} CASCADE")
-        self._layers, self._session_views, self._tables, self._views = set(), set(), {}, {}
-
     def _database(self, layer: str) -> str:
         return quote_name(f"{self.name}_{layer}")
 
@@ -147,14 +139,15 @@ class Warehouse:
         self._tables, self._views = tables, views
 
     def _register_table(self, relation: str, entry: dict) -> None:
+        """While its columns stay the same, a table is only pointed elsewhere and never absent."""
         self._create_layer(relation)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(relation)}")
-        self.spark.catalog.createTable(
-            self.sql_name(relation),
-            path=self._folder(relation, entry["colour"]),
-            source="parquet",
-            schema=StructType.fromJson(entry["schema"]).toNullable(),
-        )
+        name, folder = self.sql_name(relation), self._folder(relation, entry["colour"])
+        schema = StructType.fromJson(entry["schema"]).toNullable()
+        if self.spark.catalog.tableExists(name) and self.spark.table(name).schema == schema:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", args={"folder": folder})
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.catalog.createTable(name, path=folder, source="parquet", schema=schema)
 
     def _register_view(self, relation: str, entry: dict) -> None:
         """A view that its table no longer fits is left out, for the checks to report."""
@@ -181,13 +174,18 @@ class Warehouse:
 
 @contextmanager
 def temporary_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
-    """An empty warehouse in scratch space, whose names leave the catalog after the block."""
+    """An empty warehouse in scratch space.
+
+    Its names leave the catalog after the block, but frames that were read from it stay usable.
+    """
     name = f"scratch_{uuid.uuid4().hex}"
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), name)
     try:
-        yield warehouse
+        yield Warehouse(spark, scratch_folder(spark, "warehouse"), name)
     finally:
-        warehouse.detach()
+        for view in spark.sql(f"SHOW VIEWS LIKE '{name}_*'").collect():
+            spark.catalog.dropTempView(view.viewName)
+        for (database,) in spark.sql(f"SHOW DATABASES LIKE '{name}_*'").collect():
+            spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
 def stored_as(relation: str, df: DataFrame) -> DataFrame:

@@ -22,7 +22,12 @@ class LandingStream(StreamJob):
     schemas = (raw_csv.LINES_SCHEMA,)
 
     def __init__(
-        self, spark: SparkSession, root: str, files: DataFrame, source: str = "order_items", **options
+        self,
+        spark: SparkSession,
+        root: str,
+        files: DataFrame,
+        source: str = "order_items",
+        **options,
     ):
         super().__init__(spark, root, **options)
         self._files = files.where(F.col("source_name") == source)

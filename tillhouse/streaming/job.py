@@ -62,7 +62,10 @@ class StreamJob(ABC):
         return len(self._batches) - 1
 
     def _start_batches(
-        self, stream: DataFrame, write: Callable[[DataFrame, int], dict | None], mode: str = "append"
+        self,
+        stream: DataFrame,
+        write: Callable[[DataFrame, int], dict | None],
+        mode: str = "append",
     ) -> StreamingQuery:
         """Have ``write`` turn each micro-batch into the version of the tables with its number.
 

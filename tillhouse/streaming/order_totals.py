@@ -89,7 +89,7 @@ def _matches(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per order and line of it.
 
     The join's key includes a slot of time, of which an order's span touches two. A placeholder id
-    that many lines carry is thus spread over the state, and a row meets only its neighbours in time.
+    that many lines carry is thus spread over the state, and a row meets only those near in time.
     """
     span = BEFORE_ORDER + AFTER_ORDER
     first_slot = time_slot(shifted("placed_at", -BEFORE_ORDER), span)

@@ -7,14 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.times import utc_day
 from tillhouse.incremental.keyed_table import KeyedTable
 from tillhouse.incremental.source_table import live
-from tillhouse.quality.evaluation import Checklist, judge
+from tillhouse.quality.evaluation import Checklist, apply_limits
 from tillhouse.quality.measures import as_long_form
 from tillhouse.quality.suites import STAGING
 from tillhouse.schema import SOURCES, feed_schema
 from tillhouse.streaming.job import StreamJob, once_each
 
 _TABLE = "stg_order_items"
-_RESULTS = "day date, kind string, column_name string, n_rows bigint, observed double, status string"
+_KEY = ["day", "kind", "column_name"]
+_RESULTS = (
+    "day date, kind string, column_name string, n_rows bigint, observed double, status string"
+)
 
 
 class QualityMonitor(StreamJob):
@@ -24,7 +27,7 @@ class QualityMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, **options):
         super().__init__(spark, root, **options)
-        self._results = KeyedTable(spark, f"{root}/results", _RESULTS, ["day", "kind", "column_name"])
+        self._results = KeyedTable(spark, f"{root}/results", _RESULTS, _KEY)
         self._checklist = Checklist(spark)
         self._checklist.add(
             [check for check in STAGING if check.table == _TABLE and check.on_column],
@@ -46,4 +49,5 @@ class QualityMonitor(StreamJob):
 
     def _write(self, figures: DataFrame, version: int) -> None:
         measured = as_long_form(figures, ["day", "n_rows"])
-        self._results.upsert(version, judge(measured.join(self._checklist.rules(), "measure")))
+        rules = measured.join(self._checklist.rules(), "measure")
+        self._results.upsert(version, apply_limits(rules))

@@ -1,4 +1,4 @@
-"""Ready-made queries that replay the archives through a streaming job, with a restart on the way."""
+"""Ready-made queries that replay the archives through a streaming job, restarting it on the way."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

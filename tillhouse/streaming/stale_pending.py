@@ -59,10 +59,10 @@ class StalePendingStream(StreamJob):
         unsettled = _unsettled(events.where(state == "pending"), settling)
 
         overdue = _is_overdue(min(clocks.values(), default=0))
-        can_still_settle = F.unix_micros(shifted("changed_at", ALLOWED_DELAY)) >= clocks.get("received", 0)
+        earliest_to_come = clocks.get("received", 0) - micros(ALLOWED_DELAY)
         watched = [
             unsettled.withColumn("state", F.when(overdue, "alerted").otherwise("pending")),
-            settling.where(can_still_settle),
+            settling.where(F.unix_micros("changed_at") >= earliest_to_come),
         ]
         self._watched.overwrite(version, union_all(watched))
         self._alert(version, self._watched.read(version).where(state == "alerted"))
