@@ -35,12 +35,14 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
-def parse_number(text: Column, data_type: str = "double") -> Column:
-    """An optional sign, up to nine digits and an optional fraction; null for other text.
+def is_number(text: Column) -> Column:
+    """An optional sign, up to nine digits and an optional fraction. Outer spaces are allowed."""
+    return text.rlike(_NUMBER)
+
 
-    Outer spaces are allowed. For a decimal ``data_type``, halves are rounded away from zero.
-    """
-    return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
+def parse_number(text: Column, data_type: str = "double") -> Column:
+    """The number, or null for other text. As a decimal, halves are rounded away from zero."""
+    return F.when(is_number(text), text.try_cast(data_type))
 
 
 def parse_date(text: Column) -> Column:

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import lookup_join, semi_join
 from tillhouse.session import local_frame
 
 COMPACT_EVERY = 16
@@ -37,24 +37,27 @@ class KeyedTable:
         self._columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, _version bigint, _is_row boolean, _is_marker boolean"
 
-    def read(self, version: int, only: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, version: int, only: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The rows as of a version; none before version 0.
 
-        ``only`` narrows them to those that equal one of its rows in the columns that it has.
+        They can be narrowed before any join: by a condition, and to those that equal one of the
+        distinct rows of ``only`` in the columns that it has.
         """
         first = version - version % self._period
-        stored = self._scan(first, version)
-        rows = stored.where("_is_row")
+        rows = self._scan(first, version).where("_is_row").drop("_is_row", "_is_marker")
+        if where is not None:
+            rows = rows.where(where)
         if only is not None:
             wanted = F.struct(*only.columns).alias("_wanted")
-            rows = rows.select("*", wanted)
-            rows = lookup_join(rows, only.select(wanted), "_wanted", "left_semi")
+            rows = semi_join(rows.select("*", wanted), only.select(wanted), "_wanted")
         if version > max(first, 0):
-            key = F.struct(*self._keys)
+            key = F.struct(*self._keys).alias("_key")
             markers = self._scan(first + 1, version).where("_is_marker")
-            markers = markers.select(key.alias("_key"), F.col("_version").alias("_replaced_in"))
-            replaced = (key == F.col("_key")) & (F.col("_version") < F.col("_replaced_in"))
-            rows = rows.join(markers, replaced, "left_anti")
+            newest = markers.groupBy(key).agg(F.max("_version").alias("_newest"))
+            rows = lookup_join(rows.select("*", key), newest, "_key")
+            rows = rows.where(F.col("_newest").isNull() | (F.col("_version") == F.col("_newest")))
         return rows.select(*self._columns)
 
     def written_in(self, version: int) -> DataFrame:

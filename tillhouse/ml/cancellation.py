@@ -1,30 +1,35 @@
 """How likely an order is to be cancelled, learned from earlier orders."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse import storage
 from tillhouse.models.enrichment import line_total
 from tillhouse.operators.cleaning import unambiguous
+from tillhouse.operators.frames import ratio
 from tillhouse.operators.joins import lookup_join
 from tillhouse.schema import COUNTRIES, SEGMENTS
 
-# A customer's own cancellation rate is pulled towards the shop's as if by this many more orders.
+# Stores and customers enter the model through their own record of cancellations. That record is
+# pulled towards the shop's rate as if by this many more orders.
+RECORD_KEYS = ("store_id", "customer_id")
 PRIOR_ORDERS = 8
 
-_INPUTS = ["store", "country", "segment", "log_lines", "log_amount", "customer_lean"]
-_HASH_WIDTH = 1024
+# Risks are compared to this many decimals when the area under the ROC curve is measured.
+ROC_DECIMALS = 4
 
-
-def _coded(name: str, values: Sequence[str]) -> Column:
-    return F.min(F.when(F.col(name).isin(*values), F.col(name))).alias(name)
+_CODES = {"country": COUNTRIES, "segment": SEGMENTS}
+_INPUTS = [
+    *(f"{key}_lean" for key in RECORD_KEYS),
+    *(f"{name}_{value}" for name, values in _CODES.items() for value in values),
+    *("log_lines", "log_amount"),
+]
 
 
 def order_features(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -33,82 +38,108 @@ def order_features(sources: Mapping[str, DataFrame]) -> DataFrame:
     ``label`` is 1 if it was cancelled, 0 if it was shipped and null otherwise.
     """
     orders = unambiguous(sources["orders"], "order_id").dropna(subset="order_date")
-    customers = sources["customers"].groupBy("customer_id")
-    customers = customers.agg(_coded("country", COUNTRIES), _coded("segment", SEGMENTS))
+    codes = (_first_valid(name, values) for name, values in _CODES.items())
+    customers = sources["customers"].groupBy("customer_id").agg(*codes)
     lines = sources["order_items"]
     sizes = lines.groupBy("order_id").agg(
         F.count("*").alias("n_lines"), F.sum(line_total(lines)).cast("double").alias("amount")
     )
     status = F.col("status")
-    return lookup_join(orders, customers, "customer_id").join(sizes, "order_id", "left").select(
-        *("order_id", "customer_id", "order_date", "country", "segment"),
-        F.col("store_id").cast("string").alias("store"),
+    joined = lookup_join(orders, customers, "customer_id").join(sizes, "order_id", "left")
+    return joined.select(
+        *("order_id", "order_date", *RECORD_KEYS, *_CODES),
         F.log1p(F.zeroifnull("n_lines")).alias("log_lines"),
         F.log1p(F.greatest("amount", F.lit(0.0))).alias("log_amount"),
         F.when(status == "cancelled", 1).when(status == "shipped", 0).alias("label"),
     )
 
 
-def _with_lean(orders: DataFrame, history: DataFrame, leave_own_out: bool) -> DataFrame:
-    """Add by how much, in log odds, the customer cancels more than the shop as a whole.
-
-    A training order is left out of its own customer's record, as a new order will be.
-    """
-    settled, cancelled, shop_rate = F.col("n_settled"), F.col("n_cancelled"), F.col("shop_rate")
-    if leave_own_out:
-        settled, cancelled = settled - 1, cancelled - F.col("label")
-    rate = (cancelled + PRIOR_ORDERS * shop_rate) / (settled + PRIOR_ORDERS)
-    lean = F.log(rate / (1 - rate)) - F.log(shop_rate / (1 - shop_rate))
-    with_record = lookup_join(orders, history, "customer_id")
-    return with_record.withColumn("customer_lean", F.zeroifnull(lean))
-
-
 @dataclass(frozen=True)
 class CancellationModel:
-    """A logistic regression, and the customers' records that are one of its inputs."""
+    """A logistic regression, and the records of stores and customers that it takes as inputs."""
 
-    pipeline: PipelineModel
-    history: DataFrame
+    records: Mapping[str, DataFrame]
+    shop_rate: float
+    intercept: float = 0.0
+    weights: Mapping[str, float] | None = None
 
     @classmethod
     def fit(cls, features: DataFrame) -> "CancellationModel":
         """Learn from the labelled rows of :func:`order_features`. With none, every risk is 0.5."""
         labelled = features.dropna(subset="label")
-        n_settled, n_cancelled = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        history = labelled.groupBy("customer_id").agg(
-            F.count("*").alias("n_settled"),
-            F.sum("label").alias("n_cancelled"),
-            F.lit((n_cancelled + 1) / (n_settled + 2)).alias("shop_rate"),
-        )
+        counts = [F.count("*").alias("n_settled"), F.count_if(labelled.label == 1).alias("n_lost")]
+        n_settled, n_lost = labelled.agg(*counts).first()
+        records = {key: labelled.groupBy(key).agg(*counts) for key in RECORD_KEYS}
+        untrained = cls(records, shop_rate=(n_lost + 1) / (n_settled + 2))
         if not n_settled:
-            return cls(PipelineModel([]), history)
-        hasher = FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=_HASH_WIDTH)
-        regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-5)
-        training = _with_lean(labelled, history, leave_own_out=True)
-        return cls(Pipeline(stages=[hasher, regression]).fit(training), history)
+            return untrained
+        assembler = VectorAssembler(inputCols=_INPUTS, outputCol="features")
+        training = assembler.transform(untrained._with_inputs(labelled, leave_own_out=True))
+        fitted = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5).fit(training)
+        weights = dict(zip(_INPUTS, fitted.coefficients.toArray().tolist()))
+        return cls(records, untrained.shop_rate, fitted.intercept, weights)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CancellationModel":
         """The model that was saved in a folder."""
-        history = spark.read.parquet(f"{folder}/customer_history")
-        return cls(PipelineModel.load(f"{folder}/regression"), history)
+        records = {key: spark.read.parquet(f"{folder}/records_by_{key}") for key in RECORD_KEYS}
+        return cls(records, **storage.read_json(spark, f"{folder}/regression.json"))
 
-    def save(self, folder: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a folder that holds none yet."""
-        self.pipeline.save(f"{folder}/regression")
-        self.history.write.parquet(f"{folder}/customer_history")
+        for key, record in self.records.items():
+            record.write.parquet(f"{folder}/records_by_{key}")
+        regression = {name: getattr(self, name) for name in ("shop_rate", "intercept", "weights")}
+        storage.write_json(spark, f"{folder}/regression.json", regression)
 
     def score(self, features: DataFrame) -> DataFrame:
         """Each order's ``risk`` of cancellation, beside its ``label``, which is not looked at."""
-        scored = self.pipeline.transform(_with_lean(features, self.history, leave_own_out=False))
-        risk = vector_to_array("probability")[1] if self.pipeline.stages else F.lit(0.5)
-        return scored.select("order_id", "label", risk.alias("risk"))
+        terms = (F.col(name) * weight for name, weight in (self.weights or {}).items())
+        risk = 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        return self._with_inputs(features).select("order_id", "label", risk.alias("risk"))
+
+    def _with_inputs(self, orders: DataFrame, leave_own_out: bool = False) -> DataFrame:
+        """A *lean* is by how much, in log odds, a store or customer cancels more than the shop.
+
+        A training order is left out of its own records, as a new order will be.
+        """
+        settled, lost = F.col("n_settled"), F.col("n_lost")
+        if leave_own_out:
+            settled, lost = settled - 1, lost - F.col("label")
+        rate = (lost + PRIOR_ORDERS * self.shop_rate) / (settled + PRIOR_ORDERS)
+        lean = F.log(rate / (1 - rate)) - math.log(self.shop_rate / (1 - self.shop_rate))
+        for key, record in self.records.items():
+            joined = lookup_join(orders, record, key, salt_by=["order_id"])
+            orders = joined.select(*orders.columns, F.zeroifnull(lean).alias(f"{key}_lean"))
+        return orders.withColumns(
+            {
+                f"{name}_{value}": F.col(name).eqNullSafe(value).cast("double")
+                for name, values in _CODES.items()
+                for value in values
+            }
+        )
 
 
 def score_quality(scores: DataFrame) -> dict[str, float | None]:
     """How well the risks of the labelled orders rank them and match their rate of cancellation."""
-    labelled = scores.dropna(subset="label")
-    mean_label, mean_risk = labelled.agg(F.avg("label"), F.avg("risk")).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
-    area = None if mean_label is None else evaluator.evaluate(labelled)
-    return {"mean_label": mean_label, "mean_risk": mean_risk, "area_under_roc": area}
+    lost, kept = F.col("n_lost"), F.col("n_kept")
+    levels = (
+        scores.dropna(subset="label")
+        .groupBy(F.round("risk", ROC_DECIMALS).alias("level"))
+        .agg(
+            F.sum("label").cast("double").alias("n_lost"),
+            F.sum(1 - F.col("label")).alias("n_kept"),
+            F.sum("risk").alias("risk"),
+        )
+        .withColumn("kept_below", F.sum(kept).over(Window.orderBy("level")) - kept / 2)
+    )
+    quality = levels.agg(
+        ratio(F.sum(lost), F.sum(lost + kept)).alias("mean_label"),
+        ratio(F.sum("risk"), F.sum(lost + kept)).alias("mean_risk"),
+        ratio(F.sum(lost * F.col("kept_below")), F.sum(lost) * F.sum(kept)).alias("area_under_roc"),
+    )
+    return quality.first().asDict()
+
+
+def _first_valid(name: str, values: Sequence[str]) -> Column:
+    return F.min(F.when(F.col(name).isin(*values), F.col(name))).alias(name)

@@ -25,7 +25,7 @@ def backtest(series: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """
     whole = Window.partitionBy()
     ahead = F.date_diff("order_date", F.max("order_date").over(whole)) + horizon
-    days = series.select("order_date", F.col("revenue").alias("actual"), ahead.alias("ahead"))
+    days = _padded(series.withColumn("ahead", ahead))
     known = F.when(F.col("ahead") <= 0, F.col("actual"))
     mean = ratio(F.sum(known).over(whole), F.count(known).over(whole))
     days = days.withColumns({"known": known.cast("double"), "baseline": F.zeroifnull(mean)})
@@ -48,6 +48,19 @@ def forecast_errors(tested: DataFrame) -> dict[str, float | None]:
     return tested.agg(*errors).first().asDict()
 
 
+def _padded(days: DataFrame) -> DataFrame:
+    """If the series is shorter than the horizon, lead it with days that had no revenue."""
+    is_first = F.col("ahead") == F.min("ahead").over(Window.partitionBy())
+    n_absent = F.greatest(F.when(is_first, F.col("ahead") - 1), F.lit(0))
+    back = F.col("back")
+    spans = days.withColumn("steps", F.sequence(F.lit(0), n_absent))
+    return spans.withColumn("back", F.explode("steps")).select(
+        F.date_sub("order_date", back).alias("order_date"),
+        F.when(back == 0, F.col("revenue")).otherwise(0).alias("actual"),
+        (F.col("ahead") - back).alias("ahead"),
+    )
+
+
 def _with_forecast(days: DataFrame, horizon: int) -> DataFrame:
     """Only ``known`` revenue is looked at. ``ahead`` counts days from the last known one."""
     whole = Window.partitionBy()

@@ -37,7 +37,7 @@ def cancellation_risk(
     features = materialize(order_features(sources))
     is_past = F.col("order_date") < cutoff
     folder = scratch_folder(spark, "model")
-    CancellationModel.fit(features.where(is_past)).save(folder)
+    CancellationModel.fit(features.where(is_past)).save(spark, folder)
     scores = materialize(CancellationModel.load(spark, folder).score(features.where(~is_past)))
     log.info("cancellation risk on the held-out orders: %s", score_quality(scores))
     return scores

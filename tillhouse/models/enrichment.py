@@ -9,8 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import is_malformed, is_text, parse_date, parse_number
-from tillhouse.operators.frames import union_all
+from tillhouse.functions.text import is_malformed, is_number, is_text, parse_date, parse_number
+from tillhouse.operators.frames import any_of, union_all
 from tillhouse.operators.joins import lookup_join
 from tillhouse.schema import MONEY, SOURCES
 
@@ -32,27 +32,20 @@ ENRICHED_LINE_COLUMNS = (
     "product_category",
 )
 
+# Landed text is rounded to whole units and to cents before it is multiplied.
+_FACTOR_TYPES = {"quantity": "decimal(10,0)", "unit_price": MONEY}
 
-def _factors(lines: DataFrame) -> tuple[Column, Column]:
-    """Quantity and price as numbers. Text is rounded to whole units and to cents."""
-    quantity, price = F.col("quantity"), F.col("unit_price")
-    if is_text(lines, "quantity"):
-        quantity = parse_number(quantity, "decimal(10,0)")
-    if is_text(lines, "unit_price"):
-        price = parse_number(price, MONEY)
-    return quantity, price
 
-
-def _stop_on(malformed: Column, *names: str) -> Column:
-    """The start of a ``when`` chain that fails the job, showing the values at fault."""
+def _or_stop(value: Column, malformed: Column, *names: str) -> Column:
+    """The value. Where it is null because of malformed text, fail the job and show that text."""
     message = F.concat(F.lit("malformed value in "), F.to_json(F.struct(*names)))
-    return F.when(malformed, F.raise_error(message))
+    return F.coalesce(value, F.when(malformed, F.raise_error(message)))
 
 
 def has_malformed_number(lines: DataFrame) -> Column:
     """Whether a line's quantity or price is neither null nor a number."""
-    quantity, price = _factors(lines)
-    return is_malformed(F.col("quantity"), quantity) | is_malformed(F.col("unit_price"), price)
+    texts = [F.col(name) for name in _FACTOR_TYPES if is_text(lines, name)]
+    return any_of(text.isNotNull() & ~is_number(text) for text in texts)
 
 
 def line_total(lines: DataFrame, strict: bool = True) -> Column:
@@ -61,10 +54,13 @@ def line_total(lines: DataFrame, strict: bool = True) -> Column:
     A malformed number stops a ``strict`` job, so that it cannot pass for missing revenue.
     Otherwise its line's total is null.
     """
-    quantity, price = _factors(lines)
-    if strict and (is_text(lines, "quantity") or is_text(lines, "unit_price")):
-        guard = _stop_on(has_malformed_number(lines), "quantity", "unit_price")
-        return guard.otherwise(quantity * price)
+    texts = [name for name in _FACTOR_TYPES if is_text(lines, name)]
+    quantity, price = (
+        parse_number(F.col(name), data_type) if name in texts else F.col(name)
+        for name, data_type in _FACTOR_TYPES.items()
+    )
+    if strict and texts:
+        return _or_stop(quantity * price, has_malformed_number(lines), *texts)
     return quantity * price
 
 
@@ -75,10 +71,11 @@ def has_malformed_date(orders: DataFrame) -> Column:
 
 def order_day(orders: DataFrame, strict: bool = True) -> Column:
     """``order_date`` as a date. Malformed text stops a ``strict`` job and is null otherwise."""
+    text = F.col("order_date")
     if not is_text(orders, "order_date"):
-        return F.col("order_date")
-    day = parse_date(F.col("order_date"))
-    return _stop_on(has_malformed_date(orders), "order_date").otherwise(day) if strict else day
+        return text
+    day = parse_date(text)
+    return _or_stop(day, text.isNotNull(), "order_date") if strict else day
 
 
 def orders_enriched(orders: DataFrame, customers: DataFrame) -> DataFrame:

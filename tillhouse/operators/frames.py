@@ -18,7 +18,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one of the conditions holds."""
-    return reduce(or_, conditions)
+    return reduce(or_, conditions, F.lit(False))
 
 
 def sum_or_zero(values: Column | str) -> Column:

@@ -1,6 +1,5 @@
 """Checks as plain values. :mod:`tillhouse.quality.evaluation` turns them into Spark plans."""
 
-import operator
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
@@ -8,14 +7,7 @@ from pyspark.sql import DataFrame
 
 PASS, WARN, FAIL, REJECTED = "PASS", "WARN", "FAIL", "REJECTED"
 
-COMPARISONS = {
-    "=": operator.eq,
-    "!=": operator.ne,
-    "<": operator.lt,
-    "<=": operator.le,
-    ">": operator.gt,
-    ">=": operator.ge,
-}
+COMPARISONS = ("=", "!=", "<", "<=", ">", ">=")
 
 # The kinds that a table of rules may use, and the three tests of a mart's columns.
 RULE_KINDS = ("schema", "row_count", "missing", "duplicate", "invalid", "min")

@@ -7,7 +7,7 @@ other check becomes a measure of its table, which is then compared with the chec
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
@@ -30,6 +30,25 @@ _LIMITS_SCHEMA = (
     " low bigint, high bigint, baseline string"
 )
 
+# A count over no rows is 0, but a minimum is null.
+_OBSERVED = """
+    CASE WHEN status IS NOT NULL THEN observed
+         WHEN kind = 'min' THEN figures[measure]
+         ELSE coalesce(figures[measure], 0) END
+"""
+
+_COMPARED = " ".join(f"WHEN '{symbol}' THEN observed {symbol} threshold" for symbol in COMPARISONS)
+_BASE_ROWS = "if(baseline IS NULL, 100, coalesce(figures[baseline], 0))"
+_STATUS = f"""
+    CASE WHEN status IS NOT NULL THEN status
+         WHEN low IS NOT NULL THEN
+             if(observed * 100 BETWEEN low * {_BASE_ROWS} AND high * {_BASE_ROWS}, 'PASS', 'FAIL')
+         WHEN kind <> 'min' THEN if(CASE comparison {_COMPARED} END, 'PASS', 'FAIL')
+         WHEN observed < fail_below THEN 'FAIL'
+         WHEN observed < warn_below OR observed IS NULL THEN 'WARN'
+         ELSE 'PASS' END
+"""
+
 
 class Checklist:
     """Checks that wait for their measures, for one set of tables or for a set per group.
@@ -73,23 +92,15 @@ class Checklist:
         if not measured:
             return self.rules().select(*by, *RESULT_COLUMNS)
         # A group gathers one entry per rule and per measure, however large its tables are.
-        rules = self.rules()
-        entries = [
-            rules.select(*by, F.struct(*rules.columns).alias("rule")),
-            union_all(measured).select(*by, F.struct("measure", "measured").alias("figure")),
-        ]
+        entries = [self.rules().select(*by, F.struct("*").alias("rule")), *measured]
+        figures = F.map_from_entries(F.flatten(F.collect_list(F.map_entries("figures"))))
         gathered = (
             union_all(entries)
             .groupBy(*by)
-            .agg(
-                F.collect_list("rule").alias("rules"),
-                F.map_from_entries(F.collect_list("figure")).alias("figures"),
-            )
+            .agg(F.collect_list("rule").alias("rules"), figures.alias("figures"))
             .select(F.inline("rules"), "figures")
-            .withColumn("measured", F.try_element_at("figures", "measure"))
         )
-        results = apply_limits(gathered, base_rows=F.try_element_at("figures", "baseline"))
-        return results.select(*by, *RESULT_COLUMNS)
+        return apply_limits(gathered).select(*by, *RESULT_COLUMNS)
 
     def rules(self) -> DataFrame:
         """One row per listed check, with its limits or its result if that is already settled."""
@@ -124,36 +135,9 @@ def evaluate(
     return checklist.evaluate(tables)
 
 
-def apply_limits(rules: DataFrame, base_rows: Column | None = None) -> DataFrame:
-    """Fill in ``observed`` and ``status`` of rules that have their ``measured`` figure beside them.
-
-    ``base_rows`` is the row count that a volume in percent refers to.
-    """
-    is_minimum = F.col("kind") == "min"
-    observed = F.coalesce("measured", F.when(~is_minimum, 0.0))
-    holds = F.coalesce(
-        *(
-            F.when(F.col("comparison") == symbol, compare(observed, F.col("threshold")))
-            for symbol, compare in COMPARISONS.items()
-        )
-    )
-    base = F.lit(100.0)
-    if base_rows is not None:
-        base = F.when(F.col("baseline").isNull(), base).otherwise(F.coalesce(base_rows, F.lit(0.0)))
-    within = (observed * 100).between(F.col("low") * base, F.col("high") * base)
-    status = (
-        F.when(~is_minimum, F.when(F.coalesce(within, holds), PASS).otherwise(FAIL))
-        .when(observed < F.col("fail_below"), FAIL)
-        .when(observed.isNull() | (observed < F.col("warn_below")), WARN)
-        .otherwise(PASS)
-    )
-    unsettled = F.col("status").isNull()
-    return rules.withColumns(
-        {
-            "observed": F.when(unsettled, observed).otherwise(F.col("observed")),
-            "status": F.coalesce("status", status),
-        }
-    )
+def apply_limits(rules: DataFrame) -> DataFrame:
+    """Fill in ``observed`` and ``status`` of rules that have a map of ``figures`` beside them."""
+    return rules.withColumn("observed", F.expr(_OBSERVED)).withColumn("status", F.expr(_STATUS))
 
 
 def summarize(results: DataFrame) -> DataFrame:

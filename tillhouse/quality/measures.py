@@ -67,12 +67,12 @@ class Measure(NamedTuple):
 def take_measures(
     df: DataFrame, measures: Mapping[str, Measure], by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per ``measure`` name and group of ``by``, with the ``measured`` figure."""
+    """One row per group of ``by``, with a map of ``figures`` by the names of the measures."""
     per_value = {name: item for name, item in measures.items() if item.kind in _PER_VALUE}
     per_row = {name: item for name, item in measures.items() if name not in per_value}
     figures = [item.over_rows(df).alias(name) for name, item in per_row.items()]
     if not per_value:
-        return as_long_form(df.groupBy(*by).agg(*figures), by)
+        return as_figures(df.groupBy(*by).agg(*figures), by)
 
     # One grouping set per counted column. The figures per row ride along with the first set.
     groups = (
@@ -93,10 +93,10 @@ def take_measures(
         (F.min if item.kind == "min" else F.sum)(F.when(in_first_set, F.col(name))).alias(name)
         for name, item in per_row.items()
     ]
-    return as_long_form(groups.groupBy(*by).agg(*totals), by)
+    return as_figures(groups.groupBy(*by).agg(*totals), by)
 
 
-def as_long_form(figures: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Turn one column per measure into the columns ``measure`` and ``measured``."""
-    doubles = [F.col(name).cast("double") for name in figures.columns if name not in by]
-    return figures.select(*by, *doubles).unpivot(list(by), None, "measure", "measured")
+def as_figures(measured: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Turn one column per measure into one map of ``figures``."""
+    entries = (f"'{name}', double({name})" for name in measured.columns if name not in by)
+    return measured.selectExpr(*by, f"map({', '.join(entries)}) AS figures")

@@ -4,7 +4,7 @@ Some past deliveries were bad themselves, so a rule rests on what *most* deliver
 looked like: medians and majorities, not extremes.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import parse_number
@@ -19,7 +19,9 @@ MIN_SET_COVERAGE = 0.95
 MIN_ROWS_PER_VALUE = 3
 MIN_NUMBER_SHARE = 0.95
 VOLUME_MARGIN = 0.25
-NULL_MARGIN = 2
+
+# A limit on nulls or stray values is this many times what a typical delivery had.
+TOLERANCE = 2
 
 _COLUMN = ["source_name", "column_name"]
 _DELIVERED_COLUMN = [*TABLE, "column_name"]
@@ -108,8 +110,7 @@ def _column_rules(profiles: DataFrame) -> DataFrame:
     nulls = columns.where(null_rate.isNotNull()).select(
         *_COLUMN,
         F.lit("missing").alias("kind"),
-        F.lit("<=").alias("comparison"),
-        F.ceil(null_rate * NULL_MARGIN * F.col("most_rows")).alias("threshold"),
+        *_tolerating(null_rate),
         F.format_string("typically %.2f%% null", null_rate * 100).alias("evidence"),
     )
     keys = columns.where(F.col("n_unique") * 2 > F.col("n_seen")).select(
@@ -135,21 +136,33 @@ def _value_set_rules(profiles: DataFrame, values: DataFrame) -> DataFrame:
         [F.desc("n"), "value"],
         MAX_SET_SIZE,
     )
-    share = ratio(F.col("n"), F.col("n_rows") - F.col("n_null"))
+    filled = F.col("n_rows") - F.col("n_null")
+    is_common = F.col("n") >= filled * MIN_VALUE_SHARE
+    n_common = F.count_if(is_common).over(Window.partitionBy(*_COLUMN, "value"))
     regular = (
         common.join(profiles, _DELIVERED_COLUMN)
-        .where(share >= MIN_VALUE_SHARE)
-        .groupBy(*_COLUMN, "n_seen", "value")
-        .agg(F.count("*").alias("n_common"), F.median(share).alias("share"))
+        .withColumn("n_common", n_common)
         .where(F.col("n_common") * 2 > F.col("n_seen"))
     )
-    sets = regular.groupBy(*_COLUMN).agg(
-        F.sort_array(F.collect_list("value")).alias("value_list"), F.sum("share").alias("coverage")
+    per_delivery = regular.groupBy(*_DELIVERED_COLUMN, "n_rows", "n_null").agg(
+        F.collect_list("value").alias("listed"), ratio(filled - F.sum("n"), filled).alias("strays")
+    )
+    sets = per_delivery.groupBy(*_COLUMN).agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("listed")))).alias("value_list"),
+        F.median("strays").alias("stray_rate"),
+        F.max("n_rows").alias("most_rows"),
     )
-    percent = F.least(F.col("coverage"), F.lit(1.0)) * 100
-    return sets.where(F.col("coverage") >= MIN_SET_COVERAGE).select(
+    stray_rate = F.col("stray_rate")
+    return sets.where(1 - stray_rate >= MIN_SET_COVERAGE).select(
         *_COLUMN,
         F.lit("invalid").alias("kind"),
+        *_tolerating(stray_rate),
         "value_list",
-        F.format_string("typically %.1f%% of the values", percent).alias("evidence"),
+        F.format_string("typically %.2f%% other values", stray_rate * 100).alias("evidence"),
     )
+
+
+def _tolerating(rate: Column) -> list[Column]:
+    """The limit on a count of bad rows, from their typical share. It is 0 if that is 0."""
+    threshold = F.ceil(rate * TOLERANCE * F.col("most_rows"))
+    return [F.lit("<=").alias("comparison"), threshold.alias("threshold")]

@@ -20,6 +20,11 @@ from tillhouse.sources.tables import read_table
 # The columns that name one landed table.
 TABLE = ["delivery_no", "source_name"]
 
+REJECTS_SCHEMA = (
+    "line_id bigint, delivery_no int, source_name string, file_name string, reason string,"
+    " line_text string"
+)
+
 
 def required_columns(source: Column) -> Column:
     """The names that a source must have, or null for an unknown source."""
@@ -78,8 +83,7 @@ class Deliveries:
 
         ``values`` follows the table's ``columns``; ``n_copies`` counts the lines that gave the row.
         """
-        readable = raw_csv.read_values(self.files_with_columns, self.lines, "columns")
-        return count_copies(readable.select(*TABLE, "values"))
+        return count_copies(self._readable.select(*TABLE, "values"))
 
     def landed_cells(self) -> DataFrame:
         """Every landed value, null included, as ``column_name`` and ``value``."""
@@ -118,8 +122,7 @@ class Deliveries:
 
     def rejects(self) -> DataFrame:
         """The unreadable lines, unchanged, each with its file and the reason."""
-        unreadable = raw_csv.unreadable_lines(self.files, self.lines)
-        return unreadable.select("line_id", *TABLE, "file_name", "reason", "line_text")
+        return self._unreadable.select("line_id", *TABLE, "file_name", "reason", "line_text")
 
     def extract(self, delivery_no: int, strict: bool = True) -> dict[str, DataFrame]:
         """One delivery's readable rows per source, each with the columns that were delivered.
@@ -133,29 +136,42 @@ class Deliveries:
             absent = [source for source in SOURCES if source not in delivered]
             if absent:
                 raise IngestError(f"delivery {delivery_no} has no file for {', '.join(absent)}")
-            unreadable = raw_csv.unreadable_lines(*self._text_of(schemas))
+            unreadable = self._unreadable.where(_belongs_to(schemas))
             n_lines, file_name = unreadable.agg(F.count("*"), F.min("file_name")).first()
             if n_lines:
                 raise IngestError(f"{n_lines} unreadable lines, for instance in {file_name}")
-        return {
-            schema.source_name: raw_csv.read_columns(*self._text_of([schema]), schema.columns)
-            for schema in schemas
-            if schema.columns
-        }
+        return {schema.source_name: self._table(schema) for schema in schemas if schema.columns}
+
+    def _table(self, schema: Row) -> DataFrame:
+        return name_values(self._readable.where(_belongs_to([schema])), schema.columns)
+
+    @cached_property
+    def _readable(self) -> DataFrame:
+        return raw_csv.read_values(self.files_with_columns, self.lines, "columns")
+
+    @cached_property
+    def _unreadable(self) -> DataFrame:
+        return raw_csv.unreadable_lines(self.files, self.lines)
 
     @cached_property
     def _named_rows(self) -> DataFrame:
         return self.landed_rows.join(self.schemas().select(*TABLE, "columns"), TABLE)
 
-    def _text_of(self, schemas: Sequence[Row]) -> tuple[DataFrame, DataFrame]:
-        """The text of some tables of one delivery. The id range lets the scan skip the rest."""
-        files = self.files.where(
-            (F.col("delivery_no") == schemas[0].delivery_no)
-            & F.col("source_name").isin([schema.source_name for schema in schemas])
-        )
-        first = min(schema.first_file for schema in schemas)
-        last = max(schema.last_file for schema in schemas)
-        return files, self.lines.where(F.col("file_id").between(first, last))
+
+def name_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``values`` of one landed table's rows, as columns with its own names."""
+    return rows.selectExpr(*(f"`values`[{place}]" for place in range(len(columns)))).toDF(*columns)
+
+
+def _belongs_to(schemas: Sequence[Row]) -> Column:
+    """Whether a line is of these tables of one delivery. The id range reaches the scan of lines."""
+    first = min(schema.first_file for schema in schemas)
+    last = max(schema.last_file for schema in schemas)
+    return (
+        (F.col("delivery_no") == schemas[0].delivery_no)
+        & F.col("source_name").isin([schema.source_name for schema in schemas])
+        & F.col("file_id").between(first, last)
+    )
 
 
 def _value(name: str) -> Column:

@@ -5,16 +5,12 @@ from pyspark.sql import functions as F
 
 from tillhouse import storage
 from tillhouse.operators.frames import sum_or_zero, union_all
-from tillhouse.sources.deliveries import TABLE, Deliveries
+from tillhouse.sources.deliveries import REJECTS_SCHEMA, TABLE, Deliveries, name_values
 
 _LANDED_SCHEMA = (
     "columns array<string>, values array<string>, n_copies bigint,"
     " delivery_no int, source_name string"
 )
-_REJECTS_SCHEMA = (
-    "line_id bigint, source_name string, file_name string, reason string, line_text string,"
-    " delivery_no int"
-)
 
 
 class LandingZone:
@@ -42,10 +38,7 @@ class LandingZone:
         """One landed table with its own column names, or ``None`` if it was not delivered."""
         wanted = (F.col("delivery_no") == delivery_no) & (F.col("source_name") == source)
         heading = self._headings().where(wanted).first()
-        if heading is None:
-            return None
-        values = (F.col("values")[index].alias(name) for index, name in enumerate(heading.columns))
-        return self._rows().where(wanted).select(*values)
+        return None if heading is None else name_values(self._rows().where(wanted), heading.columns)
 
     def column_counts(self) -> DataFrame:
         """Per stored column: lines read, rows landed, nulls and distinct non-null values."""
@@ -71,7 +64,7 @@ class LandingZone:
 
     def rejects(self) -> DataFrame:
         """The lines that were set aside, each with its file and the reason."""
-        stored = self._spark.read.schema(_REJECTS_SCHEMA).parquet(self._quarantine)
+        stored = self._spark.read.schema(REJECTS_SCHEMA).parquet(self._quarantine)
         lines = stored.where(F.col("line_id").isNotNull())
         return lines.select("line_id", *TABLE, "file_name", "reason", "line_text")
 

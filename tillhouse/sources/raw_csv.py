@@ -6,7 +6,7 @@ further *lines* (``line_id``, ``file_id``, ``line_text``). The lines may be a st
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import csv_text
@@ -44,7 +44,7 @@ def with_names(files: DataFrame) -> DataFrame:
     """The files with their header's column ``names`` in place of the header line."""
     if "names" in files.columns:
         return files
-    names = csv_text.header_names(F.col("header_line"))
+    names = _once_per_row(csv_text.header_names(F.col("header_line")))
     return files.withColumn("names", names).drop("header_line")
 
 
@@ -59,8 +59,7 @@ def split_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
         joined = filled.join(headers, "file_id")
     else:
         joined = lookup_join(spread_if_small(filled, "line_id"), headers, "file_id", "inner")
-    # As a generator's output, the split is computed once and not again by every filter on it.
-    fields = F.explode(F.array(csv_text.split_fields(F.col("line_text"))))
+    fields = _once_per_row(csv_text.split_fields(F.col("line_text")))
     reason = csv_text.reject_reason(F.col("width"), F.col("fields"))
     return joined.withColumn("fields", fields).withColumn("reason", reason)
 
@@ -105,3 +104,12 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def _readable(files: DataFrame, lines: DataFrame) -> DataFrame:
     return split_lines(files, lines).where(F.col("reason").isNull())
+
+
+def _once_per_row(value: Column) -> Column:
+    """The value as a generator's output, which is computed in tasks and nowhere else.
+
+    The optimizer would copy a plain expression into every filter on it. For a local frame it would
+    even evaluate it while planning, which is not safe when two threads plan at the same time.
+    """
+    return F.explode(F.array(value))

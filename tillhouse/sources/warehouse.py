@@ -130,11 +130,15 @@ class Warehouse:
         """Bring the catalog in line with a journal record."""
         for relation in self._tables.keys() - tables.keys():
             self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(relation)}")
-        changed = [name for name, entry in tables.items() if entry != self._tables.get(name)]
-        for relation in changed:
-            self._register_table(relation, tables[relation])
+        reshaped = set()
+        for relation, entry in tables.items():
+            known = self._tables.get(relation, {})
+            if entry != known:
+                self._register_table(relation, entry)
+            if entry["schema"] != known.get("schema"):
+                reshaped.add(relation)
         for relation, entry in views.items():
-            if entry != self._views.get(relation) or entry["table"] in changed:
+            if entry != self._views.get(relation) or entry["table"] in reshaped:
                 self._register_view(relation, entry)
         self._tables, self._views = tables, views
 

@@ -48,7 +48,7 @@ class CategoryRevenueStream(StreamJob):
         return self._appended("late", self.schemas[0])
 
     def _write(self, lines: DataFrame, version: int) -> None:
-        self._append("late", version, lines.where(is_late()))
+        self._append("late", lines.where(is_late()), version)
         new = weighted_lines(lines.where(~is_late()), self._products).withColumns(
             {"day": utc_day("changed_at"), "n_lines": F.col("weight")}
         )

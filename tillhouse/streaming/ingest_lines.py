@@ -1,14 +1,14 @@
 """Landing a source continuously as its CSV text arrives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse import storage
 from tillhouse.schema import SOURCES
-from tillhouse.session import local_frame
 from tillhouse.sources import raw_csv
-from tillhouse.sources.deliveries import Deliveries
+from tillhouse.sources.deliveries import REJECTS_SCHEMA, Deliveries
 from tillhouse.streaming.job import StreamJob
 
 
@@ -32,33 +32,31 @@ class LandingStream(StreamJob):
         super().__init__(spark, root, **options)
         self._files = files.where(F.col("source_name") == source)
         self._columns = list(SOURCES[source])
+        self._quarantine = f"{root}/quarantine"
 
     def start(self, lines: DataFrame) -> list[StreamingQuery]:
-        outputs = {"landed": self._rows(lines).dropDuplicates(), "quarantine": self._rejects(lines)}
+        rows = raw_csv.read_columns(self._files, lines, self._columns, labels=["delivery_no"])
+        rejects = Deliveries(self._files, lines).rejects().writeStream.format("parquet")
         return [
-            self._start(rows.writeStream.format("parquet").option("path", self._path(name)), name)
-            for name, rows in outputs.items()
+            self._start_batches(_first_sightings(rows), partial(self._append, "landed"), "update"),
+            self._start(rejects.option("path", self._quarantine), "quarantine"),
         ]
 
     def result(self) -> DataFrame:
-        return self._stored("landed", self._rows)
+        texts = ", ".join(f"{name} string" for name in self._columns)
+        return self._appended("landed", f"delivery_no int, {texts}")
 
     def rejects(self) -> DataFrame:
         """The lines that were set aside, each with its file and the reason."""
-        return self._stored("quarantine", self._rejects)
-
-    def _rows(self, lines: DataFrame) -> DataFrame:
-        return raw_csv.read_columns(self._files, lines, self._columns, labels=["delivery_no"])
+        return self.spark.read.schema(REJECTS_SCHEMA).parquet(self._quarantine)
 
-    def _rejects(self, lines: DataFrame) -> DataFrame:
-        return Deliveries(self._files, lines).rejects()
 
-    def _path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """In update mode, each distinct row in the first micro-batch that has it, and never again.
 
-    def _stored(self, table: str, derive) -> DataFrame:
-        """A sink's rows; before the first run, what ``derive`` makes of no lines at all."""
-        nothing = derive(local_frame(self.spark, [], raw_csv.LINES_SCHEMA))
-        if not storage.exists(self.spark, self._path(table)):
-            return nothing
-        return self.spark.read.schema(nothing.schema).parquet(self._path(table))
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregation merges them before
+    the shuffle. The current time is fixed per micro-batch, also when the batch is run again.
+    """
+    stamped = rows.withColumn("_batch", F.current_timestamp())
+    is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
+    return stamped.groupBy(*rows.columns).agg(is_new).where("_is_new").drop("_is_new")

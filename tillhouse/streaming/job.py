@@ -108,7 +108,7 @@ class StreamJob(ABC):
             for key in unset:
                 self.spark.conf.unset(key)
 
-    def _append(self, table: str, number: int, rows: DataFrame) -> None:
+    def _append(self, table: str, rows: DataFrame, number: int) -> None:
         """Add a batch's rows to a table that only grows."""
         rows.write.mode("overwrite").parquet(f"{self.root}/{table}/batch={number}")
 

@@ -60,7 +60,7 @@ class OrderTotalStream(StreamJob):
         return self._appended("late", _LATE)
 
     def _write(self, batch: DataFrame, version: int) -> None:
-        self._append("late", version, batch.where("late").select("source", "change_id", "order_id"))
+        self._append("late", batch.where("late").select("source", "change_id", "order_id"), version)
         news = batch.where(~F.col("late"))
         earlier = self._totals.read(version - 1, only=news.select("change_id").distinct())
         sums = (sum_or_zero(name).alias(name) for name in ("nb_products", "total_amount"))

@@ -8,7 +8,7 @@ from tillhouse.functions.times import utc_day
 from tillhouse.incremental.keyed_table import KeyedTable
 from tillhouse.incremental.source_table import live
 from tillhouse.quality.evaluation import Checklist, apply_limits
-from tillhouse.quality.measures import as_long_form
+from tillhouse.quality.measures import as_figures
 from tillhouse.quality.suites import STAGING
 from tillhouse.schema import SOURCES, feed_schema
 from tillhouse.streaming.job import StreamJob, once_each
@@ -41,13 +41,13 @@ class QualityMonitor(StreamJob):
             F.count("*").alias("n_rows"),
             *(measure.over_rows(lines).alias(name) for name, measure in measures.items()),
         )
-        figures = days.select(utc_day("window.start").alias("day"), "n_rows", *measures)
-        return [self._start_batches(figures, self._write, mode="update")]
+        measured = days.select(utc_day("window.start").alias("day"), "n_rows", *measures)
+        return [self._start_batches(measured, self._write, mode="update")]
 
     def result(self) -> DataFrame:
         return self._results.read(self.version)
 
-    def _write(self, figures: DataFrame, version: int) -> None:
-        measured = as_long_form(figures, ["day", "n_rows"])
-        rules = measured.join(self._checklist.rules(), "measure")
-        self._results.upsert(version, apply_limits(rules))
+    def _write(self, measured: DataFrame, version: int) -> None:
+        rules = self._checklist.rules().agg(F.collect_list(F.struct("*"))).scalar()
+        days = as_figures(measured, ["day", "n_rows"]).withColumn("rules", rules)
+        self._results.upsert(version, apply_limits(days.select("*", F.inline("rules"))))

@@ -81,7 +81,7 @@ class StalePendingStream(StreamJob):
 
     def _alert(self, version: int, orders: DataFrame) -> None:
         alerts = orders.select("change_id", "order_id", "store_id", _deadline().alias("deadline"))
-        self._append("alerts", version, alerts)
+        self._append("alerts", alerts, version)
 
 
 def _deadline() -> Column:
