@@ -48,7 +48,7 @@ SCHEMAS = {
 ODD_TEXTS = [
     *("", " ", "NA", "null", "None", " padded ", "\ttab\t", "#hash", "12", "-0.5", "1e3"),
     *('"', '""', 'say "hi", then go', "back\\slash", 'ends\\"', "a|b", "two\nlines", "ends\n"),
-    *("carriage\rreturn", "both\r\nends", "﻿marked", "été", "￮", "😀", "long " * 9000),
+    *("carriage\rreturn", "both\r\nends", "\ufeffmarked", "été", "\uffee", "😀", "long " * 9000),
 ]
 
 _DAYS = ["2024-02-29", "2024-03-01", "2024-12-31", "2025-01-01", "2025-02-27", "2025-06-30"]
@@ -62,7 +62,7 @@ _CHOICES = {
     "item_id": list(range(400)),
     "store_id": [1, 1, 2, 3],
     "quantity": [-1, 0, 1, 1, 2, 3, 999_999_999],
-    "country": ["FR", "DE", "UK", "US"] * 5 + ["fr", "", "NA", " FR", "É", "￮", "😀"],
+    "country": ["FR", "DE", "UK", "US"] * 5 + ["fr", "", "NA", " FR", "É", "\uffee", "😀"],
     "segment": ["retail", "vip", "enterprise"] * 5 + ["VIP", ""],
     "status": ["pending", "shipped", "cancelled"] * 6 + ["", "NA", 'on "hold",\nsee note'],
     "category": ["electronics", "clothing", "sports", "home"] * 3 + ["Home", ""],
@@ -73,12 +73,17 @@ _CHOICES = {
 
 _TICK = timedelta(microseconds=1)
 _DAY = timedelta(hours=24)
+_DELAYS = [_TICK, _TICK, _DAY / 8, _DAY * 0, _DAY, _DAY + _TICK, _DAY * 4, -_DAY * 5]
 
 _HEADERS = {source: ",".join(columns) for source, columns in SOURCES.items()}
 _CLEAN = {
     "customers": [_HEADERS["customers"], "1,FR,2024-01-01,retail", "2,DE,2024-01-02,vip"],
     "products": [_HEADERS["products"], '1,"Mug, ""big""",home,2.50', "2,Ball,sports,0"],
-    "orders": [_HEADERS["orders"], "7,1,1,2025-01-01,shipped", "007,2,1,2025-01-02 00:00:00,pending"],
+    "orders": [
+        _HEADERS["orders"],
+        "7,1,1,2025-01-01,shipped",
+        "007,2,1,2025-01-02 00:00:00,pending",
+    ],
     "order_items": [_HEADERS["order_items"], "1,7,1,3.0,1.5", "2,7,2, 2.5 ,-0.005", "2,7,2,1,+1"],
 }
 
@@ -93,15 +98,22 @@ DELIVERIES = {
     # Builds, but an unknown customer and product fail mart tests. The headers are untidy.
     2: _delivery(
         orders=[
-            ['﻿"Order_ID", customer_id ,STORE_ID,order_date,status', "7,9,1,2025-01-01,shipped"],
+            [
+                '\ufeff"Order_ID", customer_id ,STORE_ID,order_date,status',
+                "7,9,1,2025-01-01,shipped",
+            ],
             ["order_date,order_id,customer_id,Gift Note,a.b,`c`,", "2025-03-01,8,1,x,y,z,w", ""],
         ],
-        order_items=[[*_CLEAN["order_items"], '"1","7","1","3.0","1.5"', "9,7.0,99,1,1", "9,8,1,1,1"]],
+        order_items=[
+            [*_CLEAN["order_items"], '"1","7","1","3.0","1.5"', "9,7.0,99,1,1", "9,8,1,1,1"]
+        ],
         refunds=[["order_id,cost", "1,x", '"broken']],
     ),
     # Drifted and dirty, so the gate stops it.
     3: _delivery(
-        customers=[["id,region,country,tier", "1,north,FR,vip", "1,south,FR,vip", '"NA",None', " "]],
+        customers=[
+            ["id,region,country,tier", "1,north,FR,vip", "1,south,FR,vip", '"NA",None', " "]
+        ],
         products=[[*_CLEAN["products"], "2,,toys,abc", ",,,", "N/A," + '"' + 'x""' * 20_000 + '"']],
         order_items=[[_HEADERS["order_items"], "1,7,1,3,1.5", "1,7,1,3.0,1.5", "3,7,1,0.9,NaN"]],
     ),
@@ -129,7 +141,9 @@ DELIVERIES = {
         customers=[],
         products=[['product_id,"name', "1,Mug"]],
         orders=[[_HEADERS["orders"] + ", Status", "7,1,1,2025-01-01,shipped,shipped"]],
-        order_items=[[*_CLEAN["order_items"], '1,7,1,3,"1', '1,7,1,3,1"', '1,7,"1" ,3', ",,,,,", "4"]],
+        order_items=[
+            [*_CLEAN["order_items"], '1,7,1,3,"1', '1,7,1,3,1"', '1,7,"1" ,3', ",,,,,", "4"]
+        ],
     ),
     # Has all four sources, but one without rows and one without columns.
     11: _delivery(customers=[[_HEADERS["customers"]]], products=[['"']]),
@@ -155,7 +169,7 @@ def _draw_feed(rng: random.Random, source: str, n_rows: int) -> list:
             + timedelta(minutes=rng.choice([0, 0, 10, 60, -10]))
             + _TICK * rng.choice([0, 0, 1, -1])
         )
-        delay = rng.choice([_TICK, _TICK, _DAY / 8, _DAY * 0, _DAY, _DAY + _TICK, _DAY * 4, -_DAY * 5])
+        delay = rng.choice(_DELAYS)
         op = rng.choice("IIIUUD")
         key, *values = _draw_row(rng, source)
         values = [None] * len(values) if op == "D" else values
