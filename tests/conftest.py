@@ -23,7 +23,10 @@ def spark(tmp_path_factory):
     os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }

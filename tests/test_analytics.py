@@ -80,6 +80,12 @@ def test_active_customers_are_within_five_percent(request, spark, data):
             assert estimated[country, day] == pytest.approx(exact, rel=0.05, abs=2)
 
 
+def test_sketches_answer_any_range_of_dates(shop):
+    sketches = estimates.daily_customer_sketches(shop["orders"], shop["customers"])
+    buyers = estimates.customers_between(sketches, date(2024, 1, 1), date(2024, 1, 3))
+    assert_rows(buyers, [("FR", 1), ("DE", 1)])
+
+
 @pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
 def test_quantiles_are_amounts_close_to_their_rank(request, spark, data):
     data_dir = request.getfixturevalue(data)

@@ -2,7 +2,6 @@
 
 import json
 from dataclasses import asdict
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,13 +12,14 @@ from tillhouse.errors import BuildError, DataError, GateError, IngestError
 from tillhouse.models.marts import CATEGORY_MART, ORDER_MART
 from tillhouse.plans import repair
 from tillhouse.plans.audit import SUITES, audit
-from tillhouse.plans.build import build_models, relation_of, store_marts
+from tillhouse.plans.build import build_models, ensure_staging_views, relation_of, store_marts
 from tillhouse.plans.ingest import land, quarantine_table
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.report import read_report
 from tillhouse.plans.serving import MartReader
 from tillhouse.sources.jdbc import embedded_database
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.storage import read_json
 
 ALL_OK = {"ingest": "OK", "gate": "OK", "build": "OK", "test": "OK"}
 
@@ -56,7 +56,7 @@ def test_a_blocking_failure_is_reported_and_keeps_the_previous_marts(warehouse,
             refresh(warehouse, extract, origin="second")
         report = read_report(warehouse)
         assert list(report.steps.items())[-1] == (step, "FAIL") and report.problems
-        assert json.loads(Path(warehouse.root, "last_run.json").read_text())["status"] == "FAIL"
+        assert read_json(warehouse.spark, f"{warehouse.root}/last_run.json")["status"] == "FAIL"
         assert (n_orders(warehouse), warehouse.origin(relation_of(CATEGORY_MART))) == (4, "first")
 
 
@@ -68,7 +68,7 @@ def test_a_failed_mart_test_keeps_the_new_marts(warehouse, shop):
 
 
 def test_an_empty_warehouse_passes_no_suite_and_builds_nothing(warehouse):
-    assert not any(audit(warehouse, [name]).ok for name in SUITES)
+    assert not any(audit(warehouse, suite).ok for suite in SUITES.values())
     with pytest.raises(BuildError):
         build_models(warehouse)
     with pytest.raises(DataError):
@@ -133,3 +133,19 @@ def test_the_command_line_from_seeding_to_the_dashboard(warehouse, tmp_path, cap
     shown = capsys.readouterr().out
     assert "OK (ingest OK, gate OK, build OK, test OK)" in shown
     assert "FR|" in shown and "DE|" not in shown
+
+
+def test_the_command_line_runs_a_user_s_own_rules(warehouse, shop, tmp_path):
+    land(warehouse, shop)
+    ensure_staging_views(warehouse)
+    rule = {"rule_id": 1, "suite": "mine", "table_name": "stg_orders", "kind": "row_count"}
+    arguments = ["check", "--warehouse", warehouse.root, "--name", warehouse.name, "--rules"]
+    for threshold, exit_code in [(5, 0), (6, 1)]:
+        rules = tmp_path / f"at_least_{threshold}.json"
+        rules.write_text(json.dumps([rule | {"comparison": ">=", "threshold": threshold}]))
+        assert main([*arguments, str(rules)]) == exit_code
+
+
+def test_the_command_line_writes_a_ready_made_query(spark, small_dir, tmp_path):
+    assert main(["query", "date_bounds", "--data", small_dir, "--output", f"{tmp_path}/out"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out").columns == ["date_min", "date_max"]

@@ -1,5 +1,6 @@
 """Scratch space, the journal and the warehouse."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -42,6 +43,13 @@ def test_tables_are_replaced_in_full_and_known_to_sql(spark, warehouse):
     assert_rows(spark.sql(f"SELECT * FROM {warehouse.name}_staging.t"), [("aaaa",), ("bbbb",)])
 
 
+def test_a_warehouse_may_have_a_relative_path_with_odd_characters(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "shop's 100% data"), "relative")
+    for value in ("a", "b"):
+        warehouse.replace({"staging.t": text_frame(spark, value)})
+        assert_rows(warehouse.table("staging.t"), [(value,)])
+
+
 def test_one_failed_write_replaces_no_table(spark, warehouse):
     old = text_frame(spark, "old")
     warehouse.replace({"marts.a": old, "marts.b": old}, origin=1)

@@ -1,5 +1,7 @@
 """Fast answers with a known error, from sketches and from a sample."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +45,13 @@ def active_customers(sketches: DataFrame) -> DataFrame:
     )
 
 
+def customers_between(sketches: DataFrame, start: date, end: date) -> DataFrame:
+    """Each country's distinct ``customers`` in any range of dates, from the sketches alone."""
+    in_range = sketches.where(F.col("order_date").between(start, end))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return in_range.groupBy("customer_country").agg(estimate.alias("customers"))
+
+
 def basket_quantiles(mart: DataFrame, percents: tuple[int, ...] = PERCENTS) -> DataFrame:
     """Percentiles of the order amount per customer segment. Each is an amount that occurs."""
     shares = [percent / 100 for percent in percents]

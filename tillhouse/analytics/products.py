@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.filters import EVERYTHING, OrderFilter
-from tillhouse.models.enrichment import orders_enriched
-from tillhouse.models.marts import revenue_by_category, weighted_lines
+from tillhouse.models.enrichment import line_total
+from tillhouse.models.marts import revenue_by_category, weighted_orders, with_category
 from tillhouse.operators.frames import ratio, sum_or_zero
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import top_per_group
@@ -18,7 +18,7 @@ def filtered_category_revenue(
     sources: Mapping[str, DataFrame], selection: OrderFilter = EVERYTHING
 ) -> DataFrame:
     """The category mart over only the orders that pass a filter, each line counted once."""
-    selected = selection.apply(orders_enriched(sources["orders"], sources["customers"]))
+    selected = selection.apply(weighted_orders(sources["orders"], sources["customers"]))
     order_ids = materialize(selected.select("order_id").distinct())
     lines = lookup_join(sources["order_items"], order_ids, "order_id", "left_semi")
     return revenue_by_category(lines, sources["products"])
@@ -27,15 +27,13 @@ def filtered_category_revenue(
 def top_products(order_items: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """Each category's best sellers by revenue, with their share of the whole category."""
     sold = order_items.dropna(subset=["product_id", "quantity", "unit_price"])
-    sales = materialize(
-        weighted_lines(sold, products)
-        .groupBy("product_category", "product_id")
-        .agg(
-            F.sum("revenue").alias("revenue"),
-            F.sum(F.col("quantity") * F.col("weight")).alias("units"),
-            F.count_distinct("order_id").alias("nb_orders"),
-        )
+    per_product = sold.groupBy("product_id").agg(
+        F.sum(line_total(sold)).alias("revenue"),
+        F.sum("quantity").alias("units"),
+        F.count_distinct("order_id").alias("nb_orders"),
     )
+    multiplied = {name: F.col(name) * F.col("weight") for name in ("revenue", "units")}
+    sales = with_category(materialize(per_product), products).withColumns(multiplied)
     best = top_per_group(sales, ["product_category"], [F.desc("revenue"), "product_id"], count)
     totals = sales.groupBy(F.col("product_category").alias("category")).agg(
         F.sum("revenue").alias("category_revenue")
@@ -47,21 +45,29 @@ def top_products(order_items: DataFrame, products: DataFrame, count: int = 10) -
 
 
 def category_margin(order_items: DataFrame, products: DataFrame) -> DataFrame:
-    """Gross margin per category, over the lines that have a quantity, a price and a cost."""
-    weight, cost = F.col("weight"), F.col("cost")
+    """Gross margin per category, over the lines that have a quantity, a price and a cost.
+
+    Lines are summed per product and price first, so only those sums meet the products.
+    """
+    sums = order_items.groupBy("product_id", "unit_price").agg(
+        F.count("*").alias("n_lines"),
+        F.count("quantity").alias("n_counted"),
+        F.sum("quantity").alias("units"),
+    )
+    price, cost, weight = F.col("unit_price"), F.col("cost"), F.col("weight")
 
     def over_costed(value: Column) -> Column:
-        return sum_or_zero(F.when(F.col("revenue").isNotNull() & cost.isNotNull(), value))
+        return sum_or_zero(F.when(price.isNotNull() & cost.isNotNull(), value * weight))
 
     totals = (
-        weighted_lines(order_items, products, "cost")
+        with_category(sums, products, "cost")
         .groupBy("product_category")
         .agg(
-            F.sum(weight).alias("n_lines"),
-            over_costed(weight).alias("n_costed"),
-            over_costed(F.when(F.col("unit_price") < cost, weight)).alias("n_below_cost"),
-            over_costed(F.col("revenue")).alias("revenue"),
-            over_costed(F.col("quantity") * cost * weight).alias("total_cost"),
+            F.sum(F.col("n_lines") * weight).alias("n_lines"),
+            over_costed(F.col("n_counted")).alias("n_costed"),
+            over_costed(F.when(price < cost, F.col("n_counted"))).alias("n_below_cost"),
+            over_costed(F.col("units") * price).alias("revenue"),
+            over_costed(F.col("units") * cost).alias("total_cost"),
         )
     )
     margin = F.col("revenue") - F.col("total_cost")

@@ -21,7 +21,9 @@ from tillhouse.plans.ingest import extract_sources, ingest
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.seed import seed_environment
 from tillhouse.plans.serving import MartReader
+from tillhouse.quality.checks import RULES_SCHEMA, load_rules
 from tillhouse.quality.evaluation import summarize
+from tillhouse.ready_made import ready_made_queries
 from tillhouse.session import build_session
 from tillhouse.sources.deliveries import Deliveries
 from tillhouse.sources.jdbc import Database
@@ -85,8 +87,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run suites of checks on the warehouse."""
-    suites = ["staging", "mart_columns"] if args.all else args.suite
-    outcome = audit(_warehouse(spark, args), suites)
+    if args.rules:
+        rules = spark.read.json(args.rules, RULES_SCHEMA, multiLine=True, mode="FAILFAST")
+        checks = load_rules(rules)
+    else:
+        names = ["staging", "mart_columns"] if args.all else args.suite
+        checks = [check for name in SUITES if name in names for check in SUITES[name]]
+    outcome = audit(_warehouse(spark, args), checks)
     summarize(outcome.to_frame(spark)).orderBy("total", "suite").show()
     return 0 if outcome.ok else 1
 
@@ -128,6 +135,15 @@ def _drift(spark: SparkSession, args: argparse.Namespace) -> None:
         repair.restore_view(warehouse, "customers")
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a data folder."""
+    result = ready_made_queries()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
@@ -164,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     suites = command(_check).add_mutually_exclusive_group()
     suites.add_argument("--suite", nargs="+", choices=list(SUITES), default=["staging"])
     suites.add_argument("--all", action="store_true", help="the staging checks and the mart tests")
+    suites.add_argument("--rules", help="JSON file with a list of your own rules")
 
     whole = command(_refresh, sources=True).add_mutually_exclusive_group()
     whole.add_argument("--skip-ingest", action="store_true", help="start from the staging tables")
@@ -176,4 +193,11 @@ def _parser() -> argparse.ArgumentParser:
         dashboard.add_argument(facet, nargs="*")
 
     command(_drift).add_argument("action", choices=["rehearse", "repair", "restore"])
+
+    query, queries = command(_query, warehouse=False), ready_made_queries()
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in sorted(queries.items()))
+    query.add_argument("name", choices=sorted(queries), metavar="NAME")
+    query.add_argument("--data", required=True, help="the data folder")
+    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser

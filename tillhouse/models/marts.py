@@ -42,17 +42,16 @@ def weighted_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return _weigh(orders.select(*ORDER_COLUMNS), weights, "customer_id")
 
 
-def weighted_lines(lines: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
-    """Lines with ``product_category``, each standing for ``weight`` enriched lines.
+def with_category(rows: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
+    """Rows with their ``product_category``, further product ``attributes`` and their ``weight``."""
+    described = ["product_id", F.col("category").alias("product_category"), *attributes]
+    weights = products.groupBy(*described).agg(F.count("*").alias("weight"))
+    return _weigh(rows, weights, "product_id")
 
-    ``revenue`` is the total price of all those lines. ``attributes`` are further product columns.
-    """
-    category = F.col("category").alias("product_category")
-    weights = products.groupBy("product_id", category, *attributes).agg(
-        F.count("*").alias("weight")
-    )
-    weighted = _weigh(lines, weights, "product_id")
-    return weighted.withColumn("revenue", line_total(lines) * F.col("weight"))
+
+def weighted_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines with their category, each standing for ``weight`` enriched lines and their revenue."""
+    return with_category(lines, products).withColumn("revenue", line_total(lines) * F.col("weight"))
 
 
 def enriched_line_totals(order_items: DataFrame, products: DataFrame) -> DataFrame:

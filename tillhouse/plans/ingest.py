@@ -83,23 +83,15 @@ def land_accepted(
     Returns the accepted and the rejected rows per source, after making sure that they add up.
     """
     distinct = {source: clean(rows) for source, rows in extracts.items()}
-    judged = {}
+    tables = {}
     for source in SOURCES:
         if source not in distinct or not SOURCES[source].keys() <= set(distinct[source].columns):
             raise IngestError(f"{source} lacks required columns, so its rows cannot be judged")
         checks = [check for check in STAGING if check.table == f"stg_{source}"]
-        judged[source] = with_reasons(distinct[source], checks)
-
-    tables = {}
-    for source, rows in judged.items():
-        rows.persist()
-        tables[landed_table(source)] = rows.where(F.col("reasons") == "").drop("reasons")
-        tables[quarantine_table(source)] = rows.where(F.col("reasons") != "")
-    try:
-        written = warehouse.replace(tables, origin)
-    finally:
-        for rows in judged.values():
-            rows.unpersist()
+        judged = with_reasons(distinct[source], checks)
+        tables[landed_table(source)] = judged.where(F.col("reasons") == "").drop("reasons")
+        tables[quarantine_table(source)] = judged.where(F.col("reasons") != "")
+    written = warehouse.replace(tables, origin)
 
     accepted = {source: written[landed_table(source)] for source in SOURCES}
     rejected = {source: written[quarantine_table(source)] for source in SOURCES}

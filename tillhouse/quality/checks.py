@@ -13,6 +13,13 @@ COMPARISONS = ("=", "!=", "<", "<=", ">", ">=")
 RULE_KINDS = ("schema", "row_count", "missing", "duplicate", "invalid", "min")
 TEST_KINDS = ("unique", "not_null", "accepted_values")
 
+# A table of rules. The id orders them; ``value_list`` holds required columns or allowed values.
+RULES_SCHEMA = (
+    "rule_id bigint, suite string, table_name string, kind string, column_name string,"
+    " comparison string, threshold bigint, min_rows bigint, max_rows bigint,"
+    " fail_below double, warn_below double, value_list array<string>"
+)
+
 
 @dataclass(frozen=True)
 class Volume:

@@ -90,10 +90,10 @@ def changed_ids(deliveries: Deliveries) -> DataFrame:
     usable = deliveries.files_with_columns.withColumn("required", required).where(
         F.array_size(F.array_except("required", "columns")) == 0
     )
-    series = Window.partitionBy("source_name").orderBy(F.col("delivery_no").cast("bigint"))
-    earlier = F.max("delivery_no").over(series.rangeBetween(Window.unboundedPreceding, -1))
-    later = F.min("delivery_no").over(series.rangeBetween(1, Window.unboundedFollowing))
     own = F.col("delivery_no")
+    before = Window.partitionBy("source_name").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = F.max(own).over(before.orderBy(own.cast("bigint")))
+    later = F.min(own).over(before.orderBy(own.cast("bigint").desc()))
     files = usable.withColumns(
         {
             "as_newer": F.struct(own, earlier.alias("previous_no")),

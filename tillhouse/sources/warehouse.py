@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.text import quote_name
 from tillhouse.session import concurrently
-from tillhouse.storage import Journal, scratch_folder
+from tillhouse.storage import Journal, absolute, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, name: str = "shop"):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = absolute(spark, root)
         self.name = name
         self._journal = Journal(spark, f"{self.root}/_published")
         self._layers: set[str] = set()

@@ -14,6 +14,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system. The catalog would read a relative one differently."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, located = _locate(spark, path)
@@ -51,10 +57,13 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        file_system, pattern = _locate(spark, f"{folder}/*.json")
+        self._size = len(file_system.globStatus(pattern) or ())
 
     def __len__(self) -> int:
-        file_system, pattern = _locate(self._spark, f"{self._folder}/*.json")
-        return len(file_system.globStatus(pattern) or ())
+        while exists(self._spark, self._path(self._size)):
+            self._size += 1
+        return self._size
 
     def read(self, number: int) -> dict:
         """The record with the given number, counted from 0."""
