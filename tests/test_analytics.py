@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, rows_of
 from tillhouse.analytics import dashboard, estimates, queries
@@ -103,6 +104,16 @@ def test_quantiles_are_amounts_close_to_their_rank(request, spark, data):
         assert first - slack <= n_rows * percent / 100 <= last + slack
 
 
+def test_a_full_sample_of_odd_rows_is_exact_and_a_seed_gives_one_sample(spark, awkward_dir):
+    whole_mart = materialize(orders_summary(**read_sources(spark, awkward_dir)))
+    months = whole_mart.dropna(subset="order_date").groupBy(F.trunc("order_date", "month"))
+    exact = months.agg(F.count("*"), F.sum("total_amount").cast("double"), F.lit(0.0))
+    assert_rows(queries.sampled_revenue(spark, awkward_dir, rate=1), rows_of(exact))
+    sample = rows_of(estimates.sample_orders(whole_mart, 0.5, seed=3))
+    assert_rows(estimates.sample_orders(whole_mart.repartition(5), 0.5, seed=3), sample)
+    assert 0 < len(sample) < whole_mart.count()
+
+
 def test_sampled_revenue_is_within_its_error_and_exact_at_full_rate(spark, medium_dir):
     amounts = defaultdict(list)
     whole_mart = orders_summary(**read_sources(spark, medium_dir))

@@ -13,9 +13,9 @@ from tillhouse.incremental.backfill import MonthlyOrderMart
 from tillhouse.incremental.batches import equal_spans
 from tillhouse.incremental.category_mart import CategoryMartJob
 from tillhouse.incremental.history import CustomerHistoryJob
-from tillhouse.incremental.keyed_table import KeyedTable
 from tillhouse.incremental.order_mart import OrderMartJob
 from tillhouse.incremental.source_table import UpsertJob, apply_feed
+from tillhouse.incremental.versioned import KeyedTable
 from tillhouse.models.marts import (
     ORDER_MART,
     ORDER_MART_SCHEMA,

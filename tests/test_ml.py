@@ -53,9 +53,11 @@ def weekly_series(spark, n_days: int, factor_from_day: int | None = None):
     return local_frame(spark, zip(days, revenue), "order_date date, revenue decimal(38,2)")
 
 
-def test_clusters_are_tight_on_standardized_features(spark, medium_dir):
-    found = queries.customer_clusters(spark, medium_dir).toPandas().set_index("customer_id")
-    customers = customer_value(spark, medium_dir).toPandas().set_index("customer_id")
+@pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
+def test_clusters_are_tight_on_standardized_features(request, spark, data):
+    data_dir = request.getfixturevalue(data)
+    found = queries.customer_clusters(spark, data_dir).toPandas().set_index("customer_id")
+    customers = customer_value(spark, data_dir).toPandas().set_index("customer_id")
     logs = np.log1p(customers.loc[found.index, list(FEATURES.values())].clip(lower=0).to_numpy())
     points = found[list(FEATURES)].to_numpy()
     assert len(found) == len(customers) and set(found.cluster) == set(range(5))
@@ -152,17 +154,20 @@ def test_categories_ignore_case_and_fall_back_to_the_most_common(spark):
     assert_rows(predicted.select("name", "predicted_category"), expected)
 
 
-def test_recommendations_are_new_ordered_and_beat_the_best_sellers(spark, medium_dir):
+@pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
+def test_recommendations_are_new_ordered_and_beat_the_best_sellers(request, spark, data):
+    data_dir = request.getfixturevalue(data)
+
     def bought(condition: str) -> dict[int, set[int]]:
         sql = (
             "SELECT customer_id, product_id FROM shop_orders JOIN shop_order_items USING (order_id)"
             f" WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND {condition}"
         )
-        return products_by_customer(rows_of(run_sql(sql, medium_dir)))
+        return products_by_customer(rows_of(run_sql(sql, data_dir)))
 
     owned, later = bought("order_date < '2025-10-01'"), bought("order_date >= '2025-10-01'")
     popular, offers = best_sellers(owned), defaultdict(list)
-    for row in sorted(queries.product_recommendations(spark, medium_dir).collect()):
+    for row in sorted(queries.product_recommendations(spark, data_dir).collect()):
         offers[row.customer_id].append(row)
     recommended = {key: [row.product_id for row in offers[key]] for key in owned}
     for key, own in owned.items():

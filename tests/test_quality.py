@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.builders import plan_of, source_frame, text_frame
+from tests.builders import deliveries_of, plan_of, source_frame, text_frame
 from tests.comparison import assert_rows, rows_of
 from tillhouse.models.enrichment import both_enrichments
 from tillhouse.models.marts import both_marts
@@ -14,6 +14,7 @@ from tillhouse.quality import checks, prices, queries
 from tillhouse.quality.checks import Volume
 from tillhouse.quality.evaluation import evaluate, summarize
 from tillhouse.quality.outcome import run_checks
+from tillhouse.quality.suggestions import suggest_rules
 from tillhouse.quality.suites import MART_COLUMNS, STAGING, intermediate_suite, mart_suite
 from tillhouse.sources.deliveries import Deliveries
 from tillhouse.sources.tables import read_extracts
@@ -193,3 +194,16 @@ def test_suggested_rules_pass_a_good_delivery_and_catch_bad_ones(spark, medium_d
     assert failures(1) == []
     assert "stg_customers schema" in failures(2)
     assert "stg_orders invalid:status" in failures(4)
+
+
+def test_one_odd_delivery_does_not_shape_the_suggested_rules(spark):
+    usual = ["id,size,price", *(f"{key},{'SL'[key % 2]},{key + 5}" for key in range(8))]
+    # This delivery is drifted and corrupt on purpose, made up for the test.
+    odd = ["id,size,note", "1,XL,a", "1,XL,b", ",XL,", '"']
+    deliveries = deliveries_of(spark, (1, "hats", *usual), (2, "hats", *odd), (3, "hats", *usual))
+    rules = {rule.name: rule for rule in checks.load_rules(suggest_rules(deliveries))}
+    assert rules["schema"].values == ("id", "price", "size")
+    assert rules["row_count"].volume == Volume(6, 10)
+    assert (rules["invalid:size"].values, rules["invalid:size"].threshold) == (("L", "S"), 0)
+    assert (rules["missing:id"].threshold, rules["min:price"].warn_below) == (0, 5)
+    assert "duplicate:id" in rules and not {"duplicate:size", "invalid:id"} & rules.keys()

@@ -16,7 +16,7 @@ from tillhouse.errors import IngestError
 from tillhouse.plans.queries import generate_retail_tables
 from tillhouse.schema import CATEGORIES, COUNTRIES, SEGMENTS, STATUSES
 from tillhouse.session import concurrently, local_frame
-from tillhouse.sources import queries, synthetic
+from tillhouse.sources import csv_files, queries, synthetic
 from tillhouse.sources.csv_files import csv_path, export_csv, read_csv
 from tillhouse.sources.deliveries import Deliveries
 from tillhouse.sources.jdbc import Database, embedded_database
@@ -63,6 +63,18 @@ def test_a_short_row_is_filled_with_nulls(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path)), [("1", None)])
 
 
+@pytest.mark.parametrize(("note", "is_split"), [('say ""hi""', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_value_spans_lines(
+    spark, settings, monkeypatch, tmp_path, note, is_split
+):
+    settings({"spark.sql.files.maxPartitionBytes": "500"})
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 500)
+    (tmp_path / "t.csv").write_text("id,note\n" + f'1,"{note}"\n' * 200)
+    rows = read_csv(spark, str(tmp_path))
+    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    assert_rows(rows, [("1", note.replace('""', '"'))] * 200)
+
+
 def test_only_the_first_line_of_a_split_file_is_its_header(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "500"})
     lines = ["id", *map(str, range(1000)), "id", " "]

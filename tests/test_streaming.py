@@ -109,3 +109,11 @@ def test_an_alert_waits_until_no_settling_change_can_still_come(spark, tmp_path)
     deliver(job(), orders(order(4, 48, 72, 8, "shipped", "U"), order(5, 73, 73, 10)))
     deliver(job(), orders(order(6, 74, 74, 11)))
     assert_rows(job().result(), [(1, 7, 1, hour(48))])
+
+
+def test_changes_are_forgotten_soon_after_they_arrive(spark, tmp_path):
+    for now in (1, 10, 20):
+        job = StalePendingStream(spark, str(tmp_path))
+        deliver(job, feed_frame(spark, "orders", order(now, now, now, 7)))
+    state = spark.read.format("statestore").load(f"{tmp_path}/_checkpoints/batches")
+    assert_rows(state.select("key.change_id"), [(10,), (20,)])

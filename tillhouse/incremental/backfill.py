@@ -28,8 +28,8 @@ class MonthlyOrderMart:
     def backfill(self, corrected: DataFrame, start: date, end: date) -> None:
         """Replace the rows dated ``start`` to ``end`` by those of a corrected mart.
 
-        Files of other months are not touched. The date filter reaches the corrected mart's scan of
-        orders, so other months are not computed either.
+        Files of other months are not touched. A month that the range only cuts into keeps its
+        other days.
         """
         in_range = F.col("order_date").between(start, end)
         stored = self._stored().where(F.col("month").between(start.replace(day=1), end))

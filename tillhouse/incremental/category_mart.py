@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.batches import BatchLog
-from tillhouse.incremental.keyed_table import KeyedTable
 from tillhouse.incremental.source_table import SourceTable
+from tillhouse.incremental.versioned import KeyedTable, VersionedTable
 from tillhouse.models.marts import CATEGORY_MART, weighted_lines
 from tillhouse.operators.frames import sum_or_zero, union_all
 from tillhouse.schema import MONEY_TOTAL
@@ -36,7 +36,7 @@ class CategoryMartJob:
         self._lines = SourceTable(spark, root, "order_items")
         self._products = SourceTable(spark, root, "products")
         self._support = KeyedTable(spark, f"{root}/lines_per_order", _SUPPORT_SCHEMA, _PAIR)
-        self._totals = KeyedTable(spark, f"{root}/{CATEGORY_MART}", _TOTALS_SCHEMA)
+        self._totals = VersionedTable(spark, f"{root}/{CATEGORY_MART}", _TOTALS_SCHEMA)
 
     def load(self, order_items: DataFrame, products: DataFrame) -> bool:
         """Store the two sources and their mart, unless that was done before."""
@@ -87,4 +87,4 @@ class CategoryMartJob:
             .groupBy("product_category")
             .agg(*(sum_or_zero(name).alias(name) for name in _TOTALS))
         )
-        self._totals.overwrite(version, totals.where(F.col("n_lines") > 0))
+        self._totals.write(version, totals.where(F.col("n_lines") > 0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import time_slot
 from tillhouse.incremental.batches import BatchLog
-from tillhouse.incremental.keyed_table import KeyedTable
+from tillhouse.incremental.versioned import KeyedTable
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.running import Running, with_running

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental.batches import BatchLog
-from tillhouse.incremental.keyed_table import KeyedTable
 from tillhouse.incremental.source_table import SourceTable
+from tillhouse.incremental.versioned import KeyedTable
 from tillhouse.models.marts import ORDER_MART, ORDER_MART_SCHEMA, orders_summary
 from tillhouse.operators.frames import union_all
 from tillhouse.schema import FEEDS, SOURCES
@@ -43,7 +43,7 @@ class OrderMartJob:
         tables = self._sources
         concurrently(self._spark, lambda name: tables[name].load(version, extracts[name]), tables)
         sources = {source: table.rows(version) for source, table in tables.items()}
-        self._mart.overwrite(version, orders_summary(**sources))
+        self._mart.load(version, orders_summary(**sources))
 
     def _apply(self, version: int, changes: Mapping[str, DataFrame]) -> None:
         tables = self._sources

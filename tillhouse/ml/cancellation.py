@@ -4,8 +4,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,9 +73,11 @@ class CancellationModel:
         untrained = cls(records, shop_rate=(n_lost + 1) / (n_settled + 2))
         if not n_settled:
             return untrained
+        training = untrained._with_inputs(labelled, leave_own_out=True).select("label", *_INPUTS)
         assembler = VectorAssembler(inputCols=_INPUTS, outputCol="features")
-        training = assembler.transform(untrained._with_inputs(labelled, leave_own_out=True))
-        fitted = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5).fit(training)
+        # With so few inputs, Newton's method needs a tenth of the passes of a gradient method.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
+        fitted = regression.fit(assembler.transform(storage.materialize(training)))
         weights = dict(zip(_INPUTS, fitted.coefficients.toArray().tolist()))
         return cls(records, untrained.shop_rate, fitted.intercept, weights)
 
@@ -108,10 +110,11 @@ class CancellationModel:
             settled, lost = settled - 1, lost - F.col("label")
         rate = (lost + PRIOR_ORDERS * self.shop_rate) / (settled + PRIOR_ORDERS)
         lean = F.log(rate / (1 - rate)) - math.log(self.shop_rate / (1 - self.shop_rate))
+        inputs = orders
         for key, record in self.records.items():
-            joined = lookup_join(orders, record, key, salt_by=["order_id"])
-            orders = joined.select(*orders.columns, F.zeroifnull(lean).alias(f"{key}_lean"))
-        return orders.withColumns(
+            joined = lookup_join(inputs, record, key, base=orders)
+            inputs = joined.select(*inputs.columns, F.zeroifnull(lean).alias(f"{key}_lean"))
+        return inputs.withColumns(
             {
                 f"{name}_{value}": F.col(name).eqNullSafe(value).cast("double")
                 for name, values in _CODES.items()

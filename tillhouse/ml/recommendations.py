@@ -108,7 +108,8 @@ class Recommender:
         """
         sizes = self._owned.groupBy("customer_id").agg((F.count("*") + self._count).alias("reach"))
         ranked = lookup_join(self._owned, self._ranking, "product_id", "inner")
-        in_reach = lookup_join(ranked, sizes, "customer_id", "inner").where("position <= reach")
+        sized = lookup_join(ranked, sizes, "customer_id", "inner", base=self._owned)
+        in_reach = sized.where(F.col("position") <= F.col("reach"))
         starts = union_all([in_reach, sizes.withColumn("position", F.lit(0))])
         free = (
             starts.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(self._count))))

@@ -112,11 +112,12 @@ def orders_with_items(
     """
     heads = ["order_id", "order_date", "status", "customer_country", "customer_segment"]
     details = ["product_id", "product_category", "quantity", "total_price"]
+    orders, order_items = orders.select(*ORDER_COLUMNS), order_items.select(*LINE_COLUMNS)
     enriched = orders_enriched(orders, customers)
     lines = _with_product(order_items, products)
-    matched = lookup_join(lines, enriched.select(*heads), "order_id", "inner", LINE_COLUMNS)
+    matched = lookup_join(lines, enriched.select(*heads), "order_id", "inner", base=order_items)
     ordered = order_items.select("order_id").distinct()
-    empty = lookup_join(enriched, ordered, "order_id", "left_anti", ORDER_COLUMNS)
+    empty = lookup_join(enriched, ordered, "order_id", "left_anti", base=orders)
     detail = union_all([matched.withColumn("has_line", F.lit(True)), empty])
     return detail.fillna(False, "has_line").select(*heads, "has_line", *details)
 

@@ -31,7 +31,7 @@ def frequent_pairs(members: DataFrame, min_count: int, large: int = LARGE_BASKET
     in_large = materialize(lookup_join(members, large_baskets, "basket", "inner"))
     items = materialize(_frequent_items(members, in_large, min_count))
 
-    met = _count_meetings(_present(members, items), _present(in_large, items), large)
+    met = _count_meetings(members, in_large, items, large)
     candidates = materialize(met.where(F.col("n_both") + F.col("slack") >= min_count))
     return _add_sat_out(candidates, items, in_large).where(F.col("n_both") >= min_count)
 
@@ -102,16 +102,19 @@ def _present(members: DataFrame, items: DataFrame) -> DataFrame:
     return present.select("basket", "item", F.size("sat_out").alias("slack"))
 
 
-def _count_meetings(present: DataFrame, present_in_large: DataFrame, tile: int) -> DataFrame:
+def _count_meetings(
+    members: DataFrame, in_large: DataFrame, items: DataFrame, tile: int
+) -> DataFrame:
     """Per pair, the baskets where both are present, and how many more they could share.
 
     What is left of a large basket is cut into blocks, and each two blocks are a join key of their
     own, so a task meets about ``tile`` by ``tile`` items at a time. Other baskets are one block.
     """
-    blocks = present_in_large.groupBy("basket").agg(F.ceil(F.count("*") / tile).alias("n_blocks"))
+    remainders = _present(in_large, items).groupBy("basket")
+    blocks = materialize(remainders.agg(F.ceil(F.count("*") / tile).alias("n_blocks")))
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     tiled = (
-        lookup_join(present, materialize(blocks), "basket", salt_by=["basket", "item"])
+        lookup_join(_present(members, items), blocks, "basket", base=members)
         .withColumn("block", F.pmod(F.xxhash64("item"), n_blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .withColumn("tile", F.least("block", "partner") * n_blocks + F.greatest("block", "partner"))
@@ -131,20 +134,21 @@ def _count_meetings(present: DataFrame, present_in_large: DataFrame, tile: int)
 
 def _add_sat_out(candidates: DataFrame, items: DataFrame, in_large: DataFrame) -> DataFrame:
     """Complete each count with the baskets that one item sat out and the other is in."""
+    pairs = candidates
     for side in "ab":
         details = items.toDF(f"item_{side}", f"n_{side}", f"sat_out_{side}")
-        candidates = lookup_join(candidates, details, f"item_{side}", "inner", _PAIR)
+        pairs = lookup_join(pairs, details, f"item_{side}", "inner", base=candidates)
 
     # One row for the meetings counted so far, then one per basket to look up.
     baskets = F.array_prepend(F.array_union("sat_out_a", "sat_out_b"), None)
     a_is_there = F.array_contains("sat_out_a", F.col("basket"))
     other = F.when(a_is_there, F.col("item_b")).otherwise(F.col("item_a"))
     probe = F.when(F.col("basket").isNotNull(), _membership(other))
-    probes = candidates.withColumn("basket", F.explode(baskets)).withColumn("membership", probe)
+    probes = pairs.withColumn("basket", F.explode(baskets)).withColumn("membership", probe)
     known = in_large.select(_membership(F.col("item")).alias("membership"), F.lit(1).alias("found"))
     shared = F.when(F.col("basket").isNull(), F.col("n_both")).otherwise(F.col("found"))
     return (
-        lookup_join(probes, known, "membership", salt_by=_PAIR)
+        lookup_join(probes, known, "membership")
         .groupBy(*_PAIR, "n_a", "n_b")
         .agg(F.sum(shared).alias("n_both"))
     )

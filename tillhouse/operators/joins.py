@@ -1,7 +1,5 @@
 """Joining facts to a lookup table when a few keys hold much of the facts."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ FILTER_WORDS = 2**20
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "left", salt_by: Sequence[str] = ()
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "left", base: DataFrame | None = None
 ) -> DataFrame:
     """The rows of ``facts.join(lookup, key, how)``, without sending a hot key to one task.
 
@@ -27,7 +25,7 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return facts.join(lookup, key, how)
-    return salted_join(facts, lookup, key, how, salt_by)
+    return salted_join(facts, lookup, key, how, base)
 
 
 def semi_join(facts: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -43,11 +41,11 @@ def semi_join(facts: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
     likely = facts.join(F.broadcast(words), may_match, "left_semi")
-    return salted_join(likely, keys, key, "left_semi")
+    return salted_join(likely, keys, key, "left_semi", base=facts)
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "left", salt_by: Sequence[str] = ()
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "left", base: DataFrame | None = None
 ) -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join that spreads hot keys.
 
@@ -55,19 +53,19 @@ def salted_join(
     lookup rows are copied to each slice. Facts with a null key match nothing, so they are dealt out
     too. Which keys count as hot decides where rows are joined, never which rows result.
 
-    ``salt_by`` narrows the hash to some columns. If the facts are a join themselves, name those of
-    their main table: the sample that finds the hot keys is then drawn right at its scan.
+    If the facts come out of an earlier join, give the table that they stem from as ``base``. Hot
+    keys are then sampled there, without running that join again. The facts must have its columns.
     """
-    salt_by = salt_by or facts.columns
+    base = facts if base is None else base
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     max_slices = SLICES_PER_PARTITION * partitions
-    sample = facts.where(draw_chance(row_hash("sample", salt_by), HOT_KEY_SAMPLE_RATE))
+    sample = base.where(draw_chance(row_hash("sample", base.columns), HOT_KEY_SAMPLE_RATE))
     hot = F.broadcast(_hot_keys(sample, key, max_slices))
     slices = F.coalesce("_slices", F.lit(1))
 
     spread = F.when(F.col(key).isNull(), max_slices).otherwise(slices)
     dealt = facts.join(hot, key, "left").withColumn(
-        "_slice", F.pmod(row_hash("slice", salt_by), spread)
+        "_slice", F.pmod(row_hash("slice", base.columns), spread)
     )
     copied = lookup.join(hot, key, "left").withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), slices - 1))

@@ -46,7 +46,7 @@ def suggest_rules(deliveries: Deliveries) -> DataFrame:
         F.concat(F.lit("stg_"), "source_name").alias("table_name"),
         *("kind", "column_name", "comparison", "threshold", "min_rows", "max_rows"),
         *("fail_below", "warn_below", "value_list", "evidence"),
-    )
+    ).orderBy("rule_id")
 
 
 def _usual_columns(deliveries: Deliveries, values: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import IngestError
-from tillhouse.functions.csv_text import place_of
 from tillhouse.operators.cleaning import accepted_names, count_copies
 from tillhouse.schema import SOURCES
 from tillhouse.sources import raw_csv
@@ -77,7 +76,6 @@ class Deliveries:
             found.setdefault(schema.delivery_no, {})[schema.source_name] = schema
         return found
 
-    @cached_property
     def landed_rows(self) -> DataFrame:
         """All landed tables in one frame and one pass, however their columns differ.
 
@@ -88,31 +86,28 @@ class Deliveries:
     def landed_cells(self) -> DataFrame:
         """Every landed value, null included, as ``column_name`` and ``value``."""
         cells = F.inline(F.arrays_zip("columns", "values")).alias("column_name", "value")
-        return self._named_rows.select(*TABLE, cells)
+        return self._readable.select(*TABLE, "columns", "values").distinct().select(*TABLE, cells)
 
     def landed_source(self, source: str) -> DataFrame:
         """A source's landed rows of every delivery, as its required columns; null where absent."""
-        rows = self._named_rows.where(F.col("source_name") == source)
-        return rows.select("delivery_no", *(_value(name).alias(name) for name in SOURCES[source]))
+        return self.remapped_source(source, {}).drop("remapped")
 
     def remapped_source(self, source: str, renames: Mapping[str, str]) -> DataFrame:
         """Like :meth:`landed_source`, but an absent column is taken from its old name.
 
         ``renames`` maps old names to required ones. ``remapped`` tells whether a delivery used any.
         """
-        chosen = {
-            name: F.get(F.array_intersect(F.lit(accepted_names(name, renames)), "columns"), 0)
-            for name in SOURCES[source]
+        required = list(SOURCES[source])
+        chosen = F.array(*(_delivered_as(name, renames) for name in required))
+        # The other columns follow, since rows that differ only in them are still different rows.
+        layout = {
+            "wanted": F.concat(chosen, F.array_except("columns", chosen)),
+            "remapped": chosen != F.lit(required),
         }
-        used_old = F.array_max(F.array(*(found != name for name, found in chosen.items())))
-        layouts = self.schemas().select(
-            *TABLE,
-            F.array(*(place_of("columns", found) for found in chosen.values())).alias("places"),
-            F.coalesce(used_old, F.lit(False)).alias("remapped"),
-        )
-        rows = self.landed_rows.where(F.col("source_name") == source).join(layouts, TABLE)
-        values = (F.get("values", F.col("places")[i]).alias(name) for i, name in enumerate(chosen))
-        return rows.select("delivery_no", *values, "remapped")
+        files = self.files_with_columns.where(F.col("source_name") == source).withColumns(layout)
+        readable = raw_csv.read_values(files, self.lines, "wanted")
+        rows = readable.select("delivery_no", "values", "remapped").distinct()
+        return rows.select("delivery_no", *values_as(required), "remapped")
 
     def filled_fields(self) -> DataFrame:
         """Per ``file_id`` and ``place`` in its header, the readable lines with a value there."""
@@ -143,7 +138,7 @@ class Deliveries:
         return {schema.source_name: self._table(schema) for schema in schemas if schema.columns}
 
     def _table(self, schema: Row) -> DataFrame:
-        return name_values(self._readable.where(_belongs_to([schema])), schema.columns)
+        return self._readable.where(_belongs_to([schema])).select(*values_as(schema.columns))
 
     @cached_property
     def _readable(self) -> DataFrame:
@@ -153,14 +148,10 @@ class Deliveries:
     def _unreadable(self) -> DataFrame:
         return raw_csv.unreadable_lines(self.files, self.lines)
 
-    @cached_property
-    def _named_rows(self) -> DataFrame:
-        return self.landed_rows.join(self.schemas().select(*TABLE, "columns"), TABLE)
-
 
-def name_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``values`` of one landed table's rows, as columns with its own names."""
-    return rows.selectExpr(*(f"`values`[{place}]" for place in range(len(columns)))).toDF(*columns)
+def values_as(names: Sequence[str]) -> list[Column]:
+    """A row's ``values``, in order, as columns with these names."""
+    return [F.expr(f"`values`[{place}]").alias(name) for place, name in enumerate(names)]
 
 
 def _belongs_to(schemas: Sequence[Row]) -> Column:
@@ -174,5 +165,7 @@ def _belongs_to(schemas: Sequence[Row]) -> Column:
     )
 
 
-def _value(name: str) -> Column:
-    return F.get("values", place_of("columns", name))
+def _delivered_as(required: str, renames: Mapping[str, str]) -> Column:
+    """The name to read a required column from, given the ``columns`` that were delivered."""
+    present = F.array_intersect(F.lit(accepted_names(required, renames)), "columns")
+    return F.coalesce(F.get(present, 0), F.lit(required))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import storage
 from tillhouse.operators.frames import sum_or_zero, union_all
-from tillhouse.sources.deliveries import REJECTS_SCHEMA, TABLE, Deliveries, name_values
+from tillhouse.sources.deliveries import REJECTS_SCHEMA, TABLE, Deliveries, values_as
 
 _LANDED_SCHEMA = (
     "columns array<string>, values array<string>, n_copies bigint,"
@@ -28,7 +28,7 @@ class LandingZone:
     def land(self, deliveries: Deliveries) -> None:
         """Store the landed table of each delivery and source. Its heading lists its columns."""
         headings = deliveries.schemas().select(*TABLE, "columns")
-        parts = [headings, deliveries.landed_rows]
+        parts = [headings, deliveries.landed_rows()]
         if storage.exists(self._spark, self._landed):
             earlier = self._headings().join(headings, "delivery_no", "left_semi")
             parts.append(earlier.join(headings, TABLE, "left_anti").select(*TABLE))
@@ -38,7 +38,9 @@ class LandingZone:
         """One landed table with its own column names, or ``None`` if it was not delivered."""
         wanted = (F.col("delivery_no") == delivery_no) & (F.col("source_name") == source)
         heading = self._headings().where(wanted).first()
-        return None if heading is None else name_values(self._rows().where(wanted), heading.columns)
+        if heading is None:
+            return None
+        return self._rows().where(wanted).select(*values_as(heading.columns))
 
     def column_counts(self) -> DataFrame:
         """Per stored column: lines read, rows landed, nulls and distinct non-null values."""

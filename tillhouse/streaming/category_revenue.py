@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import shifted, utc_day
 from tillhouse.incremental.freshness import ALLOWED_DELAY, is_late
-from tillhouse.incremental.keyed_table import KeyedTable
+from tillhouse.incremental.versioned import KeyedTable, VersionedTable
 from tillhouse.models.marts import weighted_lines
 from tillhouse.operators.frames import union_all
 from tillhouse.schema import INSERT, MONEY_TOTAL, feed_schema
-from tillhouse.streaming.job import StreamJob, once_each
+from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.repeats import once_each
 
 _GROUP = ["day", "product_category"]
 _OPEN_ORDERS = (
@@ -34,11 +35,12 @@ class CategoryRevenueStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str, products: DataFrame, **options):
         super().__init__(spark, root, **options)
         self._products = products
-        self._open_orders = KeyedTable(spark, f"{root}/open_orders", _OPEN_ORDERS)
+        self._open_orders = VersionedTable(spark, f"{root}/open_orders", _OPEN_ORDERS)
         self._totals = KeyedTable(spark, f"{root}/totals", _TOTALS, _GROUP)
 
     def start(self, changes: DataFrame) -> list[StreamingQuery]:
-        return [self._start_batches(once_each(changes.where(F.col("op") == INSERT)), self._write)]
+        new_lines = once_each(changes.where(F.col("op") == INSERT))
+        return [self._start_batches(new_lines, self._write, "update")]
 
     def result(self) -> DataFrame:
         return self._totals.read(self.version)
@@ -58,7 +60,7 @@ class CategoryRevenueStream(StreamJob):
             earlier = earlier.where(F.col("day") >= first_open)
         sums = [F.sum(name).alias(name) for name in ("n_lines", "revenue")]
         orders = union_all([earlier, new]).groupBy(*_GROUP, "order_id").agg(*sums)
-        self._open_orders.overwrite(version, orders)
+        self._open_orders.write(version, orders)
 
         days = self._open_orders.read(version).groupBy(*_GROUP)
         totals = days.agg(*sums, F.count("order_id").alias("nb_orders"))

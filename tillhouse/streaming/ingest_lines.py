@@ -10,6 +10,7 @@ from tillhouse.schema import SOURCES
 from tillhouse.sources import raw_csv
 from tillhouse.sources.deliveries import REJECTS_SCHEMA, Deliveries
 from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.repeats import first_sightings
 
 
 class LandingStream(StreamJob):
@@ -38,7 +39,7 @@ class LandingStream(StreamJob):
         rows = raw_csv.read_columns(self._files, lines, self._columns, labels=["delivery_no"])
         rejects = Deliveries(self._files, lines).rejects().writeStream.format("parquet")
         return [
-            self._start_batches(_first_sightings(rows), partial(self._append, "landed"), "update"),
+            self._start_batches(first_sightings(rows), partial(self._append, "landed"), "update"),
             self._start(rejects.option("path", self._quarantine), "quarantine"),
         ]
 
@@ -49,14 +50,3 @@ class LandingStream(StreamJob):
     def rejects(self) -> DataFrame:
         """The lines that were set aside, each with its file and the reason."""
         return self.spark.read.schema(REJECTS_SCHEMA).parquet(self._quarantine)
-
-
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    """In update mode, each distinct row in the first micro-batch that has it, and never again.
-
-    ``dropDuplicates`` would send all copies of a row to one task; an aggregation merges them before
-    the shuffle. The current time is fixed per micro-batch, also when the batch is run again.
-    """
-    stamped = rows.withColumn("_batch", F.current_timestamp())
-    is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
-    return stamped.groupBy(*rows.columns).agg(is_new).where("_is_new").drop("_is_new")

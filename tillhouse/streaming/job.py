@@ -20,15 +20,6 @@ def read_stream(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(inbox)
 
 
-def once_each(changes: DataFrame) -> DataFrame:
-    """Each change of a feed once. The feed must come in ``received_at`` order.
-
-    A repeat carries the time of its first arrival, so a change can be forgotten soon after that.
-    """
-    watermarked = changes.withWatermark("received_at", "1 hour")
-    return watermarked.dropDuplicates(["change_id", "received_at"])
-
-
 class StreamJob(ABC):
     """A job that keeps its tables and checkpoints in one folder.
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import shifted, time_slot
 from tillhouse.incremental.freshness import ALLOWED_DELAY, is_late
-from tillhouse.incremental.keyed_table import KeyedTable
+from tillhouse.incremental.versioned import KeyedTable
 from tillhouse.models.enrichment import line_total
 from tillhouse.operators.frames import sum_or_zero, union_all
 from tillhouse.schema import INSERT, MONEY_TOTAL, feed_schema

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import utc_day
-from tillhouse.incremental.keyed_table import KeyedTable
 from tillhouse.incremental.source_table import live
+from tillhouse.incremental.versioned import KeyedTable
 from tillhouse.quality.evaluation import Checklist, apply_limits
 from tillhouse.quality.measures import as_figures
 from tillhouse.quality.suites import STAGING
 from tillhouse.schema import SOURCES, feed_schema
-from tillhouse.streaming.job import StreamJob, once_each
+from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.repeats import ARRIVAL_SLACK
 
 _TABLE = "stg_order_items"
 _KEY = ["day", "kind", "column_name"]
@@ -35,14 +36,15 @@ class QualityMonitor(StreamJob):
         )
 
     def start(self, changes: DataFrame) -> list[StreamingQuery]:
-        lines = once_each(live(changes))
+        arrivals = live(changes).withWatermark("received_at", ARRIVAL_SLACK)
+        lines = arrivals.dropDuplicates(["change_id", "received_at"])
         measures = self._checklist.measures_of(_TABLE)
         days = lines.groupBy(F.window("received_at", "1 day")).agg(
             F.count("*").alias("n_rows"),
             *(measure.over_rows(lines).alias(name) for name, measure in measures.items()),
         )
         measured = days.select(utc_day("window.start").alias("day"), "n_rows", *measures)
-        return [self._start_batches(measured, self._write, mode="update")]
+        return [self._start_batches(measured, self._write, "update")]
 
     def result(self) -> DataFrame:
         return self._results.read(self.version)

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import micros, shifted, time_slot
 from tillhouse.incremental.freshness import ALLOWED_DELAY, is_late
-from tillhouse.incremental.keyed_table import KeyedTable
+from tillhouse.incremental.versioned import VersionedTable
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup_join
 from tillhouse.schema import DELETE, INSERT, feed_schema
-from tillhouse.streaming.job import StreamJob, once_each
+from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.repeats import once_each
 
 TIME_TO_SETTLE = timedelta(hours=48)
 
@@ -32,11 +33,11 @@ class StalePendingStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, **options):
         super().__init__(spark, root, **options)
-        self._watched = KeyedTable(spark, f"{root}/watched", _WATCHED)
+        self._watched = VersionedTable(spark, f"{root}/watched", _WATCHED)
 
     def start(self, changes: DataFrame) -> list[StreamingQuery]:
         kept = changes.where(F.col("order_id").isNotNull() & ~is_late())
-        return [self._start_batches(once_each(kept), self._write)]
+        return [self._start_batches(once_each(kept), self._write, "update")]
 
     def result(self) -> DataFrame:
         return self._appended("alerts", _ALERTS)
@@ -64,7 +65,7 @@ class StalePendingStream(StreamJob):
             unsettled.withColumn("state", F.when(overdue, "alerted").otherwise("pending")),
             settling.where(F.unix_micros("changed_at") >= earliest_to_come),
         ]
-        self._watched.overwrite(version, union_all(watched))
+        self._watched.write(version, union_all(watched))
         self._alert(version, self._watched.read(version).where(state == "alerted"))
         return clocks
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.incremental.keyed_table import KeyedTable
 from tillhouse.incremental.source_table import SourceTable
+from tillhouse.incremental.versioned import VersionedTable
 from tillhouse.schema import feed_schema
 from tillhouse.streaming.job import StreamJob
 
@@ -23,7 +23,7 @@ class StatusCountStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str, **options):
         super().__init__(spark, root, **options)
         self._orders = SourceTable(spark, root, "orders")
-        self._counts = KeyedTable(spark, f"{root}/counts", _COUNTS)
+        self._counts = VersionedTable(spark, f"{root}/counts", _COUNTS)
 
     def start(self, changes: DataFrame) -> list[StreamingQuery]:
         return [self._start_batches(changes, self._write)]
@@ -37,4 +37,4 @@ class StatusCountStream(StreamJob):
         moves = self._orders.signed_changes(version).select("store_id", "status", "sign")
         groups = self._counts.read(version - 1).union(moves).groupBy("store_id", "status")
         counts = groups.agg(F.sum("nb_orders").alias("nb_orders"))
-        self._counts.overwrite(version, counts.where(F.col("nb_orders") > 0))
+        self._counts.write(version, counts.where(F.col("nb_orders") > 0))
