@@ -61,6 +61,22 @@ def test_one_failed_write_replaces_no_table(spark, warehouse):
         assert warehouse.origin(mart) == 1
 
 
+def test_a_writer_that_was_opened_earlier_does_not_overwrite_live_rows(spark, warehouse):
+    other = Warehouse(spark, warehouse.root, f"{warehouse.name}_other")
+    other.replace({"marts.a": text_frame(spark, "first"), "marts.b": text_frame(spark, "kept")})
+    being_read = other.pinned("marts.a")
+    warehouse.replace({"marts.a": text_frame(spark, "second")})
+    assert_rows(being_read, [("first",)])
+    assert_rows(warehouse.table("marts.b"), [("kept",)])
+
+
+def test_a_session_view_is_withdrawn_before_it_can_go_stale(spark, warehouse):
+    warehouse.replace({"staging.t": text_frame(spark, "a")})
+    warehouse.define_session_view("intermediate.v", warehouse.table("staging.t"))
+    warehouse.replace({"staging.t": text_frame(spark, "b")})
+    assert warehouse.find("intermediate.v") is None
+
+
 def test_views_follow_their_table_and_outlast_the_catalog(spark, warehouse):
     warehouse.replace({"staging.t": text_frame(spark, "a")})
     warehouse.define_view("staging.whole", "staging.t")

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Callable, Mapping
 from datetime import UTC, date, datetime, timedelta
-from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,16 +26,19 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, root: str):
         self._journal = Journal(spark, f"{root}/_batches")
+        self._names: list[str] = []
 
     @property
     def version(self) -> int:
         """The version that readers see; -1 before the first batch."""
         return len(self._journal) - 1
 
-    @cached_property
+    @property
     def applied(self) -> list[str]:
         """The names of the applied batches, oldest first."""
-        return [self._journal.read(number)["batch"] for number in range(len(self._journal))]
+        for number in range(len(self._names), len(self._journal)):
+            self._names.append(self._journal.read(number)["batch"])
+        return self._names
 
     def apply_once(self, name: str, write: Callable[[int], object]) -> bool:
         """Have ``write`` make the next version, unless the batch was applied before."""
@@ -45,7 +47,6 @@ class BatchLog:
             return False
         write(self.version + 1)
         self._journal.append({"batch": name})
-        self.applied.append(name)
         return True
 
 

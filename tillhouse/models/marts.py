@@ -85,7 +85,7 @@ def orders_summary(
 
     ``nb_products`` counts lines that name a product. An order without lines has 0 and 0.
     Cancelled orders and negative prices count; lines of unknown orders do not. Both sides are
-    aggregated before they meet, so a placeholder order id is a handful of rows in the join.
+    aggregated before they meet, so the rows of a placeholder order id do not pile up in the join.
     """
     heads = (
         weighted_orders(orders, customers)

@@ -14,6 +14,7 @@ def number_rows(df: DataFrame, *order: Column | str) -> DataFrame:
 
     The rows are sorted in parallel and stored, which fixes the range that each partition holds.
     A position is then the row's place in its partition plus the sizes of the earlier partitions.
+    Only one row per partition is collected and broadcast.
     """
     ranged = materialize(
         df.orderBy(*order).withColumns(
@@ -27,7 +28,7 @@ def number_rows(df: DataFrame, *order: Column | str) -> DataFrame:
         next_position += size
     shift = local_frame(df.sparkSession, shifts, "_range int, _shift bigint")
     position = (F.col("_place") + F.col("_shift")).alias("position")
-    return ranged.join(shift, "_range").select(position, *df.columns)
+    return ranged.join(F.broadcast(shift), "_range").select(position, *df.columns)
 
 
 def number_groups(totals: DataFrame, *order: Column | str) -> DataFrame:

@@ -84,6 +84,7 @@ class Warehouse:
 
         The new rows may be computed from the tables that they replace.
         """
+        self.reopen()
         written = concurrently(self.spark, lambda name: self._write(name, tables[name]), tables)
         stamp = {"origin": origin, "written_at": datetime.now(UTC).isoformat()}
         entries = {name: entry | stamp for name, entry in written.items()}
@@ -92,11 +93,13 @@ class Warehouse:
 
     def drop_table(self, relation: str) -> None:
         """Withdraw a table if it exists. Its files are left to the storage's retention rules."""
+        self.reopen()
         kept = {name: entry for name, entry in self._tables.items() if name != relation}
         self._publish(kept, self._views)
 
     def define_view(self, view: str, table: str, columns: Mapping[str, str] | None = None) -> None:
         """Point a lasting view at a table: at all its columns, or at some under new names."""
+        self.reopen()
         entry = {"table": table, "columns": dict(columns or {})}
         absent = entry["columns"].keys() - set(self.table(table).columns)
         if absent:
@@ -104,7 +107,7 @@ class Warehouse:
         self._publish(self._tables, self._views | {view: entry})
 
     def define_session_view(self, view: str, df: DataFrame) -> None:
-        """Give a DataFrame a name for the rest of the session."""
+        """Name a DataFrame in this session, until a table changes and may leave it out of date."""
         self._session_views.add(view)
         df.createOrReplaceTempView(self.sql_name(view))
 
@@ -128,6 +131,10 @@ class Warehouse:
 
     def _register(self, tables: dict, views: dict) -> None:
         """Bring the catalog in line with a journal record."""
+        if tables != self._tables:
+            for relation in self._session_views:
+                self.spark.sql(f"DROP VIEW IF EXISTS {self.sql_name(relation)}")
+            self._session_views.clear()
         for relation in self._tables.keys() - tables.keys():
             self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(relation)}")
         reshaped = set()

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,7 @@ from tillhouse.models.enrichment import line_total
 from tillhouse.operators.frames import sum_or_zero, union_all
 from tillhouse.schema import INSERT, MONEY_TOTAL, feed_schema
 from tillhouse.streaming.job import StreamJob
+from tillhouse.streaming.repeats import drop_repeats
 
 # A line belongs to an order if it was made within these spans around the order.
 BEFORE_ORDER = timedelta(minutes=10)
@@ -82,7 +83,7 @@ def _arrivals(changes: DataFrame, source: str) -> DataFrame:
 
 def _on_time(changes: DataFrame, moment: str) -> DataFrame:
     timely = changes.where(~is_late()).withColumnRenamed("changed_at", moment)
-    return timely.withWatermark(moment, _PATIENCE).dropDuplicates(["change_id", moment])
+    return drop_repeats(timely.withWatermark(moment, _PATIENCE), "change_id", moment)
 
 
 def _matches(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -113,6 +114,6 @@ def _matches(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return matched.select(*_ORDER, "nb_products", "total_amount", F.lit(False).alias("late"))
 
 
-def _interval(span: timedelta):
+def _interval(span: timedelta) -> Column:
     """A literal interval, which is the form from which Spark works out what it may forget."""
     return F.expr(f"INTERVAL {span.total_seconds():.0f} SECONDS")

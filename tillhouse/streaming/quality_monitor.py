@@ -12,7 +12,7 @@ from tillhouse.quality.measures import as_figures
 from tillhouse.quality.suites import STAGING
 from tillhouse.schema import SOURCES, feed_schema
 from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.repeats import ARRIVAL_SLACK
+from tillhouse.streaming.repeats import ARRIVAL_SLACK, drop_repeats
 
 _TABLE = "stg_order_items"
 _KEY = ["day", "kind", "column_name"]
@@ -37,7 +37,7 @@ class QualityMonitor(StreamJob):
 
     def start(self, changes: DataFrame) -> list[StreamingQuery]:
         arrivals = live(changes).withWatermark("received_at", ARRIVAL_SLACK)
-        lines = arrivals.dropDuplicates(["change_id", "received_at"])
+        lines = drop_repeats(arrivals, "change_id", "received_at")
         measures = self._checklist.measures_of(_TABLE)
         days = lines.groupBy(F.window("received_at", "1 day")).agg(
             F.count("*").alias("n_rows"),

@@ -1,4 +1,7 @@
-"""Removing repeats from a stream in update mode, even if one row makes up much of it."""
+"""Removing repeats from a stream, even if the copies of one row make up much of it.
+
+A plain ``dropDuplicates`` would send all those copies to one task.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +12,10 @@ ARRIVAL_SLACK = "1 hour"
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row in the first micro-batch that has it, and never again.
+    """In update mode, each distinct row in the first micro-batch that has it, and never again.
 
-    ``dropDuplicates`` would send all copies of a row to one task; an aggregation merges them before
-    the shuffle. The current time is fixed per micro-batch, also when the batch is run again.
+    As an aggregation, this merges copies before the shuffle. The current time is fixed per
+    micro-batch, also when the batch is run again.
     """
     stamped = rows.withColumn("_batch", F.current_timestamp())
     is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
@@ -20,5 +23,15 @@ def first_sightings(rows: DataFrame) -> DataFrame:
 
 
 def once_each(changes: DataFrame) -> DataFrame:
-    """Each change of a feed once, with state only for the latest arrivals."""
+    """In update mode, each change of a feed once, with state only for the latest arrivals."""
     return first_sightings(changes.withWatermark("received_at", ARRIVAL_SLACK))
+
+
+def drop_repeats(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per key, for a stream that goes on into a join or an aggregation.
+
+    Spark allows no aggregation in front of those. So repeats are first dropped per input split,
+    which spreads the copies of a row, and then across splits.
+    """
+    per_split = rows.withColumn("_split", F.spark_partition_id()).dropDuplicates([*keys, "_split"])
+    return per_split.drop("_split").dropDuplicates(keys)
