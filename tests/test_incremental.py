@@ -38,17 +38,18 @@ def test_spans_cover_their_range_once():
 @pytest.mark.parametrize("threshold", ["10MB", "-1"])
 def test_a_keyed_table_follows_a_dict_through_compactions(spark, settings, tmp_path, threshold):
     settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
-    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], compact_every=3)
+    schema = "key int, value int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], nulls_match=True, compact_every=3)
     rng, expected = random.Random(3), {}
     for version in range(8):
         news = {key: [version] * rng.randrange(3) for key in rng.sample([None, 1, 2, 3, 4, 5], 3)}
         rows = [(key, value) for key, values in news.items() for value in values]
         keys = local_frame(spark, [(key,) for key in news], "key int")
-        table.replace(version, keys, local_frame(spark, rows, "key int, value int"))
+        table.replace(version, keys, local_frame(spark, rows, schema))
         expected |= news
         whole = [(key, value) for key, values in expected.items() for value in values]
         assert_rows(table.read(version), whole)
-    assert_rows(table.read(version, only=keys), rows)
+    assert_rows(table.read(version, only=keys, nulls_match=True), rows)
     assert len(list(tmp_path.iterdir())) == 6
 
 

@@ -25,7 +25,9 @@ class OrderMartJob:
         self._spark = spark
         self._root = root
         self._sources = {source: SourceTable(spark, root, source) for source in SOURCES}
-        self._mart = KeyedTable(spark, f"{root}/{ORDER_MART}", ORDER_MART_SCHEMA, ["order_id"])
+        self._mart = KeyedTable(
+            spark, f"{root}/{ORDER_MART}", ORDER_MART_SCHEMA, ["order_id"], nulls_match=True
+        )
 
     def load(self, extracts: Mapping[str, DataFrame]) -> bool:
         """Store the four sources and their mart, unless that was done before."""
@@ -51,7 +53,9 @@ class OrderMartJob:
             self._spark, lambda name: tables[name].merge(version, changes[name]), FEEDS
         )
         affected = store(self._affected_orders(version, merged), f"{self._root}/_work/order_ids")
-        orders = store(tables["orders"].rows(version, only=affected), f"{self._root}/_work/orders")
+        # Orders without an id are in the mart too, and a customer's change can reach them.
+        orders = tables["orders"].rows(version, only=affected, nulls_match=True)
+        orders = store(orders, f"{self._root}/_work/orders")
         buyers = orders.select("customer_id").distinct()
         rebuilt = orders_summary(
             customers=tables["customers"].rows(version, only=buyers),

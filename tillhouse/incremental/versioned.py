@@ -50,7 +50,9 @@ class KeyedTable:
 
     Most versions hold just the new rows and a marker per replaced key, and a read hides older rows
     behind those markers. Every ``compact_every``-th version, 0 included, holds the whole table.
-    Null is a key like any other.
+
+    In a key of several columns, null equals null. In a single column that makes joins much slower,
+    so there it has to be asked for with ``nulls_match``.
     """
 
     def __init__(
@@ -59,16 +61,21 @@ class KeyedTable:
         folder: str,
         schema: str,
         keys: Sequence[str],
+        nulls_match: bool = False,
         compact_every: int = COMPACT_EVERY,
     ):
         self._columns = StructType.fromDDL(schema).names
-        self._key = F.struct(*keys).alias("_key")
+        self._key = _as_one(keys, nulls_match).alias("_key")
         self._period = compact_every
         stamped = f"{schema}, _version bigint, _is_row boolean, _is_marker boolean"
         self._versions = VersionedTable(spark, folder, stamped, kept=2 * compact_every)
 
     def read(
-        self, version: int, only: DataFrame | None = None, where: Column | None = None
+        self,
+        version: int,
+        only: DataFrame | None = None,
+        nulls_match: bool = False,
+        where: Column | None = None,
     ) -> DataFrame:
         """The rows as of a version.
 
@@ -82,7 +89,7 @@ class KeyedTable:
             stored = stored.where(where)
         rows = stored
         if only is not None:
-            wanted = F.struct(*only.columns).alias("_wanted")
+            wanted = _as_one(only.columns, nulls_match).alias("_wanted")
             rows = semi_join(rows.select("*", wanted), only.select(wanted), "_wanted")
         if patches:
             markers = self._versions.read(*patches).where("_is_marker")
@@ -119,6 +126,11 @@ class KeyedTable:
         self._versions.write(version, union_all(parts))
 
 
+def _as_one(columns: Sequence[str], nulls_match: bool) -> Column:
+    """The columns as one join key. Structs are equal even where both have a null."""
+    return F.struct(*columns) if nulls_match or len(columns) > 1 else F.col(columns[0])
+
+
 def _stamped(
     df: DataFrame, version: int, is_row: bool = False, is_marker: bool = False
 ) -> DataFrame:

@@ -47,27 +47,27 @@ def frequent_sets(members: DataFrame, min_count: int, max_size: int) -> DataFram
     ranked = F.sort_array(F.array(*sides))
     level = materialize(pairs.select(ranked["id"].alias("items"), pairs.n_both.alias("n_baskets")))
     links = level.select(F.col("items")[0].alias("last"), F.col("items")[1].alias("item"))
-    known = members.select(_membership(F.col("item")).alias("membership"))
-
-    def holders(shorter: DataFrame, sets: DataFrame) -> DataFrame:
-        """The baskets that hold each set, from those that hold it without its last item."""
-        steps = sets.select(_without_last().alias("items"), F.element_at("items", -1).alias("item"))
-        tried = lookup_join(shorter, steps, "items", "inner")
-        tried = tried.withColumn("membership", _membership(F.col("item")))
-        held = lookup_join(tried, known, "membership", "left_semi")
-        return held.select("basket", F.array_append("items", F.col("item")).alias("items"))
-
-    levels = [level]
-    held = holders(members.select("basket", F.array("item").alias("items")), level)
+
+    levels, held = [level], members.select("basket", F.array("item").alias("items"))
     for size in range(3, max_size + 1):
-        held = holders(held, materialize(_candidates(levels[-1], links)))
-        if size < max_size:
-            held = materialize(held)
+        candidates = materialize(_candidates(levels[-1], links))
+        if size == 3:
+            first_pairs = candidates.select(_without_last().alias("items")).distinct()
+            held = materialize(_holders(members, held, first_pairs))
+        held = materialize(_holders(members, held, candidates))
         counts = held.groupBy("items").agg(F.count("*").alias("n_baskets"))
         levels.append(materialize(counts.where(F.col("n_baskets") >= min_count)))
     return union_all(levels).withColumn("items", F.sort_array("items"))
 
 
+def _holders(members: DataFrame, shorter: DataFrame, sets: DataFrame) -> DataFrame:
+    """The baskets that hold each set, from those that hold it without its last item."""
+    steps = sets.select(_without_last().alias("items"), F.element_at("items", -1).alias("item"))
+    tried = lookup_join(shorter, steps, "items", "inner")
+    held = tried.join(members, ["basket", "item"], "left_semi")
+    return held.select("basket", F.array_append("items", F.col("item")).alias("items"))
+
+
 def _membership(item: Column) -> Column:
     return F.struct("basket", item.alias("item"))
 

@@ -87,6 +87,7 @@ class StreamJob(ABC):
             "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }
         unset = [key for key in preferred if self.spark.conf.get(key, None) is None]
