@@ -84,17 +84,16 @@ class KeyedTable:
         """
         whole = version - version % self._period
         patches = range(max(whole, 0) + 1, version + 1)
-        stored = self._versions.read(whole, *patches).where("_is_row").select("*", self._key)
+        rows = self._versions.read(whole, *patches).where("_is_row")
         if where is not None:
-            stored = stored.where(where)
-        rows = stored
+            rows = rows.where(where)
         if only is not None:
             wanted = _as_one(only.columns, nulls_match).alias("_wanted")
             rows = semi_join(rows.select("*", wanted), only.select(wanted), "_wanted")
         if patches:
             markers = self._versions.read(*patches).where("_is_marker")
             newest = markers.groupBy(self._key).agg(F.max("_version").alias("_newest"))
-            rows = lookup_join(rows, newest, "_key", base=stored)
+            rows = lookup_join(rows.select("*", self._key), newest, "_key")
             rows = rows.where("_newest IS NULL OR _version = _newest")
         return rows.select(*self._columns)
 
