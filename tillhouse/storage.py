@@ -26,6 +26,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that Spark has just written to a folder the ending that they deserve."""
+    file_system, pattern = _locate(spark, f"{folder}/part-*{old}")
+    for status in file_system.globStatus(pattern) or ():
+        _, renamed = _locate(spark, status.getPath().toString().removesuffix(old) + new)
+        if not file_system.rename(status.getPath(), renamed):
+            raise OSError(f"could not rename {status.getPath()}")
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Write one small JSON file, such as a report, over any earlier one."""
     file_system, located = _locate(spark, path)
