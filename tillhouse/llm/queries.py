@@ -3,16 +3,37 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import licenses, line_dedup, pii, quality_rules, sharding
+from tillhouse.llm import (
+    licenses,
+    line_dedup,
+    near_dedup,
+    packing,
+    pii,
+    quality_rules,
+    sentence_pieces,
+    sharding,
+    top_k,
+)
+from tillhouse.llm.chunked import tokenizer_file
 from tillhouse.llm.license_templates import MARKER_PHRASES
 from tillhouse.sources.tables import read_table
 from tillhouse.storage import scratch_folder
 
+BYTE_BPE_FILE = "byte_bpe_50k.json"
+SENTENCE_PIECE_FILE = "piece_bpe_32k.model"
 SHARDS = 16
+NEAR_DUPLICATE_PERCENT = 85
+QUERY_ID_DIVISOR, NEIGHBOURS = 20, 20
 BASE_PII_KINDS = ("email", "ip", "card", "phone")
 BASE_QUALITY_RULES = ("too_short", "repeated_words")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens."""
+    documents = _documents(spark, data_dir)
+    return packing.pack_documents(documents, tokenizer_file(BYTE_BPE_FILE), with_ids=False)
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard, of 16 with near-equal bytes, and its place (``slot``) in it."""
     maps = sharding.SlotMaps(spark, scratch_folder(spark, "slot-maps"))
@@ -29,6 +50,12 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, at 85% of five-word shingles, and whether it stays."""
+    similarity = near_dedup.Similarity(NEAR_DUPLICATE_PERCENT)
+    return near_dedup.near_duplicate_classes(_documents(spark, data_dir), similarity)
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the four base kinds."""
 
@@ -47,6 +74,25 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = tokenizer_file(SENTENCE_PIECE_FILE)
+    texts = _documents(spark, data_dir).select("doc_id", "text", F.md5("text").alias("digest"))
+    return sentence_pieces.decode(sentence_pieces.encode(texts, model), model).select(
+        "doc_id",
+        F.array_size("ids").cast("bigint").alias("n_tokens"),
+        "ids",
+        F.md5("text").eqNullSafe(F.col("digest")).alias("round_trips"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 20th embedding, the 20 others with the highest quantized inner product."""
+    vectors = top_k.quantize(read_table(spark, data_dir, "embeddings"))
+    queries = vectors.where(F.col("vec_id") % QUERY_ID_DIVISOR == 0)
+    return top_k.search(top_k.build_index(vectors), queries, NEIGHBOURS)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and whether it and its source pass the rules."""
     return quality_rules.judge_documents(_documents(spark, data_dir)).select(
