@@ -17,7 +17,7 @@ from tillhouse.llm.expressions import bind, row_identity, shifted, text_or_empty
 from tillhouse.llm.license_templates import TEMPLATES
 from tillhouse.session import local_frame
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3
 MIN_SIMILARITY = 0.8
 
