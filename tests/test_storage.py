@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import text_frame
 from tests.comparison import assert_rows
 from tillhouse import storage
+from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Warehouse, temporary_warehouse
 
 
@@ -18,6 +19,20 @@ def test_scratch_tables_go_to_the_configured_shared_folder(spark):
     assert storage.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_only_scratch_made_in_a_scope_or_released_is_removed(spark):
+    def folder_of(df) -> Path:
+        return Path(df.inputFiles()[0].removeprefix("file://")).parent
+
+    kept = storage.materialize(spark.range(1))
+    with storage.scratch_scope(spark):
+        made = concurrently(spark, lambda n: folder_of(storage.materialize(spark.range(n))), [1, 2])
+    assert folder_of(kept).exists() and not any(folder.exists() for folder in made.values())
+    with pytest.raises(KeyError):
+        storage.release(spark.read.parquet(str(folder_of(kept))))
+    storage.release(kept)
+    assert not folder_of(kept).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_join
-from tillhouse.storage import materialize
+from tillhouse.storage import materialize, release
 
 # The most edges that a task holds in memory at a time.
 EDGES_PER_CHUNK = 1_000_000
@@ -25,7 +25,9 @@ def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) ->
     links = _directed(edges, *edges.columns).hint("rebalance", "root")
     links = materialize(links.mapInArrow(_contractor(chunk_size), "node bigint, root bigint"))
     while not _all_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        earlier, handed = links, materialize(_large_star(links))
+        links = materialize(_small_star(handed))
+        release(earlier, handed)
     return links
 
 

@@ -4,9 +4,17 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Only folders that this module has made are ever removed, and these two record them.
+_scratch_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, so that any URI that Spark can read works here."""
@@ -116,18 +124,47 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system, located = _locate(spark, folder)
     file_system.mkdirs(located)
     file_system.deleteOnExit(located)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block, so that a long job piles up none."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            _remove_scratch(spark, folder)
+
+
+def store(df: DataFrame, path: str, *partitions: str) -> DataFrame:
     """Replace the Parquet table at the path by the rows, and return them as read from there."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute the rows once, into a scratch table.
+def materialize(df: DataFrame, *partitions: str) -> DataFrame:
+    """Compute the rows once, into a scratch table with a folder per value of ``partitions``.
 
     This cuts the lineage, survives the loss of executors and tells the optimizer the true size.
     """
-    return store(df, f"{scratch_folder(df.sparkSession, 'step')}/rows")
+    folder = scratch_folder(df.sparkSession, "step")
+    stored = store(df, f"{folder}/rows", *partitions)
+    _scratch_of[stored] = folder
+    return stored
+
+
+def release(*materialized: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, once nothing will read them again."""
+    for df in materialized:
+        _remove_scratch(df.sparkSession, _scratch_of.pop(df))
+
+
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, located = _locate(spark, folder)
+    file_system.cancelDeleteOnExit(located)
+    file_system.delete(located, True)
