@@ -4,10 +4,12 @@ import random
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from tests.builders import feed_frame, hour
+from tests.builders import feed_frame, hour, source_frame
 from tests.comparison import assert_rows, rows_of
 from tillhouse.incremental.backfill import MonthlyOrderMart
 from tillhouse.incremental.batches import equal_spans
@@ -15,13 +17,8 @@ from tillhouse.incremental.category_mart import CategoryMartJob
 from tillhouse.incremental.history import CustomerHistoryJob
 from tillhouse.incremental.order_mart import OrderMartJob
 from tillhouse.incremental.source_table import UpsertJob, apply_feed
-from tillhouse.incremental.versioned import KeyedTable
-from tillhouse.models.marts import (
-    ORDER_MART,
-    ORDER_MART_SCHEMA,
-    orders_summary,
-    revenue_by_category,
-)
+from tillhouse.incremental.versioned import IdRanges, KeyedTable
+from tillhouse.models.marts import ORDER_MART_SCHEMA, orders_summary, revenue_by_category
 from tillhouse.schema import id_column
 from tillhouse.session import local_frame
 
@@ -36,12 +33,12 @@ def test_spans_cover_their_range_once():
 
 
 @pytest.mark.parametrize("threshold", ["10MB", "-1"])
-def test_a_keyed_table_follows_a_dict_through_compactions(spark, settings, tmp_path, threshold):
+def test_a_keyed_table_follows_a_dict_in_bounded_space(spark, settings, tmp_path, threshold):
     settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
     schema = "key int, value int"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], nulls_match=True, compact_every=3)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], IdRanges(width=2, partitions=2))
     rng, expected = random.Random(3), {}
-    for version in range(8):
+    for version in range(6):
         news = {key: [version] * rng.randrange(3) for key in rng.sample([None, 1, 2, 3, 4, 5], 3)}
         rows = [(key, value) for key, values in news.items() for value in values]
         keys = local_frame(spark, [(key,) for key in news], "key int")
@@ -49,8 +46,8 @@ def test_a_keyed_table_follows_a_dict_through_compactions(spark, settings, tmp_p
         expected |= news
         whole = [(key, value) for key, values in expected.items() for value in values]
         assert_rows(table.read(version), whole)
-    assert_rows(table.read(version, only=keys, nulls_match=True), rows)
-    assert len(list(tmp_path.iterdir())) == 6
+    assert_rows(table.matching(version, keys), rows)
+    assert len(list(tmp_path.glob("_range=*/_slot=*"))) <= 6
 
 
 def test_late_changes_neither_overwrite_nor_revive(spark, shop, tmp_path):
@@ -76,13 +73,13 @@ def test_late_changes_neither_overwrite_nor_revive(spark, shop, tmp_path):
     assert_rows(job().rows().select("order_id", "status", "change_id"), expected)
 
 
-def test_the_order_mart_recomputes_only_affected_orders(spark, shop, tmp_path, lost_commit):
+def test_the_order_mart_equals_a_rebuild_after_a_lost_commit(spark, shop, tmp_path, lost_commit):
     changes = {
         "orders": feed_frame(spark, "orders", (1, "D", 1, 1, 4)),
         "order_items": feed_frame(spark, "order_items", (1, "U", 1, 1, 4, 3, 3, 1, PRICE)),
         "customers": feed_frame(spark, "customers", (1, "I", 1, 1, 9, "ES", DAY, "vip")),
     }
-    OrderMartJob(spark, str(tmp_path)).load(shop)
+    OrderMartJob(spark, str(tmp_path), IdRanges(width=3)).load(shop)
     with lost_commit():
         OrderMartJob(spark, str(tmp_path)).apply("a", changes)
     job = OrderMartJob(spark, str(tmp_path))
@@ -91,8 +88,33 @@ def test_the_order_mart_recomputes_only_affected_orders(spark, shop, tmp_path, l
     assert job.apply("a", changes) and not job.apply("a", changes)
     changed = {name: apply_feed(shop[name], changes[name], id_column(name)) for name in changes}
     assert_rows(job.mart(), rows_of(orders_summary(**shop | changed)))
-    stored = KeyedTable(spark, f"{tmp_path}/{ORDER_MART}", ORDER_MART_SCHEMA, ["order_id"])
-    assert_rows(stored.written_in(1).select("order_id"), [(2,), (3,), (5,)])
+
+
+def test_a_small_batch_reads_and_rewrites_under_a_tenth(spark, shop, tmp_path, monkeypatch):
+    rows = {
+        "customers": [(n, "FR", DAY, "vip") for n in range(3000)],
+        "orders": [(n, n, 1, DAY, "pending") for n in range(3000)],
+        "order_items": [(n, 2999 - n, 1, 1, PRICE) for n in range(3000)],
+    }
+    sources = shop | {source: source_frame(spark, source, own) for source, own in rows.items()}
+    news = {
+        "customers": [(n, "U", 1, 1, n, "DE", DAY, "vip") for n in range(10)],
+        "orders": [(n, "U", 1, 1, n, n + 1, 1, DAY, "shipped") for n in range(10, 20)],
+        "order_items": [(n, "U", 1, 1, 2999 - n, n + 1, 1, 2, PRICE) for n in range(20, 30)],
+    }
+    changes = {source: feed_frame(spark, source, *own) for source, own in news.items()}
+    job = OrderMartJob(spark, str(tmp_path), IdRanges(width=50))
+    job.load(sources)
+    before, scanned, read = set(tmp_path.rglob("*.parquet")), [], DataFrameReader.parquet
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", lambda *at: scanned.extend(at[1:]) or read(*at))
+        job.apply("thirty changes", changes)
+
+    stored = ds.dataset(list(map(str, before))).count_rows()
+    assert sum(ds.dataset(path).count_rows() for path in scanned if "_range" in path) < stored / 10
+    assert len(set(tmp_path.rglob("*.parquet")) ^ before) < len(before) / 10
+    changed = {name: apply_feed(sources[name], changes[name], id_column(name)) for name in changes}
+    assert_rows(job.mart(), rows_of(orders_summary(**sources | changed)))
 
 
 def test_the_category_mart_takes_back_orders_and_categories(spark, shop, tmp_path, lost_commit):

@@ -6,14 +6,16 @@ Every ``deliver`` opens its job anew and resumes from the checkpoint.
 from datetime import date
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
 from tests.builders import deliveries_of, feed_frame, hour
 from tests.comparison import assert_rows
+from tillhouse.storage import shared_folder
 from tillhouse.streaming.category_revenue import CategoryRevenueStream
 from tillhouse.streaming.ingest_lines import LandingStream
 from tillhouse.streaming.order_totals import OrderTotalStream
 from tillhouse.streaming.quality_monitor import QualityMonitor
-from tillhouse.streaming.replay import deliver
+from tillhouse.streaming.replay import catch_up, deliver
 from tillhouse.streaming.stale_pending import StalePendingStream
 from tillhouse.streaming.status_counts import StatusCountStream
 
@@ -111,9 +113,41 @@ def test_an_alert_waits_until_no_settling_change_can_still_come(spark, tmp_path)
     assert_rows(job().result(), [(1, 7, 1, hour(48))])
 
 
-def test_changes_are_forgotten_soon_after_they_arrive(spark, tmp_path):
-    for now in (1, 10, 20):
-        job = StalePendingStream(spark, str(tmp_path))
-        deliver(job, feed_frame(spark, "orders", order(now, now, now, 7)))
-    state = spark.read.format("statestore").load(f"{tmp_path}/_checkpoints/batches")
-    assert_rows(state.select("key.change_id"), [(10,), (20,)])
+def test_a_delayed_file_counts_and_a_repeat_days_later_does_not(spark, shop, tmp_path):
+    monitor = partial(QualityMonitor, spark, f"{tmp_path}/monitor")
+    revenue = partial(CategoryRevenueStream, spark, f"{tmp_path}/revenue", shop["products"])
+    alerts = partial(StalePendingStream, spark, f"{tmp_path}/alerts")
+    for hours in ([10, 11], [200], [8, 10]):
+        lines = feed_frame(spark, "order_items", *(line(h, h, h, 7, int(h != 8)) for h in hours))
+        deliver(monitor(), lines)
+        deliver(revenue(), lines)
+        deliver(alerts(), feed_frame(spark, "orders", *(order(h, h, h, h) for h in hours)))
+    least = monitor().result().where(f"day = '{DAY}' AND kind = 'min' AND column_name = 'quantity'")
+    assert_rows(least.select("n_rows", "observed", "status"), [(3, 0.0, "FAIL")])
+    assert_rows(revenue().result().where(f"day = '{DAY}'"), [(DAY, "electronics", 3, 1, 2 * PRICE)])
+    assert_rows(alerts().result().select("change_id"), [(8,), (10,), (11,)])
+
+
+def test_finishing_and_resuming_repeats_no_alert(spark, tmp_path, lost_commit):
+    job = partial(StalePendingStream, spark, str(tmp_path))
+    orders = partial(feed_frame, spark, "orders")
+    deliver(job(), orders(order(1, 0, 0, 7), order(2, 100, 1, 8)))
+    with lost_commit():
+        job().finish()
+    assert job().result().isEmpty()
+    for _ in range(2):
+        job().finish()
+        assert_rows(job().result().select("change_id"), [(1,)])
+    deliver(job(), orders(order(3, 200, 200, 9)))
+    assert_rows(job().result().select("change_id"), [(1,), (2,)])
+
+
+def test_scratch_space_does_not_grow_over_twenty_micro_batches(spark, tmp_path, no_broadcast):
+    changes = feed_frame(spark, "orders", *(order(n, n, n, n % 5) for n in range(20)))
+    changes.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/inbox")
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before, job = set(scratch.iterdir()), StatusCountStream(spark, f"{tmp_path}/job")
+    reader = spark.readStream.schema(job.schemas[0]).option("maxFilesPerTrigger", 1)
+    catch_up(job.start(reader.parquet(f"{tmp_path}/inbox")))
+    assert job.version == 19 and set(scratch.iterdir()) == before
+    assert_rows(job.result(), [(1, "pending", 5, 1.0)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_of, utc_day
 from tillhouse.operators.frames import union_all
-from tillhouse.storage import Journal
+from tillhouse.storage import Journal, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,7 @@ class BatchLog:
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
         self._journal = Journal(spark, f"{root}/_batches")
         self._names: list[str] = []
 
@@ -45,7 +46,8 @@ class BatchLog:
         if name in self.applied:
             log.info("batch %s is already applied", name)
             return False
-        write(self.version + 1)
+        with scratch_scope(self._spark):
+            write(self.version + 1)
         self._journal.append({"batch": name})
         return True
 

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.incremental.batches import BatchLog
 from tillhouse.incremental.source_table import SourceTable
-from tillhouse.incremental.versioned import KeyedTable, VersionedTable
+from tillhouse.incremental.versioned import IdRanges, KeyedTable, VersionedTable
 from tillhouse.models.marts import CATEGORY_MART, weighted_lines
 from tillhouse.operators.frames import sum_or_zero, union_all
 from tillhouse.schema import MONEY_TOTAL
 from tillhouse.session import concurrently
-from tillhouse.storage import store
+from tillhouse.storage import materialize
 
-_PAIR = ["product_category", "order_id"]
-_SUPPORT_SCHEMA = "product_category string, order_id bigint, n_lines bigint, gained int"
+_PAIR = ["order_id", "product_category"]
+_SUPPORT_SCHEMA = "order_id bigint, product_category string, n_lines bigint"
 _TOTALS = ["nb_orders", "n_lines", "n_priced", "revenue"]
 _TOTALS_SCHEMA = (
     "product_category string, nb_orders bigint, n_lines bigint, n_priced bigint,"
@@ -29,13 +29,12 @@ class CategoryMartJob:
     Open the job on the same folder again to resume.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, ranges: IdRanges = IdRanges()):
         self.log = BatchLog(spark, root)
         self._spark = spark
-        self._root = root
-        self._lines = SourceTable(spark, root, "order_items")
-        self._products = SourceTable(spark, root, "products")
-        self._support = KeyedTable(spark, f"{root}/lines_per_order", _SUPPORT_SCHEMA, _PAIR)
+        self._lines = SourceTable(spark, root, "order_items", ranges)
+        self._products = SourceTable(spark, root, "products", ranges)
+        self._support = KeyedTable(spark, f"{root}/lines_per_order", _SUPPORT_SCHEMA, _PAIR, ranges)
         self._totals = VersionedTable(spark, f"{root}/{CATEGORY_MART}", _TOTALS_SCHEMA)
 
     def load(self, order_items: DataFrame, products: DataFrame) -> bool:
@@ -44,7 +43,8 @@ class CategoryMartJob:
 
         def write(version: int) -> None:
             concurrently(self._spark, lambda table: table.load(version, extracts[table]), extracts)
-            self._absorb(version)
+            lines = self._lines.rows(version).withColumn("sign", F.lit(1))
+            self._absorb(version, lines, self._products.rows(version))
 
         return self.log.apply_once("extract", write)
 
@@ -52,8 +52,8 @@ class CategoryMartJob:
         """Merge a named batch of line changes, unless that was done before."""
 
         def write(version: int) -> None:
-            self._lines.merge(version, changes)
-            self._absorb(version)
+            lines = self._lines.merge_signed(version, changes)
+            self._absorb(version, lines, self._products.rows(0, only=lines.select("product_id")))
 
         return self.log.apply_once(batch, write)
 
@@ -62,26 +62,26 @@ class CategoryMartJob:
         revenue = F.when(F.col("n_priced") > 0, F.col("revenue")).alias("total_revenue")
         return self._totals.read(self.log.version).select("product_category", "nb_orders", revenue)
 
-    def _absorb(self, version: int) -> None:
+    def _absorb(self, version: int, signed: DataFrame, products: DataFrame) -> None:
         """Carry the lines that this version added and removed into the counts and the totals."""
         sign, weight = F.col("sign"), F.col("weight")
-        lines = weighted_lines(self._lines.signed_changes(version), self._products.rows(0))
+        lines = weighted_lines(signed, products)
         deltas = lines.groupBy(*_PAIR).agg(
             F.sum(sign * weight).alias("n_lines"),
             sum_or_zero(F.when(F.col("revenue").isNotNull(), sign * weight)).alias("n_priced"),
             sum_or_zero(sign * F.col("revenue")).alias("revenue"),
         )
-        deltas = store(deltas, f"{self._root}/_work/deltas")
+        deltas = materialize(deltas)
 
         moved = deltas.where(F.col("order_id").isNotNull() & (F.col("n_lines") != 0))
-        before = self._support.read(version - 1, only=moved.select(*_PAIR))
+        before = self._support.matching(version - 1, moved.select(*_PAIR))
         counts = union_all([before.withColumn("was", F.col("n_lines")), moved]).groupBy(*_PAIR)
         now = F.sum("n_lines")
         gained = (now > 0).cast("int") - (sum_or_zero("was") > 0).cast("int")
-        self._support.upsert(version, counts.agg(now.alias("n_lines"), gained.alias("gained")))
+        support = materialize(counts.agg(now.alias("n_lines"), gained.alias("nb_orders")))
+        self._support.replace(version, support, support.where(F.col("n_lines") > 0))
 
-        orders = self._support.written_in(version)
-        orders = orders.select("product_category", F.col("gained").alias("nb_orders"))
+        orders = support.select("product_category", "nb_orders")
         totals = (
             union_all([self._totals.read(version - 1), deltas, orders])
             .groupBy("product_category")

@@ -40,9 +40,11 @@ def feed_freshness(feeds: Mapping[str, DataFrame]) -> DataFrame:
         )
         for source, feed in feeds.items()
     )
+    # Changes without an id have nothing to do with each other, so they do not share a window.
+    alone = F.when(F.col("row_id").isNull(), F.col("change_id"))
     changes = with_running(
-        count_copies(rows),
-        keys=["feed", "row_id"],
+        count_copies(rows).withColumn("alone", alone),
+        keys=["feed", "row_id", "alone"],
         order=["changed_at", "received_at"],
         slot=time_slot("changed_at", timedelta(hours=6)),
         successor_arrived=Running(F.min, F.col("received_at"), later=True),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import time_slot
 from tillhouse.incremental.batches import BatchLog
-from tillhouse.incremental.versioned import KeyedTable
+from tillhouse.incremental.versioned import IdRanges, KeyedTable
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.running import Running, with_running
@@ -24,8 +24,10 @@ _STRETCH = timedelta(hours=6)
 
 
 def _along_time(changes: DataFrame, order: list[str], **columns: Running) -> DataFrame:
-    slot = time_slot("changed_at", _STRETCH)
-    return with_running(changes, ["customer_id"], order, slot, **columns)
+    """A row without a customer has no history, so it is followed alone."""
+    alone = F.when(F.col("customer_id").isNull(), F.xxhash64(*order))
+    keyed, slot = changes.withColumn("_alone", alone), time_slot("changed_at", _STRETCH)
+    return with_running(keyed, ["customer_id", "_alone"], order, slot, **columns).drop("_alone")
 
 
 def customer_versions(changes: DataFrame) -> DataFrame:
@@ -66,18 +68,19 @@ class CustomerHistoryJob:
     versions of the customers in a batch anew.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, ranges: IdRanges = IdRanges()):
         self.log = BatchLog(spark, root)
-        self._changes = KeyedTable(spark, f"{root}/changes", _FEED_SCHEMA, ["change_id"])
-        self._history = KeyedTable(spark, f"{root}/history", _HISTORY_SCHEMA, ["customer_id"])
+        keys = ["customer_id", "change_id"]
+        self._changes = KeyedTable(spark, f"{root}/changes", _FEED_SCHEMA, keys, ranges)
+        self._history = KeyedTable(spark, f"{root}/history", _HISTORY_SCHEMA, keys[:1], ranges)
 
     def apply(self, batch: str, changes: DataFrame) -> bool:
         """Take in a named batch of customer changes, unless that was done before."""
 
         def write(version: int) -> None:
-            self._changes.upsert(version, changes.dropna(subset="customer_id").distinct())
-            customers = self._changes.written_in(version).select("customer_id").distinct()
-            versions = customer_versions(self._changes.read(version, only=customers))
+            new = self._changes.add_unseen(version, changes.dropna(subset="customer_id").distinct())
+            customers = new.select("customer_id")
+            versions = customer_versions(self._changes.matching(version, customers))
             self._history.replace(version, customers, versions)
 
         return self.log.apply_once(batch, write)

@@ -3,15 +3,19 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.incremental.batches import BatchLog
 from tillhouse.incremental.source_table import SourceTable
-from tillhouse.incremental.versioned import KeyedTable
+from tillhouse.incremental.versioned import IdRanges, KeyedTable, VersionedTable
 from tillhouse.models.marts import ORDER_MART, ORDER_MART_SCHEMA, orders_summary
 from tillhouse.operators.frames import union_all
-from tillhouse.schema import FEEDS, SOURCES
+from tillhouse.schema import FEEDS
 from tillhouse.session import concurrently
-from tillhouse.storage import store
+from tillhouse.storage import materialize
+
+# The column by which a changed customer's orders, and an affected order's lines, are found.
+_ALSO_BY = {"orders": "customer_id", "order_items": "order_id"}
 
 
 class OrderMartJob:
@@ -20,13 +24,15 @@ class OrderMartJob:
     Open the job on the same folder again to resume. Products have no feed and stay as loaded.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, ranges: IdRanges = IdRanges()):
         self.log = BatchLog(spark, root)
         self._spark = spark
-        self._root = root
-        self._sources = {source: SourceTable(spark, root, source) for source in SOURCES}
+        self._sources = {
+            name: SourceTable(spark, root, name, ranges, _ALSO_BY.get(name)) for name in FEEDS
+        }
+        self._products = VersionedTable(spark, f"{root}/repeated_products", "product_id bigint")
         self._mart = KeyedTable(
-            spark, f"{root}/{ORDER_MART}", ORDER_MART_SCHEMA, ["order_id"], nulls_match=True
+            spark, f"{root}/{ORDER_MART}", ORDER_MART_SCHEMA, ["order_id"], ranges
         )
 
     def load(self, extracts: Mapping[str, DataFrame]) -> bool:
@@ -44,30 +50,32 @@ class OrderMartJob:
     def _load(self, version: int, extracts: Mapping[str, DataFrame]) -> None:
         tables = self._sources
         concurrently(self._spark, lambda name: tables[name].load(version, extracts[name]), tables)
+        # Products bear on this mart only where an id is on several rows.
+        counts = extracts["products"].distinct().groupBy("product_id").count().where("count > 1")
+        copies = F.explode(F.sequence(F.lit(1), "count"))
+        self._products.write(version, counts.dropna().withColumn("copy", copies))
         sources = {source: table.rows(version) for source, table in tables.items()}
-        self._mart.load(version, orders_summary(**sources))
+        self._mart.load(version, orders_summary(products=self._products.read(version), **sources))
 
     def _apply(self, version: int, changes: Mapping[str, DataFrame]) -> None:
-        tables = self._sources
-        merged = concurrently(
-            self._spark, lambda name: tables[name].merge(version, changes[name]), FEEDS
-        )
-        affected = store(self._affected_orders(version, merged), f"{self._root}/_work/order_ids")
+        customers, orders, lines = map(self._sources.get, ("customers", "orders", "order_items"))
+
+        def merge(source: str) -> DataFrame:
+            """The rows that name the orders which this source's changes affect."""
+            if source != "customers":
+                return self._sources[source].merge_signed(version, changes[source])
+            customers.merge(version, changes[source])
+            # An order that this batch gives to the customer is affected as a changed order.
+            return orders.rows(version - 1, only=changes[source].select("customer_id").dropna())
+
+        touched = concurrently(self._spark, merge, FEEDS).values()
+        affected = materialize(union_all(rows.select("order_id") for rows in touched).distinct())
         # Orders without an id are in the mart too, and a customer's change can reach them.
-        orders = tables["orders"].rows(version, only=affected, nulls_match=True)
-        orders = store(orders, f"{self._root}/_work/orders")
-        buyers = orders.select("customer_id").distinct()
+        heads = materialize(orders.rows(version, only=affected))
         rebuilt = orders_summary(
-            customers=tables["customers"].rows(version, only=buyers),
-            products=tables["products"].rows(0),
-            orders=orders,
-            order_items=tables["order_items"].rows(version, only=affected.dropna()),
+            customers=customers.rows(version, only=heads.select("customer_id").dropna()),
+            products=self._products.read(0),
+            orders=heads,
+            order_items=lines.rows(version, only=affected.dropna()),
         )
         self._mart.replace(version, affected, rebuilt)
-
-    def _affected_orders(self, version: int, merged: Mapping[str, DataFrame]) -> DataFrame:
-        """Changed orders, both homes of a changed line, and every order of a changed customer."""
-        lines = self._sources["order_items"].signed_changes(version).dropna(subset="order_id")
-        customers = merged["customers"].select("customer_id")
-        touched = [merged["orders"], lines, self._sources["orders"].rows(version, only=customers)]
-        return union_all(rows.select("order_id") for rows in touched).distinct()

@@ -1,58 +1,65 @@
-"""Parquet tables with numbered versions, one per batch of a job.
+"""The Parquet tables of a job that works in numbered batches.
 
-A version is written once the one before it is final, and writing it again is harmless. That is what
-makes a failed batch safe to repeat. Folders are reused in rotation, so a table's size on disk stays
-bounded. Before version 0 a table is empty.
+Each table, or each partition of a large one, has two folders. A batch writes its version to the
+idle ones, so the version before it stays readable and a failed batch is safe to repeat. Before
+version 0 a table is empty.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup_join, semi_join
+from tillhouse.operators.joins import lookup_join
 from tillhouse.session import local_frame
+from tillhouse.storage import materialize, read_json, write_json
 
-COMPACT_EVERY = 16
+
+@dataclass(frozen=True)
+class IdRanges:
+    """How a table is cut: into ranges of ``width`` ids, which take the ``partitions`` in turn.
+
+    Narrower ranges make a small batch cheaper, and a large one write more files. A table keeps the
+    ranges with which it was first written.
+    """
+
+    width: int = 2**20
+    partitions: int = 4096
+
+    def of(self, name: str) -> Column:
+        """The partition of the id in that column. Null ids have one of their own."""
+        number = F.pmod(F.expr(f"{name} div {self.width}"), F.lit(self.partitions))
+        return F.coalesce(number, F.lit(-1))
 
 
 class VersionedTable:
-    """A table that every batch writes anew, of which the last ``kept`` versions can be read."""
+    """A small table that every batch writes anew."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, kept: int = 2):
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
         self._folder = folder
         self._schema = schema
-        self._kept = kept
 
     def write(self, version: int, rows: DataFrame) -> None:
         """Store the declared columns of the rows, with their declared types."""
-        fields = StructType.fromDDL(self._schema)
-        casts = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields)
-        declared = rows.selectExpr(*casts).toDF(*fields.names)
-        declared.write.mode("overwrite").parquet(self._path(version))
-
-    def read(self, *versions: int) -> DataFrame:
-        """The rows that were written as these versions."""
-        paths = [self._path(version) for version in versions if version >= 0]
-        if not paths:
-            return local_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        _declared(rows, self._schema).write.mode("overwrite").parquet(self._path(version))
+
+    def read(self, version: int) -> DataFrame:
+        """The rows of the latest version or the one before."""
+        return _read(self._spark, self._schema, [self._path(version)] if version >= 0 else [])
 
     def _path(self, version: int) -> str:
-        return f"{self._folder}/slot-{version % self._kept}"
+        return f"{self._folder}/slot-{version % 2}"
 
 
 class KeyedTable:
-    """A large table in which a batch replaces the rows of some keys and rewrites no others.
-
-    Most versions hold just the new rows and a marker per replaced key, and a read hides older rows
-    behind those markers. Every ``compact_every``-th version, 0 included, holds the whole table.
+    """A large table, partitioned by ranges of its first key and sorted by its keys.
 
-    In a key of several columns, null equals null. In a single column that makes joins much slower,
-    so there it has to be asked for with ``nulls_match``.
+    A batch reads and rewrites only the partitions that hold its keys, and must write once, even if
+    it has none. Keys are compared with null equal to null.
     """
 
     def __init__(
@@ -61,77 +68,100 @@ class KeyedTable:
         folder: str,
         schema: str,
         keys: Sequence[str],
-        nulls_match: bool = False,
-        compact_every: int = COMPACT_EVERY,
+        ranges: IdRanges = IdRanges(),
     ):
-        self._columns = StructType.fromDDL(schema).names
-        self._key = _as_one(keys, nulls_match).alias("_key")
-        self._period = compact_every
-        stamped = f"{schema}, _version bigint, _is_row boolean, _is_marker boolean"
-        self._versions = VersionedTable(spark, folder, stamped, kept=2 * compact_every)
+        self._spark = spark
+        self._folder = folder
+        self._schema = schema
+        self._keys = list(keys)
+        first = read_json(spark, self._listing(0))
+        self._ranges = IdRanges(**first["ranges"]) if first else ranges
+        self._partition = self._ranges.of(keys[0])
 
-    def read(
-        self,
-        version: int,
-        only: DataFrame | None = None,
-        nulls_match: bool = False,
-        where: Column | None = None,
-    ) -> DataFrame:
-        """The rows as of a version.
-
-        They can be narrowed before any join: by a condition, and to those that equal one of the
-        distinct rows of ``only`` in the columns that it has.
-        """
-        whole = version - version % self._period
-        patches = range(max(whole, 0) + 1, version + 1)
-        rows = self._versions.read(whole, *patches).where("_is_row")
-        if where is not None:
-            rows = rows.where(where)
-        if only is not None:
-            wanted = _as_one(only.columns, nulls_match).alias("_wanted")
-            rows = semi_join(rows.select("*", wanted), only.select(wanted), "_wanted")
-        if patches:
-            markers = self._versions.read(*patches).where("_is_marker")
-            newest = markers.groupBy(self._key).agg(F.max("_version").alias("_newest"))
-            rows = lookup_join(rows.select("*", self._key), newest, "_key")
-            rows = rows.where("_newest IS NULL OR _version = _newest")
-        return rows.select(*self._columns)
-
-    def written_in(self, version: int) -> DataFrame:
-        """The rows that a version brought."""
-        rows = self._versions.read(version).where(F.col("_is_row") & (F.col("_version") == version))
-        return rows.select(*self._columns)
+    def read(self, version: int) -> DataFrame:
+        """All rows of the latest version or the one before."""
+        return self._scan(version, self._slots(version))
+
+    def near(self, version: int, keys: DataFrame) -> DataFrame:
+        """The rows of the partitions in which these values of the first key lie."""
+        return self._scan(version, self._partitions_of(keys) if version >= 0 else ())
+
+    def matching(self, version: int, keys: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``keys``, which has the first key and any others."""
+        return join_on_keys(self.near(version, keys), keys, "left_semi")
 
     def load(self, version: int, rows: DataFrame) -> None:
         """Store the table's first rows, whose keys may repeat."""
         if version != 0:
             raise ValueError("a table can only be loaded before its first batch of changes")
-        self._versions.write(version, _stamped(rows, version, is_row=True))
+        self._write(version, rows, ())
 
-    def upsert(self, version: int, rows: DataFrame) -> None:
-        """Put each row in the place of all rows with its key. A key may come only once."""
-        self._patch(version, rows, [_stamped(rows, version, is_row=True, is_marker=True)])
+    def rewrite(
+        self, version: int, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the rows :meth:`near` the keys by what ``change`` makes of them."""
+        touched = self._partitions_of(keys) if version else ()
+        self._write(version, change(self._scan(version - 1, touched)), touched)
 
     def replace(self, version: int, keys: DataFrame, rows: DataFrame) -> None:
-        """Give the distinct ``keys`` these rows in place of theirs. A key may get many, or none."""
-        parts = [_stamped(rows, version, is_row=True), _stamped(keys, version, is_marker=True)]
-        self._patch(version, keys, parts)
-
-    def _patch(self, version: int, keys: DataFrame, parts: list[DataFrame]) -> None:
-        if version and version % self._period == 0:
-            earlier = self.read(version - 1).select("*", self._key)
-            kept = lookup_join(earlier, keys.select(self._key), "_key", "left_anti")
-            parts = [*parts, _stamped(kept, version - 1, is_row=True)]
-        self._versions.write(version, union_all(parts))
-
-
-def _as_one(columns: Sequence[str], nulls_match: bool) -> Column:
-    """The columns as one join key. Structs are equal even where both have a null."""
-    return F.struct(*columns) if nulls_match or len(columns) > 1 else F.col(columns[0])
-
-
-def _stamped(
-    df: DataFrame, version: int, is_row: bool = False, is_marker: bool = False
-) -> DataFrame:
-    stamps = {"_version": version, "_is_row": is_row, "_is_marker": is_marker}
-    return df.withColumns({name: F.lit(value) for name, value in stamps.items()})
+        """Give the ``keys`` these rows in place of theirs. A key may get many, or none."""
+        keys = keys.select(*self._keys)
+        self.rewrite(version, keys, lambda old: union_all([join_on_keys(old, keys, "anti"), rows]))
+
+    def add_unseen(self, version: int, rows: DataFrame) -> DataFrame:
+        """Add those of the distinct rows whose key is not stored yet, and return them."""
+        seen = self.near(version - 1, rows).select(*self._keys)
+        unseen = materialize(join_on_keys(rows, seen, "anti"))
+        self.rewrite(version, unseen, lambda old: union_all([old, unseen]))
+        return unseen
+
+    def _partitions_of(self, keys: DataFrame) -> set[int]:
+        return {number for (number,) in keys.select(self._partition).distinct().collect()}
+
+    def _scan(self, version: int, partitions: Collection[int]) -> DataFrame:
+        slots = self._slots(version)
+        paths = [f"{self._folder}/_range={n}/_slot={slots[n]}" for n in partitions if n in slots]
+        return _read(self._spark, self._schema, paths)
+
+    def _write(self, version: int, rows: DataFrame, replaced: Collection[int]) -> None:
+        slots, written = self._slots(version - 1), Observation()
+        idle = F.col("_range").isin([n for n, slot in slots.items() if slot == 0]).cast("int")
+        (
+            _declared(rows, self._schema)
+            .withColumn("_range", self._partition)
+            .withColumn("_slot", idle)
+            .hint("rebalance", "_range")
+            .sortWithinPartitions("_range", "_slot", *self._keys)
+            .observe(written, F.collect_set("_range").alias("filled"))
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self._folder, mode="overwrite", partitionBy=["_range", "_slot"])
+        )
+        live = {n: slot for n, slot in slots.items() if n not in replaced}
+        live |= {n: int(slots.get(n) == 0) for n in written.get["filled"]}
+        listing = {"ranges": vars(self._ranges), "slots": live}
+        write_json(self._spark, self._listing(version), listing)
+
+    def _slots(self, version: int) -> dict[int, int]:
+        """Which of its two folders holds each partition that has rows."""
+        slots = read_json(self._spark, self._listing(version))["slots"] if version >= 0 else {}
+        return {int(number): slot for number, slot in slots.items()}
+
+    def _listing(self, version: int) -> str:
+        return f"{self._folder}/_slots-{version % 2}.json"
+
+
+def join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``. As structs, nulls are equal too."""
+    key = F.struct(*keys.columns).alias("_key")
+    joined = lookup_join(rows.select("*", key), keys.select(key).distinct(), "_key", how)
+    return joined.drop("_key")
+
+
+def _declared(rows: DataFrame, schema: str) -> DataFrame:
+    fields = StructType.fromDDL(schema)
+    casts = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields)
+    return rows.selectExpr(*casts).toDF(*fields.names)
+
+
+def _read(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else local_frame(spark, [], schema)

@@ -4,17 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import draw_chance, row_hash
-from tillhouse.functions.text import quote_name
 from tillhouse.operators.sizing import fits_broadcast
-from tillhouse.storage import materialize
 
 MAX_HOT_KEYS = 1000
 HOT_KEY_SAMPLE_RATE = 0.01
 SLICES_PER_PARTITION = 4
 
-# The 64-bit words of a Bloom filter, one row each. It is selective up to some ten million keys.
-FILTER_WORDS = 2**20
-
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, key: str, how: str = "left", base: DataFrame | None = None
@@ -29,22 +24,6 @@ def lookup_join(
     return salted_join(facts, lookup, key, how, base)
 
 
-def semi_join(facts: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The facts whose key is among the distinct ``keys``, which are expected to be a small share.
-
-    If there are too many keys to broadcast, a Bloom filter of fixed size is broadcast instead. The
-    facts are then scanned once, and only those that pass it are stored and joined exactly.
-    """
-    if fits_broadcast(keys):
-        return facts.join(keys, key, "left_semi")
-    word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash({n}, {quote_name(key)}) & 63)" for n in range(3)))
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    likely = materialize(facts.join(F.broadcast(words), may_match, "left_semi"))
-    return materialize(salted_join(likely, keys, key, "left_semi"))
-
-
 def salted_join(
     facts: DataFrame, lookup: DataFrame, key: str, how: str = "left", base: DataFrame | None = None
 ) -> DataFrame:

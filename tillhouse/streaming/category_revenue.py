@@ -4,19 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import shifted, utc_day
-from tillhouse.incremental.freshness import ALLOWED_DELAY, is_late
-from tillhouse.incremental.versioned import KeyedTable, VersionedTable
+from tillhouse.functions.times import utc_day
+from tillhouse.incremental.freshness import is_late
+from tillhouse.incremental.versioned import VersionedTable
 from tillhouse.models.marts import weighted_lines
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import sum_or_zero, union_all
 from tillhouse.schema import INSERT, MONEY_TOTAL, feed_schema
+from tillhouse.storage import materialize
 from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.repeats import once_each
 
 _GROUP = ["day", "product_category"]
-_OPEN_ORDERS = (
-    f"day date, product_category string, order_id bigint, n_lines bigint, revenue {MONEY_TOTAL}"
-)
+_COUNTED = "order_id bigint, day date, product_category string"
 _TOTALS = (
     "day date, product_category string, n_lines bigint, nb_orders bigint,"
     f" total_revenue {MONEY_TOTAL}"
@@ -26,8 +24,8 @@ _TOTALS = (
 class CategoryRevenueStream(StreamJob):
     """Keeps totals per UTC day of ``changed_at`` and category. Late lines go to a side folder.
 
-    An exact distinct count needs the orders seen so far. They are kept only for the days that a
-    line can still reach in time.
+    An exact distinct count needs the orders seen so far. They are stored in ranges of their ids,
+    of which a batch reads its own.
     """
 
     schemas = (feed_schema("order_items"),)
@@ -35,12 +33,11 @@ class CategoryRevenueStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str, products: DataFrame, **options):
         super().__init__(spark, root, **options)
         self._products = products
-        self._open_orders = VersionedTable(spark, f"{root}/open_orders", _OPEN_ORDERS)
-        self._totals = KeyedTable(spark, f"{root}/totals", _TOTALS, _GROUP)
+        self._counted = self._keyed_table("counted_orders", _COUNTED, "order_id", *_GROUP)
+        self._totals = VersionedTable(spark, f"{root}/totals", _TOTALS)
 
     def start(self, changes: DataFrame) -> list[StreamingQuery]:
-        new_lines = once_each(changes.where(F.col("op") == INSERT))
-        return [self._start_batches(new_lines, self._write, "update")]
+        return [self._start_once_each(changes.where(F.col("op") == INSERT), self._write)]
 
     def result(self) -> DataFrame:
         return self._totals.read(self.version)
@@ -51,17 +48,14 @@ class CategoryRevenueStream(StreamJob):
 
     def _write(self, lines: DataFrame, version: int) -> None:
         self._append("late", lines.where(is_late()), version)
-        new = weighted_lines(lines.where(~is_late()), self._products).withColumns(
-            {"day": utc_day("changed_at"), "n_lines": F.col("weight")}
+        orders = materialize(
+            weighted_lines(lines.where(~is_late()), self._products)
+            .groupBy("order_id", utc_day("changed_at").alias("day"), "product_category")
+            .agg(F.sum("weight").alias("n_lines"), F.sum("revenue").alias("total_revenue"))
         )
-        earlier = self._open_orders.read(version - 1)
-        first_open = lines.agg(utc_day(shifted(F.min("received_at"), -ALLOWED_DELAY))).first()[0]
-        if first_open is not None:
-            earlier = earlier.where(F.col("day") >= first_open)
-        sums = [F.sum(name).alias(name) for name in ("n_lines", "revenue")]
-        orders = union_all([earlier, new]).groupBy(*_GROUP, "order_id").agg(*sums)
-        self._open_orders.write(version, orders)
-
-        days = self._open_orders.read(version).groupBy(*_GROUP)
-        totals = days.agg(*sums, F.count("order_id").alias("nb_orders"))
-        self._totals.upsert(version, totals.withColumnRenamed("revenue", "total_revenue"))
+        unseen = self._counted.add_unseen(version, orders.dropna(subset="order_id"))
+        gained = unseen.select(*_GROUP, F.lit(1).alias("nb_orders"))
+        days = union_all([self._totals.read(version - 1), orders, gained]).groupBy(*_GROUP)
+        counts = (sum_or_zero(name).alias(name) for name in ("n_lines", "nb_orders"))
+        revenue = F.sum("total_revenue").alias("total_revenue")
+        self._totals.write(version, days.agg(*counts, revenue))

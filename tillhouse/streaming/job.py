@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.incremental.versioned import IdRanges, KeyedTable
 from tillhouse.session import local_frame
-from tillhouse.storage import Journal
+from tillhouse.storage import Journal, scratch_scope
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -25,15 +26,23 @@ class StreamJob(ABC):
 
     Starting a new job on the same folder resumes where the last one stopped. ``trigger`` holds
     arguments of ``DataStreamWriter.trigger``; by default a run ends when it has caught up.
+    ``ranges`` says how the job's large tables are partitioned.
     """
 
     # The declared schema of each stream that ``start`` takes.
     schemas: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, root: str, trigger: Mapping = AVAILABLE_NOW):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        trigger: Mapping = AVAILABLE_NOW,
+        ranges: IdRanges = IdRanges(),
+    ):
         self.spark = spark
         self.root = root
         self._trigger = trigger
+        self._ranges = ranges
         self._batches = Journal(spark, f"{root}/_batches")
 
     @abstractmethod
@@ -70,12 +79,29 @@ class StreamJob(ABC):
             try:
                 batch.count()
                 if number > self.version:
-                    self._batches.append(write(batch, number) or {})
+                    with scratch_scope(self.spark):
+                        self._batches.append(write(batch, number) or {})
             finally:
                 batch.unpersist()
 
         return self._start(stream.writeStream.outputMode(mode).foreachBatch(apply), "batches")
 
+    def _start_once_each(
+        self, changes: DataFrame, write: Callable[[DataFrame, int], dict | None]
+    ) -> StreamingQuery:
+        """Like :meth:`_start_batches`, but each change of a feed is in one micro-batch only.
+
+        The ids seen so far are stored in ranges, of which a batch reads its own. No watermark is
+        involved, so a delayed file counts in full and a repeat is known at any age.
+        """
+        seen = self._keyed_table("seen", "change_id bigint", "change_id")
+        return self._start_batches(
+            changes, lambda batch, number: write(seen.add_unseen(number, batch.distinct()), number)
+        )
+
+    def _keyed_table(self, table: str, schema: str, *keys: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/{table}", schema, keys, self._ranges)
+
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a query with suitable settings wherever the session has made no choice.
 

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import shifted, time_slot
 from tillhouse.incremental.freshness import ALLOWED_DELAY, is_late
-from tillhouse.incremental.versioned import KeyedTable
 from tillhouse.models.enrichment import line_total
 from tillhouse.operators.frames import sum_or_zero, union_all
 from tillhouse.schema import INSERT, MONEY_TOTAL, feed_schema
@@ -41,7 +40,7 @@ class OrderTotalStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, **options):
         super().__init__(spark, root, **options)
-        self._totals = KeyedTable(spark, f"{root}/totals", _TOTALS, ["change_id"])
+        self._totals = self._keyed_table("totals", _TOTALS, "change_id")
 
     def start(self, order_changes: DataFrame, line_changes: DataFrame) -> list[StreamingQuery]:
         orders = order_changes.where(F.col("op") == INSERT)
@@ -63,9 +62,10 @@ class OrderTotalStream(StreamJob):
     def _write(self, batch: DataFrame, version: int) -> None:
         self._append("late", batch.where("late").select("source", "change_id", "order_id"), version)
         news = batch.where(~F.col("late"))
-        earlier = self._totals.read(version - 1, only=news.select("change_id").distinct())
-        sums = (sum_or_zero(name).alias(name) for name in ("nb_products", "total_amount"))
-        self._totals.upsert(version, union_all([earlier, news]).groupBy(*_ORDER).agg(*sums))
+        sums = [sum_or_zero(name).alias(name) for name in ("nb_products", "total_amount")]
+        self._totals.rewrite(
+            version, news, lambda earlier: union_all([earlier, news]).groupBy(*_ORDER).agg(*sums)
+        )
 
 
 def _arrivals(changes: DataFrame, source: str) -> DataFrame:

@@ -6,18 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import utc_day
 from tillhouse.incremental.source_table import live
-from tillhouse.incremental.versioned import KeyedTable
+from tillhouse.incremental.versioned import VersionedTable
+from tillhouse.operators.frames import union_all
 from tillhouse.quality.evaluation import Checklist, apply_limits
 from tillhouse.quality.measures import as_figures
 from tillhouse.quality.suites import STAGING
 from tillhouse.schema import SOURCES, feed_schema
 from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.repeats import ARRIVAL_SLACK, drop_repeats
 
 _TABLE = "stg_order_items"
-_KEY = ["day", "kind", "column_name"]
 _RESULTS = (
-    "day date, kind string, column_name string, n_rows bigint, observed double, status string"
+    "day date, kind string, column_name string, n_rows bigint, observed double, status string,"
+    " measure string"
 )
 
 
@@ -28,7 +28,7 @@ class QualityMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, **options):
         super().__init__(spark, root, **options)
-        self._results = KeyedTable(spark, f"{root}/results", _RESULTS, _KEY)
+        self._results = VersionedTable(spark, f"{root}/results", _RESULTS)
         self._checklist = Checklist(spark)
         self._checklist.add(
             [check for check in STAGING if check.table == _TABLE and check.on_column],
@@ -36,20 +36,30 @@ class QualityMonitor(StreamJob):
         )
 
     def start(self, changes: DataFrame) -> list[StreamingQuery]:
-        arrivals = live(changes).withWatermark("received_at", ARRIVAL_SLACK)
-        lines = drop_repeats(arrivals, "change_id", "received_at")
+        return [self._start_once_each(live(changes), self._write)]
+
+    def result(self) -> DataFrame:
+        return self._results.read(self.version).drop("measure")
+
+    def _write(self, lines: DataFrame, version: int) -> None:
+        """Every measure is a count or a minimum, so a batch's own combine with the stored ones."""
         measures = self._checklist.measures_of(_TABLE)
-        days = lines.groupBy(F.window("received_at", "1 day")).agg(
+        days = lines.groupBy(utc_day("received_at").alias("day")).agg(
             F.count("*").alias("n_rows"),
             *(measure.over_rows(lines).alias(name) for name, measure in measures.items()),
         )
-        measured = days.select(utc_day("window.start").alias("day"), "n_rows", *measures)
-        return [self._start_batches(measured, self._write, "update")]
-
-    def result(self) -> DataFrame:
-        return self._results.read(self.version)
-
-    def _write(self, measured: DataFrame, version: int) -> None:
-        rules = self._checklist.rules().agg(F.collect_list(F.struct("*"))).scalar()
-        days = as_figures(measured, ["day", "n_rows"]).withColumn("rules", rules)
-        self._results.upsert(version, apply_limits(days.select("*", F.inline("rules"))))
+        figures = F.explode("figures").alias("measure", "observed")
+        new = as_figures(days, ["day", "n_rows"]).select("day", "n_rows", figures)
+        combined = (
+            union_all([self._results.read(version - 1), new])
+            .groupBy("day", "measure")
+            .agg(
+                F.sum("n_rows").alias("n_rows"),
+                F.min("observed").alias("least"),
+                F.sum("observed").alias("total"),
+            )
+            .join(self._checklist.rules(), "measure")
+        )
+        figure = F.when(F.col("kind") == "min", F.col("least")).otherwise(F.col("total"))
+        judged = apply_limits(combined.withColumn("figures", F.create_map("measure", figure)))
+        self._results.write(version, judged)

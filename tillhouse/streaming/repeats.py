@@ -6,10 +6,6 @@ A plain ``dropDuplicates`` would send all those copies to one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A repeat carries the time of its first arrival, and a feed comes in the order of that time. So a
-# change can be forgotten soon after it arrives.
-ARRIVAL_SLACK = "1 hour"
-
 
 def first_sightings(rows: DataFrame) -> DataFrame:
     """In update mode, each distinct row in the first micro-batch that has it, and never again.
@@ -22,11 +18,6 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     return stamped.groupBy(*rows.columns).agg(is_new).where("_is_new").drop("_is_new")
 
 
-def once_each(changes: DataFrame) -> DataFrame:
-    """In update mode, each change of a feed once, with state only for the latest arrivals."""
-    return first_sightings(changes.withWatermark("received_at", ARRIVAL_SLACK))
-
-
 def drop_repeats(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per key, for a stream that goes on into a join or an aggregation.
 

@@ -12,8 +12,8 @@ from tillhouse.incremental.versioned import VersionedTable
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup_join
 from tillhouse.schema import DELETE, INSERT, feed_schema
+from tillhouse.storage import Journal
 from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.repeats import once_each
 
 TIME_TO_SETTLE = timedelta(hours=48)
 
@@ -34,20 +34,29 @@ class StalePendingStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str, **options):
         super().__init__(spark, root, **options)
         self._watched = VersionedTable(spark, f"{root}/watched", _WATCHED)
+        self._finishes = Journal(spark, f"{root}/_finishes")
 
     def start(self, changes: DataFrame) -> list[StreamingQuery]:
         kept = changes.where(F.col("order_id").isNotNull() & ~is_late())
-        return [self._start_batches(once_each(kept), self._write, "update")]
+        return [self._start_once_each(kept, self._write)]
 
     def result(self) -> DataFrame:
-        return self._appended("alerts", _ALERTS)
+        alerts = self._appended("alerts", _ALERTS)
+        released = [f"{self.root}/released/batch={n}" for n in self._finished_versions()]
+        if not released:
+            return alerts
+        return alerts.union(self.spark.read.schema(_ALERTS).parquet(*released))
 
     def finish(self) -> None:
-        """Release the alerts that were held back only because the source's clock ran ahead."""
-        clocks = self._batches.latest()
-        if clocks and clocks["changed"] > clocks["received"]:
-            watched = self._watched.read(self.version).where(F.col("state") != "settling")
-            self._alert(self.version, watched.where(_is_overdue(clocks["changed"])))
+        """Release the alerts that were held back only because the source's clock ran ahead.
+
+        That is recorded, so neither finishing again nor resuming repeats one.
+        """
+        clocks, finished = self._batches.latest(), self._finished_versions()
+        if clocks and clocks["changed"] > clocks["received"] and self.version not in finished:
+            held_back = self._still_watched().where(_is_held_back(clocks))
+            self._alert("released", self.version, held_back)
+            self._finishes.append({"versions": [*finished, self.version]})
 
     def _write(self, changes: DataFrame, version: int) -> dict:
         clocks = self._advance_clocks(changes)
@@ -55,7 +64,7 @@ class StalePendingStream(StreamJob):
         role = F.when((op == DELETE) | status.isin("shipped", "cancelled"), "settling").when(
             (op == INSERT) & (status == "pending"), "pending"
         )
-        events = union_all([self._watched.read(version - 1), changes.withColumn("state", role)])
+        events = union_all([self._still_watched(), changes.withColumn("state", role)])
         settling = events.where(state == "settling")
         unsettled = _unsettled(events.where(state == "pending"), settling)
 
@@ -66,9 +75,20 @@ class StalePendingStream(StreamJob):
             settling.where(F.unix_micros("changed_at") >= earliest_to_come),
         ]
         self._watched.write(version, union_all(watched))
-        self._alert(version, self._watched.read(version).where(state == "alerted"))
+        self._alert("alerts", version, self._watched.read(version).where(state == "alerted"))
         return clocks
 
+    def _finished_versions(self) -> list[int]:
+        """The batches after which :meth:`finish` has released alerts."""
+        return (self._finishes.latest() or {}).get("versions", [])
+
+    def _still_watched(self) -> DataFrame:
+        """What the last batch left to watch, without the orders that were released since."""
+        watched = self._watched.read(self.version)
+        if self.version not in self._finished_versions():
+            return watched
+        return watched.where(~_is_held_back(self._batches.latest()))
+
     def _advance_clocks(self, changes: DataFrame) -> dict[str, int]:
         """The latest ``changed`` and ``received`` times so far; empty before the first change."""
         earlier = self._batches.latest() or {}
@@ -80,9 +100,9 @@ class StalePendingStream(StreamJob):
             return earlier
         return {name: max(now, earlier.get(name, now)) for name, now in latest.asDict().items()}
 
-    def _alert(self, version: int, orders: DataFrame) -> None:
+    def _alert(self, table: str, version: int, orders: DataFrame) -> None:
         alerts = orders.select("change_id", "order_id", "store_id", _deadline().alias("deadline"))
-        self._append("alerts", alerts, version)
+        self._append(table, alerts, version)
 
 
 def _deadline() -> Column:
@@ -93,6 +113,10 @@ def _is_overdue(now: int) -> Column:
     return F.unix_micros(_deadline()) < now - micros(ALLOWED_DELAY)
 
 
+def _is_held_back(clocks: dict[str, int]) -> Column:
+    return (F.col("state") == "pending") & _is_overdue(clocks["changed"])
+
+
 def _unsettled(pending: DataFrame, settling: DataFrame) -> DataFrame:
     """The pending orders without a settling change between their own time and their deadline.
 

@@ -22,7 +22,7 @@ class StatusCountStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, **options):
         super().__init__(spark, root, **options)
-        self._orders = SourceTable(spark, root, "orders")
+        self._orders = SourceTable(spark, root, "orders", self._ranges)
         self._counts = VersionedTable(spark, f"{root}/counts", _COUNTS)
 
     def start(self, changes: DataFrame) -> list[StreamingQuery]:
@@ -33,8 +33,7 @@ class StatusCountStream(StreamJob):
         return self._counts.read(self.version).withColumn("share", F.col("nb_orders") / in_store)
 
     def _write(self, changes: DataFrame, version: int) -> None:
-        self._orders.merge(version, changes)
-        moves = self._orders.signed_changes(version).select("store_id", "status", "sign")
+        moves = self._orders.merge_signed(version, changes).select("store_id", "status", "sign")
         groups = self._counts.read(version - 1).union(moves).groupBy("store_id", "status")
         counts = groups.agg(F.sum("nb_orders").alias("nb_orders"))
         self._counts.write(version, counts.where(F.col("nb_orders") > 0))
