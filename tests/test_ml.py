@@ -3,6 +3,8 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import islice
+from itertools import product as spellings
 from decimal import Decimal
 
 import numpy as np
@@ -93,7 +95,7 @@ def test_risk_ranks_orders_better_than_the_store_alone(spark, medium_dir):
     by_store = tested.store_id.fillna(-1).map(store_rates)
     area = area_under_roc(tested.label, tested.risk)
     assert area > area_under_roc(tested.label, by_store)
-    assert score_quality(scored)["area_under_roc"] == pytest.approx(area, abs=0.001)
+    assert score_quality(scored)["estimated_area_under_roc"] == pytest.approx(area, abs=0.001)
     assert abs(tested.risk.mean() - tested.label.mean()) <= 0.03
 
 
@@ -189,3 +191,19 @@ def test_best_sellers_skip_exactly_what_each_customer_has(spark, awkward_dir):
     assert {len(products) for products in expected.values()} > {0, 5}
     pairs = [(key, product) for key, products in expected.items() for product in products]
     assert_rows(Recommender(bought).best_sellers, pairs)
+
+
+def test_every_confident_link_of_a_product_is_kept(spark):
+    baskets = [(order, product) for order in range(5) for product in range(16)]
+    bought = local_frame(spark, baskets, "order_id bigint, product_id bigint")
+    recommender = Recommender(bought.withColumn("customer_id", bought.order_id))
+    assert recommender.neighbours().where("product_id = 0").count() == 15
+
+
+def test_a_rare_word_counts_in_a_vocabulary_of_any_size(spark):
+    words = map("".join, spellings("abcdefghijklmnopqrstuvw", repeat=4))
+    filler = " ".join(islice(words, 2**18 + 10))
+    known = [(filler, "home"), (filler, "home"), (filler, "sports"), ("zebra", "sports")]
+    training = source_frame(spark, "products", [(1, *pair, None) for pair in known])
+    asked = source_frame(spark, "products", [(2, "zebra", None, None)])
+    assert imputation.predict_categories(training, asked).first().predicted_category == "sports"

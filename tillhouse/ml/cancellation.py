@@ -21,7 +21,7 @@ from tillhouse.schema import COUNTRIES, SEGMENTS
 RECORD_KEYS = ("store_id", "customer_id")
 PRIOR_ORDERS = 8
 
-# Risks are compared to this many decimals when the area under the ROC curve is measured.
+# Risks are compared to this many decimals when the area under the ROC curve is estimated.
 ROC_DECIMALS = 4
 
 _CODES = {"country": COUNTRIES, "segment": SEGMENTS}
@@ -136,10 +136,11 @@ def score_quality(scores: DataFrame) -> dict[str, float | None]:
         )
         .withColumn("kept_below", F.sum(kept).over(Window.orderBy("level")) - kept / 2)
     )
+    ranked_rightly = F.sum(lost * F.col("kept_below"))
     quality = levels.agg(
         ratio(F.sum(lost), F.sum(lost + kept)).alias("mean_label"),
         ratio(F.sum("risk"), F.sum(lost + kept)).alias("mean_risk"),
-        ratio(F.sum(lost * F.col("kept_below")), F.sum(lost) * F.sum(kept)).alias("area_under_roc"),
+        ratio(ranked_rightly, F.sum(lost) * F.sum(kept)).alias("estimated_area_under_roc"),
     )
     return quality.first().asDict()
 

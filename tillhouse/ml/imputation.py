@@ -1,18 +1,21 @@
 """Product categories learned from product names, to propose one where it is missing or invalid."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from math import log
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import unambiguous
+from tillhouse.operators.frames import sum_or_zero
+from tillhouse.operators.joins import lookup_join
 from tillhouse.schema import CATEGORIES
+from tillhouse.storage import materialize
 
 # Every product whose id is a multiple of this is kept out of training, to measure accuracy on.
 HOLDOUT_EVERY = 5
 
-MAX_VOCABULARY = 2**18
+# Every known word counts as seen this much more often in each category.
+SMOOTHING = 0.05
 
 
 def with_roles(products: DataFrame) -> DataFrame:
@@ -27,21 +30,27 @@ def with_roles(products: DataFrame) -> DataFrame:
 
 
 def predict_categories(training: DataFrame, products: DataFrame) -> DataFrame:
-    """The products with a ``predicted_category``, by naive Bayes on the words of their names.
+    """The distinct products with a ``predicted_category``, by naive Bayes on their names' words.
 
-    A name without a known word gets the most common category.
+    The model is a table of counts per word, so a vocabulary of any size is used whole. A name
+    without a known word gets the most common category.
     """
-    seen = sorted(row.category for row in training.select("category").distinct().collect())
-    if len(seen) < 2:
-        return products.withColumn("predicted_category", F.lit((*seen, *CATEGORIES)[0]))
-    label = F.array_position(F.lit(seen), F.col("category")) - 1
-    words = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=MAX_VOCABULARY, binary=True
-    )
-    pipeline = Pipeline(stages=[words, NaiveBayes(smoothing=0.05)])
-    model = pipeline.fit(_with_words(training).withColumn("label", label))
-    predicted = F.get(F.lit(seen), F.col("prediction").cast("int")).alias("predicted_category")
-    return model.transform(_with_words(products)).select(*products.columns, predicted)
+    sizes = dict(sorted(training.groupBy("category").count().collect()))
+    if len(sizes) < 2:
+        return products.withColumn("predicted_category", F.lit((*sizes, *CATEGORIES)[0]))
+    seen_in = {category: f"_seen_{number}" for number, category in enumerate(sizes)}
+    tallies = (F.count_if(F.col("category") == key).alias(name) for key, name in seen_in.items())
+    counts = materialize(_words(training).groupBy("word").agg(*tallies))
+    n_words, *totals = counts.agg(F.count("*"), *map(F.sum, seen_in.values())).first()
+
+    def score(category: str, total: int) -> Column:
+        chance = (F.col(seen_in[category]) + SMOOTHING) / (total + SMOOTHING * n_words)
+        return log(sizes[category]) + sum_or_zero(F.log(chance))
+
+    scores = F.array(*map(score, sizes, totals))
+    best = F.array_position(scores, F.array_max(scores)).cast("int")
+    predicted = F.element_at(F.lit(list(sizes)), best).alias("predicted_category")
+    return lookup_join(_words(products), counts, "word").groupBy(*products.columns).agg(predicted)
 
 
 def holdout_accuracy(proposals: DataFrame) -> float | None:
@@ -51,7 +60,7 @@ def holdout_accuracy(proposals: DataFrame) -> float | None:
     return tested.agg(F.avg(right.cast("int"))).first()[0]
 
 
-def _with_words(products: DataFrame) -> DataFrame:
-    """Splitting always gives at least the empty word, so the vocabulary is never empty."""
+def _words(products: DataFrame) -> DataFrame:
+    """A row per distinct ``word`` of each name. Splitting always gives at least the empty word."""
     name = F.lower(F.coalesce("name", F.lit("")))
-    return products.withColumn("words", F.split(name, r"\P{L}+"))
+    return products.withColumn("word", F.explode(F.array_distinct(F.split(name, r"\P{L}+"))))

@@ -1,6 +1,6 @@
 """Products that a customer has not bought yet, learned from what is bought together.
 
-Only a product's closest neighbours and the best sellers are scored for a customer, so the work
+Only a product's neighbours and the best sellers are scored for a customer, so the work
 grows with the purchases and not with customers times products.
 """
 
@@ -14,7 +14,10 @@ from tillhouse.operators.ranking import number_rows, top_per_group
 from tillhouse.storage import materialize
 
 MIN_SHARED_ORDERS = 3
-NEIGHBOURS = 10
+
+# A product's neighbours are all those in at least this share of its orders. Their shares add up to
+# no more than the mean size of those orders, so even the best seller has few.
+MIN_CONFIDENCE = 0.02
 
 # A product's orders count as this many more, which damps what little is known of a rare product.
 SHRINKAGE = 10
@@ -45,7 +48,7 @@ class Recommender:
 
     def recommend(self) -> DataFrame:
         """Each customer's best new products, with ``position`` and ``score``."""
-        votes = lookup_join(self._owned, self._neighbours(), "product_id", "inner")
+        votes = lookup_join(self._owned, self.neighbours(), "product_id", "inner")
         votes = votes.select("customer_id", F.col("neighbour").alias("product_id"), "confidence")
         candidates = (
             union_all([votes, self.best_sellers, self._owned.withColumn("owned", F.lit(True))])
@@ -82,8 +85,8 @@ class Recommender:
         rates = customers.where("counts").agg(*(F.avg(name).alias(name) for name in offers))
         return rates.first().asDict()
 
-    def _neighbours(self) -> DataFrame:
-        """Per product, those most often in the same order. Decimal confidences add up exactly."""
+    def neighbours(self) -> DataFrame:
+        """Per product, those often in the same order. Decimal confidences add up exactly."""
         members = self._training.select("order_id", "product_id").distinct().toDF("basket", "item")
         pairs = frequent_pairs(materialize(members), MIN_SHARED_ORDERS)
 
@@ -96,9 +99,7 @@ class Recommender:
             )
 
         links = pairs.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))
-        closest_first = [F.desc("confidence"), "neighbour"]
-        closest = top_per_group(links, ["product_id"], closest_first, NEIGHBOURS)
-        return materialize(closest.drop("position"))
+        return materialize(links.where(F.col("confidence") >= MIN_CONFIDENCE))
 
     def _best_sellers_not_owned(self) -> DataFrame:
         """Each customer's first ``count`` products of the ranking that they do not have, exactly.

@@ -4,18 +4,25 @@ Lines are first counted per product and price, so a best seller weighs only as m
 of different prices that it had.
 """
 
+from collections.abc import Iterator
 from itertools import count
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import ratio, union_all
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.running import Running, with_running
-from tillhouse.storage import materialize
+from tillhouse.storage import materialize, release
 
 _WHOLE = "decimal(38,0)"
 
+# A price in cents is squared as two digits in this base, so that no sum outgrows 38 decimals.
+_BASE = 10**9
+_BAND = ("product_id", "n_prices", "n_kept", "low", "high", "total")
+
 
 def _price_counts(lines: DataFrame) -> DataFrame:
     priced = lines.where(F.col("product_id").isNotNull() & F.col("unit_price").isNotNull())
@@ -63,19 +70,21 @@ def price_bands(lines: DataFrame, deviations: int = 3) -> DataFrame:
     cents = (F.col("unit_price") * 100).cast("bigint").alias("cents")
     prices = materialize(_price_counts(lines).select("product_id", cents, "n_lines"))
     kept = prices.withColumn("n_prices", F.lit(None).cast("bigint"))
-    unsettled = _is_outlier(F.col("low"), deviations) | _is_outlier(F.col("high"), deviations)
-    stays = F.col("cents").between(F.col("low"), F.col("high"))
-    stays &= ~_is_outlier(F.col("cents"), deviations)
+    unsettled = (F.col("floor") > F.col("low")) | (F.col("ceiling") < F.col("high"))
 
-    settled = []
+    settled, earlier = [], []
     for n_passes in count():
-        progress = Observation()
-        described = _describe(kept).withColumn("unsettled", unsettled)
-        bands = materialize(described.observe(progress, F.count_if("unsettled").alias("left")))
-        settled.append(bands.where(~F.col("unsettled")).withColumn("n_rounds", F.lit(n_passes)))
-        if not progress.get["left"]:
+        bands = materialize(_with_limits(_describe(kept), deviations))
+        release(*earlier)
+        done = bands.where(~unsettled).select(*_BAND, F.lit(n_passes).alias("n_rounds"))
+        if bands.where(unsettled).isEmpty():
+            settled.append(done)
             break
-        kept = lookup_join(prices, bands.where("unsettled"), "product_id", "inner").where(stays)
+        settled.append(materialize(done))
+        limits = bands.where(unsettled).select("product_id", "n_prices", "floor", "ceiling")
+        limited, earlier = lookup_join(prices, limits, "product_id", "inner"), [bands]
+        kept = limited.where(F.col("cents").between(F.col("floor"), F.col("ceiling")))
+    release(prices)
 
     return union_all(settled).select(
         "product_id",
@@ -89,30 +98,37 @@ def price_bands(lines: DataFrame, deviations: int = 3) -> DataFrame:
 
 
 def _describe(prices: DataFrame) -> DataFrame:
-    """Count, range, sum and sum of squares of each product's prices, in cents."""
-    cents, n_lines = F.col("cents").cast(_WHOLE), F.col("n_lines")
-    rough_squares = F.sum(F.pow("cents", 2) * n_lines)
-    squares = F.try_sum(F.try_multiply(cents * cents, n_lines))
+    """Count, range, sum and the three terms of the sum of squares of each product's prices."""
+    n_lines = F.col("n_lines").cast(_WHOLE)
+    upper, lower = F.expr(f"cents div {_BASE}"), F.col("cents") % _BASE
+    terms = (lower * lower, 2 * upper * lower, upper * upper)
     return prices.groupBy("product_id").agg(
-        F.coalesce(F.max("n_prices"), F.sum(n_lines)).alias("n_prices"),
-        F.sum(n_lines).alias("n_kept"),
+        F.coalesce(F.max("n_prices"), F.sum("n_lines")).alias("n_prices"),
+        F.sum("n_lines").alias("n_kept"),
         F.min("cents").alias("low"),
         F.max("cents").alias("high"),
-        F.sum(cents * n_lines).alias("total"),
-        F.when(rough_squares < 1e37, squares).alias("squares"),
-        rough_squares.alias("rough_squares"),
+        F.sum(F.col("cents") * n_lines).alias("total"),
+        F.array(*(F.sum(term * n_lines) for term in terms)).alias("squares"),
     )
 
 
-def _is_outlier(cents: Column, deviations: int) -> Column:
-    """``|price - mean| > deviations * stddev``, with the divisions and the root multiplied out.
+def _with_limits(bands: DataFrame, deviations: int) -> DataFrame:
+    """Add the ``floor`` and ``ceiling``, in cents, of the prices that are no outliers.
 
-    In whole numbers a price exactly on the limit stays. Doubles take over past 38 digits.
+    They solve ``|price - mean| <= deviations * stddev`` in whole numbers, so a price exactly on the
+    limit stays. Those numbers can outgrow any SQL type, so Python's are used, once per product.
     """
-    n, total = F.col("n_kept").cast(_WHOLE), F.col("total")
-    gap = n * cents - total
-    scatter = F.try_multiply(n, "squares") - F.try_multiply(total, total)
-    allowance = n * deviations**2
-    exact = F.try_multiply(F.try_multiply(gap, gap), n - 1) > F.try_multiply(scatter, allowance)
-    rough_scatter = F.coalesce(scatter.cast("double"), n * F.col("rough_squares") - F.pow(total, 2))
-    return F.coalesce(exact, F.pow(gap, 2) * (n - 1) > F.abs(rough_scatter) * allowance)
+    base = _BASE
+
+    def limits(band: dict) -> tuple[int, int]:
+        n, total = band["n_kept"], int(band["total"])
+        squares = sum(int(term) * base**power for power, term in enumerate(band["squares"]))
+        reach = isqrt(deviations**2 * n * (n * squares - total**2) // max(n - 1, 1))
+        return max(band["low"], -((reach - total) // n)), min(band["high"], (total + reach) // n)
+
+    def add_limits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            floors, ceilings = map(pa.array, zip(*map(limits, batch.to_pylist())))
+            yield batch.append_column("floor", floors).append_column("ceiling", ceilings)
+
+    return bands.mapInArrow(add_limits, f"{bands.schema.toDDL()}, floor bigint, ceiling bigint")
