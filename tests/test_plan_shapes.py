@@ -10,9 +10,10 @@ from tillhouse.analytics import queries as analytics
 from tillhouse.analytics.filters import EUROPEAN_CONSUMERS
 from tillhouse.incremental import queries as incremental
 from tillhouse.models import queries as models
-from tillhouse.models.marts import orders_summary
+from tillhouse.models.marts import CATEGORY_MART, ORDER_MART, both_marts, orders_summary
 from tillhouse.quality import queries as quality
 from tillhouse.sources.deliveries import Deliveries
+from tillhouse.sources.tables import read_sources
 from tillhouse.sources.warehouse import stored_as
 
 LAZY_QUERIES = [
@@ -38,6 +39,17 @@ def test_a_large_build_broadcasts_only_its_short_lists_of_hot_keys(spark, small_
     assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject(limit=1000") > 0
 
 
+@pytest.mark.parametrize("mart", [ORDER_MART, CATEGORY_MART])
+def test_a_mart_reads_whole_lines_once_if_products_are_too_many_to_broadcast(
+    spark, medium_dir, settings, mart
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "2000"})
+    plan = plan_of(both_marts(read_sources(spark, medium_dir))[mart])
+    assert len(re.findall("ReadSchema: .*unit_price", plan)) == 1
+    by_product = re.search(r"hashpartitioning\(product_id#\d+L, _slice", plan)
+    assert bool(by_product) == (mart == CATEGORY_MART)
+
+
 def test_reports_without_amounts_do_not_read_the_lines(spark, small_dir):
     for query in (analytics.status_distribution, analytics.facet_values, analytics.date_bounds):
         assert "shop_order_items" not in plan_of(query(spark, small_dir))

@@ -13,12 +13,21 @@ from tillhouse.functions.text import null_if_missing
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
+# What is trimmed from a column's name, on every path into the warehouse: ASCII white space.
+NAME_PADDING = " \t\n\x0b\f\r"
+
 
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def without_return(name: str) -> Column:
+    """The line in that column without the carriage return of a CRLF ending."""
+    line = F.col(name)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def split_fields(line: Column) -> Column:
     """The line's fields without their quotes, or null if the line is badly quoted.
 
@@ -33,7 +42,7 @@ def split_fields(line: Column) -> Column:
 def header_names(header: Column) -> Column:
     """The trimmed, lower-cased names in a header line, or null if it is badly quoted."""
     fields = split_fields(F.regexp_replace(header, r"\A\x{FEFF}", ""))
-    return F.transform(fields, lambda name: F.lower(F.regexp_replace(name, r"\A\s+|\s+\z", "")))
+    return F.transform(fields, lambda name: F.lower(F.btrim(name, F.lit(NAME_PADDING))))
 
 
 def header_width(names: Column) -> Column:

@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
 
 _INTEGER = r"\A[0-9]{1,18}\z"
-_NUMBER = r"\A *+[+-]?[0-9]{1,9}(?:\.[0-9]++)? *+\z"
+NUMBER_PATTERN = r"\A *+[+-]?[0-9]{1,9}(?:\.[0-9]++)? *+\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: 00:00:00)?\z"
 
+# The types that inference chooses from, narrowest first.
+INFERRED_TYPES = ("bigint", "double", "string")
+_WHOLE_PART = r"\A *+[+-]?[0-9]{1,18}+"
+
 
 def quote_name(name: str) -> str:
     """A name as a SQL identifier, whatever characters it holds."""
@@ -37,7 +41,7 @@ def parse_integer(text: Column) -> Column:
 
 def is_number(text: Column) -> Column:
     """An optional sign, up to nine digits and an optional fraction. Outer spaces are allowed."""
-    return text.rlike(_NUMBER)
+    return text.rlike(NUMBER_PATTERN)
 
 
 def parse_number(text: Column, data_type: str = "double") -> Column:
@@ -50,6 +54,32 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_DATE), text.substr(1, 10).try_cast("date"))
 
 
+def type_rank(text: Column) -> Column:
+    """Where the narrowest type that holds the text stands in ``INFERRED_TYPES``; null for null."""
+    return (
+        F.when(text.rlike(rf"{_WHOLE_PART} *+\z"), 0)
+        .when(text.rlike(rf"{_WHOLE_PART}\.[0-9]++ *+\z"), 1)
+        .when(text.isNotNull(), 2)
+    )
+
+
+def inferred_type(text: Column) -> Column:
+    """An aggregate: the narrowest type that holds all values, or ``string`` if there are none."""
+    return F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), F.max(type_rank(text))), F.lit("string"))
+
+
+def respelled(text: Column, data_type: Column) -> Column:
+    """One spelling per value of an inferred type, without an exponent. Other text stays."""
+    double = text.try_cast("double") + 0.0
+    plain = F.regexp_replace(double.cast("decimal(38,19)").cast("string"), r"(?<=[0-9])0+\z", "")
+    exact = F.when(plain.try_cast("double") == double, plain).otherwise(double.cast("string"))
+    return (
+        F.when(data_type == "bigint", text.try_cast("bigint").cast("string"))
+        .when(data_type == "double", exact)
+        .otherwise(text)
+    )
+
+
 def is_malformed(text: Column, parsed: Column) -> Column:
     """Whether there is text, but it did not parse."""
     return text.isNotNull() & parsed.isNull()

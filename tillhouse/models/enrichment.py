@@ -9,7 +9,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import is_malformed, is_number, is_text, parse_date, parse_number
+from tillhouse.functions.text import (
+    NUMBER_PATTERN,
+    is_malformed,
+    is_number,
+    is_text,
+    parse_date,
+    parse_number,
+)
 from tillhouse.operators.frames import any_of, union_all
 from tillhouse.operators.joins import lookup_join
 from tillhouse.schema import MONEY, SOURCES
@@ -78,13 +85,20 @@ def order_day(orders: DataFrame, strict: bool = True) -> Column:
     return _or_stop(day, text.isNotNull(), "order_date") if strict else day
 
 
+def look_up(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left-join orders or lines. If hot keys must be found, only the key and the id are read."""
+    row_id = next((name for name in ("item_id", "order_id") if name in facts.columns), None)
+    base = facts.select(key, row_id).distinct() if row_id else facts
+    return lookup_join(facts, lookup, key, base=base)
+
+
 def orders_enriched(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every order with its customer's country, segment and sign-up date; null if unknown."""
     attributes = customers.select(
         "customer_id",
         *(F.col(name).alias(f"customer_{name}") for name in ("country", "segment", "signup_date")),
     )
-    joined = lookup_join(orders.select(*ORDER_COLUMNS), attributes, "customer_id")
+    joined = look_up(orders.select(*ORDER_COLUMNS), attributes, "customer_id")
     return joined.select(*ENRICHED_ORDER_COLUMNS)
 
 
@@ -92,7 +106,7 @@ def _with_product(order_items: DataFrame, products: DataFrame) -> DataFrame:
     attributes = products.select(
         "product_id", *(F.col(name).alias(f"product_{name}") for name in ("name", "category"))
     )
-    joined = lookup_join(order_items.select(*LINE_COLUMNS), attributes, "product_id")
+    joined = look_up(order_items.select(*LINE_COLUMNS), attributes, "product_id")
     return joined.withColumn("total_price", line_total(joined))
 
 
@@ -130,3 +144,30 @@ def both_enrichments(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
             sources["order_items"], sources["products"]
         ),
     }
+
+
+def view_queries() -> dict[str, str]:
+    """The same two models as SQL over landed text, for a catalog to keep. ``{source}`` is a table.
+
+    A view cannot hold a list of hot keys, so their joins rely on Spark's adaptive skew handling.
+    """
+    factors = (
+        f"CASE WHEN {name} RLIKE r'{NUMBER_PATTERN}' THEN CAST({name} AS {data_type})"
+        f" WHEN {name} IS NOT NULL THEN raise_error(concat('malformed value in {name}: ', {name}))"
+        " END"
+        for name, data_type in _FACTOR_TYPES.items()
+    )
+    return {
+        "int_orders_enriched": (
+            "SELECT o.order_id, customer_id, o.store_id, o.order_date, o.status,"
+            " c.country AS customer_country, c.segment AS customer_segment,"
+            " c.signup_date AS customer_signup_date"
+            " FROM {orders} o LEFT JOIN {customers} c USING (customer_id)"
+        ),
+        "int_order_items_enriched": (
+            "SELECT order_id, product_id, quantity, unit_price,"
+            f" {' * '.join(factors)} AS total_price,"
+            " p.name AS product_name, p.category AS product_category FROM {order_items}"
+            " LEFT JOIN (SELECT product_id, name, category FROM {products}) p USING (product_id)"
+        ),
+    }

@@ -10,9 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.enrichment import LINE_COLUMNS, ORDER_COLUMNS, line_total, order_day
+from tillhouse.models.enrichment import LINE_COLUMNS, ORDER_COLUMNS, line_total, look_up, order_day
 from tillhouse.operators.frames import sum_or_zero
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.sizing import with_true_size
 from tillhouse.schema import MONEY_TOTAL
 
 ORDER_MART = "mart_orders_summary"
@@ -29,7 +29,7 @@ CATEGORY_MART_COLUMNS = ("product_category", "nb_orders", "total_revenue")
 
 def _weigh(facts: DataFrame, weights: DataFrame, key: str) -> DataFrame:
     """A fact that finds no partner stays as one row, as in a left join."""
-    return lookup_join(facts, weights, key).withColumn("weight", F.coalesce("weight", F.lit(1)))
+    return look_up(facts, weights, key).withColumn("weight", F.coalesce("weight", F.lit(1)))
 
 
 def weighted_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def enriched_line_totals(order_items: DataFrame, products: DataFrame) -> DataFra
     lines = order_items.select(*LINE_COLUMNS)
     weight = F.col("weight")
     return (
-        _weigh(lines, weights.where(weight > 1), "product_id")
+        _weigh(lines, with_true_size(weights.where(weight > 1)), "product_id")
         .groupBy("order_id")
         .agg(
             sum_or_zero(F.when(F.col("product_id").isNotNull(), weight)).alias("n_products"),
@@ -87,14 +87,26 @@ def orders_summary(
     Cancelled orders and negative prices count; lines of unknown orders do not. Both sides are
     aggregated before they meet, so the rows of a placeholder order id do not pile up in the join.
     """
+    totals = enriched_line_totals(order_items, products)
+    return _summarize(weighted_orders(orders, customers), totals)
+
+
+def summarize_enriched(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The order mart from the two enrichment models, whose rows are already multiplied."""
+    totals = lines.groupBy("order_id").agg(
+        F.count("product_id").alias("n_products"), sum_or_zero("total_price").alias("revenue")
+    )
+    return _summarize(orders.withColumn("weight", F.lit(1)), totals)
+
+
+def _summarize(orders: DataFrame, totals: DataFrame) -> DataFrame:
     heads = (
-        weighted_orders(orders, customers)
-        .withColumn("order_date", order_day(orders))
+        orders.withColumn("order_date", order_day(orders))
         .groupBy(*ORDER_GRAIN)
         .agg(F.sum("weight").alias("weight"))
     )
     weight = F.col("weight")
-    return heads.join(enriched_line_totals(order_items, products), "order_id", "left").select(
+    return heads.join(totals, "order_id", "left").select(
         *ORDER_GRAIN,
         F.coalesce(F.col("n_products") * weight, F.lit(0)).alias("nb_products"),
         F.coalesce(F.col("revenue") * weight, F.lit(0)).alias("total_amount"),

@@ -1,7 +1,9 @@
-"""Choices that depend on how large a DataFrame is, made from Spark's estimate without a job."""
+"""Choices that depend on how large a DataFrame is, made from Spark's estimate."""
 
 from pyspark.sql import DataFrame
 
+from tillhouse.storage import materialize
+
 # The usual size of a Parquet row group, which is the least that one task reads.
 ROW_GROUP_BYTES = 128 * 2**20
 
@@ -17,6 +19,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
+def with_true_size(df: DataFrame) -> DataFrame:
+    """A few rows picked from a large table, stored if the table's size would forbid a broadcast."""
+    return df if fits_broadcast(df) else materialize(df)
+
+
 def spread_if_small(df: DataFrame, by: str) -> DataFrame:
     """Deal an input that one task would read over all cores, ahead of costly work per row.
 
