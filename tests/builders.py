@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schema import SOURCES, feed_schema
@@ -59,3 +60,15 @@ def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         df.explain()
     return text.getvalue()
+
+
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them all jobs together have read."""
+    counter = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), counter

@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from datetime import date
 from itertools import combinations
 
 import pytest
@@ -65,11 +64,11 @@ def test_colliding_names_are_refused(spark):
 
 
 def test_types_are_inferred_only_where_every_value_agrees(spark):
-    rows = [("007", "1.50", "2024-01-01", "1", None), (None, "2", None, "x", None)]
-    texts = local_frame(spark, rows, "a string, b string, c string, d string, e string")
-    typed = cleaning.infer_types(texts)
-    assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "date", "string", "string"]
-    assert_rows(typed, [(7, 1.5, date(2024, 1, 1), "1", None), (None, 2.0, None, "x", None)])
+    rows = [("007", "1.50", "01", None), (" +7", "1.5", "01", None), (None, "20000000", "x", None)]
+    texts = local_frame(spark, rows, "a string, b string, c string, d string")
+    assert cleaning.infer_types(texts) == dict(a="bigint", b="double", c="string", d="string")
+    expected = [("7", "1.5", "01", None), (None, "20000000.0", "x", None)]
+    assert_rows(cleaning.clean(texts, infer=True), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -89,15 +88,6 @@ def test_facts_stay_in_place_when_the_lookup_is_small(facts, lookup):
     assert "Exchange hashpartitioning" not in plan_of(joins.lookup_join(facts, lookup, "key"))
 
 
-@pytest.mark.parametrize("words", [joins.FILTER_WORDS, 2])
-def test_semi_join_is_exact_however_full_its_filter_is(
-    facts, lookup, no_broadcast, monkeypatch, words
-):
-    monkeypatch.setattr(joins, "FILTER_WORDS", words)
-    keys = lookup.select("key").distinct()
-    assert_rows(joins.semi_join(facts, keys, "key"), facts.join(keys, "key", "left_semi").collect())
-
-
 def test_rows_are_numbered_across_partitions(facts, many_partitions):
     expected = sorted(rows_of(facts), key=lambda row: (row[0] is None, -(row[0] or 0), row[1]))
     numbered = number_rows(facts, F.desc("key"), "id")

@@ -16,7 +16,7 @@ from tillhouse.errors import IngestError
 from tillhouse.plans.queries import generate_retail_tables
 from tillhouse.schema import CATEGORIES, COUNTRIES, SEGMENTS, STATUSES
 from tillhouse.session import concurrently, local_frame
-from tillhouse.sources import csv_files, queries, synthetic
+from tillhouse.sources import queries, synthetic
 from tillhouse.sources.csv_files import csv_path, export_csv, read_csv
 from tillhouse.sources.deliveries import Deliveries
 from tillhouse.sources.jdbc import Database, embedded_database
@@ -35,7 +35,8 @@ def test_exported_text_is_the_same_to_another_csv_reader(spark, tmp_path):
         with path.open(newline="", encoding="utf-8") as file:
             found += [(row["id"], row["text"]) for row in csv.DictReader(file)]
     assert sorted(found) == sorted(rows)
-    assert_rows(read_csv(spark, csv_path(tmp_path, "notes"), missing=("",)).fillna(""), rows)
+    read = read_csv(spark, csv_path(tmp_path, "notes"), missing=("",), multiline=True)
+    assert_rows(read.fillna(""), rows)
 
 
 def test_csv_keeps_text_as_written_except_for_missing_tokens(spark, tmp_path):
@@ -63,16 +64,39 @@ def test_a_short_row_is_filled_with_nulls(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path)), [("1", None)])
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('say ""hi""', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(
-    spark, settings, monkeypatch, tmp_path, note, is_split
+@pytest.mark.parametrize("split_bytes", ["6", "128m"])
+@pytest.mark.parametrize(
+    ("content", "rows"),
+    [
+        (b"a,b\n1,x\n \n2,y\n", [("1", "x"), (" ", None), ("2", "y")]),
+        (b"a,b\n1,x\r\n2,y\r\n", [("1", "x"), ("2", "y")]),
+        (b"a,b\r\n1,x\n2,y\r\n3,z\n", [("1", "x"), ("2", "y"), ("3", "z")]),
+        (b"a,b\n\na,b\n", [("a", "b")]),
+    ],
+)
+def test_a_file_gives_the_same_rows_however_it_is_split(
+    spark, settings, tmp_path, split_bytes, content, rows
 ):
-    settings({"spark.sql.files.maxPartitionBytes": "500"})
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 500)
-    (tmp_path / "t.csv").write_text("id,note\n" + f'1,"{note}"\n' * 200)
-    rows = read_csv(spark, str(tmp_path))
-    assert (rows.rdd.getNumPartitions() > 1) == is_split
-    assert_rows(rows, [("1", note.replace('""', '"'))] * 200)
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    (tmp_path / "t.csv").write_bytes(content)
+    assert_rows(read_csv(spark, str(tmp_path)), rows)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("line", ['1,x"y"z,extra', '1,"open'])
+def test_a_badly_quoted_record_fails_the_read(spark, tmp_path, line, multiline):
+    # These lines are corrupt on purpose, made up for the test.
+    (tmp_path / "t.csv").write_text(f"a,b\n{line}\n2,y\n")
+    with pytest.raises(Exception, match="badly quoted"):
+        read_csv(spark, str(tmp_path), multiline=multiline).count()
+
+
+def test_values_with_line_breaks_survive_a_split_file(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "700"})
+    rows = [(str(number), f'say "{number}"\r\n\nand\n', "go\non") for number in range(100)]
+    with (tmp_path / "t.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "note", "more"), *rows])
+    assert_rows(read_csv(spark, str(tmp_path), multiline=True), rows)
 
 
 def test_only_the_first_line_of_a_split_file_is_its_header(spark, settings, tmp_path):

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import IngestError
-from tillhouse.functions.text import named, parse_date, parse_integer, parse_number
+from tillhouse.functions.csv_text import NAME_PADDING
+from tillhouse.functions.text import inferred_type, named, respelled
 from tillhouse.operators.joins import lookup_join
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
     """Trim and lower-case the column names, and refuse names that collide as a result."""
-    names = [name.strip().lower() for name in df.columns]
+    names = [name.strip(NAME_PADDING).lower() for name in df.columns]
     colliding = sorted(name for name, count in Counter(names).items() if count > 1)
     if colliding:
         raise IngestError(f"column names collide: {', '.join(colliding)}")
@@ -30,25 +31,23 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*(named(name).cast("string").alias(name) for name in df.columns))
 
 
-def infer_types(df: DataFrame) -> DataFrame:
-    """Give each text column the type that all its values have: integer, number or date.
-
-    This costs a pass over the rows. Afterwards ``1.0`` equals ``1.00``, and ``7`` equals ``007``.
-    """
+def infer_types(df: DataFrame) -> dict[str, str]:
+    """For each text column, the narrowest type that holds all its values. This costs a pass."""
     texts = [name for name, data_type in df.dtypes if data_type == "string"]
-    parsers = (parse_date, parse_number, parse_integer)
-    readings = [(name, parse(named(name))) for name in texts for parse in parsers]
-    if not readings:
-        return df
-    parses = (F.when(named(name).isNotNull(), parsed.isNotNull()) for name, parsed in readings)
-    always = df.agg(*map(F.bool_and, parses)).first()
-    # The narrowest type comes last, so it wins.
-    return df.withColumns({name: parsed for (name, parsed), fits in zip(readings, always) if fits})
+    types = df.agg(*(inferred_type(named(name)) for name in texts)).first() if texts else ()
+    return dict(zip(texts, types))
+
 
+def clean(df: DataFrame, infer: bool = False) -> DataFrame:
+    """Normalize the names and drop repeated rows. Rows that only share an id all stay.
 
-def clean(df: DataFrame) -> DataFrame:
-    """Normalize the names and drop repeated rows. Rows that only share an id all stay."""
-    return normalize_columns(df).distinct()
+    With ``infer``, a text column of numbers first gets one spelling per number, so that ``7`` and
+    ``007`` are one value.
+    """
+    rows = normalize_columns(df)
+    types = infer_types(rows) if infer else {}
+    spelled = {name: respelled(named(name), F.lit(kind)) for name, kind in types.items()}
+    return rows.withColumns(spelled).distinct()
 
 
 def unambiguous(df: DataFrame, key: str) -> DataFrame:
@@ -59,8 +58,12 @@ def unambiguous(df: DataFrame, key: str) -> DataFrame:
 
 
 def accepted_names(required: str, renames: Mapping[str, str]) -> list[str]:
-    """The names a required column may come under, best first: its own, then its old ones."""
-    return [required, *(old for old, new in renames.items() if new == required)]
+    """The names a required column may come under, best first: its own, then its old ones.
+
+    Its own does not count if that is itself renamed, as when two columns are swapped.
+    """
+    own = [required] if renames.get(required, required) == required else []
+    return [*own, *(old for old, new in renames.items() if new == required)]
 
 
 def resolve_names(

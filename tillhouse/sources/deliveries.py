@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import IngestError
-from tillhouse.operators.cleaning import accepted_names, count_copies
+from tillhouse.operators.cleaning import count_copies, resolve_names
 from tillhouse.schema import SOURCES
 from tillhouse.sources import raw_csv
 from tillhouse.sources.tables import read_table
+from tillhouse.storage import materialize
 
 # The columns that name one landed table.
 TABLE = ["delivery_no", "source_name"]
@@ -23,6 +24,7 @@ REJECTS_SCHEMA = (
     "line_id bigint, delivery_no int, source_name string, file_name string, reason string,"
     " line_text string"
 )
+_REJECT_DETAILS = ("line_id", "file_name", "reason", "line_text")
 
 
 def required_columns(source: Column) -> Column:
@@ -37,6 +39,7 @@ class Deliveries:
     def __init__(self, files: DataFrame, lines: DataFrame):
         self.files = raw_csv.with_names(files)
         self.lines = lines
+        self._stored: DataFrame | None = None
 
     @classmethod
     def from_archive(cls, spark: SparkSession, data_dir: str) -> "Deliveries":
@@ -54,6 +57,22 @@ class Deliveries:
         labels = {"delivery_no": F.lit(delivery_no), "source_name": source}
         return cls(files.withColumns(labels), lines)
 
+    def parsed_once(self) -> "Deliveries":
+        """Parse all lines now, into a scratch table with a folder per delivery and source.
+
+        Whatever is asked afterwards reads only its own folders, and no raw text.
+        """
+        if self._stored is None:
+            readable = F.col("reason").isNull()
+            parsed = raw_csv.parse_lines(self.files_with_columns, self.lines, "columns").select(
+                *(F.when(readable, F.col(name)).alias(name) for name in ("columns", "values")),
+                *(F.when(~readable, F.col(name)).alias(name) for name in _REJECT_DETAILS),
+                *TABLE,
+                readable.alias("readable"),
+            )
+            self._stored = materialize(parsed, *TABLE, "readable")
+        return self
+
     def schemas(self) -> DataFrame:
         """One row per landed table: its sorted ``columns``, and its files' number and id range."""
         return self.files_with_columns.groupBy(*TABLE, "columns").agg(
@@ -88,26 +107,37 @@ class Deliveries:
         cells = F.inline(F.arrays_zip("columns", "values")).alias("column_name", "value")
         return self._readable.select(*TABLE, "columns", "values").distinct().select(*TABLE, cells)
 
-    def landed_source(self, source: str) -> DataFrame:
-        """A source's landed rows of every delivery, as its required columns; null where absent."""
-        return self.remapped_source(source, {}).drop("remapped")
+    def landed_source(self, source: str, names: Sequence[str] | None = None) -> DataFrame:
+        """A source's landed rows of every delivery, with the named or the required columns.
+
+        A column is null where a delivery lacks it.
+        """
+        return self.remapped_source(source, {}, names).drop("remapped")
 
-    def remapped_source(self, source: str, renames: Mapping[str, str]) -> DataFrame:
+    def remapped_source(
+        self, source: str, renames: Mapping[str, str], names: Sequence[str] | None = None
+    ) -> DataFrame:
         """Like :meth:`landed_source`, but an absent column is taken from its old name.
 
         ``renames`` maps old names to required ones. ``remapped`` tells whether a delivery used any.
         """
-        required = list(SOURCES[source])
-        chosen = F.array(*(_delivered_as(name, renames) for name in required))
-        # The other columns follow, since rows that differ only in them are still different rows.
-        layout = {
-            "wanted": F.concat(chosen, F.array_except("columns", chosen)),
-            "remapped": chosen != F.lit(required),
-        }
-        files = self.files_with_columns.where(F.col("source_name") == source).withColumns(layout)
-        readable = raw_csv.read_values(files, self.lines, "wanted")
-        rows = readable.select("delivery_no", "values", "remapped").distinct()
-        return rows.select("delivery_no", *values_as(required), "remapped")
+        required, places, remapped = list(SOURCES[source] if names is None else names), {}, []
+        for delivery_no, schemas in self.catalog.items():
+            columns = schemas[source].columns if source in schemas else []
+            found = {new: old for old, new in resolve_names(columns, required, renames).items()}
+            places[delivery_no] = [columns.index(found[n]) if n in found else -1 for n in required]
+            if list(found) != list(found.values()):
+                remapped.append(delivery_no)
+        layouts = F.create_map(*(F.lit(part) for entry in places.items() for part in entry))
+        own = layouts.cast("map<int,array<int>>")[F.col("delivery_no")]
+        # Rows that differ only in other columns are still different rows.
+        delivered = self._readable.where(F.col("source_name") == source)
+        rows = delivered.select("delivery_no", "values").distinct()
+        return rows.select(
+            "delivery_no",
+            *(F.get("values", own[place]).alias(name) for place, name in enumerate(required)),
+            F.col("delivery_no").isin(remapped).alias("remapped"),
+        )
 
     def filled_fields(self) -> DataFrame:
         """Per ``file_id`` and ``place`` in its header, the readable lines with a value there."""
@@ -127,25 +157,41 @@ class Deliveries:
         """
         delivered = self.catalog.get(delivery_no, {})
         schemas = [delivered[source] for source in SOURCES if source in delivered]
-        if strict:
-            absent = [source for source in SOURCES if source not in delivered]
-            if absent:
-                raise IngestError(f"delivery {delivery_no} has no file for {', '.join(absent)}")
-            unreadable = self._unreadable.where(_belongs_to(schemas))
-            n_lines, file_name = unreadable.agg(F.count("*"), F.min("file_name")).first()
-            if n_lines:
-                raise IngestError(f"{n_lines} unreadable lines, for instance in {file_name}")
-        return {schema.source_name: self._table(schema) for schema in schemas if schema.columns}
+        absent = [source for source in SOURCES if source not in delivered]
+        if strict and absent:
+            raise IngestError(f"delivery {delivery_no} has no file for {', '.join(absent)}")
+        own = self._narrowed_to(schemas) if schemas and self._stored is None else self
+        if strict and (faults := own.parsed_once()._faults.get(delivery_no)):
+            raise IngestError(f"{faults.n_lines} unreadable lines, such as in {faults.example}")
+        return {schema.source_name: own._table(schema) for schema in schemas if schema.columns}
+
+    def _narrowed_to(self, schemas: Sequence[Row]) -> "Deliveries":
+        """Only these tables of one delivery. Their range of files reaches the scan of lines."""
+        first = min(schema.first_file for schema in schemas)
+        last = max(schema.last_file for schema in schemas)
+        lines = self.lines.where(F.col("file_id").between(first, last))
+        return Deliveries(self.files.where(_belongs_to(schemas)), lines)
 
     def _table(self, schema: Row) -> DataFrame:
         return self._readable.where(_belongs_to([schema])).select(*values_as(schema.columns))
 
     @cached_property
+    def _faults(self) -> dict[int, Row]:
+        """By delivery, how many lines of the four sources are unreadable, and a file with one."""
+        faulty = self._unreadable.where(F.col("source_name").isin(*SOURCES)).groupBy("delivery_no")
+        counts = faulty.agg(F.count("*").alias("n_lines"), F.min("file_name").alias("example"))
+        return {row.delivery_no: row for row in counts.collect()}
+
+    @property
     def _readable(self) -> DataFrame:
+        if self._stored is not None:
+            return self._stored.where("readable")
         return raw_csv.read_values(self.files_with_columns, self.lines, "columns")
 
-    @cached_property
+    @property
     def _unreadable(self) -> DataFrame:
+        if self._stored is not None:
+            return self._stored.where(~F.col("readable"))
         return raw_csv.unreadable_lines(self.files, self.lines)
 
 
@@ -155,17 +201,6 @@ def values_as(names: Sequence[str]) -> list[Column]:
 
 
 def _belongs_to(schemas: Sequence[Row]) -> Column:
-    """Whether a line is of these tables of one delivery. The id range reaches the scan of lines."""
-    first = min(schema.first_file for schema in schemas)
-    last = max(schema.last_file for schema in schemas)
-    return (
-        (F.col("delivery_no") == schemas[0].delivery_no)
-        & F.col("source_name").isin([schema.source_name for schema in schemas])
-        & F.col("file_id").between(first, last)
-    )
-
-
-def _delivered_as(required: str, renames: Mapping[str, str]) -> Column:
-    """The name to read a required column from, given the ``columns`` that were delivered."""
-    present = F.array_intersect(F.lit(accepted_names(required, renames)), "columns")
-    return F.coalesce(F.get(present, 0), F.lit(required))
+    """Whether a file or line is of these tables of one delivery."""
+    sources = [schema.source_name for schema in schemas]
+    return (F.col("delivery_no") == schemas[0].delivery_no) & F.col("source_name").isin(sources)

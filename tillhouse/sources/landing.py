@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import storage
+from tillhouse.functions.text import inferred_type, named, respelled
 from tillhouse.operators.frames import sum_or_zero, union_all
+from tillhouse.operators.joins import lookup_join
 from tillhouse.sources.deliveries import REJECTS_SCHEMA, TABLE, Deliveries, values_as
 
 _LANDED_SCHEMA = (
-    "columns array<string>, values array<string>, n_copies bigint,"
+    "columns array<string>, types array<string>, values array<string>, n_copies bigint,"
     " delivery_no int, source_name string"
 )
 
@@ -25,22 +27,27 @@ class LandingZone:
         self._landed = f"{root}/landed"
         self._quarantine = f"{root}/quarantine"
 
-    def land(self, deliveries: Deliveries) -> None:
-        """Store the landed table of each delivery and source. Its heading lists its columns."""
-        headings = deliveries.schemas().select(*TABLE, "columns")
-        parts = [headings, deliveries.landed_rows()]
+    def land(self, deliveries: Deliveries, infer: bool = False) -> None:
+        """Store the landed table of each delivery and source. Its heading lists its columns.
+
+        With ``infer`` it also lists their types, and all spellings of a number are one value.
+        """
+        headings, rows = deliveries.schemas().select(*TABLE, "columns"), deliveries.landed_rows()
+        parts = _with_inferred_types(headings, rows) if infer else [headings, rows]
         if storage.exists(self._spark, self._landed):
             earlier = self._headings().join(headings, "delivery_no", "left_semi")
             parts.append(earlier.join(headings, TABLE, "left_anti").select(*TABLE))
         _replace_partitions(union_all(parts), self._landed, TABLE)
 
     def table(self, delivery_no: int, source: str) -> DataFrame | None:
-        """One landed table with its own column names, or ``None`` if it was not delivered."""
+        """One landed table with its own columns and types, or ``None`` if none was delivered."""
         wanted = (F.col("delivery_no") == delivery_no) & (F.col("source_name") == source)
         heading = self._headings().where(wanted).first()
         if heading is None:
             return None
-        return self._rows().where(wanted).select(*values_as(heading.columns))
+        texts = self._rows().where(wanted).select(*values_as(heading.columns))
+        types = zip(heading.columns, heading.types or ())
+        return texts.withColumns({name: named(name).cast(kind) for name, kind in types})
 
     def column_counts(self) -> DataFrame:
         """Per stored column: lines read, rows landed, nulls and distinct non-null values."""
@@ -58,6 +65,27 @@ class LandingZone:
         names = self._headings().select(*TABLE, name)
         return names.join(counts, column, "left").select(*TABLE, "column_name", *measures).fillna(0)
 
+    def typed_profile(self) -> DataFrame:
+        """Per stored column: its inferred type, rows, nulls, distinct values and numeric range."""
+        cells = self._rows().select(*TABLE, F.posexplode("values").alias("place", "text"))
+        number = F.when(F.col("text").rlike(r"\A-?[0-9.]+(E-[0-9]+)?\z"), F.col("text"))
+        number = number.try_cast("double")
+        figures = cells.groupBy(*TABLE, "place").agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("text").isNull()).alias("n_null"),
+            F.count_distinct("text").alias("n_distinct"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
+        )
+        name = F.posexplode("columns").alias("place", "column_name")
+        names = self._headings().select(*TABLE, "types", name)
+        kind = F.coalesce(F.get("types", "place"), F.lit("string"))
+        return names.join(figures, [*TABLE, "place"], "left").select(
+            *(*TABLE, "column_name", kind.alias("inferred_type")),
+            *(F.zeroifnull(count).alias(count) for count in ("n_rows", "n_null", "n_distinct")),
+            *(F.when(kind != "string", F.col(n)).alias(n) for n in ("min_value", "max_value")),
+        )
+
     def quarantine(self, deliveries: Deliveries) -> None:
         """Set each delivery's unreadable lines aside, so that the sender can fix them."""
         headings = deliveries.files.select("delivery_no").distinct()
@@ -80,6 +108,21 @@ class LandingZone:
         return self._stored().where(F.col("n_copies").isNotNull())
 
 
+def _with_inferred_types(headings: DataFrame, rows: DataFrame) -> list[DataFrame]:
+    """The headings with their ``types``, and the rows that are distinct once respelled."""
+    rows = storage.materialize(rows).withColumn("table", F.struct(*TABLE))
+    cells = rows.select("table", F.posexplode("values").alias("place", "text"))
+    columns = cells.groupBy("table", "place").agg(inferred_type(F.col("text")).alias("type"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "type")))["type"]
+    types = storage.materialize(columns.groupBy("table").agg(in_order.alias("types")))
+    converted = (
+        lookup_join(rows, types, "table", "inner")
+        .groupBy(*TABLE, F.zip_with("values", "types", respelled).alias("values"))
+        .agg(F.sum("n_copies").alias("n_copies"))
+    )
+    return [headings.join(types.select("table.*", "types"), TABLE, "left"), converted]
+
+
 def _replace_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
     writer = df.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=partitions)

@@ -25,6 +25,13 @@ def ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone.column_counts()
 
 
+def ingest_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every delivery with inferred types, and profile each stored column."""
+    zone = LandingZone(spark, scratch_folder(spark, "landing"))
+    zone.land(Deliveries.from_archive(spark, data_dir), infer=True)
+    return zone.typed_profile()
+
+
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the delivered lines that cannot be read, and list them with their reasons."""
     zone = LandingZone(spark, scratch_folder(spark, "landing"))
@@ -63,7 +70,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         export_csv(spark, tables, folder)
     return union_all(
-        read_csv(spark, csv_path(folder, source), missing=("",))
+        read_csv(spark, csv_path(folder, source), missing=("",), multiline=True)
         .fillna("")
         .select(F.lit(source).alias("table_name"), F.concat_ws("|", "*").alias("record"))
         for source in sources

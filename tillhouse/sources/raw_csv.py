@@ -4,47 +4,92 @@ The text is held as two frames: *files* (``file_id``, ``header_line`` and any la
 further *lines* (``line_id``, ``file_id``, ``line_text``). The lines may be a stream.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import csv_text
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.running import Running, with_running
 from tillhouse.operators.sizing import spread_if_small
 from tillhouse.storage import materialize
 
 LINES_SCHEMA = "line_id bigint, file_id bigint, line_text string"
 
 
-def read_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The files and lines under a folder or object store path. Large files are split among tasks.
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line under a folder or object store path. Large files are split among tasks.
+
+    A line ends at a line feed. ``block`` and then ``line_id`` give the order within a file.
+    """
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def mark_headers(lines: DataFrame) -> DataFrame:
+    """The lines of :func:`scan_lines`, with ``is_header`` in place of their file's name.
+
+    No column expression can see the row before, so Arrow batches pass by to find where files begin.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = None
+        for batch in filter(len, batches):
+            files, blocks = batch["file_id"].to_numpy(), batch["block"].to_numpy()
+            changes = (files[1:] != files[:-1]) | (blocks[1:] != blocks[:-1])
+            starts_block = np.concatenate([[(files[0], blocks[0]) != previous], changes])
+            previous = files[-1], blocks[-1]
+            yield batch.append_column("is_header", pa.array(starts_block & (blocks == 0)))
+
+    ordered = lines.select("line_id", "file_id", "line_text", "block")
+    return ordered.mapInArrow(mark, f"{LINES_SCHEMA}, block bigint, is_header boolean")
+
 
-    The text is stored once, so that line ids stay the same for everything that reads them.
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """``is_header`` and ``line_text`` of the records in marked lines, whose values may span lines.
+
+    A line with an odd number of quotes opens such a value, and the next such line closes it.
+    Counting them block by block keeps a large file split.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    numbered = materialize(
-        text.select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_path").alias("file_name"),
-            (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-        )
+    place = F.struct("block", "line_id")
+    is_odd = F.regexp_count("line_text", F.lit('"')) % 2 == 1
+    counted = with_running(
+        materialize(lines.withColumn("is_odd", is_odd)),
+        keys=["file_id"],
+        order=["line_id"],
+        slot=F.col("block"),
+        n_odd=Running(F.sum, F.col("is_odd").cast("bigint")),
+        last_odd=Running(F.max, F.when(F.col("is_odd"), place)),
+    )
+    first_line = F.when(F.col("n_odd") % 2 == 1, F.col("last_odd")).otherwise(place)
+    parts = F.sort_array(F.collect_list(F.struct("block", "line_id", "line_text")))
+    return counted.groupBy("file_id", first_line.alias("first_line")).agg(
+        F.bool_or("is_header").alias("is_header"),
+        F.array_join(parts["line_text"], "\n").alias("line_text"),
     )
-    first_blocks = numbered.where("in_first_block")
-    header_ids = first_blocks.groupBy("file_id").agg(F.min("line_id").alias("line_id"))
-    headers = materialize(first_blocks.join(header_ids, "line_id", "left_semi"))
-    files = headers.select("file_id", "file_name", F.col("line_text").alias("header_line"))
-    lines = numbered.join(headers, "line_id", "left_anti").select("line_id", "file_id", "line_text")
-    return files, lines
+
+
+def read_text(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The files and lines under a path. Only the headers are stored; lines come from the source."""
+    scanned = scan_lines(spark, path).withColumn("line_text", csv_text.without_return("line_text"))
+    first_blocks = scanned.where(F.col("block") == 0).groupBy("file_id", "file_name")
+    files = materialize(first_blocks.agg(F.min_by("line_text", "line_id").alias("header_line")))
+    return files, mark_headers(scanned).where(~F.col("is_header")).drop("block", "is_header")
 
 
 def with_names(files: DataFrame) -> DataFrame:
     """The files with their header's column ``names`` in place of the header line."""
     if "names" in files.columns:
         return files
-    names = _once_per_row(csv_text.header_names(F.col("header_line")))
+    names = once_per_row(csv_text.header_names(F.col("header_line")))
     return files.withColumn("names", names).drop("header_line")
 
 
@@ -59,7 +104,7 @@ def split_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
         joined = filled.join(headers, "file_id")
     else:
         joined = lookup_join(spread_if_small(filled, "line_id"), headers, "file_id", "inner")
-    fields = _once_per_row(csv_text.split_fields(F.col("line_text")))
+    fields = once_per_row(csv_text.split_fields(F.col("line_text")))
     reason = csv_text.reject_reason(F.col("width"), F.col("fields"))
     return joined.withColumn("fields", fields).withColumn("reason", reason)
 
@@ -77,24 +122,29 @@ def read_columns(
     A column is null where the file lacks it, the line is short or the value is missing.
     """
     places = F.array(*(csv_text.place_of("names", name) for name in names))
-    readable = _readable(with_names(files).withColumn("places", places), lines)
+    split = split_lines(with_names(files).withColumn("places", places), lines)
     values = (
         csv_text.field_at("fields", F.col("places")[index]).alias(name)
         for index, name in enumerate(names)
     )
-    return readable.select(*labels, *values)
+    return split.where(F.col("reason").isNull()).select(*labels, *values)
 
 
-def read_values(files: DataFrame, lines: DataFrame, wanted: str = "names") -> DataFrame:
-    """The readable lines with their file's columns and an array of text ``values``.
+def parse_lines(files: DataFrame, lines: DataFrame, wanted: str = "names") -> DataFrame:
+    """The lines of :func:`split_lines`, readable or not, with an array of text ``values``.
 
     ``wanted`` is a column of the files that lists the names to read, by default the file's own.
     Files of different tables can thus be read in one pass.
     """
     places = F.transform(wanted, lambda name: csv_text.place_of("names", name))
-    readable = _readable(with_names(files).withColumn("places", places), lines)
+    split = split_lines(with_names(files).withColumn("places", places), lines)
     values = F.transform("places", lambda place: csv_text.field_at("fields", place))
-    return readable.withColumn("values", values)
+    return split.withColumn("values", values)
+
+
+def read_values(files: DataFrame, lines: DataFrame, wanted: str = "names") -> DataFrame:
+    """The readable lines of :func:`parse_lines`."""
+    return parse_lines(files, lines, wanted).where(F.col("reason").isNull())
 
 
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -102,11 +152,7 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_values(*read_text(spark, path)).select("file_name", "names", "values")
 
 
-def _readable(files: DataFrame, lines: DataFrame) -> DataFrame:
-    return split_lines(files, lines).where(F.col("reason").isNull())
-
-
-def _once_per_row(value: Column) -> Column:
+def once_per_row(value: Column) -> Column:
     """The value as a generator's output, which is computed in tasks and nowhere else.
 
     The optimizer would copy a plain expression into every filter on it. For a local frame it would

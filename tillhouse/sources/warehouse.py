@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.text import quote_name
 from tillhouse.session import concurrently
-from tillhouse.storage import Journal, absolute, scratch_folder
+from tillhouse.storage import Journal, absolute, exists, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +55,10 @@ class Warehouse:
         """Whether a table or view of that name is published."""
         return relation in {*self._tables, *self._views, *self._session_views}
 
+    def tables(self) -> list[str]:
+        """The names of all published tables."""
+        return list(self._tables)
+
     def table(self, relation: str) -> DataFrame:
         """Read a table or view by name."""
         return self.spark.table(self.sql_name(relation))
@@ -77,6 +81,11 @@ class Warehouse:
         """What the table was last loaded from, as given to :meth:`replace`."""
         return self._tables.get(relation, {}).get("origin")
 
+    def written_together(self, *relations: str) -> bool:
+        """Whether the tables all exist and stem from one call of :meth:`replace`."""
+        stamps = {self._tables.get(relation, {}).get("written_at") for relation in relations}
+        return len(stamps) == 1 and None not in stamps
+
     def replace(
         self, tables: Mapping[str, DataFrame], origin: int | str | None = None
     ) -> dict[str, int]:
@@ -97,6 +106,20 @@ class Warehouse:
         kept = {name: entry for name, entry in self._tables.items() if name != relation}
         self._publish(kept, self._views)
 
+    def empty_old_versions(self) -> None:
+        """Overwrite with no rows each folder that a table, present or withdrawn, no longer uses."""
+        self.reopen()
+        records = map(self._journal.read, range(len(self._journal)))
+        idle = [
+            self._folder(relation, colour)
+            for relation in {relation for record in records for relation in record["tables"]}
+            for colour in ("blue", "green")
+            if colour != self._tables.get(relation, {}).get("colour")
+        ]
+        nothing = self.spark.range(0)
+        used = [folder for folder in idle if exists(self.spark, folder)]
+        concurrently(self.spark, lambda folder: nothing.write.parquet(folder, "overwrite"), used)
+
     def define_view(self, view: str, table: str, columns: Mapping[str, str] | None = None) -> None:
         """Point a lasting view at a table: at all its columns, or at some under new names."""
         self.reopen()
@@ -106,6 +129,15 @@ class Warehouse:
             raise ValueError(f"{table} has no column {', '.join(sorted(absent))}")
         self._publish(self._tables, self._views | {view: entry})
 
+    def define_query_views(self, queries: Mapping[str, str], inputs: Mapping[str, str]) -> None:
+        """Publish lasting views of SQL, in which ``{name}`` is the relation ``inputs[name]``.
+
+        They always show what those relations hold at the time.
+        """
+        self.reopen()
+        entries = {view: {"query": sql, "inputs": dict(inputs)} for view, sql in queries.items()}
+        self._publish(self._tables, self._views | entries)
+
     def define_session_view(self, view: str, df: DataFrame) -> None:
         """Name a DataFrame in this session, until a table changes and may leave it out of date."""
         self._session_views.add(view)
@@ -145,8 +177,10 @@ class Warehouse:
             if entry["schema"] != known.get("schema"):
                 reshaped.add(relation)
         for relation, entry in views.items():
-            if entry != self._views.get(relation) or entry["table"] in reshaped:
+            inputs = entry["inputs"].values() if "query" in entry else [entry["table"]]
+            if entry != self._views.get(relation) or reshaped.intersection(inputs):
                 self._register_view(relation, entry)
+                reshaped.add(relation)
         self._tables, self._views = tables, views
 
     def _register_table(self, relation: str, entry: dict) -> None:
@@ -163,15 +197,21 @@ class Warehouse:
     def _register_view(self, relation: str, entry: dict) -> None:
         """A view that its table no longer fits is left out, for the checks to report."""
         self._create_layer(relation)
-        shown = [f"{quote_name(old)} AS {quote_name(new)}" for old, new in entry["columns"].items()]
+        name, query = self.sql_name(relation), self._view_query(entry)
         try:
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {self.sql_name(relation)} WITH SCHEMA EVOLUTION"
-                f" AS SELECT {', '.join(shown) or '*'} FROM {self.sql_name(entry['table'])}"
-            )
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} WITH SCHEMA EVOLUTION AS {query}")
         except AnalysisException as error:
             log.warning("%s cannot be published: %s", relation, error.getCondition())
 
+    def _view_query(self, entry: dict) -> str:
+        if "query" in entry:
+            query = entry["query"]
+            for name, relation in entry["inputs"].items():
+                query = query.replace(f"{{{name}}}", self.sql_name(relation))
+            return query
+        shown = [f"{quote_name(old)} AS {quote_name(new)}" for old, new in entry["columns"].items()]
+        return f"SELECT {', '.join(shown) or '*'} FROM {self.sql_name(entry['table'])}"
+
     def _create_layer(self, relation: str) -> None:
         """The database's own folder stays empty, so dropping a database never touches rows."""
         layer = relation.split(".", 1)[0]
