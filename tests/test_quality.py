@@ -3,6 +3,7 @@
 import statistics
 from collections import Counter
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 
@@ -122,7 +123,7 @@ def test_failures_are_explained(spark):
 
 def trimmed(amounts: list[Decimal]) -> tuple:
     """One product's band, straight from the definition."""
-    kept, passes = amounts, 0
+    kept, passes = list(map(Fraction, amounts)), 0
     while len(kept) > 1:
         mean, variance = statistics.mean(kept), statistics.variance(kept)
         inside = [amount for amount in kept if (amount - mean) ** 2 <= 9 * variance]
@@ -139,11 +140,14 @@ def test_price_bands_keep_a_price_on_the_limit_and_cope_with_huge_ones(spark):
         2: [10] * 30 + [11, 100, 10_000, -1_000_000],
         3: [5],
         4: [9 * 10**15] * 200 + [8 * 10**15, 1],
+        5: [0] * 17 + [-(9 * 10**15), 9 * 10**15],
+        6: [0] * 17 + [-(9 * 10**15), Decimal(9 * 10**17 + 1) / 100],
     }
     amounts = {product: list(map(Decimal, own)) for product, own in offers.items()}
     rows = [(None, None, product, 1, price) for product, own in amounts.items() for price in own]
     bands = prices.price_bands(source_frame(spark, "order_items", rows))
     assert trimmed(amounts[1])[1] == 19 and trimmed(amounts[2])[-1] == 4
+    assert trimmed(amounts[5])[1] == 19 > trimmed(amounts[6])[1]
     assert_rows(bands, [(product, *trimmed(own)) for product, own in amounts.items()])
 
 
@@ -201,9 +205,17 @@ def test_one_odd_delivery_does_not_shape_the_suggested_rules(spark):
     # This delivery is drifted and corrupt on purpose, made up for the test.
     odd = ["id,size,note", "1,XL,a", "1,XL,b", ",XL,", '"']
     deliveries = deliveries_of(spark, (1, "hats", *usual), (2, "hats", *odd), (3, "hats", *usual))
-    rules = {rule.name: rule for rule in checks.load_rules(suggest_rules(deliveries))}
+    suggested = checks.load_rules(suggest_rules(deliveries))
+    rules = {rule.name.removeprefix("stg_hats "): rule for rule in suggested}
     assert rules["schema"].values == ("id", "price", "size")
     assert rules["row_count"].volume == Volume(6, 10)
     assert (rules["invalid:size"].values, rules["invalid:size"].threshold) == (("L", "S"), 0)
     assert (rules["missing:id"].threshold, rules["min:price"].warn_below) == (0, 5)
     assert "duplicate:id" in rules and not {"duplicate:size", "invalid:id"} & rules.keys()
+
+
+def test_value_sets_of_any_size_are_suggested_whole(spark):
+    lines = [f"{key},a{key % 21},b{key % 25}" for key in range(525)]
+    rules = suggest_rules(deliveries_of(spark, (1, "hats", "id,a,b", *lines)), ["invalid"])
+    found = {rule.name: (len(rule.values), rule.threshold) for rule in checks.load_rules(rules)}
+    assert found == {"stg_hats invalid:a": (21, 0), "stg_hats invalid:b": (25, 0)}

@@ -14,10 +14,11 @@ RULE_KINDS = ("schema", "row_count", "missing", "duplicate", "invalid", "min")
 TEST_KINDS = ("unique", "not_null", "accepted_values")
 
 # A table of rules. The id orders them; ``value_list`` holds required columns or allowed values.
+# Results are reported under the ``rule_name``, which may be null or absent.
 RULES_SCHEMA = (
     "rule_id bigint, suite string, table_name string, kind string, column_name string,"
     " comparison string, threshold bigint, min_rows bigint, max_rows bigint,"
-    " fail_below double, warn_below double, value_list array<string>"
+    " fail_below double, warn_below double, value_list array<string>, rule_name string"
 )
 
 
@@ -143,6 +144,7 @@ def load_rules(rules: DataFrame) -> tuple[Check, ...]:
             table=rule.table_name,
             suite=rule.suite,
             position=rule.rule_id,
+            title=rule.asDict().get("rule_name"),
         )
         if bounded and rule.kind == "row_count":
             check = replace(check, volume=Volume(rule.min_rows, rule.max_rows))

@@ -41,7 +41,8 @@ def gate_results(deliveries: Deliveries) -> DataFrame:
     for delivery_no, schemas in deliveries.catalog.items():
         columns = {f"stg_{source}": schema.columns for source, schema in schemas.items()}
         checklist.add(STAGING, columns, group=(delivery_no,))
-    return checklist.evaluate({f"stg_{name}": deliveries.landed_source(name) for name in SOURCES})
+    parsed = deliveries.parsed_once()
+    return checklist.evaluate({f"stg_{name}": parsed.landed_source(name) for name in SOURCES})
 
 
 def type_results(deliveries: Deliveries) -> DataFrame:

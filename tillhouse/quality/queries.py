@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from tillhouse.models.enrichment import both_enrichments
 from tillhouse.models.marts import ORDER_GRAIN, both_marts
 from tillhouse.operators.frames import money_as_double
-from tillhouse.quality import checks, delivery_checks, integrity, offenders, prices, profiling
+from tillhouse.quality import (
+    checks,
+    delivery_checks,
+    drift,
+    integrity,
+    offenders,
+    prices,
+    profiling,
+)
+from tillhouse.quality.backtest import backtest
 from tillhouse.quality.checks import Check, Volume
 from tillhouse.quality.evaluation import SKIPPED, evaluate, summarize
 from tillhouse.quality.outcome import run_checks
@@ -18,6 +27,10 @@ from tillhouse.quality.volume import daily_volume
 from tillhouse.schema import SOURCES
 from tillhouse.sources.deliveries import Deliveries
 from tillhouse.sources.tables import read_extracts, read_sources, read_table
+from tillhouse.sources.warehouse import stored_as
+
+# Required columns, volume bounds, null limits and value sets.
+SUGGESTED_KINDS = ("schema", "row_count", "missing", "invalid")
 
 _VERDICT = ["table_name", "kind", "column_name", "observed", "status"]
 
@@ -162,9 +175,28 @@ def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_checks.changed_ids(Deliveries.from_archive(spark, data_dir))
 
 
-def suggest_check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivery's labels, quantities and prices have shifted from the one before."""
+    return drift.value_drift(Deliveries.from_archive(spark, data_dir))
+
+
+def suggest_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The required column that each delivered one seems to be, judged by its contents."""
+    return drift.suggest_mapping(Deliveries.from_archive(spark, data_dir))
+
+
+def suggest_check_rules(
+    spark: SparkSession, data_dir: str, kinds: Sequence[str] = SUGGESTED_KINDS
+) -> DataFrame:
     """A table of check rules learned from the past deliveries, each with its evidence."""
-    return suggest_rules(Deliveries.from_archive(spark, data_dir))
+    return suggest_rules(Deliveries.from_archive(spark, data_dir), kinds)
+
+
+def delivery_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the suggested rules and run each, under its name, on every past delivery."""
+    deliveries = Deliveries.from_archive(spark, data_dir).parsed_once()
+    rules = stored_as("rules.suggested", suggest_rules(deliveries, SUGGESTED_KINDS))
+    return backtest(deliveries, rules)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

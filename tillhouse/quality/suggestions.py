@@ -4,16 +4,18 @@ Some past deliveries were bad themselves, so a rule rests on what *most* deliver
 looked like: medians and majorities, not extremes.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import parse_number
 from tillhouse.operators.frames import ratio, sum_or_zero, union_all
-from tillhouse.operators.ranking import top_per_group
+from tillhouse.quality.checks import RULE_KINDS
 from tillhouse.sources.deliveries import TABLE, Deliveries
 from tillhouse.storage import materialize
 
-MAX_SET_SIZE = 20
+# A value is common from this share of a column on, so a delivery has at most a hundred of them.
 MIN_VALUE_SHARE = 0.01
 MIN_SET_COVERAGE = 0.95
 MIN_ROWS_PER_VALUE = 3
@@ -27,8 +29,8 @@ _COLUMN = ["source_name", "column_name"]
 _DELIVERED_COLUMN = [*TABLE, "column_name"]
 
 
-def suggest_rules(deliveries: Deliveries) -> DataFrame:
-    """Rules for the staging views, each with its ``evidence``.
+def suggest_rules(deliveries: Deliveries, kinds: Sequence[str] = RULE_KINDS) -> DataFrame:
+    """Rules of these kinds for the staging views, each with a name and its ``evidence``.
 
     The result is a table of rules that :func:`tillhouse.quality.checks.load_rules` takes as it is.
     """
@@ -38,19 +40,25 @@ def suggest_rules(deliveries: Deliveries) -> DataFrame:
     profiles = materialize(_usual_columns(deliveries, values))
     rules = union_all(
         [_table_rules(profiles), _column_rules(profiles), _value_set_rules(profiles, values)]
-    )
+    ).where(F.col("kind").isin(*kinds))
     order = Window.orderBy("source_name", F.col("kind") != "schema", "column_name", "kind")
+    table = F.concat(F.lit("stg_"), "source_name")
     return rules.select(
         (F.row_number().over(order).cast("bigint") * 10).alias("rule_id"),
         F.lit("suggested").alias("suite"),
-        F.concat(F.lit("stg_"), "source_name").alias("table_name"),
+        table.alias("table_name"),
         *("kind", "column_name", "comparison", "threshold", "min_rows", "max_rows"),
-        *("fail_below", "warn_below", "value_list", "evidence"),
+        *("fail_below", "warn_below", "value_list"),
+        F.concat_ws(" ", table, F.concat_ws(":", "kind", "column_name")).alias("rule_name"),
+        "evidence",
     ).orderBy("rule_id")
 
 
 def _usual_columns(deliveries: Deliveries, values: DataFrame) -> DataFrame:
-    """A profile per delivery of each column that most deliveries of its source had."""
+    """A profile per delivery of each column that most deliveries of its source had.
+
+    If there is no such column, those that came most often stand in.
+    """
     value, n = F.col("value"), F.col("n")
     number = parse_number(value)
     profiles = values.groupBy(*_DELIVERED_COLUMN).agg(
@@ -65,7 +73,8 @@ def _usual_columns(deliveries: Deliveries, values: DataFrame) -> DataFrame:
         .withColumn("n_deliveries", F.count("*").over(Window.partitionBy("source_name")))
         .select(*TABLE, "n_deliveries", F.explode("columns").alias("column_name"))
         .withColumn("n_seen", F.count("*").over(Window.partitionBy(*_COLUMN)))
-        .where(F.col("n_seen") * 2 > F.col("n_deliveries"))
+        .withColumn("most_seen", F.max("n_seen").over(Window.partitionBy("source_name")))
+        .where("n_seen * 2 > n_deliveries OR n_seen = most_seen")
     )
     return delivered.join(profiles, _DELIVERED_COLUMN, "left").fillna(0, ["n_rows", "n_null"])
 
@@ -130,20 +139,12 @@ def _column_rules(profiles: DataFrame) -> DataFrame:
 
 def _value_set_rules(profiles: DataFrame, values: DataFrame) -> DataFrame:
     """A value set for each column that a few common values nearly fill in most deliveries."""
-    common = top_per_group(
-        values.where(F.col("value").isNotNull() & (F.col("n") >= MIN_ROWS_PER_VALUE)),
-        _DELIVERED_COLUMN,
-        [F.desc("n"), "value"],
-        MAX_SET_SIZE,
-    )
     filled = F.col("n_rows") - F.col("n_null")
-    is_common = F.col("n") >= filled * MIN_VALUE_SHARE
-    n_common = F.count_if(is_common).over(Window.partitionBy(*_COLUMN, "value"))
-    regular = (
-        common.join(profiles, _DELIVERED_COLUMN)
-        .withColumn("n_common", n_common)
-        .where(F.col("n_common") * 2 > F.col("n_seen"))
-    )
+    is_common = F.col("n") >= F.greatest(filled * MIN_VALUE_SHARE, F.lit(MIN_ROWS_PER_VALUE))
+    profiled = values.dropna(subset="value").join(profiles, _DELIVERED_COLUMN)
+    common = profiled.where(is_common).groupBy(*_COLUMN, "value", "n_seen").count()
+    usual = materialize(common.where(F.col("count") * 2 > F.col("n_seen")))
+    regular = profiled.join(usual, [*_COLUMN, "value"], "left_semi")
     per_delivery = regular.groupBy(*_DELIVERED_COLUMN, "n_rows", "n_null").agg(
         F.collect_list("value").alias("listed"), ratio(filled - F.sum("n"), filled).alias("strays")
     )
