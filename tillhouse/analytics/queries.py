@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, customers, dashboard, estimates, products, trends
 from tillhouse.analytics.filters import EUROPEAN_CONSUMERS, EVERYTHING, OrderFilter
+from tillhouse.analytics.fulfilment import weekly_fulfilment
 from tillhouse.models import marts
 from tillhouse.operators.frames import money_as_double
-from tillhouse.sources.tables import read_extracts, read_sources
+from tillhouse.sources.tables import read_extracts, read_feed, read_sources
 from tillhouse.sources.warehouse import stored_as, temporary_warehouse
 
 
@@ -121,6 +122,11 @@ def store_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_as_double(trends.store_monthly_growth(**sources))
 
 
+def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and week, what became of new orders and how long they took to ship."""
+    return weekly_fulfilment(read_feed(spark, data_dir, "orders"))
+
+
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each category."""
     sources = read_sources(spark, data_dir, "order_items", "products")
