@@ -2,22 +2,30 @@
 
 import json
 from dataclasses import asdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_rows
+from tests.builders import counting_reads, deliveries_of, source_frame
+from tests.comparison import assert_rows, rows_of
+from tillhouse.analytics.filters import OrderFilter
 from tillhouse.cli import main
 from tillhouse.errors import BuildError, DataError, GateError, IngestError
+from tillhouse.models.enrichment import both_enrichments
 from tillhouse.models.marts import CATEGORY_MART, ORDER_MART
+from tillhouse.operators.cleaning import as_text
 from tillhouse.plans import repair
 from tillhouse.plans.audit import SUITES, audit
 from tillhouse.plans.build import build_models, ensure_staging_views, relation_of, store_marts
-from tillhouse.plans.ingest import land, quarantine_table
+from tillhouse.plans.ingest import extract_sources, land, land_accepted, quarantine_table
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.report import read_report
 from tillhouse.plans.serving import MartReader
+from tillhouse.quality.delivery_checks import gate_results
+from tillhouse.sources.deliveries import Deliveries
 from tillhouse.sources.jdbc import embedded_database
+from tillhouse.sources.tables import ParquetFolder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.storage import read_json
 
@@ -95,6 +103,102 @@ def test_quarantine_cannot_save_a_source_that_is_all_bad_or_drifted(warehouse, s
         refresh(warehouse, lambda: drifted, quarantine=True)
 
 
+def csv_extract(spark, folder, shop: dict, orders: list[str], lines: list[str]):
+    """A way to extract these CSV rows, with the shop's typed customers and products."""
+    for source, rows in (("orders", orders), ("order_items", lines)):
+        (folder / f"{source}.csv").write_text("\n".join([",".join(shop[source].columns), *rows]))
+    tables = ParquetFolder(str(folder))
+    for source in ("customers", "products"):
+        tables.replace(shop[source], source)
+    return partial(extract_sources, spark, str(folder), tables)
+
+
+def test_one_open_quote_fails_the_ingest_instead_of_swallowing_the_file(
+    spark, warehouse, shop, tmp_path
+):
+    lines = [f"{number},1,1,1,2.00" for number in range(1000)]
+    # This line is corrupt on purpose, made up for the test.
+    lines[1] = '1,1,1,"1,2.00'
+    extract = csv_extract(spark, tmp_path, shop, ["1,1,1,2024-01-01,shipped"], lines)
+    with pytest.raises(IngestError, match="badly quoted"):
+        refresh(warehouse, extract, quarantine=True)
+    assert read_report(warehouse).steps == {"ingest": "FAIL"} and not warehouse.tables()
+
+
+@pytest.mark.parametrize(
+    ("ids", "infer", "countries"),
+    [(["1", "001", "1.0"], False, ["FR", None, None]), (["1", "001"], True, ["FR", "FR"])],
+)
+def test_quarantine_keeps_spellings_apart_unless_types_are_inferred(
+    spark, warehouse, shop, tmp_path, ids, infer, countries
+):
+    orders = [f"{number},{customer},1,2024-01-01,shipped" for number, customer in enumerate(ids)]
+    extract = csv_extract(spark, tmp_path, shop, orders, ["1,1,1,1,2.00"])
+    refresh(warehouse, extract, quarantine=True, infer=infer)
+    mart = warehouse.table(relation_of(ORDER_MART)).orderBy("order_id").collect()
+    assert [row.customer_country for row in mart] == countries
+
+
+def test_gate_and_refresh_agree_on_a_no_break_space_and_parse_each_line_once(spark, warehouse):
+    text = deliveries_of(
+        spark,
+        (1, "customers", "customer_id,country,signup_date,segment", "1,FR,2024-01-01,vip"),
+        (1, "products", "product_id,name,category,cost", "1,Mug,home,1"),
+        (1, "orders", "order_id,customer_id,store_id,order_date,status\xa0", "1,1,1,2024-01-01,x"),
+        (1, "order_items", "item_id,order_id,product_id,quantity,unit_price\t", "1,1,1,1,1"),
+    )
+    lines, reads = counting_reads(text.lines)
+    failed = gate_results(Deliveries(text.files, lines)).where("status = 'FAIL'")
+    assert_rows(failed.select("table_name", "kind"), [("stg_orders", "schema")])
+    assert reads.value == 4
+    with pytest.raises(GateError, match="failed: stg_orders schema$"):
+        refresh(warehouse, partial(Deliveries(text.files, lines).extract, 1))
+    assert reads.value == 8
+
+
+def test_quarantine_reads_and_deduplicates_each_source_once(warehouse, shop, no_broadcast):
+    orders, reads = counting_reads(shop["orders"])
+    land_accepted(warehouse, shop | {"orders": orders})
+    assert reads.value == 5
+
+
+def test_the_enrichment_views_outlast_the_build_and_follow_the_tables(spark, warehouse, shop):
+    land(warehouse, shop)
+    build_models(warehouse)
+    repair.rehearse_drift(warehouse, "customers", repair.OLD_CUSTOMER_NAMES)
+    reopened = Warehouse(spark, warehouse.root, f"{warehouse.name}_elsewhere")
+    assert reopened.find(relation_of("int_orders_enriched")) is None
+    repair.restore_view(reopened, "customers")
+
+    later = shop | {"customers": source_frame(spark, "customers", [(9, "ES", None, "vip")])}
+    land(reopened, later)
+    repair.snapshot(reopened, "orders", ["order_id"])
+    landed = {source: as_text(rows) for source, rows in later.items()}
+    for model, expected in both_enrichments(landed).items():
+        view = reopened.table(relation_of(model))
+        assert view.dtypes == expected.dtypes
+        assert_rows(view, rows_of(expected))
+
+
+def test_the_stored_mart_serves_choices_means_and_orders(warehouse, shop):
+    assert MartReader(warehouse).sections().isEmpty()
+    store_marts(warehouse, shop)
+    reader = MartReader(warehouse, cache=False)
+    shown = reader.sections(OrderFilter(countries=["FR"])).where("section <> 'statuses'")
+    sections = {}
+    for row in sorted(shown.collect()):
+        sections.setdefault(row.section, []).append(row.label if row.value is None else row.value)
+    assert sections == {
+        "dates": ["2024-01-01", "2024-01-04"],
+        "countries": ["DE", "FR", None],
+        "segments": ["retail", "vip", None],
+        "kpi": [320.75, 2, 160.375, 2],
+        "orders": [40.25, 280.5],
+    }
+    nothing = reader.sections(OrderFilter(countries=[]))
+    assert nothing.where("section IN ('kpi', 'orders')").isEmpty()
+
+
 def test_a_repaired_view_lets_drifted_customers_through(warehouse, clean_shop):
     drifted = clean_shop["customers"].toDF("ID", "region", "signup_date", "tier")
     with pytest.raises(GateError, match="stg_customers schema"):
@@ -130,20 +234,23 @@ def test_the_command_line_from_seeding_to_the_dashboard(warehouse, tmp_path, cap
     assert [run("drift", "restore"), run("refresh", *sources)] == [0, 0]
     capsys.readouterr()
     assert run("dashboard", "--countries", "FR") == 0
-    shown = capsys.readouterr().out
-    assert "OK (ingest OK, gate OK, build OK, test OK)" in shown
-    assert "FR|" in shown and "DE|" not in shown
+    choices, selected = capsys.readouterr().out.split("| orders | 1 |")
+    assert "OK (ingest OK, gate OK, build OK, test OK)" in choices
+    assert "| DE |" in choices and "| avg_basket |" in choices
+    assert "| country | FR |" in selected and "| DE |" not in selected
 
 
-def test_the_command_line_runs_a_user_s_own_rules(warehouse, shop, tmp_path):
+def test_the_command_line_runs_a_user_s_own_rules(warehouse, shop, tmp_path, caplog):
     land(warehouse, shop)
     ensure_staging_views(warehouse)
     rule = {"rule_id": 1, "suite": "mine", "table_name": "stg_orders", "kind": "row_count"}
+    rule["rule_name"] = "enough orders"
     arguments = ["check", "--warehouse", warehouse.root, "--name", warehouse.name, "--rules"]
     for threshold, exit_code in [(5, 0), (6, 1)]:
         rules = tmp_path / f"at_least_{threshold}.json"
         rules.write_text(json.dumps([rule | {"comparison": ">=", "threshold": threshold}]))
         assert main([*arguments, str(rules)]) == exit_code
+    assert "FAIL stg_orders enough orders" in caplog.text
 
 
 def test_the_command_line_writes_a_ready_made_query(spark, small_dir, tmp_path):

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,11 @@ from tillhouse.errors import DataError
 from tillhouse.plans import repair
 from tillhouse.plans.audit import SUITES, audit
 from tillhouse.plans.build import build_models, ensure_staging_views
-from tillhouse.plans.ingest import extract_sources, ingest
+from tillhouse.plans.erasure import erase_customers
+from tillhouse.plans.ingest import FILE_SOURCES, extract_sources, ingest
+from tillhouse.plans.preview import preview_build
 from tillhouse.plans.refresh import refresh
+from tillhouse.plans.replay import replay_quarantine
 from tillhouse.plans.seed import seed_environment
 from tillhouse.plans.serving import MartReader
 from tillhouse.quality.checks import RULES_SCHEMA, load_rules
@@ -33,9 +37,6 @@ from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger("tillhouse")
 
-# How many rows of the dashboard are printed: some years of days, and the short panels.
-PRINTED_ROWS = 5000
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
@@ -53,6 +54,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
 
 
+def _print(df: DataFrame) -> None:
+    """Print every row whole, fetching one partition at a time."""
+    for row in chain([df.columns], df.toLocalIterator()):
+        print("|", " | ".join("" if value is None else str(value) for value in row), "|")
+    print()
+
+
+def _emit(df: DataFrame, folder: str | None) -> None:
+    if folder:
+        df.write.parquet(folder)
+    else:
+        _print(df)
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.name)
 
@@ -68,7 +83,7 @@ def _table_store(spark: SparkSession, args: argparse.Namespace) -> TableStore:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
     if args.delivery is None:
-        return extract_sources(spark, args.csv, _table_store(spark, args))
+        return extract_sources(spark, args.csv, _table_store(spark, args), args.multiline)
     return Deliveries.from_folder(spark, args.csv, args.delivery).extract(args.delivery)
 
 
@@ -81,7 +96,7 @@ def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the four sources as staging tables."""
     warehouse = _warehouse(spark, args)
-    ingest(warehouse, _extract(spark, args), origin=args.delivery)
+    ingest(warehouse, _extract(spark, args), origin=args.delivery, infer=args.infer)
     ensure_staging_views(warehouse)
 
 
@@ -94,7 +109,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
         names = ["staging", "mart_columns"] if args.all else args.suite
         checks = [check for name in SUITES if name in names for check in SUITES[name]]
     outcome = audit(_warehouse(spark, args), checks)
-    summarize(outcome.to_frame(spark)).orderBy("total", "suite").show()
+    _print(summarize(outcome.to_frame(spark)).orderBy("total", "suite"))
     return 0 if outcome.ok else 1
 
 
@@ -110,18 +125,41 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         partial(_extract, spark, args),
         skip_ingest=args.skip_ingest,
         quarantine=args.quarantine,
+        infer=args.infer,
         origin=args.delivery,
     )
     log.info("refresh %s: %s", report.status, report.steps)
 
 
+def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the orders that the next build would add, remove or restate."""
+    _emit(preview_build(_warehouse(spark, args)), args.output)
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair misspelt labels in quarantine, and release the rows that then pass."""
+    for source, rows in replay_quarantine(_warehouse(spark, args)).items():
+        log.info("%s: %d rows released", source, rows.where("reasons = ''").count())
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase customers, with their orders and lines, from every table and its older versions."""
+    left = erase_customers(_warehouse(spark, args), spark.read.parquet(args.customers))
+    log.info("rows left: %s", left)
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the last run and the dashboard's panels."""
+    """Show the last run, filter choices, headline figures, orders and panels."""
     reader = MartReader(_warehouse(spark, args), cache=False)
     print(reader.last_run())
     selection = OrderFilter(args.start, args.end, args.countries, args.segments, args.statuses)
-    panels = reader.panels(selection)
-    panels.orderBy(panels.panel == "day", "panel", "position").show(PRINTED_ROWS, truncate=40)
+    sections = reader.sections(selection)
+    parts = {"sections": sections.orderBy(sections.section == "orders", "section", "position")}
+    if reader.is_built():
+        panels = reader.panels(selection)
+        parts["panels"] = panels.orderBy(panels.panel == "day", "panel", "position")
+    for name, rows in parts.items():
+        _emit(rows, args.output and f"{args.output}/{name}")
 
 
 def _drift(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,11 +175,7 @@ def _drift(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    result = ready_made_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _emit(ready_made_queries()[args.name](spark, args.data), args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -166,6 +200,14 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(
                 "--delivery", type=int, help="read all four sources as this numbered raw delivery"
             )
+            options.add_argument(
+                "--multiline",
+                nargs="+",
+                choices=FILE_SOURCES,
+                default=(),
+                help="the CSV sources whose quoted values may hold line breaks",
+            )
+            options.add_argument("--infer", action="store_true", help="land 7 and 007 as one value")
         return options
 
     seed = command(_seed, warehouse=False, sources=True)
@@ -176,6 +218,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_ingest, sources=True)
     command(_build)
+    command(_replay)
+    command(_erase).add_argument("--customers", required=True, help="Parquet table of customer_id")
 
     suites = command(_check).add_mutually_exclusive_group()
     suites.add_argument("--suite", nargs="+", choices=list(SUITES), default=["staging"])
@@ -199,5 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in sorted(queries.items()))
     query.add_argument("name", choices=sorted(queries), metavar="NAME")
     query.add_argument("--data", required=True, help="the data folder")
-    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
+
+    for report in (dashboard, command(_preview), query):
+        report.add_argument("--output", help="write Parquet to this new folder instead of printing")
     return parser

@@ -1,9 +1,11 @@
 """Ingestion: extract the four sources, clean them and land them as all-text staging tables."""
 
 import logging
-from collections.abc import Mapping
+import re
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import IngestError
@@ -13,9 +15,10 @@ from tillhouse.quality.quarantine import with_reasons
 from tillhouse.quality.suites import STAGING
 from tillhouse.schema import SOURCES
 from tillhouse.session import concurrently
-from tillhouse.sources.csv_files import csv_path, read_csv
+from tillhouse.sources.csv_files import UNREADABLE, csv_path, read_csv
 from tillhouse.sources.tables import TableStore
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -35,23 +38,37 @@ def quarantine_table(source: str) -> str:
 
 
 def extract_sources(
-    spark: SparkSession, csv_folder: str, tables: TableStore
+    spark: SparkSession, csv_folder: str, tables: TableStore, multiline: Collection[str] = ()
 ) -> dict[str, DataFrame]:
-    """Orders and lines from CSV in a folder; customers and products from a table store."""
-    files = {source: read_csv(spark, csv_path(csv_folder, source)) for source in FILE_SOURCES}
-    return {source: tables.read(spark, source) for source in DATABASE_SOURCES} | files
+    """Orders and lines from CSV in a folder; customers and products from a table store.
+
+    ``multiline`` names the CSV sources whose quoted values may hold line breaks.
+    """
+
+    def extract(source: str) -> DataFrame:
+        if source in DATABASE_SOURCES:
+            return tables.read(spark, source)
+        return read_csv(spark, csv_path(csv_folder, source), multiline=source in multiline)
+
+    return concurrently(spark, extract, SOURCES)
 
 
 def land(
-    warehouse: Warehouse, extracts: Mapping[str, DataFrame], origin: int | str | None = None
+    warehouse: Warehouse,
+    extracts: Mapping[str, DataFrame],
+    origin: int | str | None = None,
+    infer: bool = False,
 ) -> dict[str, int]:
     """Replace the staging tables by the cleaned extracts, and return the rows landed per source.
 
     Any columns are accepted; the gate judges them later. A source that is not among the extracts
-    is left without a table, so that an older one cannot pass for it.
+    is left without a table, so that an older one cannot pass for it. With ``infer``, all spellings
+    of one number land as one.
     """
-    tables = {landed_table(source): as_text(clean(rows)) for source, rows in extracts.items()}
-    written = warehouse.replace(tables, origin)
+    with _refusing_unreadable():
+        cleaned = {source: clean(rows, infer) for source, rows in extracts.items()}
+        tables = {landed_table(source): as_text(rows) for source, rows in cleaned.items()}
+        written = warehouse.replace(tables, origin)
     for source in SOURCES.keys() - extracts.keys():
         warehouse.drop_table(landed_table(source))
     landed = {source: written[landed_table(source)] for source in extracts}
@@ -65,38 +82,67 @@ def preview(table: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def ingest(
-    warehouse: Warehouse, extracts: Mapping[str, DataFrame], origin: int | str | None = None
+    warehouse: Warehouse,
+    extracts: Mapping[str, DataFrame],
+    origin: int | str | None = None,
+    infer: bool = False,
 ) -> dict[str, int]:
     """Ingestion as a job of its own: land the extracts and show what the orders look like."""
-    landed = land(warehouse, extracts, origin)
+    landed = land(warehouse, extracts, origin, infer)
     if "orders" in landed:
         first_rows = preview(warehouse.table(landed_table("orders"))).collect()
         log.info("orders: %d rows\n%s", landed["orders"], "\n".join(map(str, first_rows)))
     return landed
 
 
+def judge_rows(source: str, rows: DataFrame) -> DataFrame:
+    """A source's distinct rows, each with the ``reasons`` for which the gate would refuse it."""
+    return with_reasons(rows, [check for check in STAGING if check.table == f"stg_{source}"])
+
+
 def land_accepted(
-    warehouse: Warehouse, extracts: Mapping[str, DataFrame], origin: int | str | None = None
+    warehouse: Warehouse,
+    extracts: Mapping[str, DataFrame],
+    origin: int | str | None = None,
+    infer: bool = False,
 ) -> tuple[dict[str, int], dict[str, int]]:
     """Stage only the rows that break no blocking check, and quarantine the others with reasons.
 
-    Returns the accepted and the rejected rows per source, after making sure that they add up.
+    Each source is read, deduplicated and judged once, and both parts land as text. Returns the
+    accepted and the rejected rows per source, after making sure that they add up.
     """
-    distinct = {source: clean(rows) for source, rows in extracts.items()}
-    tables = {}
-    for source in SOURCES:
-        if source not in distinct or not SOURCES[source].keys() <= set(distinct[source].columns):
+    spark, read = warehouse.spark, {source: Observation() for source in SOURCES}
+
+    def judge(source: str) -> DataFrame:
+        distinct = clean(extracts[source], infer) if source in extracts else None
+        if distinct is None or not SOURCES[source].keys() <= set(distinct.columns):
             raise IngestError(f"{source} lacks required columns, so its rows cannot be judged")
-        checks = [check for check in STAGING if check.table == f"stg_{source}"]
-        judged = with_reasons(distinct[source], checks)
-        tables[landed_table(source)] = judged.where(F.col("reasons") == "").drop("reasons")
-        tables[quarantine_table(source)] = judged.where(F.col("reasons") != "")
-    written = warehouse.replace(tables, origin)
+        judged = as_text(judge_rows(source, distinct))
+        judged = judged.observe(read[source], F.count("*").alias("n"))
+        return materialize(judged.withColumn("_accepted", F.col("reasons") == ""), "_accepted")
+
+    with scratch_scope(spark), _refusing_unreadable():
+        tables = {}
+        for source, rows in concurrently(spark, judge, SOURCES).items():
+            tables[landed_table(source)] = rows.where("_accepted").drop("_accepted", "reasons")
+            tables[quarantine_table(source)] = rows.where("NOT _accepted").drop("_accepted")
+        written = warehouse.replace(tables, origin)
 
     accepted = {source: written[landed_table(source)] for source in SOURCES}
     rejected = {source: written[quarantine_table(source)] for source in SOURCES}
-    expected = concurrently(warehouse.spark, lambda source: distinct[source].count(), SOURCES)
+    expected = {source: read[source].get["n"] for source in SOURCES}
     if any(accepted[source] + rejected[source] != expected[source] for source in SOURCES):
         raise IngestError(f"accepted {accepted} and rejected {rejected} rows, but read {expected}")
     log.info("rows accepted: %s; rows set aside: %s", accepted, rejected)
     return accepted, rejected
+
+
+@contextmanager
+def _refusing_unreadable() -> Iterator[None]:
+    """A record that fails its task is the data's fault, however Spark has wrapped the error."""
+    try:
+        yield
+    except Exception as error:
+        if complaint := re.search(f"{UNREADABLE} in .*", str(error)):
+            raise IngestError(complaint[0]) from error
+        raise

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.filters import EUROPEAN_CONSUMERS, OrderFilter
 from tillhouse.errors import DataError, GateError
+from tillhouse.incremental.source_table import latest_changes
+from tillhouse.models.enrichment import line_total
 from tillhouse.models.marts import CATEGORY_MART, ORDER_MART, ORDER_MART_SCHEMA
-from tillhouse.operators.frames import money_as_double, union_all
+from tillhouse.operators.frames import money_as_double, sum_or_zero, union_all
 from tillhouse.plans import build
 from tillhouse.plans.build import LAYERS, relation_of
+from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.ingest import (
     extract_sources,
     land,
@@ -23,15 +26,16 @@ from tillhouse.plans.ingest import (
     quarantine_table,
 )
 from tillhouse.plans.refresh import refresh
-from tillhouse.plans.repair import OLD_CUSTOMER_NAMES
+from tillhouse.plans.repair import OLD_CUSTOMER_NAMES, snapshot
+from tillhouse.plans.replay import replay_quarantine
 from tillhouse.plans.report import STEPS, read_report
 from tillhouse.plans.seed import seed_environment
 from tillhouse.plans.serving import MartReader
 from tillhouse.quality.profiling import text_profile
-from tillhouse.schema import SOURCES, id_column
+from tillhouse.schema import DELETE, SOURCES, id_column
 from tillhouse.session import concurrently, local_frame
 from tillhouse.sources.deliveries import Deliveries
-from tillhouse.sources.tables import ParquetFolder, read_extracts, read_sources
+from tillhouse.sources.tables import ParquetFolder, read_extracts, read_feed, read_sources
 from tillhouse.sources.warehouse import Warehouse, temporary_warehouse
 from tillhouse.storage import scratch_folder
 
@@ -68,6 +72,19 @@ def _stored_order_mart(warehouse: Warehouse) -> DataFrame:
     return money_as_double(mart)
 
 
+def _stored_totals(warehouse: Warehouse) -> dict[str, tuple[int, float | None]]:
+    """The rows of every stored table, and its revenue if it has any."""
+
+    def totals(name: str) -> tuple[int, float | None]:
+        rows = warehouse.table(name)
+        amounts = [F.col(c) for c in ("total_amount", "total_revenue") if c in rows.columns]
+        amounts += [line_total(rows)] if "unit_price" in rows.columns else []
+        revenue = sum_or_zero(amounts[0]) if amounts else F.lit(None)
+        return tuple(rows.agg(F.count("*"), revenue.cast("double")).first())
+
+    return concurrently(warehouse.spark, totals, warehouse.tables())
+
+
 def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the four sources, and set the rows reported as written beside those then stored."""
     with temporary_warehouse(spark) as warehouse:
@@ -118,7 +135,7 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh once per delivery, oldest first: how each step ended, and the order mart after it."""
-    deliveries = Deliveries.from_archive(spark, data_dir)
+    deliveries = Deliveries.from_archive(spark, data_dir).parsed_once()
     runs = []
     with temporary_warehouse(spark) as warehouse:
         for delivery_no in deliveries.catalog:
@@ -132,7 +149,7 @@ def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_order_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order mart that readers see after all deliveries, with the delivery it stems from."""
-    deliveries = Deliveries.from_archive(spark, data_dir)
+    deliveries = Deliveries.from_archive(spark, data_dir).parsed_once()
     with temporary_warehouse(spark) as warehouse:
         for delivery_no in deliveries.catalog:
             _refresh_from(warehouse, deliveries, delivery_no)
@@ -141,6 +158,18 @@ def published_order_mart(spark: SparkSession, data_dir: str) -> DataFrame:
         return mart.withColumn("order_id", mart.order_id.cast("string")).select(origin, "*")
 
 
+def published_dashboard(
+    spark: SparkSession, data_dir: str, selection: OrderFilter = EUROPEAN_CONSUMERS
+) -> DataFrame:
+    """The last run, filter choices, headline figures and orders after all deliveries."""
+    deliveries = Deliveries.from_archive(spark, data_dir).parsed_once()
+    with temporary_warehouse(spark) as warehouse:
+        for delivery_no in deliveries.catalog:
+            _refresh_from(warehouse, deliveries, delivery_no)
+        reopened = Warehouse(spark, warehouse.root, warehouse.name)
+        return MartReader(reopened, cache=False).sections(selection)
+
+
 def refresh_skip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the oldest delivery, then refresh twice from the stored tables: each attempt's steps."""
     deliveries = Deliveries.from_archive(spark, data_dir)
@@ -165,7 +194,7 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         land_accepted(warehouse, read_extracts(spark, data_dir))
         return union_all(
             warehouse.table(quarantine_table(source))
-            .select(F.lit(source), id_column(source), "reasons")
+            .select(F.lit(source), F.col(id_column(source)).cast("bigint"), "reasons")
             .toDF("table_name", "row_id", "reasons")
             for source in SOURCES
         )
@@ -178,7 +207,42 @@ def quarantined_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             refresh(warehouse, partial(read_extracts, spark, data_dir), quarantine=True)
         except GateError as error:
             log.warning("the refresh stopped: %s", error)
-        return _stored_order_mart(warehouse)
+        mart = _stored_order_mart(warehouse)
+        return mart.withColumn("order_id", mart.order_id.cast("bigint"))
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined rows after their labels are repaired, and whether that releases them."""
+    with temporary_warehouse(spark) as warehouse:
+        land_accepted(warehouse, read_extracts(spark, data_dir))
+        return union_all(
+            rows.fillna("<null>").select(
+                F.lit(source).alias("table_name"),
+                F.concat_ws("|", *SOURCES[source]).alias("record"),
+                "reasons",
+                (F.col("reasons") == "").alias("released"),
+            )
+            for source, rows in replay_quarantine(warehouse).items()
+        )
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the customers whom the feed deletes: each table's rows and revenue before and after."""
+    latest = latest_changes(read_feed(spark, data_dir, "customers"), "customer_id")
+    with temporary_warehouse(spark) as warehouse:
+        sources = read_sources(spark, data_dir)
+        warehouse.replace({landed_table(source): rows for source, rows in sources.items()})
+        snapshot(warehouse, "customers", list(SOURCES["customers"]))
+        landed = {source: warehouse.table(landed_table(source)) for source in SOURCES}
+        build.store_marts(warehouse, landed)
+        before = _stored_totals(warehouse)
+        erase_customers(warehouse, latest.where(F.col("op") == DELETE))
+        accounts = [
+            (name.partition(".")[2], before[name][0], n_rows, before[name][1], revenue)
+            for name, (n_rows, revenue) in _stored_totals(warehouse).items()
+        ]
+    counts = "table_name string, n_before bigint, n_after bigint"
+    return local_frame(spark, accounts, f"{counts}, revenue_before double, revenue_after double")
 
 
 def remap_columns(

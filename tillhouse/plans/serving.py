@@ -1,15 +1,37 @@
 """Serving the stored marts to a dashboard."""
 
+import logging
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.analytics import dashboard
 from tillhouse.analytics.filters import EVERYTHING, OrderFilter
 from tillhouse.errors import DataError
 from tillhouse.models.marts import CATEGORY_MART, ORDER_MART
+from tillhouse.operators.frames import union_all
 from tillhouse.plans.build import relation_of
 from tillhouse.plans.report import read_report
+from tillhouse.session import local_frame
 from tillhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+KPIS = ("total_revenue", "nb_orders", "avg_basket", "avg_products")
+
+_SECTIONS_SCHEMA = (
+    "section string, position bigint, label string, value double, order_date date, status string,"
+    " customer_country string, customer_segment string, nb_products bigint"
+)
+_RUN_SCHEMA = "section string, position bigint, label string, status string"
+_SECTION_OF_FACET = {
+    "date_min": "dates",
+    "date_max": "dates",
+    "customer_country": "countries",
+    "customer_segment": "segments",
+    "status": "statuses",
+}
+
 
 class MartReader:
     """Keeps the marts that it has read cached on the executors, until it is told to reload."""
@@ -40,6 +62,31 @@ class MartReader:
         """Every panel of the dashboard for one selection."""
         return dashboard.panels(self.read(ORDER_MART), self.read(CATEGORY_MART), selection)
 
+    def is_built(self) -> bool:
+        """Whether there are marts to read."""
+        return self._warehouse.exists(relation_of(ORDER_MART))
+
+    def sections(self, selection: OrderFilter = EVERYTHING) -> DataFrame:
+        """What the dashboard shows around its panels, as numbered rows of a ``section``.
+
+        Those are the last ``run``, the filter's choices (``dates``, ``countries``, ``segments``,
+        ``statuses``), and for the selection the ``kpi`` figures and all ``orders``, newest first.
+        """
+        report = read_report(self._warehouse)
+        log.info(self.last_run())
+        steps = enumerate(report.steps.items() if report else (), start=1)
+        rows = [("run", position, step, status) for position, (step, status) in steps]
+        spark = self._warehouse.spark
+        reported = local_frame(spark, rows, _RUN_SCHEMA)
+        run = union_all([local_frame(spark, [], _SECTIONS_SCHEMA), reported])
+        if not self.is_built():
+            return run
+        mart = self.read(ORDER_MART)
+        if selection.apply(mart).isEmpty():
+            log.warning("no order passes the filter")
+            return union_all([run, _choices(mart)])
+        return union_all([run, _choices(mart), _kpis(mart, selection), _orders(mart, selection)])
+
     def last_run(self) -> str:
         """A line about the latest refresh, or that there has been none."""
         report = read_report(self._warehouse)
@@ -47,3 +94,30 @@ class MartReader:
             return "no refresh has been reported"
         steps = ", ".join(f"{step} {status}" for step, status in report.steps.items())
         return f"last refresh {report.last_run}: {report.status} ({steps})"
+
+
+def _choices(mart: DataFrame) -> DataFrame:
+    position = F.when(F.col("facet") == "date_max", 2).otherwise(F.col("position"))
+    choices = dashboard.facet_values(mart).select("facet", position, "value")
+    return choices.toDF("section", "position", "label").replace(_SECTION_OF_FACET, subset="section")
+
+
+def _kpis(mart: DataFrame, selection: OrderFilter) -> DataFrame:
+    figures = F.posexplode(F.array(*(F.col(name).cast("double") for name in KPIS)))
+    place = F.col("pos")
+    return (
+        dashboard.order_kpis(mart, selection)
+        .select(figures)
+        .select(F.lit("kpi"), place + 1, F.lit(list(KPIS))[place], "col")
+        .toDF("section", "position", "label", "value")
+    )
+
+
+def _orders(mart: DataFrame, selection: OrderFilter) -> DataFrame:
+    shown = {
+        "section": F.lit("orders"),
+        "label": F.col("order_id").cast("string"),
+        "value": F.col("total_amount").cast("double"),
+    }
+    listed = dashboard.recent_orders(mart, selection)
+    return listed.withColumns(shown).drop("order_id", "total_amount")
