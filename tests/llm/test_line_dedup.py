@@ -49,7 +49,8 @@ def test_emptied_documents_go_and_odd_rows_stay(spark):
     assert_extra_columns_kept(result.collect(), docs)
     assert_rows(
         result.select("doc_id", "text", "n_chars"),
-        [(None, "a\nb\nc", 5), (2, "own", 3), (3, None, None), (4, "", 0), *[(5, "x\ny\nz", 5)] * 2],
+        [(None, "a\nb\nc", 5), (2, "own", 3), (3, None, None), (4, "", 0)]
+        + [(5, "x\ny\nz", 5)] * 2,
     )
 
 

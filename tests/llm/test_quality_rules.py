@@ -86,7 +86,8 @@ def test_the_prior_recovers_how_hosts_differ(spark):
     draw = random.Random(2)
     sizes = [draw.randint(1, 80) for _ in range(4000)]
     schema = "host_documents bigint, host_failed bigint"
-    varied = [(n, sum(draw.random() < p for _ in range(n))) for n in sizes for p in [draw.betavariate(2, 8)]]
+    rates = [draw.betavariate(2, 8) for _ in sizes]
+    varied = [(n, sum(draw.random() < rate for _ in range(n))) for n, rate in zip(sizes, rates)]
     prior = fit_prior(local_frame(spark, varied, schema))
     assert (prior.mean, prior.strength) == pytest.approx((0.2, 10), rel=0.15)
     assert fit_prior(local_frame(spark, [(50, 10)] * 9, schema)).strength == STRONGEST_PRIOR

@@ -107,7 +107,8 @@ def test_odd_records_have_defined_results(spark):
     texts = [parse_record(bytes(row.record)).body for row in rows if row.warc_type == "conversion"]
     assert [text.decode() for text in texts] == ["né", "", "<kept> \ufffd", "x"]
     problems = [row.problem for row in rows if row.warc_type != "conversion"]
-    assert problems == [None] * 4 + ["content_coding", "block_digest", "not_http"] + ["malformed"] * 3
+    named = ["content_coding", "block_digest", "not_http"]
+    assert problems == [None] * 4 + named + ["malformed"] * 3
 
 
 def test_long_and_unclosed_markup_is_read_in_linear_time():

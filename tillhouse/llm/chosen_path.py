@@ -41,12 +41,14 @@ def plan_search(similarity: float, recall: float) -> tuple[int, int]:
     """
     allowed, tokens = (1 - recall) / 2, MINWISE_TOKENS
     chances = [
-        comb(tokens, n) * similarity**n * (1 - similarity) ** (tokens - n) for n in range(tokens + 1)
+        comb(tokens, n) * similarity**n * (1 - similarity) ** (tokens - n)
+        for n in range(tokens + 1)
     ]
     agreeing = max(n for n in range(tokens + 1) if n <= 1 or sum(chances[:n]) <= allowed)
     for trees in range(1, MAX_TREES + 1):
         extinct = (
-            chances[n] * min(1, (tokens - n) / n) ** (2 * trees) for n in range(agreeing, tokens + 1)
+            chances[n] * min(1, (tokens - n) / n) ** (2 * trees)
+            for n in range(agreeing, tokens + 1)
         )
         if sum(extinct) <= allowed:
             return trees, agreeing
@@ -92,7 +94,9 @@ def _branch(frontier: DataFrame, branches: int) -> DataFrame:
 
     nodes = F.explode(F.array_distinct(F.array(*map(child, range(branches)))))
     children = frontier.select("node", "doc_id", nodes).toDF("parent", "doc_id", "node")
-    sizes = children.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("anchor"))
+    sizes = children.groupBy("node").agg(
+        F.count("*").alias("size"), F.min("doc_id").alias("anchor")
+    )
     shared = lookup_join(children, materialize(sizes.where(F.col("size") > 1)), "node", "inner")
     members = shared.join(frontier.withColumnRenamed("node", "parent"), ["parent", "doc_id"])
     return materialize(members.drop("parent"))

@@ -65,8 +65,8 @@ def _derive(record: bytes | None) -> Iterator[dict]:
     # Crawlers differ on whether a payload is digested before or after its chunks are joined.
     stated = source.get("warc-payload-digest")
     problems = {
-        "block_digest": warc.digest_matches(source.get("warc-block-digest"), response.body) is False,
-        "payload_digest": all(warc.digest_matches(stated, b) is False for b in (payload, http.body)),
+        "block_digest": _is_wrong(source.get("warc-block-digest"), response.body),
+        "payload_digest": _is_wrong(stated, payload) and _is_wrong(stated, http.body),
         "not_http": not http.first_line,
         "content_coding": content is None,
     }
@@ -95,6 +95,10 @@ def _derive(record: bytes | None) -> Iterator[dict]:
         yield _derivative("conversion", text, source, problem, described["record_id"])
 
 
+def _is_wrong(digest: str | None, data: bytes) -> bool:
+    return warc.digest_matches(digest, data) is False
+
+
 def _parse_http(block: bytes) -> warc.Message:
     """The response in a block. Any other block is a body without a first line."""
     if not block.startswith(b"HTTP/"):

@@ -29,7 +29,9 @@ def running_totals(values: Column) -> Column:
 
     def scan(numbers: Column, start: Column) -> Column:
         return F.aggregate(
-            numbers, F.array(start), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n)
+            numbers,
+            F.array(start),
+            lambda sums, number: F.array_append(sums, F.element_at(sums, -1) + number),
         )
 
     def cut(numbers: Column) -> Column:
@@ -62,7 +64,7 @@ def whole_row(docs: DataFrame) -> Column:
 
 
 def row_identity() -> Column:
-    """A key that is never null, sorts by ``doc_id`` and tells apart different texts under one id."""
+    """A key that is never null, sorts by ``doc_id`` and tells apart the texts under one id."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 

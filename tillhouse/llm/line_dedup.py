@@ -78,7 +78,7 @@ def _windows(text: Column, size: int) -> Column:
 
     def summarize(lines: Column) -> Column:
         digests = lines["digest"]
-        halves = F.xxhash64(digests).alias("high"), F.xxhash64(F.lit("second"), digests).alias("low")
+        halves = F.xxhash64(digests), F.xxhash64(F.lit("second"), digests)
         return F.struct(
             F.struct(*halves).alias("hash"),
             lines[0]["number"].alias("start"),

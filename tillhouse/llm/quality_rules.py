@@ -36,10 +36,10 @@ class Rules:
     def failures(self) -> Column:
         """The names of the rules that a row of signals breaks."""
         words, lines, characters = F.col("n_words"), F.col("n_lines"), F.col("word_chars")
-        shortest, longest = self.mean_word_length
+        repeated, (shortest, longest) = F.col("n_repeat_words"), self.mean_word_length
         broken = {
             "too_short": words < self.min_words,
-            "repeated_words": 100 * F.col("n_repeat_words") > self.max_repeated_word_percent * words,
+            "repeated_words": 100 * repeated > self.max_repeated_word_percent * words,
             "repeated_lines": 100 * F.col("n_dup_lines") > self.max_repeated_line_percent * lines,
             "symbols": 100 * F.col("n_symbols") > self.max_symbols_per_100_words * words,
             "word_length": ~characters.between(shortest * words, longest * words),
@@ -170,7 +170,7 @@ def _repeated_words(words: Column) -> Column:
             first, second, third = (window[name] == other[name] for name in names)
             return third & second & first
 
-        repeated = F.filter(ordered, lambda window, n: equals(window, n - 1) | equals(window, n + 1))
+        repeated = F.filter(ordered, lambda own, n: equals(own, n - 1) | equals(own, n + 1))
         places = F.transform(repeated["start"], lambda n: F.sequence(n, n + REPEAT_WINDOW - 1))
         return F.size(F.array_distinct(F.flatten(places)))
 

@@ -122,7 +122,7 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
 
 
 def _balance(sizes: Sequence[int], shards: int, earlier: Sequence[int] | None) -> list[int]:
-    """Deal slots without a shard, largest first, then move slots from heavy shards to light ones."""
+    """Deal slots without a shard, largest first, then move slots from heavy to light shards."""
     members: list[list[int]] = [[] for _ in range(shards)]
     loads = [0] * shards
 

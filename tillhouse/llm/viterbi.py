@@ -57,7 +57,7 @@ class StreamingViterbi:
         self._is_piece = {ending: ending in scores for ending in endings}
 
     def segment(self, text: str) -> Iterator[str]:
-        """The pieces in order, each once it is final. Of equal paths, the longer last piece wins."""
+        """The pieces in order, each once it is final. A tie goes to the longer last piece."""
         is_piece, transition, window = self._is_piece.get, self._transition, self._window
         # The best path to each boundary since the last commit: its last piece and its score.
         last, totals = [""], [0.0]
