@@ -56,6 +56,11 @@ def test_long_runs_take_neither_quadratic_time_nor_stack(spark):
     assert [[span.kind for span in spans] for spans in found] == [["email"]] * 4
 
 
+def test_a_text_of_nothing_but_cards_takes_linear_time(spark):
+    (spans,) = spans_of(spark, ["4111111111111111, " * 30_000])
+    assert [span[:2] for span in spans] == [("card", 18 * n) for n in range(30_000)]
+
+
 def test_checksums_and_context_decide_the_further_kinds(spark):
     cases = {
         "pay to GB82 WEST 1234 5698 7654 32 today": [("iban", 0.9)],

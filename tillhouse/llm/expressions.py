@@ -20,10 +20,10 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda held: body(held))[0]
 
 
-def running_totals(values: Column) -> Column:
-    """The sums of the first one, two, three ... numbers of an array.
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The first one, two, three ... numbers of an array, combined from 0 on, as by sum or maximum.
 
-    Appending copies an array, so long ones are summed in blocks.
+    Appending copies an array, so long ones are worked through in blocks.
     """
     zero = F.lit(0).cast("bigint")
 
@@ -31,21 +31,21 @@ def running_totals(values: Column) -> Column:
         return F.aggregate(
             numbers,
             F.array(start),
-            lambda sums, number: F.array_append(sums, F.element_at(sums, -1) + number),
+            lambda so_far, n: F.array_append(so_far, combine(F.element_at(so_far, -1), n)),
         )
 
     def cut(numbers: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(numbers) + 1, F.lit(_SCAN_BLOCK))
         return F.transform(starts, lambda start: F.slice(numbers, start, _SCAN_BLOCK))
 
-    def total(blocks: Column) -> Column:
-        sums = F.transform(blocks, lambda block: F.aggregate(block, zero, lambda a, b: a + b))
-        before = F.slice(scan(sums, zero), 1, F.size(blocks))
+    def scan_blocks(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, zero, combine))
+        before = F.slice(scan(totals, zero), 1, F.size(blocks))
         return F.flatten(
             F.zip_with(blocks, before, lambda block, n: F.slice(scan(block, n), 2, _SCAN_BLOCK))
         )
 
-    return bind(bind(values, cut), total)
+    return bind(bind(values, cut), scan_blocks)
 
 
 def shifted(items: Column, by: int) -> Column:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.expressions import bind, running_totals, text_or_empty, with_text
+from tillhouse.llm.expressions import bind, running, text_or_empty, with_text
 
 CONTEXT_CHARACTERS = 40
 SUPPORT, DOUBT = 0.3, 0.2
@@ -156,22 +156,29 @@ def redact_personal_data(
 
 
 def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) -> Column:
+    confirmed = F.concat(*(_confirmed_spans(text, recognizer) for recognizer in recognizers))
+    likely = F.filter(confirmed, lambda span: span["score"] >= min_score)
+    return F.when(text.rlike("[0-9@]"), _settle(likely, recognizers)).otherwise(F.array())
+
+
+def _settle(spans: Column, recognizers: Sequence[Recognizer]) -> Column:
+    """Drop each fallback that ends no later than some other kind's span which began before it."""
     fallbacks = [recognizer.kind for recognizer in recognizers if recognizer.fallback]
 
-    def settle(spans: Column) -> Column:
-        def is_contained(span: Column) -> Column:
-            return F.exists(
-                spans,
-                lambda other: (other["end"] >= span["end"])
-                & (other["start"] <= span["start"])
-                & ~other["kind"].isin(fallbacks),
-            )
+    def sortable(span: Column, index: Column) -> Column:
+        yields = span["kind"].isin(fallbacks).alias("yields")
+        return F.struct(span["start"], yields, F.struct(index, span.alias("span")).alias("entry"))
 
-        return F.filter(spans, lambda span: ~(span["kind"].isin(fallbacks) & is_contained(span)))
+    def uncontained(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda s: F.when(s["yields"], 0).otherwise(s.entry.span.end))
+        return F.zip_with(
+            ordered,
+            running(ends, lambda a, b: F.greatest(a, b)),
+            lambda s, reach: F.when(~s["yields"] | (s.entry.span.end > reach), s.entry),
+        )
 
-    confirmed = F.concat(*(_confirmed_spans(text, recognizer) for recognizer in recognizers))
-    likely = F.filter(confirmed, lambda span: span["score"] >= min_score)
-    return F.when(text.rlike("[0-9@]"), bind(likely, settle)).otherwise(F.array())
+    kept = bind(F.sort_array(F.transform(spans, sortable)), uncontained)
+    return F.sort_array(F.array_compact(kept))["span"]
 
 
 def _confirmed_spans(text: Column, recognizer: Recognizer) -> Column:
@@ -189,7 +196,7 @@ def _confirmed_spans(text: Column, recognizer: Recognizer) -> Column:
             return F.when(recognizer.validator(value), found) if recognizer.validator else found
 
         steps = F.transform(matches, lambda value, index: F.length(gaps[index]) + F.length(value))
-        return F.array_compact(F.transform(running_totals(steps), span))
+        return F.array_compact(F.transform(running(steps, lambda a, b: a + b), span))
 
     def locate_if_any(matches: Column) -> Column:
         spans = bind(F.split(text, recognizer.pattern), lambda gaps: locate(matches, gaps))
