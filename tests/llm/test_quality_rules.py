@@ -79,7 +79,8 @@ def test_a_bad_host_loses_its_passing_documents_but_a_small_one_is_spared(spark)
 
 def test_a_hot_host_is_judged_alike_without_broadcasts(spark, no_broadcast):
     rows = [(n, prose(n, 60) if n % 4 == 0 else "", "hot") for n in range(600)]
-    assert keep_good_documents(documents(spark, rows)).count() == 150
+    docs = documents(spark, rows).selectExpr("*", "map('cannot', 'be hashed') AS headers")
+    assert keep_good_documents(docs).count() == 150
 
 
 def test_the_prior_recovers_how_hosts_differ(spark):

@@ -146,8 +146,10 @@ def _judge(docs: DataFrame, carried: Column, rules: Rules, origin: str) -> DataF
         host_of(F.col(origin)).alias("host"),
         F.inline(F.array(text_signals(text_or_empty()))),
     )
-    judged = materialize(measured.withColumn("failed_rules", rules.failures()))
-    joined = lookup_join(judged, host_verdicts(judged, rules), "host")
+    judged = measured.withColumn("failed_rules", rules.failures())
+    stored = materialize(judged.withColumn("serial", F.monotonically_increasing_id()))
+    hosts = host_verdicts(stored, rules)
+    joined = lookup_join(stored, hosts, "host", base=stored.select("host", "serial"))
     rejected = F.coalesce("host_rejected", F.lit(False))
     return joined.select(
         *judged.columns,
