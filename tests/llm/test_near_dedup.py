@@ -16,6 +16,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
+from tillhouse.llm import near_dedup
 from tillhouse.llm.chosen_path import plan_search
 from tillhouse.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from tillhouse.llm.shingles import link_sets, minwise_tokens, shingle_sets
@@ -76,6 +77,22 @@ def test_classes_match_brute_force(spark, similarity):
     assert_rows(classes, brute_force(texts, 85))
 
 
+def test_pages_of_one_template_are_not_compared_across_blocks(spark, monkeypatch):
+    pages = [f"{prose(1, 160)} {prose(100 + n, 40)}" for n in range(300)]
+    texts, compared = [*pages, edited(pages[0], 1, 1)], []
+    compare = near_dedup._compare_tiles
+
+    def counting(dealt, *arguments, **options):
+        compared.append(dealt.count())
+        return compare(dealt, *arguments, **options)
+
+    monkeypatch.setattr(near_dedup, "_compare_tiles", counting)
+    similarity = Similarity(85, small_node=24, block_bytes=60_000)
+    classes = near_duplicate_classes(documents(spark, enumerate(texts)), similarity)
+    assert_rows(classes, brute_force(texts, 85))
+    assert compared[1] <= 4
+
+
 def test_one_row_of_each_class_stays_without_broadcasts(spark, no_broadcast):
     text, other = prose(1, 100), prose(2, 100)
     rows = [(3, text), (1, edited(text, 1, 1)), (2, text), (4, other), (4, other), (None, text)]

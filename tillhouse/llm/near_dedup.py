@@ -131,13 +131,41 @@ def _confirm(members: DataFrame, similarity: Similarity) -> DataFrame:
     if large.isEmpty():
         return links.drop("anchor")
     across = _tiles_across_blocks(
-        lookup_join(members, large, "anchor", "left_semi"),
+        _without_loners(lookup_join(members, large, "anchor", "left_semi"), similarity),
         lookup_join(links, large, "anchor", "left_semi"),
         similarity,
     )
     return links.union(_compare_tiles(across, similarity, leaders_connected=True)).drop("anchor")
 
 
+def _without_loners(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the members that share too little with their whole group to be linked to any one of it.
+
+    Pages that fill one long template with words of their own thus cost linear work.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets = shingles.shingle_sets(batch["text"], similarity.shingle_words)
+            hashes = pa.array([own.view("int64") for own in sets])
+            yield pa.record_batch({"member": batch["member"], "shingles": hashes})
+
+    member = F.struct("anchor", "doc_id", F.xxhash64("text").alias("text_hash")).alias("member")
+    schema = members.select(member, F.lit(None).cast("array<bigint>").alias("shingles")).schema
+    listed = members.select(member, "text").mapInArrow(list_shingles, schema)
+    owner = ("doc_id", "text_hash", "size")
+    loners = (
+        listed.select("member.*", F.size("shingles").alias("size"), F.explode("shingles"))
+        .groupBy("anchor", "col")
+        .agg(F.count("*").alias("n_owners"), *(F.min(name).alias(name) for name in owner))
+        .where(F.col("n_owners") == 1)
+        .groupBy(F.struct("anchor", "doc_id", "text_hash").alias("member"), "size")
+        .count()
+        .where(100 * F.col("count") > (100 - similarity.min_percent) * F.col("size").cast("bigint"))
+    )
+    return members.select("*", member).join(loners, "member", "left_anti").drop("member")
+
+
 def _tiles_across_blocks(members: DataFrame, links: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles of two blocks each, in which all pairs of a group meet that may still be unconnected.
 
