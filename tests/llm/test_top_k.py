@@ -7,6 +7,7 @@ import numpy as np
 from tests.comparison import assert_rows
 from tests.llm.corpus import with_clashing_columns
 from tillhouse.llm.top_k import Shard, build_index, quantize, search
+from tillhouse.operators.frames import union_all
 from tillhouse.session import local_frame
 
 SCHEMA = "vec_id bigint, embedding array<double>"
@@ -41,11 +42,14 @@ def test_fewer_rows_than_k_are_all_returned(spark):
     assert_rows(found(spark, rows, 20), [(0, 1, 2, 0), (0, 2, 1, -1024)])
 
 
-def test_the_search_stops_early_and_loses_no_member():
+def test_the_search_stops_early_and_loses_no_member(spark):
     draw = np.random.default_rng(12)
     vectors = (draw.standard_t(2, (3000, 32)) * 20).astype(np.int64)
     ids = np.arange(len(vectors))
-    possible, unread = Shard.build(ids, vectors).possible_members(ids[:20], vectors[:20], 5)
+    rows = local_frame(spark, enumerate(vectors.tolist()), "vec_id bigint, vector array<bigint>")
+    index = build_index(rows)
+    shard = Shard.read(union_all([index.vectors, index.segments]).toArrow())
+    possible, unread = shard.possible_members(ids[:20], vectors[:20], 5)
     assert unread > 0.3 * np.count_nonzero(vectors) and possible.mean() < 0.25
     scores = (vectors[:20] @ vectors.T).astype(float)
     np.fill_diagonal(scores, -np.inf)

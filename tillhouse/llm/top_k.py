@@ -6,15 +6,16 @@ them to its scores in that order (Anh and Moffat, 2006). It stops only when it h
 but a few rows are out, and then scores those exactly.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.storage import materialize
 
@@ -33,17 +34,19 @@ RESCORE_COST = 4
 # Below this, every score and every bound on one fits a 64-bit integer.
 MAX_SQUARED_NORM = 2.0**60
 
-_INDEX_SCHEMA = (
-    "shard int, ids array<bigint>, vectors array<array<bigint>>,"
-    " dimensions array<int>, impacts array<bigint>, postings array<array<int>>"
-)
+_FOUND = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
 
 
 @dataclass(frozen=True)
 class ImpactIndex:
-    """A stored table with one row per shard that is not empty, and the number of shards."""
+    """Two stored tables, and the number of shards.
 
-    rows: DataFrame
+    ``vectors`` gives each vector its ``shard`` and its ``row`` there. ``segments`` has the rows, as
+    ``postings``, of each shard, ``dimension`` and signed ``impact``.
+    """
+
+    vectors: DataFrame
+    segments: DataFrame
     shards: int
 
 
@@ -62,9 +65,16 @@ def quantize(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
 
 def build_index(vectors: DataFrame, shard_components: int = SHARD_COMPONENTS) -> ImpactIndex:
     """Index every row of :func:`quantize`. Equal vectors and equal ids spread like any others."""
-    dealt, shards = _deal(vectors, shard_components)
-    rows = dealt.groupBy("group").applyInArrow(_index_shard, _INDEX_SCHEMA)
-    return ImpactIndex(materialize(rows), shards)
+    dealt, shards = _deal(vectors, "shard", shard_components)
+    by_id = Window.partitionBy("shard").orderBy("vec_id")
+    numbered = materialize(dealt.withColumn("row", F.row_number().over(by_id) - 1))
+    segments = (
+        numbered.select("shard", "row", F.posexplode("vector").alias("dimension", "impact"))
+        .where(F.col("impact") != 0)
+        .groupBy("shard", "dimension", "impact")
+        .agg(F.sort_array(F.collect_list("row")).alias("postings"))
+    )
+    return ImpactIndex(numbered, materialize(segments), shards)
 
 
 def search(
@@ -79,30 +89,27 @@ def search(
 
     One task meets one shard and one block of queries at a time, so its memory is fixed.
     """
-    dealt, blocks = _deal(queries.select("vec_id", "vector").distinct(), block_components)
-    query_blocks = dealt.groupBy(F.col("group").alias("block")).agg(
-        F.collect_list(F.struct("vec_id", "vector")).alias("queries")
-    )
-    tile = ["shard", "block"]
-    partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt, blocks = _deal(queries.select("vec_id", "vector").distinct(), "block", block_components)
 
-    def copy_to_tiles(rows: DataFrame, name: str, count: int) -> DataFrame:
+    def tiled(rows: DataFrame, name: str, count: int) -> GroupedData:
         numbers = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-        return rows.withColumn(name, numbers).repartition(partitions, *tile)
-
-    tiles = copy_to_tiles(index.rows, "block", blocks).join(
-        copy_to_tiles(query_blocks, "shard", index.shards).hint("merge"), tile
+        return rows.withColumn(name, numbers).groupBy("shard", "block")
+
+    def search_tile(indexed: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(indexed):
+            return _FOUND.empty_table()
+        shard, passes = Shard.read(indexed), []
+        for start in range(0, len(block), QUERIES_PER_PASS):
+            part = block.slice(start, QUERIES_PER_PASS)
+            vectors = _matrix(part["vector"], shard.vectors.shape[1])
+            passes.append(shard.top_k(part["vec_id"].to_numpy(), vectors, k))
+        return pa.Table.from_batches(passes, _FOUND)
+
+    found = (
+        tiled(union_all([index.vectors, index.segments]), "block", blocks)
+        .cogroup(tiled(dealt, "shard", index.shards))
+        .applyInArrow(search_tile, from_arrow_schema(_FOUND))
     )
-
-    def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                shard, block = _read_shard(batch, row), batch["queries"][row].values
-                for start in range(0, len(block), QUERIES_PER_PASS):
-                    ids, vectors = block.slice(start, QUERIES_PER_PASS).flatten()
-                    yield shard.top_k(ids.to_numpy(), _matrix(vectors, shard.vectors.shape[1]), k)
-
-    found = tiles.mapInArrow(search_tiles, "query_id bigint, vec_id bigint, score bigint")
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
@@ -118,17 +125,18 @@ class Shard:
     postings: list[np.ndarray]
 
     @classmethod
-    def build(cls, ids: np.ndarray, vectors: np.ndarray) -> "Shard":
-        """Group the components that are not zero into segments, by descending impact."""
-        by_id = np.argsort(ids)
-        ids, vectors = ids[by_id], vectors[by_id]
-        rows, dimensions = np.nonzero(vectors)
-        values = vectors[rows, dimensions]
-        order = np.lexsort((values, dimensions, -np.abs(values)))
-        rows, dimensions, values = rows[order], dimensions[order], values[order]
-        starts = np.flatnonzero(np.diff(values, prepend=0) | np.diff(dimensions, prepend=0))
-        postings = np.split(rows, starts)[1:]
-        return cls(ids, vectors, dimensions[starts].tolist(), values[starts].tolist(), postings)
+    def read(cls, indexed: pa.Table) -> "Shard":
+        """From one shard's rows of both tables of the index. Segments go by descending impact."""
+        vectors = indexed.filter(indexed["row"].is_valid()).sort_by("row")
+        segments = indexed.filter(indexed["impact"].is_valid())
+        segments = segments.take(np.argsort(-np.abs(segments["impact"].to_numpy())))
+        return cls(
+            vectors["vec_id"].to_numpy(),
+            _matrix(vectors["vector"]),
+            segments["dimension"].to_pylist(),
+            segments["impact"].to_pylist(),
+            [rows.astype(np.intp) for rows in segments["postings"].to_numpy()],
+        )
 
     def top_k(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.RecordBatch:
         """Each query's best rows of this shard, by rescoring its possible members."""
@@ -181,13 +189,13 @@ class Shard:
         return not_ruled_out(), 0
 
 
-def _deal(vectors: DataFrame, components: int) -> tuple[DataFrame, int]:
-    """The rows, each with one of so many ``group`` numbers that a group has about that size."""
+def _deal(vectors: DataFrame, name: str, components: int) -> tuple[DataFrame, int]:
+    """The rows, each with the number of a group of about that size, and the number of groups."""
     stored = materialize(vectors.withColumn("serial", F.monotonically_increasing_id()))
     count, width = stored.agg(F.count("*"), F.max(F.size("vector"))).first()
     groups = max(1, ceil(count * (width or 1) / components))
     group = F.pmod(F.xxhash64("serial"), F.lit(groups)).cast("int")
-    return stored.select(group.alias("group"), "vec_id", "vector"), groups
+    return stored.select(group.alias(name), "vec_id", "vector"), groups
 
 
 def _norm_bounds(squares: np.ndarray) -> np.ndarray:
@@ -195,33 +203,10 @@ def _norm_bounds(squares: np.ndarray) -> np.ndarray:
     return np.sqrt(squares).astype(np.int64) + (squares > 0)
 
 
-def _matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
+def _matrix(column: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """The vectors as rows, filled up with zeros or cut to the width."""
+    vectors = column.combine_chunks()
     lengths = np.diff(vectors.offsets.to_numpy())
     matrix = np.zeros((len(vectors), max(lengths.max(), width or 0)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix[:, :width]
-
-
-def _index_shard(rows: pa.Table) -> pa.Table:
-    shard = Shard.build(rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks()))
-    longs, ints = pa.list_(pa.int64()), pa.list_(pa.int32())
-    columns = {
-        "shard": rows["group"][:1],
-        "ids": pa.array([shard.ids], longs),
-        "vectors": pa.array([list(shard.vectors)], pa.list_(longs)),
-        "dimensions": pa.array([shard.dimensions], ints),
-        "impacts": pa.array([shard.impacts], longs),
-        "postings": pa.array([[own.astype(np.int32) for own in shard.postings]], pa.list_(ints)),
-    }
-    return pa.table(columns)
-
-
-def _read_shard(batch: pa.RecordBatch, row: int) -> Shard:
-    return Shard(
-        batch["ids"][row].values.to_numpy(),
-        _matrix(batch["vectors"][row].values),
-        batch["dimensions"][row].as_py(),
-        batch["impacts"][row].as_py(),
-        [own.values.to_numpy().astype(np.intp) for own in batch["postings"][row].values],
-    )
