@@ -75,6 +75,11 @@ def test_documents_round_trip_with_their_other_columns(spark):
     assert all(row[name] == name for row in decoded for name in CLASHING_NAMES)
 
 
+def test_a_table_of_nothing_but_text_round_trips(spark):
+    texts = documents(spark, [(1, "only text")]).select("text")
+    assert decode(encode(texts, PATH), PATH).first().text == "only text"
+
+
 def test_odd_ids_decode_without_failing():
     (word,) = SentencePieceProcessor(model_proto=MODEL).encode("the")
     id_lists = [[1, word, word, 2], [], None, [word, None, -7, 10**6, 0], [3 + 0xC3]]

@@ -39,7 +39,8 @@ def pack_documents(
     A document is its token ids followed by ``end_id``. Only one that exceeds ``capacity`` is cut:
     into full pieces, after a first that holds the remainder. A piece has its ``doc_id``, its number
     ``piece``, its ``start`` in the document, its ``length``, the CRC-32 of its ids as little-endian
-    32-bit integers and, if wanted, the ``ids``.
+    32-bit integers and, if wanted, the ``ids``. The ids are the tokenizer's own, so a special
+    token that is spelled out in a text becomes that token.
 
     A null or empty text is the end id alone. Equal lengths are placed in order of id. Every row is
     packed, also a repeated one or one with a null id. Other columns are ignored, and no rows give

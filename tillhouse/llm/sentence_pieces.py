@@ -1,7 +1,8 @@
 """Encoding documents to SentencePiece ids, and decoding them again, without a shuffle.
 
 The ``sentencepiece`` library reads the model and normalizes text. The pieces are chosen by
-:mod:`tillhouse.llm.viterbi`, and the ids are the library's own, for BPE and unigram models.
+:mod:`tillhouse.llm.viterbi`, and the ids are the library's own, for BPE and unigram models. The
+exception is a model with user-defined symbols, which count as ordinary pieces here.
 """
 
 from array import array
