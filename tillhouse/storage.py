@@ -4,7 +4,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -158,6 +158,13 @@ def materialize(df: DataFrame, *partitions: str) -> DataFrame:
     return stored
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a job of many steps returns, and remove the scratch tables of those steps."""
+    folder = scratch_folder(spark, "result")
+    with scratch_scope(spark):
+        return store(compute(), f"{folder}/rows")
+
+
 def release(*materialized: DataFrame) -> None:
     """Remove tables that :func:`materialize` returned, once nothing will read them again."""
     for df in materialized:
