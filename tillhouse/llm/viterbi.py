@@ -6,7 +6,7 @@ Once all of their backpointers lead through one boundary, the pieces before it a
 
 from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from math import inf
 
 # What a unigram model gives a character that it has no piece for, below its worst piece.
@@ -14,7 +14,7 @@ UNKNOWN_PENALTY = 10.0
 
 CACHED_TRANSITIONS = 2**18
 
-# The score of a piece, given the piece before it or the empty text at the start.
+# The score of a piece, given the piece before it or the empty text at the start. Never above 0.
 Transition = Callable[[str, str], float]
 
 
@@ -52,26 +52,30 @@ class StreamingViterbi:
     def __init__(self, scores: Mapping[str, float], transition: Transition):
         self._transition = transition
         self._window = max(map(len, scores))
-        # For each ending of a piece, whether it is a piece itself. No other text can grow into one.
-        endings = (piece[start:] for piece in scores for start in range(len(piece)))
-        self._is_piece = {ending: ending in scores for ending in endings}
+        # For each beginning of a piece, the pieces in which it ends, longest first.
+        self._endings = {
+            begun: [*filter(scores.__contains__, (begun[n:] for n in range(end - 1))), begun[-1]]
+            for piece in scores
+            for end, begun in enumerate(accumulate(piece), 1)
+        }
 
     def segment(self, text: str) -> Iterator[str]:
         """The pieces in order, each once it is final. A tie goes to the longer last piece."""
-        is_piece, transition, window = self._is_piece.get, self._transition, self._window
+        endings, transition, window = self._endings, self._transition, self._window
         # The best path to each boundary since the last commit: its last piece and its score.
         last, totals = [""], [0.0]
-        next_check = window
-        for end, piece in enumerate(text, 1):
-            best, best_total = piece, totals[-1] + transition(last[-1], piece)
-            for length in range(2, len(last) + 1):
-                piece = text[end - length : end]
-                if known := is_piece(piece):
-                    total = totals[-length] + transition(last[-length], piece)
-                    if total >= best_total:
+        begun, next_check = "", window
+        for end, character in enumerate(text, 1):
+            begun += character
+            while begun and begun not in endings:
+                begun = begun[1:]
+            best, best_total = character, -inf
+            for piece in endings[begun] if begun else character:
+                start = -len(piece)
+                if totals[start] > best_total:
+                    total = totals[start] + transition(last[start], piece)
+                    if total > best_total:
                         best, best_total = piece, total
-                elif known is None:
-                    break
             last.append(best)
             totals.append(best_total)
             if end >= next_check:
