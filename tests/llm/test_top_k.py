@@ -32,11 +32,17 @@ def test_matches_brute_force_across_shards_with_ties_and_odd_vectors(spark):
     normal = np.random.default_rng(11).normal(0, 0.2, (300, 12)).tolist()
     usable = list(enumerate([*normal, *[normal[0]] * 150]))
     usable += [(500, [0.0] * 12), (505, []), (510, [1.0, -1e-9]), (515, [9e5] * 12), usable[5]]
-    unusable = [None, [None, 1.0], [math.nan], [math.inf], [-math.inf], [1e300]]
+    unusable = [None, [None, 1.0], [math.nan], [math.inf], [-math.inf]]
     rows = [*usable, *((600 + 5 * n, v) for n, v in enumerate(unusable)), (None, normal[1])]
     assert_rows(found(spark, rows, 7), brute_force(usable, 7))
 
 
+def test_huge_components_count_and_their_scores_stop_at_the_limit(spark):
+    rows = [(0, [1e12, 1.0]), (1, [1e300]), (2, [-1e12]), (3, [0.5, 0.5]), (5, [0.0, 1.0])]
+    best = found(spark, rows, 4).where("query_id = 0").select("vec_id", "score")
+    assert_rows(best, [(1, 2**63 - 1), (3, 2048 * 10**12 + 2048), (5, 4096), (2, -(2**63))])
+
+
 def test_fewer_rows_than_k_are_all_returned(spark):
     rows = [(0, [0.5]), (1, [-0.5]), (2, [0.0])]
     assert_rows(found(spark, rows, 20), [(0, 1, 2, 0), (0, 2, 1, -1024)])

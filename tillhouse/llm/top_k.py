@@ -7,7 +7,7 @@ but a few rows are out, and then scores those exactly.
 """
 
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, inf, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +31,7 @@ QUERIES_PER_PASS = 256
 # Rescoring one component costs about as much as reading this many postings.
 RESCORE_COST = 4
 
-# Below this, every score and every bound on one fits a 64-bit integer.
-MAX_SQUARED_NORM = 2.0**60
-
+_LONG = np.iinfo(np.int64)
 _FOUND = pa.schema([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
 
 
@@ -53,13 +51,12 @@ class ImpactIndex:
 def quantize(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     """``vec_id`` and the ``vector`` of ``floor(scale * x)`` for each component of ``embedding``.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if it
-    is so large that a score could overflow. Other columns are ignored.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. A
+    value or score beyond 64 bits becomes the nearest that fits. Other columns are ignored.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_norm < MAX_SQUARED_NORM))
-    vector = F.transform(scaled, lambda x: F.floor(x))
+    is_finite = F.forall("embedding", lambda x: F.abs(x) < inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     return usable.select(F.col("vec_id").cast("bigint"), vector.alias("vector"))
 
 
@@ -146,7 +143,7 @@ class Shard:
             exact = self.vectors[rows] @ query
             best = np.argsort(-exact, kind="stable")[:k]
             ids.append(self.ids[rows[best]])
-            scores.append(exact[best])
+            scores.append(exact[best].clip(_LONG.min, _LONG.max).astype(np.int64))
         columns = np.repeat(query_ids, list(map(len, ids))), *map(np.concatenate, (ids, scores))
         return pa.record_batch(list(columns), ["query_id", "vec_id", "score"])
 
@@ -161,8 +158,8 @@ class Shard:
         """
         unread_squares = (self.vectors**2).sum(axis=1)
         query_norms = _norm_bounds((queries**2).sum(axis=1))
-        narrow = int(_norm_bounds(unread_squares).max()) * int(query_norms.max() + 1) < 2**29
-        score_type = np.int32 if narrow else np.int64
+        floor = -4 * (_norm_bounds(unread_squares).max() + 1) * (query_norms.max() + 1)
+        score_type = np.min_scalar_type(floor)
         weights = np.ascontiguousarray(queries.T, score_type)
         scores = np.zeros((len(self.ids), len(queries)), score_type)
         is_other = query_ids[:, None] != self.ids
@@ -171,7 +168,7 @@ class Shard:
         def not_ruled_out() -> np.ndarray:
             norms = _norm_bounds(unread_squares).astype(score_type)
             slack, partial = np.outer(query_norms.astype(score_type), norms), scores.T.copy()
-            lowest = np.where(is_other, partial - slack, np.iinfo(score_type).min)
+            lowest = np.where(is_other, partial - slack, np.array(floor, score_type))
             lowest.partition(kth, axis=1)
             return is_other & (partial + slack >= lowest[:, [kth]])
 
@@ -200,13 +197,17 @@ def _deal(vectors: DataFrame, name: str, components: int) -> tuple[DataFrame, in
 
 def _norm_bounds(squares: np.ndarray) -> np.ndarray:
     """Whole numbers that are no less than the square roots."""
-    return np.sqrt(squares).astype(np.int64) + (squares > 0)
+    return np.array([isqrt(square) + (square > 0) for square in squares.tolist()], object)
 
 
 def _matrix(column: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """The vectors as rows, filled up with zeros or cut to the width."""
+    """The vectors as rows, filled up with zeros or cut to the width.
+
+    If their products might outgrow 64 bits, they are held as Python's own integers.
+    """
     vectors = column.combine_chunks()
     lengths = np.diff(vectors.offsets.to_numpy())
     matrix = np.zeros((len(vectors), max(lengths.max(), width or 0)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
+    may_overflow = (matrix.astype(float) ** 2).sum(axis=1).max() >= 2**62
+    return matrix[:, :width].astype(object if may_overflow else np.int64)
