@@ -78,7 +78,7 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = tokenizer_file(SENTENCE_PIECE_FILE)
     texts = _documents(spark, data_dir).select("doc_id", "text", F.md5("text").alias("digest"))
-    return sentence_pieces.decode(sentence_pieces.encode(texts, model), model).select(
+    return sentence_pieces.round_trip(texts, model).select(
         "doc_id",
         F.array_size("ids").cast("bigint").alias("n_tokens"),
         "ids",

@@ -6,7 +6,7 @@ exception is a model with user-defined symbols, which count as ordinary pieces h
 """
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -37,7 +37,7 @@ def encode(docs: DataFrame, model_path: str, text: str = "text", into: str = "id
     but for one that is already named ``into``.
     """
     encoder = chunked.per_worker(docs.sparkSession, model_path, PieceEncoder)
-    return _convert(docs, text, F.col(text), into, "array<int>", encoder)
+    return _convert(docs, F.col(text), {into: ("array<int>", encoder)}, dropped=text)
 
 
 def decode(rows: DataFrame, model_path: str, ids: str = "ids", into: str = "text") -> DataFrame:
@@ -47,7 +47,19 @@ def decode(rows: DataFrame, model_path: str, ids: str = "ids", into: str = "text
     or unknown ids and broken UTF-8 give U+FFFD. Other cases are as in :func:`encode`.
     """
     decoder = chunked.per_worker(rows.sparkSession, model_path, PieceDecoder)
-    return _convert(rows, into, F.col(ids).cast("array<int>"), into, "string", decoder)
+    return _convert(rows, F.col(ids).cast("array<int>"), {into: ("string", decoder)}, dropped=into)
+
+
+def round_trip(
+    docs: DataFrame, model_path: str, text: str = "text", into: str = "ids"
+) -> DataFrame:
+    """What :func:`encode` and then :func:`decode` give, with one Python worker a task, not two."""
+    spark = docs.sparkSession
+    steps = {
+        into: ("array<int>", chunked.per_worker(spark, model_path, PieceEncoder)),
+        text: ("string", chunked.per_worker(spark, model_path, PieceDecoder)),
+    }
+    return _convert(docs, F.col(text), steps, dropped=text)
 
 
 class PieceEncoder:
@@ -120,17 +132,27 @@ class PieceDecoder:
 
 
 def _convert(
-    rows: DataFrame, dropped: str, value: Column, into: str, data_type: str, converter
+    rows: DataFrame, value: Column, steps: Mapping[str, tuple[str, Callable]], dropped: str
 ) -> DataFrame:
-    """Add a converted value to the rows, whose other columns ride along in one struct."""
+    """Add a column per step, given by name as its type and converter. Each converts the last one.
+
+    The other columns ride along in one struct.
+    """
+    converters = [converter for _, converter in steps.values()]
+    results = [f"result{number}" for number in range(len(steps))]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked.slices(batches, "value"):
-            yield pa.record_batch({"row": batch["row"], "value": converter()(batch["value"])})
-
-    packed = rows.select(whole_row(rows.drop(dropped, into)).alias("row"), value.alias("value"))
-    schema = packed.withColumn("value", F.lit(None).cast(data_type)).schema
-    return packed.mapInArrow(convert, schema).select("row.*", F.col("value").alias(into))
+            values = [batch["value"]]
+            for converter in converters:
+                values.append(converter()(values[-1]))
+            yield pa.record_batch([batch["row"], *values[1:]], ["row", *results])
+
+    packed = rows.select(whole_row(rows.drop(dropped, *steps)).alias("row"), value.alias("value"))
+    typed = (F.lit(None).cast(data_type) for data_type, _ in steps.values())
+    schema = packed.select("row", *typed).toDF("row", *results).schema
+    converted = packed.mapInArrow(convert, schema)
+    return converted.select("row.*", *(F.col(old).alias(new) for old, new in zip(results, steps)))
 
 
 def _model_type(model: bytes) -> int:
