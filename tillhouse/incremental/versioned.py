@@ -26,7 +26,7 @@ class IdRanges:
     ranges with which it was first written.
     """
 
-    width: int = 2**20
+    width: int = 2**14
     partitions: int = 4096
 
     def of(self, name: str) -> Column:
@@ -74,8 +74,8 @@ class KeyedTable:
         self._folder = folder
         self._schema = schema
         self._keys = list(keys)
-        first = read_json(spark, self._listing(0))
-        self._ranges = IdRanges(**first["ranges"]) if first else ranges
+        stored = read_json(spark, f"{folder}/_ranges.json")
+        self._ranges = IdRanges(**stored) if stored else ranges
         self._partition = self._ranges.of(keys[0])
 
     def read(self, version: int) -> DataFrame:
@@ -138,12 +138,13 @@ class KeyedTable:
         )
         live = {n: slot for n, slot in slots.items() if n not in replaced}
         live |= {n: int(slots.get(n) == 0) for n in written.get["filled"]}
-        listing = {"ranges": vars(self._ranges), "slots": live}
-        write_json(self._spark, self._listing(version), listing)
+        write_json(self._spark, self._listing(version), live)
+        if version == 0:
+            write_json(self._spark, f"{self._folder}/_ranges.json", vars(self._ranges))
 
     def _slots(self, version: int) -> dict[int, int]:
         """Which of its two folders holds each partition that has rows."""
-        slots = read_json(self._spark, self._listing(version))["slots"] if version >= 0 else {}
+        slots = read_json(self._spark, self._listing(version)) if version >= 0 else {}
         return {int(number): slot for number, slot in slots.items()}
 
     def _listing(self, version: int) -> str:

@@ -61,8 +61,11 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     """
     place = F.struct("block", "line_id")
     is_odd = F.regexp_count("line_text", F.lit('"')) % 2 == 1
+    stored = materialize(lines.withColumn("is_odd", is_odd))
+    if stored.where("is_odd").isEmpty():
+        return stored
     counted = with_running(
-        materialize(lines.withColumn("is_odd", is_odd)),
+        stored,
         keys=["file_id"],
         order=["line_id"],
         slot=F.col("block"),
