@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillhouse.llm import warc, web_content
 from tillhouse.llm.chunked import slices
+from tillhouse.llm.warc import Message, digest, digest_matches, format_record, parse_record
+from tillhouse.llm.web_content import inflate, read_page, unchunk
 
 _TEXT_COLUMNS = (
     *("warc_type", "record_id", "refers_to", "target_uri", "block_digest"),
@@ -28,7 +29,7 @@ _HEAD_END = re.compile(rb"\n\r?\n")
 def derive_records(records: DataFrame) -> DataFrame:
     """A ``metadata`` row for each response in ``record``, and a ``conversion`` row if it has text.
 
-    A row has the new ``record``, ready for :func:`warc.write_warc`, and its main fields as columns.
+    A row has the new ``record``, ready for ``write_warc``, and its main fields as columns.
     The metadata is JSON with the response's WARC and HTTP headers in order, its digests, title and
     links. The conversion is the whole text of an HTML or plain-text body, even if that is empty.
     ``problem`` tells of a wrong digest, a block that is not HTTP or an unreadable content coding.
@@ -47,7 +48,7 @@ def derive_records(records: DataFrame) -> DataFrame:
 
 
 def _derive(record: bytes | None) -> Iterator[dict]:
-    response = warc.parse_record(record)
+    response = parse_record(record)
     if response is None:
         yield {"problem": "malformed"}
         return
@@ -60,8 +61,8 @@ def _derive(record: bytes | None) -> Iterator[dict]:
 
     http = _parse_http(response.body)
     headers = http.by_name()
-    payload = web_content.unchunk(http.body, headers)
-    content = web_content.inflate(payload, headers)
+    payload = unchunk(http.body, headers)
+    content = inflate(payload, headers)
     # Crawlers differ on whether a payload is digested before or after its chunks are joined.
     stated = source.get("warc-payload-digest")
     problems = {
@@ -72,11 +73,11 @@ def _derive(record: bytes | None) -> Iterator[dict]:
     }
     problem = ",".join(name for name, found in problems.items() if found) or None
     for name, data in (("warc-block-digest", response.body), ("warc-payload-digest", payload)):
-        source[name] = source.get(name) or warc.digest(data)
+        source[name] = source.get(name) or digest(data)
 
     page = None
     if http.first_line and content is not None:
-        page = web_content.read_page(content, headers.get("content-type", ""))
+        page = read_page(content, headers.get("content-type", ""))
     metadata = {
         "warc_headers": response.fields,
         "http_status_line": http.first_line or None,
@@ -95,16 +96,16 @@ def _derive(record: bytes | None) -> Iterator[dict]:
         yield _derivative("conversion", text, source, problem, described["record_id"])
 
 
-def _is_wrong(digest: str | None, data: bytes) -> bool:
-    return warc.digest_matches(digest, data) is False
+def _is_wrong(stated: str | None, data: bytes) -> bool:
+    return digest_matches(stated, data) is False
 
 
-def _parse_http(block: bytes) -> warc.Message:
+def _parse_http(block: bytes) -> Message:
     """The response in a block. Any other block is a body without a first line."""
     if not block.startswith(b"HTTP/"):
-        return warc.Message("", [], block)
+        return Message("", [], block)
     head, *body = _HEAD_END.split(block, maxsplit=1)
-    return warc.Message.from_head(head, b"".join(body))
+    return Message.from_head(head, b"".join(body))
 
 
 def _derivative(
@@ -116,7 +117,7 @@ def _derivative(
 ) -> dict:
     refers_to, uri = source["warc-record-id"], source.get("warc-target-uri")
     record_id = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{refers_to}#{warc_type}').urn}>"
-    block_digest = warc.digest(block)
+    block_digest = digest(block)
     fields = (
         ("WARC-Type", warc_type),
         ("WARC-Record-ID", record_id),
@@ -137,5 +138,5 @@ def _derivative(
         "block_digest": block_digest,
         "source_payload_digest": source["warc-payload-digest"],
         "problem": problem,
-        "record": warc.format_record(fields, block),
+        "record": format_record(fields, block),
     }
