@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import WORD, bind, row_identity, whole_row, with_text
 from tillhouse.operators.joins import lookup_join
-from tillhouse.storage import materialize
+from tillhouse.storage import materialize, materialize_result
 
 WINDOW_LINES = 3
 
@@ -50,6 +50,13 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
 
 
 def _with_removed_ranges(docs: DataFrame, row: Column, window: int) -> DataFrame:
+    ranges = materialize_result(docs.sparkSession, lambda: _repeated_ranges(docs, window))
+    rows = docs.select(row_identity().alias("document"), row.alias("row"))
+    joined = rows.join(ranges, "document", "left")
+    return joined.select("row", F.coalesce("removed", F.array()).alias("removed"))
+
+
+def _repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
     """Only hashes and positions are grouped, and a common window is reduced inside each task."""
     windows = materialize(
         docs.select(row_identity().alias("document"), F.inline(_windows(F.col("text"), window)))
@@ -63,10 +70,7 @@ def _with_removed_ranges(docs: DataFrame, row: Column, window: int) -> DataFrame
     )
     later = lookup_join(windows, repeated, "hash", "inner").where(place != F.col("first"))
     covered = F.sort_array(F.collect_set(F.struct("start", "end")))
-    ranges = later.groupBy("document").agg(bind(covered, _merge).alias("removed"))
-    rows = docs.select(row_identity().alias("document"), row.alias("row"))
-    joined = rows.join(ranges, "document", "left")
-    return joined.select("row", F.coalesce("removed", F.array()).alias("removed"))
+    return later.groupBy("document").agg(bind(covered, _merge).alias("removed"))
 
 
 def _windows(text: Column, size: int) -> Column:

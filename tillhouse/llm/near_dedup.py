@@ -17,9 +17,10 @@ from tillhouse.llm import chosen_path, shingles
 from tillhouse.llm.chunked import slices
 from tillhouse.llm.expressions import row_identity, whole_row
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.storage import materialize
+from tillhouse.storage import materialize, materialize_result
 
 # A text counts as at least this long, which bounds the documents of a block too.
 LEAST_TEXT_BYTES = 1500
@@ -62,14 +63,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that are equal in id and text, one stays.
     """
-    surplus = _classify(docs, similarity).where(~F.col("kept"))
+    surplus = _classify(docs, similarity).where(~F.col("kept")).select("document")
     rows = docs.select(row_identity().alias("document"), whole_row(docs).alias("row"))
-    kept = rows.join(surplus, "document", "left_anti")
+    # A surplus document's entry has no row and so sorts first. One shuffle settles both cases.
     other_columns = F.to_json(F.col("row").dropFields("text"))
-    return top_per_group(kept, ["document"], [other_columns], 1).select("row.*")
+    first = top_per_group(union_all([rows, surplus]), ["document"], [other_columns], 1)
+    return first.where(F.col("row").isNotNull()).select("row.*")
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    return materialize_result(docs.sparkSession, lambda: _find_classes(docs, similarity))
+
+
+def _find_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     texts = docs.select(row_identity().alias("document"), doc_id, "text")
     sketches = materialize(_sketch(texts, similarity.shingle_words))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.expressions import WORD, bind, text_or_empty, whole_row
+from tillhouse.llm.expressions import WORD, bind, row_identity, text_or_empty, whole_row
 from tillhouse.operators.joins import lookup_join
 from tillhouse.storage import materialize
 
@@ -74,7 +74,10 @@ def keep_good_documents(
     docs: DataFrame, rules: Rules = Rules(), origin: str = "source"
 ) -> DataFrame:
     """The rows that :func:`judge_documents` keeps, with all their columns unchanged."""
-    return _judge(docs, whole_row(docs), rules, origin).where("kept").select("carried.*")
+    key = F.struct(row_identity().alias("document"), F.col(origin).alias("origin"))
+    rejected = _judge(docs, key, rules, origin).where(~F.col("kept"))
+    rows = docs.select(key.alias("carried"), whole_row(docs).alias("row"))
+    return rows.join(rejected, "carried", "left_anti").select("row.*")
 
 
 def host_of(origin: Column) -> Column:
