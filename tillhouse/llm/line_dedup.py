@@ -52,7 +52,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
 def _with_removed_ranges(docs: DataFrame, row: Column, window: int) -> DataFrame:
     ranges = materialize_result(docs.sparkSession, lambda: _repeated_ranges(docs, window))
     rows = docs.select(row_identity().alias("document"), row.alias("row"))
-    joined = rows.join(ranges, "document", "left")
+    # The ranges grow with the corpus, so they are never broadcast.
+    joined = rows.join(ranges.hint("merge"), "document", "left")
     return joined.select("row", F.coalesce("removed", F.array()).alias("removed"))
 
 
