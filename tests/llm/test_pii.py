@@ -79,6 +79,32 @@ def test_checksums_and_context_decide_the_further_kinds(spark):
     assert dict(zip(cases, found)) == cases
 
 
+def found_in(spark, texts: list, kind: str) -> dict[str, list[str]]:
+    return {
+        text: [text[span.start : span.end] for span in spans if span.kind == kind]
+        for text, spans in zip(texts, spans_of(spark, texts))
+    }
+
+
+def test_an_account_number_ends_before_the_capitals_or_digits_that_follow_it(spark):
+    accounts = ["BE68 5390 0754 7034", "DE89370400440532013000", "NO93 8601 1117 947"]
+    cases = {
+        f"{account}{rest}": [account]
+        for account in accounts
+        for rest in ("", ".", " BIC ABCDBEBB", " 250 EUR", " 2026")
+    }
+    cases |= {" ".join(accounts): accounts, "BE68 5390 0754 7035 EUR": [], "BE68539007547034X": []}
+    assert found_in(spark, list(cases), "iban") == cases
+
+
+def test_ipv6_addresses_are_told_from_times_code_and_fingerprints(spark):
+    full, short = "2001:0DB8:0:0:8:800:200c:417a", "2001:db8::8a2e:7334"
+    others = ["12:30:45", "x[1::2]", "1 face::add:bad", "00:1a:2b:3c:4d:5e", "1::2::3"]
+    cases = {f"from {full}.": [full], f"[{short}]:443, ip:{short}": [short, short]}
+    cases |= dict.fromkeys([*others, "1f:" * 100_000], [])
+    assert found_in(spark, list(cases), "ipv6") == cases
+
+
 def test_redaction_replaces_spans_and_nothing_else(spark):
     cases = {
         "😀 a@b.example\ufeff or 10.0.0.1": "😀 [EMAIL]\ufeff or [IP]",

@@ -21,6 +21,28 @@ MIN_SCORE = 0.5
 # Words that announce a number that is not about a person.
 DOUBTING_WORDS = ("version", "order", "invoice", "serial", "isbn", "sku", "tracking")
 
+# The countries whose account numbers have each length, under ISO 13616.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 def passes_luhn(value: Column) -> Column:
     """Whether the text has 13 to 19 digits with a right Luhn check digit."""
@@ -48,6 +70,22 @@ def passes_mod97(value: Column) -> Column:
     return F.size(characters).between(15, 34) & (F.aggregate(characters, F.lit(0), step) == 1)
 
 
+def _iban_pattern() -> str:
+    """A country's own length is tried first, so that a following BIC or amount is left out."""
+    known = [
+        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_LENGTHS.items()
+    ]
+    any_length = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"\b(?=[A-Z]{{2}}[0-9])(?:{'|'.join([*known, any_length])})\b"
+
+
+def _has_ipv6_groups(value: Column) -> Column:
+    """Eight groups, or fewer around one ``::``. Without a digit it is more likely code."""
+    gaps, groups = (F.regexp_count(value, F.lit(part)) for part in ("::", "[^:]+"))
+    return value.rlike("[0-9]") & (gaps == (groups < 8).cast("int"))
+
+
 def _has_octets(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255)
 
@@ -75,6 +113,7 @@ class Recognizer:
 _CARD_WORDS = ("card", "visa", "mastercard", "amex", "credit", "debit", "carte", "karte", "tarjeta")
 _PHONE_WORDS = ("phone", "telephone", "tel", "call", "mobile", "cell", "fax", "telefon")
 _MAILBOX = "[A-Za-z0-9._%+-]"
+_HEX = "[0-9A-Fa-f]"
 
 # The first four score so high that no context takes them below MIN_SCORE.
 RECOGNIZERS = (
@@ -91,11 +130,18 @@ RECOGNIZERS = (
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.75, _PHONE_WORDS, _has_phone_length),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         0.9,
         ("iban", "account", "bank", "konto", "compte", "cuenta"),
         passes_mod97,
     ),
+    Recognizer(
+        "ipv6",
+        rf"\b(?<!{_HEX}:)(?<!::){_HEX}{{1,4}}+(?:::?{_HEX}{{1,4}}+){{2,7}}+(?!:{{0,2}}\w)",
+        0.6,
+        ("ip", "ipv6", "host", "address"),
+        _has_ipv6_groups,
+    ),
     Recognizer(
         "ssn",
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9])",
