@@ -14,7 +14,7 @@ from tillhouse.errors import IngestError
 from tillhouse.operators import cleaning, itemsets, joins
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.ranking import number_rows, top_per_group
-from tillhouse.operators.running import Running, with_running
+from tillhouse.operators.running import Running, with_running, with_stretches
 from tillhouse.session import local_frame
 
 
@@ -84,6 +84,28 @@ def test_hot_and_null_keys_are_spread_when_the_lookup_is_large(
     assert largest_share(joins.lookup_join(facts, lookup, "key")) < 0.25
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_split_lookup_gives_the_rows_of_a_plain_join(
+    spark, facts, no_broadcast, monkeypatch, how
+):
+    """With every row sampled, each key has as many parts as rows, so many parts stay empty."""
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE_RATE", 1.0)
+    rows = [(key, label) for key in (None, *range(300)) for label in "abb"]
+    lookup = local_frame(spark, rows, "key bigint, label string")
+    split = joins.salted_join(facts, lookup, "key", how, split_lookup=True)
+    assert_rows(split, rows_of(facts.join(lookup, "key", how)))
+
+
+def test_a_key_that_is_hot_in_the_lookup_is_spread(facts, lookup, no_broadcast, many_partitions):
+    assert largest_share(joins.lookup_join(lookup, facts, "key")) > 0.5
+    assert largest_share(joins.lookup_join(lookup, facts, "key", split_lookup=True)) < 0.25
+
+
+def test_a_semi_join_refuses_to_split_its_lookup(facts, lookup):
+    with pytest.raises(ValueError, match="distinct keys"):
+        joins.salted_join(facts, lookup, "key", "left_semi", split_lookup=True)
+
+
 def test_facts_stay_in_place_when_the_lookup_is_small(facts, lookup):
     assert "Exchange hashpartitioning" not in plan_of(joins.lookup_join(facts, lookup, "key"))
 
@@ -117,6 +139,16 @@ def test_running_aggregates_equal_one_window_per_key(facts, many_partitions):
     assert largest_share(running) < 0.25
 
 
+def test_stretches_split_a_burst_of_one_key_at_one_moment(facts, many_partitions):
+    burst = with_stretches(facts.withColumn("moment", F.lit(0)), "key", "moment", "id")
+    total = Running(F.sum, F.col("id"))
+    running = with_running(burst, ["key"], ["moment", "id"], F.col("stretch"), total=total)
+    before = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    plain = facts.select("id", F.sum("id").over(before))
+    assert_rows(running.select("id", "total"), plain.collect())
+    assert max(Counter(rows_of(burst.select("stretch"))).values()) < 0.2 * facts.count()
+
+
 @pytest.mark.parametrize(("min_count", "large"), [(1, 4), (3, 4), (5, 8), (3, 64)])
 def test_frequent_pairs_equal_counting_every_pair(spark, min_count, large):
     baskets = random_baskets([1, 2, 3, 4, 5, 9] * 8 + [20, 20, 21, 30, 35, 40], n_items=40)

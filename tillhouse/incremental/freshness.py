@@ -6,10 +6,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import micros, time_slot, utc_day
+from tillhouse.functions.times import micros, utc_day
 from tillhouse.operators.cleaning import count_copies
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.running import Running, with_running
+from tillhouse.operators.running import Running, with_running, with_stretches
 from tillhouse.schema import FEEDS, id_column
 
 # A change that takes longer than this to arrive is late.
@@ -40,13 +40,12 @@ def feed_freshness(feeds: Mapping[str, DataFrame]) -> DataFrame:
         )
         for source, feed in feeds.items()
     )
-    # Changes without an id have nothing to do with each other, so they do not share a window.
-    alone = F.when(F.col("row_id").isNull(), F.col("change_id"))
+    keys, order = ["feed", "row_id"], ["changed_at", "received_at"]
     changes = with_running(
-        count_copies(rows).withColumn("alone", alone),
-        keys=["feed", "row_id", "alone"],
-        order=["changed_at", "received_at"],
-        slot=time_slot("changed_at", timedelta(hours=6)),
+        with_stretches(count_copies(rows), *keys, *order, "change_id"),
+        keys=keys,
+        order=order,
+        slot=F.col("stretch"),
         successor_arrived=Running(F.min, F.col("received_at"), later=True),
     )
     overtaken = F.col("row_id").isNotNull() & (F.col("successor_arrived") < F.col("received_at"))

@@ -1,16 +1,13 @@
 """What each customer's country and segment were over time, which a full reload would overwrite."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import time_slot
 from tillhouse.incremental.batches import BatchLog
 from tillhouse.incremental.versioned import IdRanges, KeyedTable
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.operators.running import Running, with_running
+from tillhouse.operators.running import Running, with_running, with_stretches
 from tillhouse.schema import DELETE, INSERT, feed_schema
 
 _FEED_SCHEMA = feed_schema("customers")
@@ -19,15 +16,10 @@ _HISTORY_SCHEMA = (
     " valid_from timestamp, valid_to timestamp, is_current boolean"
 )
 
-# A very busy customer's changes are followed one such stretch of time at a time.
-_STRETCH = timedelta(hours=6)
-
 
 def _along_time(changes: DataFrame, order: list[str], **columns: Running) -> DataFrame:
-    """A row without a customer has no history, so it is followed alone."""
-    alone = F.when(F.col("customer_id").isNull(), F.xxhash64(*order))
-    keyed, slot = changes.withColumn("_alone", alone), time_slot("changed_at", _STRETCH)
-    return with_running(keyed, ["customer_id", "_alone"], order, slot, **columns).drop("_alone")
+    """Follow each customer's changes, those of a very busy one a ``stretch`` at a time."""
+    return with_running(changes, ["customer_id"], order, F.col("stretch"), **columns)
 
 
 def customer_versions(changes: DataFrame) -> DataFrame:
@@ -39,9 +31,10 @@ def customer_versions(changes: DataFrame) -> DataFrame:
     exists = F.col("op") != DELETE
     state = F.when(exists, F.struct("country", "segment")).alias("state")
     identified = changes.where(F.col("customer_id").isNotNull())
-    moments = top_per_group(identified, ["customer_id", "changed_at"], [F.desc("change_id")], 1)
+    moment = ["customer_id", "changed_at"]
+    moments = top_per_group(identified, moment, [F.desc("change_id")], 1)
     steps = _along_time(
-        moments.select("customer_id", "changed_at", state),
+        with_stretches(moments.select(*moment, state), *moment),
         ["changed_at"],
         previous=Running(F.max, F.struct("changed_at", "state")),
     )
@@ -118,9 +111,11 @@ def orders_with_customer_as_of(
     orders = placed.select("change_id", "order_id", "customer_id", "changed_at").distinct()
 
     # The extract has no time and states have no change_id here; nulls sort first, as both should.
+    events = union_all([orders, states.select("customer_id", "changed_at", state).distinct()])
+    order = ["changed_at", "change_id"]
     timeline = _along_time(
-        union_all([orders, states.select("customer_id", "changed_at", state).distinct()]),
-        ["changed_at", "change_id"],
+        with_stretches(events, "customer_id", *order, "state.change_id"),
+        order,
         known=Running(F.max, F.col("state")),
     )
     return timeline.where(F.col("state").isNull()).select(

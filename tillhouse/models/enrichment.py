@@ -85,11 +85,11 @@ def order_day(orders: DataFrame, strict: bool = True) -> Column:
     return _or_stop(day, text.isNotNull(), "order_date") if strict else day
 
 
-def look_up(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def look_up(facts: DataFrame, lookup: DataFrame, key: str, split_lookup: bool = False) -> DataFrame:
     """Left-join orders or lines. If hot keys must be found, only the key and the id are read."""
     row_id = next((name for name in ("item_id", "order_id") if name in facts.columns), None)
     base = facts.select(key, row_id).distinct() if row_id else facts
-    return lookup_join(facts, lookup, key, base=base)
+    return lookup_join(facts, lookup, key, base=base, split_lookup=split_lookup)
 
 
 def orders_enriched(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def orders_enriched(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "customer_id",
         *(F.col(name).alias(f"customer_{name}") for name in ("country", "segment", "signup_date")),
     )
-    joined = look_up(orders.select(*ORDER_COLUMNS), attributes, "customer_id")
+    joined = look_up(orders.select(*ORDER_COLUMNS), attributes, "customer_id", split_lookup=True)
     return joined.select(*ENRICHED_ORDER_COLUMNS)
 
 
@@ -106,7 +106,7 @@ def _with_product(order_items: DataFrame, products: DataFrame) -> DataFrame:
     attributes = products.select(
         "product_id", *(F.col(name).alias(f"product_{name}") for name in ("name", "category"))
     )
-    joined = look_up(order_items.select(*LINE_COLUMNS), attributes, "product_id")
+    joined = look_up(order_items.select(*LINE_COLUMNS), attributes, "product_id", split_lookup=True)
     return joined.withColumn("total_price", line_total(joined))
 
 

@@ -12,7 +12,12 @@ SLICES_PER_PARTITION = 4
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "left", base: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    base: DataFrame | None = None,
+    split_lookup: bool = False,
 ) -> DataFrame:
     """The rows of ``facts.join(lookup, key, how)``, without sending a hot key to one task.
 
@@ -21,11 +26,16 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return facts.join(lookup, key, how)
-    return salted_join(facts, lookup, key, how, base)
+    return salted_join(facts, lookup, key, how, base, split_lookup)
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "left", base: DataFrame | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    base: DataFrame | None = None,
+    split_lookup: bool = False,
 ) -> DataFrame:
     """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join that spreads hot keys.
 
@@ -35,22 +45,45 @@ def salted_join(
 
     If the facts come out of an earlier join, give the table that they stem from as ``base``. Hot
     keys are then sampled there, without running that join again. The facts must have its columns.
+
+    Where nothing limits the lookup rows of one key, ``split_lookup`` does the same the other way
+    round too. It is for inner and left joins; the others need only the lookup's distinct keys.
+    """
+    if split_lookup and how not in ("inner", "left"):
+        raise ValueError(f"a {how} join cannot split its lookup; give it the distinct keys")
+    dealt, copied = _salt(facts, lookup, key, facts if base is None else base, "_slice")
+    copied = copied.drop("_slices")
+    if not split_lookup:
+        return dealt.join(copied, [key, "_slice"], how).drop("_slice")
+
+    parts, probes = _salt(copied, dealt, key, lookup, "_part")
+    joined = probes.join(parts.withColumn("_found", F.lit(True)), [key, "_slice", "_part"], how)
+    # A fact is copied only if its key has lookup rows, so a copy that finds none is surplus.
+    needed = joined.where(F.col("_found") | F.col("_slices").isNull())
+    return needed.drop("_slice", "_part", "_slices", "_found")
+
+
+def _salt(
+    rows: DataFrame, partners: DataFrame, key: str, base: DataFrame, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the rows of hot keys over the values of ``salt``, and copy their partners to each.
+
+    The partners also get ``_slices``, which is null unless their key is hot.
     """
-    base = facts if base is None else base
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     max_slices = SLICES_PER_PARTITION * partitions
     sample = base.where(draw_chance(row_hash("sample", base.columns), HOT_KEY_SAMPLE_RATE))
     hot = F.broadcast(_hot_keys(sample, key, max_slices))
     slices = F.coalesce("_slices", F.lit(1))
 
     spread = F.when(F.col(key).isNull(), max_slices).otherwise(slices)
-    dealt = facts.join(hot, key, "left").withColumn(
-        "_slice", F.pmod(row_hash("slice", base.columns), spread)
+    dealt = rows.join(hot, key, "left").withColumn(
+        salt, F.pmod(row_hash("slice", base.columns), spread)
     )
-    copied = lookup.join(hot, key, "left").withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
+    copied = partners.join(hot, key, "left").withColumn(
+        salt, F.explode(F.sequence(F.lit(0), slices - 1))
     )
-    return dealt.drop("_slices").join(copied.drop("_slices"), [key, "_slice"], how).drop("_slice")
+    return dealt.drop("_slices"), copied
 
 
 def _hot_keys(sample: DataFrame, key: str, max_slices: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
+from tillhouse.storage import materialize
 
 
 class Running(NamedTuple):
@@ -23,6 +24,16 @@ class Running(NamedTuple):
         return self.aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
+def with_stretches(df: DataFrame, *order: str) -> DataFrame:
+    """Add ``stretch``, a slot for :func:`with_running` that holds about one partition of rows.
+
+    ``order`` lists the keys, then the order within a key, then any columns that break its ties.
+    Unlike a span of time, a stretch also splits a burst. Its limits come from a sample, so the rows
+    are stored to fix them.
+    """
+    return materialize(df.repartitionByRange(*order).withColumn("stretch", F.spark_partition_id()))
+
+
 def with_running(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], slot: Column, **columns: Running
 ) -> DataFrame:
