@@ -10,7 +10,7 @@ from pathlib import Path
 
 from tests.builders import deliveries_of, feed_frame, hour
 from tests.comparison import assert_rows
-from tillhouse.storage import shared_folder
+from tillhouse.storage import scratch_folder
 from tillhouse.streaming.category_revenue import CategoryRevenueStream
 from tillhouse.streaming.ingest_lines import LandingStream
 from tillhouse.streaming.order_totals import OrderTotalStream
@@ -142,10 +142,15 @@ def test_finishing_and_resuming_repeats_no_alert(spark, tmp_path, lost_commit):
     assert_rows(job().result().select("change_id"), [(1,), (2,)])
 
 
-def test_scratch_space_does_not_grow_over_twenty_micro_batches(spark, tmp_path, no_broadcast):
+def test_scratch_space_does_not_grow_over_twenty_micro_batches(
+    spark, tmp_path, no_broadcast, monkeypatch
+):
     changes = feed_frame(spark, "orders", *(order(n, n, n, n % 5) for n in range(20)))
     changes.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/inbox")
-    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    # Other applications write to the shared folder too, so the job gets a part of its own.
+    own = scratch_folder(spark, "watched")
+    monkeypatch.setattr("tillhouse.storage.shared_folder", lambda _: own)
+    scratch = Path(own.removeprefix("file:"))
     before, job = set(scratch.iterdir()), StatusCountStream(spark, f"{tmp_path}/job")
     reader = spark.readStream.schema(job.schemas[0]).option("maxFilesPerTrigger", 1)
     catch_up(job.start(reader.parquet(f"{tmp_path}/inbox")))
