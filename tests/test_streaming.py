@@ -8,6 +8,8 @@ from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from tests.builders import deliveries_of, feed_frame, hour
 from tests.comparison import assert_rows
 from tillhouse.storage import scratch_folder
@@ -80,9 +82,38 @@ def test_the_join_waits_a_day_for_partners_and_then_forgets(spark, tmp_path):
     totals = job().result().where("nb_products > 0").select("order_id", "nb_products")
     assert_rows(totals, [(7, 1), (8, 1), (9, 1)])
 
-    state = spark.read.format("statestore").option("joinSide", "left")
-    waiting = state.load(f"{tmp_path}/_checkpoints/batches").select("value.order_id").distinct()
-    assert_rows(waiting, [(9,)])
+    assert_rows(job().waiting().select("source", "order_id"), [("orders", 9), ("order_items", 9)])
+    assert_rows(job().late_changes(), [("order_items", 5, 7, False)])
+
+
+def test_files_held_up_for_days_count_towards_totals_and_are_listed(spark, tmp_path, lost_commit):
+    job = partial(OrderTotalStream, spark, str(tmp_path))
+    orders, lines = partial(feed_frame, spark, "orders"), partial(feed_frame, spark, "order_items")
+    deliver(
+        job(),
+        orders(order(1, 1, 1, 7), order(2, 200, 200, 8)),
+        lines(line(1, 1, 1, 7), line(2, 200, 200, 8)),
+    )
+    with lost_commit():
+        deliver(job(), orders(order(3, 2, 2, 9)), lines(line(1, 1, 1, 7), line(3, 2, 2, 9)))
+    deliver(job(), orders(), lines())
+    assert_rows(job().result().select("order_id", "nb_products"), [(7, 1), (8, 1), (9, 1)])
+    assert_rows(job().late_changes(), [("orders", 3, 9, True), ("order_items", 3, 9, True)])
+
+
+def test_a_burst_of_one_order_id_is_totalled_without_pairing(spark, tmp_path):
+    job, size = partial(OrderTotalStream, spark, str(tmp_path)), 50_000
+
+    def burst(source: str, change: tuple, first_id: int):
+        ids = F.explode(F.sequence(F.lit(first_id).cast("bigint"), F.lit(first_id + size - 1)))
+        return feed_frame(spark, source, change).withColumn("change_id", ids)
+
+    # Pairing these orders with their lines would give ten billion rows.
+    for first_id in (0, size):
+        orders = burst("orders", order(0, 5.5, 6.5, 0), first_id)
+        deliver(job(), orders, burst("order_items", line(0, 6.5, 6.5, 0), first_id))
+    totals = job().result().groupBy("nb_products", "total_amount").count()
+    assert_rows(totals, [(2 * size, 2 * size * PRICE, 2 * size)])
 
 
 def test_a_failed_check_does_not_stop_the_monitor(spark, tmp_path):

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillhouse.incremental.versioned import IdRanges, KeyedTable
 from tillhouse.session import local_frame
@@ -87,14 +88,18 @@ class StreamJob(ABC):
         return self._start(stream.writeStream.outputMode(mode).foreachBatch(apply), "batches")
 
     def _start_once_each(
-        self, changes: DataFrame, write: Callable[[DataFrame, int], dict | None]
+        self,
+        changes: DataFrame,
+        write: Callable[[DataFrame, int], dict | None],
+        identity: str = "change_id bigint",
     ) -> StreamingQuery:
         """Like :meth:`_start_batches`, but each change of a feed is in one micro-batch only.
 
         The ids seen so far are stored in ranges, of which a batch reads its own. No watermark is
-        involved, so a delayed file counts in full and a repeat is known at any age.
+        involved, so a delayed file counts in full and a repeat is known at any age. ``identity``
+        declares the columns that tell changes apart, with the id first.
         """
-        seen = self._keyed_table("seen", "change_id bigint", "change_id")
+        seen = self._keyed_table("seen", identity, *StructType.fromDDL(identity).names)
         return self._start_batches(
             changes, lambda batch, number: write(seen.add_unseen(number, batch.distinct()), number)
         )

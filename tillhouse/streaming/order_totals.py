@@ -1,4 +1,4 @@
-"""Each new order's total, shortly after it is placed, from a join of two streams."""
+"""Each new order's total, shortly after it is placed, from the streams of orders and lines."""
 
 from datetime import timedelta
 
@@ -6,114 +6,165 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import shifted, time_slot
+from tillhouse.functions.times import micros, shifted, time_slot
 from tillhouse.incremental.freshness import ALLOWED_DELAY, is_late
+from tillhouse.incremental.versioned import IdRanges, KeyedTable
 from tillhouse.models.enrichment import line_total
 from tillhouse.operators.frames import sum_or_zero, union_all
+from tillhouse.operators.running import Running, with_running, with_stretches
 from tillhouse.schema import INSERT, MONEY_TOTAL, feed_schema
+from tillhouse.session import concurrently
+from tillhouse.storage import materialize
 from tillhouse.streaming.job import StreamJob
-from tillhouse.streaming.repeats import drop_repeats
 
 # A line belongs to an order if it was made within these spans around the order.
 BEFORE_ORDER = timedelta(minutes=10)
 AFTER_ORDER = timedelta(minutes=60)
+_REACH = max(BEFORE_ORDER, AFTER_ORDER)
 
-# Slightly more than the allowed delay, because Spark drops a row that is exactly on the watermark.
-_PATIENCE = f"{ALLOWED_DELAY.total_seconds() + 1:.0f} seconds"
+# Changes wait for partners in one partition per slot of time, which is forgotten as a whole.
+_SLOT = timedelta(hours=6)
+_SLOT_PARTITIONS = IdRanges(width=1)
 
+_SOURCES = ("orders", "order_items")
 _ORDER = ["change_id", "order_id", "placed_at"]
-_TOTALS = (
-    "change_id bigint, order_id bigint, placed_at timestamp, nb_products bigint,"
-    f" total_amount {MONEY_TOTAL}"
-)
-_LATE = "source string, change_id bigint, order_id bigint"
+_MEASURES = ["nb_products", "total_amount"]
+_MEASURE_TYPES = f"nb_products bigint, total_amount {MONEY_TOTAL}"
+_IDENTITY = "change_id bigint, source string"
+_TOTALS = f"change_id bigint, order_id bigint, placed_at timestamp, {_MEASURE_TYPES}"
+_WAITING = f"slot bigint, order_id bigint, {_IDENTITY}, changed_at timestamp, {_MEASURE_TYPES}"
+_LATE = "source string, change_id bigint, order_id bigint, counted boolean"
 
 
 class OrderTotalStream(StreamJob):
     """Stores an order as soon as it arrives, and adds each line as soon as both are there.
 
-    The join forgets orders and lines once the watermark shows that no partner can still come.
-    Changes that come too late to count are listed in a side folder.
+    Orders and lines are forgotten once the slower stream shows that no partner can still come. That
+    goes by the time of arrival, so a source whose clock runs ahead makes the job forget nothing.
     """
 
-    schemas = (feed_schema("orders"), feed_schema("order_items"))
+    schemas = tuple(map(feed_schema, _SOURCES))
 
     def __init__(self, spark: SparkSession, root: str, **options):
         super().__init__(spark, root, **options)
         self._totals = self._keyed_table("totals", _TOTALS, "change_id")
+        self._waiting = KeyedTable(
+            spark, f"{root}/waiting", _WAITING, ["slot", "order_id"], _SLOT_PARTITIONS
+        )
 
     def start(self, order_changes: DataFrame, line_changes: DataFrame) -> list[StreamingQuery]:
-        orders = order_changes.where(F.col("op") == INSERT)
-        lines = line_changes.where(F.col("op") == INSERT)
-        parts = [
-            _matches(orders, lines),
-            _arrivals(orders, "orders"),
-            _arrivals(lines, "order_items").where("late"),
-        ]
-        return [self._start_batches(union_all(parts), self._write)]
+        lines = _inserts(
+            line_changes,
+            "order_items",
+            F.col("product_id").isNotNull().cast("bigint").alias("nb_products"),
+            line_total(line_changes).alias("total_amount"),
+        )
+        changes = union_all([_inserts(order_changes, "orders"), lines])
+        return [self._start_once_each(changes, self._write, _IDENTITY)]
 
     def result(self) -> DataFrame:
         return self._totals.read(self.version)
 
+    def waiting(self) -> DataFrame:
+        """The orders and lines that are kept because a partner may still come."""
+        return self._waiting.read(self.version).drop("slot")
+
     def late_changes(self) -> DataFrame:
-        """The new orders and lines that came too late to count."""
+        """The new orders and lines that came late, each once.
+
+        One that was received too late is left out. One that was received in time, but whose file
+        was held up for more than a day, is ``counted``, yet its partners may have been forgotten.
+        """
         return self._appended("late", _LATE)
 
-    def _write(self, batch: DataFrame, version: int) -> None:
-        self._append("late", batch.where("late").select("source", "change_id", "order_id"), version)
-        news = batch.where(~F.col("late"))
-        sums = [sum_or_zero(name).alias(name) for name in ("nb_products", "total_amount")]
+    def _write(self, changes: DataFrame, version: int) -> dict:
+        earlier = self._batches.latest() or {}
+        latest = changes.groupBy("source").agg(F.max(F.unix_micros("received_at"))).collect()
+        clocks = earlier | {source: max(now, earlier.get(source, now)) for source, now in latest}
+        timely = changes.where(~is_late())
+        writes = [
+            lambda: self._add_to_totals(timely, version),
+            lambda: self._keep_waiting(timely, version, _first_slot(earlier), _first_slot(clocks)),
+            lambda: self._list_late(changes, version, _first_slot(earlier)),
+        ]
+        concurrently(self.spark, lambda write: write(), writes)
+        return clocks
+
+    def _add_to_totals(self, timely: DataFrame, version: int) -> None:
+        matchable = timely.where(F.col("order_id").isNotNull())
+        slots = F.explode(F.array(_slot(-_REACH), _slot(_REACH))).alias("slot")
+        partners = self._waiting.matching(version - 1, matchable.select(slots, "order_id"))
+        placed = timely.where(F.col("source") == "orders").withColumnRenamed(
+            "changed_at", "placed_at"
+        )
+        news = materialize(union_all([placed.select(*_ORDER), _additions(partners, matchable)]))
+        sums = [sum_or_zero(name).alias(name) for name in _MEASURES]
         self._totals.rewrite(
             version, news, lambda earlier: union_all([earlier, news]).groupBy(*_ORDER).agg(*sums)
         )
 
+    def _keep_waiting(self, timely: DataFrame, version: int, was_first: int, first: int) -> None:
+        arrived = timely.where(F.col("order_id").isNotNull()).withColumn("slot", _slot())
+        expired = self.spark.range(max(was_first, first - _SLOT_PARTITIONS.partitions), first)
+        self._waiting.rewrite(
+            version,
+            arrived.select("slot").union(expired),
+            lambda earlier: union_all([earlier, arrived]).where(F.col("slot") >= first),
+        )
+
+    def _list_late(self, changes: DataFrame, version: int, first: int) -> None:
+        late = changes.where(is_late() | (_slot(-_REACH) < first))
+        listed = late.select("source", "change_id", "order_id", (~is_late()).alias("counted"))
+        self._append("late", listed, version)
 
-def _arrivals(changes: DataFrame, source: str) -> DataFrame:
-    """Every change as it arrives, marked if it is late.
 
-    Spark advances by the slowest of a query's watermarks. This one follows the time of arrival, so
-    a source whose clock runs ahead cannot make the join drop changes that are on time.
-    """
-    return changes.withWatermark("received_at", _PATIENCE).select(
-        *("change_id", "order_id", F.col("changed_at").alias("placed_at")),
+def _inserts(changes: DataFrame, source: str, *measures: Column) -> DataFrame:
+    return changes.where(F.col("op") == INSERT).select(
         F.lit(source).alias("source"),
-        is_late().alias("late"),
+        *("change_id", "order_id", "changed_at", "received_at"),
+        *measures,
     )
 
 
-def _on_time(changes: DataFrame, moment: str) -> DataFrame:
-    timely = changes.where(~is_late()).withColumnRenamed("changed_at", moment)
-    return drop_repeats(timely.withWatermark(moment, _PATIENCE), "change_id", moment)
+def _slot(offset: timedelta = timedelta()) -> Column:
+    return time_slot(shifted("changed_at", offset), _SLOT)
+
+
+def _first_slot(clocks: dict[str, int]) -> int:
+    """The earliest slot that a change to come may reach. A silent stream holds back all slots."""
+    slowest = min(clocks.get(source, -(2**63)) for source in _SOURCES)
+    return (slowest - micros(ALLOWED_DELAY + _REACH)) // micros(_SLOT)
 
 
-def _matches(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per order and line of it.
+def _additions(known: DataFrame, new: DataFrame) -> DataFrame:
+    """What the new changes add to totals: all lines to a new order, new lines to a known one.
 
-    The join's key includes a slot of time, of which an order's span touches two. A placeholder id
-    that many lines carry is thus spread over the state, and a row meets only those near in time.
+    An order gets the running sums of its id's lines at the end of its span, less those at the
+    start. No order is paired with a line, so the work is linear however often an id is placed, and
+    a burst of one id is spread over many tasks.
     """
-    span = BEFORE_ORDER + AFTER_ORDER
-    first_slot = time_slot(shifted("placed_at", -BEFORE_ORDER), span)
-    placed = _on_time(orders, "placed_at").select(
-        *_ORDER, F.explode(F.array(first_slot, first_slot + 1)).alias("slot")
+    is_new, edge = F.col("is_new"), F.col("edge")
+    changes = union_all([known, new.withColumn("is_new", F.lit(True))])
+
+    def event(offset: timedelta, sign: int) -> Column:
+        return F.struct(shifted("changed_at", offset).alias("moment"), F.lit(sign).alias("edge"))
+
+    span = F.array(event(-BEFORE_ORDER, -1), event(AFTER_ORDER, 1))
+    events = F.when(F.col("source") == "orders", span).otherwise(F.array(event(timedelta(), 0)))
+    timeline = changes.withColumnRenamed("changed_at", "placed_at").select(
+        *_ORDER, *_MEASURES, is_new, F.inline(events)
     )
-    added = _on_time(lines, "added_at").select(
-        F.col("order_id").alias("line_order"),
-        time_slot("added_at", span).alias("line_slot"),
-        "added_at",
-        F.col("product_id").isNotNull().cast("bigint").alias("nb_products"),
-        line_total(lines).alias("total_amount"),
+    summed = with_running(
+        with_stretches(timeline, "order_id", "moment", "edge", "change_id"),
+        keys=["order_id"],
+        order=["moment", "edge"],
+        slot=F.col("stretch"),
+        **{f"all_{name}": Running(F.sum, F.col(name)) for name in _MEASURES},
+        **{f"new_{name}": Running(F.sum, F.when(is_new, F.col(name))) for name in _MEASURES},
     )
-    belongs = [
-        F.col("order_id") == F.col("line_order"),
-        F.col("slot") == F.col("line_slot"),
-        F.col("added_at") >= F.col("placed_at") - _interval(BEFORE_ORDER),
-        F.col("added_at") <= F.col("placed_at") + _interval(AFTER_ORDER),
-    ]
-    matched = placed.join(added, belongs)
-    return matched.select(*_ORDER, "nb_products", "total_amount", F.lit(False).alias("late"))
-
-
-def _interval(span: timedelta) -> Column:
-    """A literal interval, which is the form from which Spark works out what it may forget."""
-    return F.expr(f"INTERVAL {span.total_seconds():.0f} SECONDS")
+
+    def added(name: str) -> Column:
+        so_far = F.when(is_new, F.col(f"all_{name}")).otherwise(F.col(f"new_{name}"))
+        return F.sum(edge * so_far).alias(name)
+
+    return summed.where(edge != 0).groupBy(*_ORDER).agg(*map(added, _MEASURES))

@@ -16,13 +16,3 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     stamped = rows.withColumn("_batch", F.current_timestamp())
     is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
     return stamped.groupBy(*rows.columns).agg(is_new).where("_is_new").drop("_is_new")
-
-
-def drop_repeats(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row per key, for a stream that goes on into a join or an aggregation.
-
-    Spark allows no aggregation in front of those. So repeats are first dropped per input split,
-    which spreads the copies of a row, and then across splits.
-    """
-    per_split = rows.withColumn("_split", F.spark_partition_id()).dropDuplicates([*keys, "_split"])
-    return per_split.drop("_split").dropDuplicates(keys)
