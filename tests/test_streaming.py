@@ -83,7 +83,7 @@ def test_the_join_waits_a_day_for_partners_and_then_forgets(spark, tmp_path):
     assert_rows(totals, [(7, 1), (8, 1), (9, 1)])
 
     assert_rows(job().waiting().select("source", "order_id"), [("orders", 9), ("order_items", 9)])
-    assert_rows(job().late_changes(), [("order_items", 5, 7, False)])
+    assert job().late_changes().isEmpty()
 
 
 def test_files_held_up_for_days_count_towards_totals_and_are_listed(spark, tmp_path, lost_commit):
@@ -92,13 +92,14 @@ def test_files_held_up_for_days_count_towards_totals_and_are_listed(spark, tmp_p
     deliver(
         job(),
         orders(order(1, 1, 1, 7), order(2, 200, 200, 8)),
-        lines(line(1, 1, 1, 7), line(2, 200, 200, 8)),
+        lines(line(1, 1, 1, 7), line(2, 200, 200, 8), line(4, 1, 26, 7)),
     )
     with lost_commit():
         deliver(job(), orders(order(3, 2, 2, 9)), lines(line(1, 1, 1, 7), line(3, 2, 2, 9)))
     deliver(job(), orders(), lines())
     assert_rows(job().result().select("order_id", "nb_products"), [(7, 1), (8, 1), (9, 1)])
-    assert_rows(job().late_changes(), [("orders", 3, 9, True), ("order_items", 3, 9, True)])
+    listed = [("orders", 3, 9, True), ("order_items", 3, 9, True), ("order_items", 4, 7, False)]
+    assert_rows(job().late_changes(), listed)
 
 
 def test_a_burst_of_one_order_id_is_totalled_without_pairing(spark, tmp_path):

@@ -94,10 +94,8 @@ class OrderTotalStream(StreamJob):
         matchable = timely.where(F.col("order_id").isNotNull())
         slots = F.explode(F.array(_slot(-_REACH), _slot(_REACH))).alias("slot")
         partners = self._waiting.matching(version - 1, matchable.select(slots, "order_id"))
-        placed = timely.where(F.col("source") == "orders").withColumnRenamed(
-            "changed_at", "placed_at"
-        )
-        news = materialize(union_all([placed.select(*_ORDER), _additions(partners, matchable)]))
+        placed = _as_placed(timely.where(F.col("source") == "orders"))
+        news = materialize(union_all([placed, _additions(partners, matchable)]))
         sums = [sum_or_zero(name).alias(name) for name in _MEASURES]
         self._totals.rewrite(
             version, news, lambda earlier: union_all([earlier, news]).groupBy(*_ORDER).agg(*sums)
@@ -126,6 +124,10 @@ def _inserts(changes: DataFrame, source: str, *measures: Column) -> DataFrame:
     )
 
 
+def _as_placed(changes: DataFrame, *columns: Column | str) -> DataFrame:
+    return changes.select("change_id", "order_id", F.col("changed_at").alias("placed_at"), *columns)
+
+
 def _slot(offset: timedelta = timedelta()) -> Column:
     return time_slot(shifted("changed_at", offset), _SLOT)
 
@@ -151,9 +153,7 @@ def _additions(known: DataFrame, new: DataFrame) -> DataFrame:
 
     span = F.array(event(-BEFORE_ORDER, -1), event(AFTER_ORDER, 1))
     events = F.when(F.col("source") == "orders", span).otherwise(F.array(event(timedelta(), 0)))
-    timeline = changes.withColumnRenamed("changed_at", "placed_at").select(
-        *_ORDER, *_MEASURES, is_new, F.inline(events)
-    )
+    timeline = _as_placed(changes, *_MEASURES, is_new, F.inline(events))
     summed = with_running(
         with_stretches(timeline, "order_id", "moment", "edge", "change_id"),
         keys=["order_id"],
