@@ -43,15 +43,17 @@ def per_worker(
     return get
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``SLICE_BYTES`` in a text, binary or id-list column."""
+def slices(
+    batches: Iterator[pa.RecordBatch], column: str, slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``slice_bytes`` in a text, binary or id-list column."""
     for batch in filter(len, batches):
         values = batch[column]
         if pa.types.is_list(values.type):
             sizes = 4 * np.diff(values.offsets.to_numpy()).astype(np.int64)
         else:
             sizes = pc.binary_length(values).fill_null(0).to_numpy()
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // slice_bytes)) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
 

@@ -24,6 +24,9 @@ from tillhouse.storage import materialize
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 
+# Text is tokenized in small slices, since that takes many times its size in memory.
+TOKENIZED_BYTES = 2**20
+
 _PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
@@ -141,7 +144,7 @@ def _cut_pieces(
     encoder = per_worker(docs.sparkSession, tokenizer_path, load_encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TOKENIZED_BYTES):
             ids, offsets = encoder().encode(batch["text"])
             ids = np.insert(ids, offsets[1:], end_id).astype("<i4", copy=False)
             totals = np.diff(offsets).astype(np.int64) + 1
