@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.session import local_frame
-from tillhouse.storage import materialize, read_json, write_json
+from tillhouse.storage import exists, materialize, read_json, write_json
 
 
 @dataclass(frozen=True)
@@ -82,13 +83,17 @@ class KeyedTable:
         """All rows of the latest version or the one before."""
         return self._scan(version, self._slots(version))
 
+    def is_empty(self, version: int) -> bool:
+        """Whether the version has no rows. No data is read."""
+        return not self._slots(version)
+
     def near(self, version: int, keys: DataFrame) -> DataFrame:
         """The rows of the partitions in which these values of the first key lie."""
         return self._scan(version, self._partitions_of(keys) if version >= 0 else ())
 
     def matching(self, version: int, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of ``keys``, which has the first key and any others."""
-        return join_on_keys(self.near(version, keys), keys, "left_semi")
+        return self._join(self.near(version, keys), keys, "left_semi")
 
     def load(self, version: int, rows: DataFrame) -> None:
         """Store the table's first rows, whose keys may repeat."""
@@ -96,6 +101,10 @@ class KeyedTable:
             raise ValueError("a table can only be loaded before its first batch of changes")
         self._write(version, rows, ())
 
+    def start_empty(self) -> None:
+        """Make the first version one without rows."""
+        self._list(0, {})
+
     def rewrite(
         self, version: int, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
     ) -> None:
@@ -106,7 +115,7 @@ class KeyedTable:
     def replace(self, version: int, keys: DataFrame, rows: DataFrame) -> None:
         """Give the ``keys`` these rows in place of theirs. A key may get many, or none."""
         keys = keys.select(*self._keys)
-        self.rewrite(version, keys, lambda old: union_all([join_on_keys(old, keys, "anti"), rows]))
+        self.rewrite(version, keys, lambda old: union_all([self._join(old, keys, "anti"), rows]))
 
     def add_unseen(self, version: int, rows: DataFrame) -> DataFrame:
         """Add those of the distinct rows whose key is not stored yet, and return them."""
@@ -115,6 +124,17 @@ class KeyedTable:
         self.rewrite(version, unseen, lambda old: union_all([old, unseen]))
         return unseen
 
+    def _join(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        """Of many keys, first leave out those whose range of ids has no stored row.
+
+        New ids then do not count towards the size that decides if the stored rows are shuffled.
+        """
+        if not fits_broadcast(keys):
+            span = F.expr(f"{self._keys[0]} div {self._ranges.width}").alias("_span")
+            in_reach = join_on_keys(keys.select("*", span), _few(stored.select(span)), "left_semi")
+            keys = _few(in_reach.drop("_span"))
+        return join_on_keys(stored, keys, how)
+
     def _partitions_of(self, keys: DataFrame) -> set[int]:
         return {number for (number,) in keys.select(self._partition).distinct().collect()}
 
@@ -138,7 +158,10 @@ class KeyedTable:
         )
         live = {n: slot for n, slot in slots.items() if n not in replaced}
         live |= {n: int(slots.get(n) == 0) for n in written.get["filled"]}
-        write_json(self._spark, self._listing(version), live)
+        self._list(version, live)
+
+    def _list(self, version: int, slots: dict[int, int]) -> None:
+        write_json(self._spark, self._listing(version), slots)
         if version == 0:
             write_json(self._spark, f"{self._folder}/_ranges.json", vars(self._ranges))
 
@@ -151,6 +174,13 @@ class KeyedTable:
         return f"{self._folder}/_slots-{version % 2}.json"
 
 
+class LoadedTable(KeyedTable):
+    """A keyed table that is loaded at most once, and has those rows in every version."""
+
+    def _slots(self, version: int) -> dict[int, int]:
+        return super()._slots(min(version, 0)) if exists(self._spark, self._listing(0)) else {}
+
+
 def join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on all columns of ``keys``. As structs, nulls are equal too."""
     key = F.struct(*keys.columns).alias("_key")
@@ -158,6 +188,11 @@ def join_on_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return joined.drop("_key")
 
 
+def _few(values: DataFrame) -> DataFrame:
+    """The distinct values, stored so that the optimizer knows how few they are."""
+    return materialize(values.distinct())
+
+
 def _declared(rows: DataFrame, schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema)
     casts = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields)
