@@ -11,6 +11,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.itemsets import frequent_pairs
 from tillhouse.operators.joins import lookup_join
 from tillhouse.operators.ranking import number_rows, top_per_group
+from tillhouse.operators.sizing import split_if_large, with_true_size
 from tillhouse.storage import materialize
 
 MIN_SHARED_ORDERS = 3
@@ -25,6 +26,9 @@ SHRINKAGE = 10
 # The weight of a product's share of all buyers, beside the confidences of its neighbours.
 POPULARITY_WEIGHT = 0.1
 
+# A customer's candidates are scored in one part for every so many products that they have.
+PRODUCTS_PER_PART = 200
+
 _PAIR = ["customer_id", "product_id"]
 
 
@@ -43,28 +47,38 @@ class Recommender:
         self._count = count
         self._owned = materialize(training.select(*_PAIR).distinct())
         buyers = self._owned.groupBy("product_id").agg(F.count("*").alias("n_buyers"))
-        self._ranking = number_rows(buyers, F.desc("n_buyers"), "product_id")
-        self.best_sellers = materialize(self._best_sellers_not_owned())
+        self._ranking = materialize(number_rows(buyers, F.desc("n_buyers"), "product_id"))
+        sizes = self._owned.groupBy("customer_id").agg(F.count("*").alias("n_owned"))
+        self._sizes = materialize(sizes)
+        self._heavy_buyers = with_true_size(self._sizes.where(F.col("n_owned") > PRODUCTS_PER_PART))
+        self._popular = materialize(self._best_sellers_not_owned())
+        self.best_sellers = self._popular.select(*_PAIR)
 
     def recommend(self) -> DataFrame:
-        """Each customer's best new products, with ``position`` and ``score``."""
-        votes = lookup_join(self._owned, self.neighbours(), "product_id", "inner")
-        votes = votes.select("customer_id", F.col("neighbour").alias("product_id"), "confidence")
+        """Each customer's best new products, with ``position`` and ``score``.
+
+        The votes outnumber the purchases, so one shuffle serves to add up, score and rank them.
+        """
+        owned, popular = self._with_parts(self._owned), self._with_parts(self._popular)
+        listed = union_all([self._votes(owned), popular, owned.withColumn("owned", F.lit(True))])
+        part, best_first = ["customer_id", "part"], [F.desc("score"), "product_id"]
         candidates = (
-            union_all([votes, self.best_sellers, self._owned.withColumn("owned", F.lit(True))])
-            .groupBy(*_PAIR)
-            .agg(F.sum("confidence").alias("confidence"), F.count("owned").alias("owned"))
+            listed.withColumn("part", F.pmod(F.xxhash64("product_id"), "n_parts"))
+            .repartition(*part)
+            .transform(split_if_large, *part)
+            .groupBy(*part, "product_id")
+            .agg(
+                F.sum("confidence").alias("confidence"),
+                F.max("n_buyers").alias("n_buyers"),
+                F.count("owned").alias("owned"),
+            )
             .where(F.col("owned") == 0)
         )
-        n_customers = self._owned.agg(F.count_distinct("customer_id")).scalar()
+        n_customers = self._sizes.agg(F.count("customer_id")).scalar()
         score = F.zeroifnull("confidence") + POPULARITY_WEIGHT * F.col("n_buyers") / n_customers
-        scored = lookup_join(candidates, self._ranking.drop("position"), "product_id", "inner")
-        best = top_per_group(
-            scored.withColumn("score", score),
-            ["customer_id"],
-            [F.desc("score"), "product_id"],
-            self._count,
-        )
+        scored = candidates.select(*part, "product_id", score.alias("score"))
+        finalists = top_per_group(scored, part, best_first, self._count)
+        best = top_per_group(finalists, ["customer_id"], best_first, self._count)
         return best.select("customer_id", "position", "product_id", "score")
 
     def hit_rates(self, recommended: DataFrame, later: DataFrame) -> dict[str, float | None]:
@@ -101,14 +115,33 @@ class Recommender:
         links = pairs.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))
         return materialize(links.where(F.col("confidence") >= MIN_CONFIDENCE))
 
+    def _with_parts(self, rows: DataFrame) -> DataFrame:
+        """Add ``n_parts``, which is 1 for all but the heavy buyers."""
+        n_parts = F.coalesce(F.ceil(F.col("n_owned") / PRODUCTS_PER_PART), F.lit(1))
+        sized = lookup_join(rows, self._heavy_buyers, "customer_id")
+        return sized.select(*rows.columns, n_parts.alias("n_parts"))
+
+    def _votes(self, owned: DataFrame) -> DataFrame:
+        """The neighbours of each product that a customer has, with their ``n_buyers``."""
+        buyers = self._ranking.select(F.col("product_id").alias("neighbour"), "n_buyers")
+        neighbours = materialize(lookup_join(self.neighbours(), buyers, "neighbour", "inner"))
+        votes = lookup_join(owned, neighbours, "product_id", "inner", base=self._owned)
+        return votes.drop("product_id").withColumnRenamed("neighbour", "product_id")
+
     def _best_sellers_not_owned(self) -> DataFrame:
         """Each customer's first ``count`` products of the ranking that they do not have, exactly.
 
         Those lie at the top of the ranking or just below a product that the customer has, and
-        within ``count`` places more than the number of products that they have.
+        within ``count`` places more than the number of products that they have. Only heavy buyers
+        therefore need more than the top of the ranking.
         """
-        sizes = self._owned.groupBy("customer_id").agg((F.count("*") + self._count).alias("reach"))
-        ranked = lookup_join(self._owned, self._ranking, "product_id", "inner")
+        sizes = self._sizes.select("customer_id", (F.col("n_owned") + self._count).alias("reach"))
+        owned, is_heavy = self._with_parts(self._owned), F.col("n_parts") > 1
+        top = self._ranking.where(F.col("position") <= PRODUCTS_PER_PART + self._count)
+        ranked = union_all(
+            lookup_join(owned.where(chosen), ranking, "product_id", "inner", base=self._owned)
+            for chosen, ranking in ((~is_heavy, with_true_size(top)), (is_heavy, self._ranking))
+        )
         sized = lookup_join(ranked, sizes, "customer_id", "inner", base=self._owned)
         in_reach = sized.where(F.col("position") <= F.col("reach"))
         starts = union_all([in_reach, sizes.withColumn("position", F.lit(0))])
@@ -119,5 +152,5 @@ class Recommender:
             .where(F.col("step") > 0)
         )
         first = top_per_group(free, ["customer_id"], ["place"], self._count)
-        places = self._ranking.select(F.col("position").alias("place"), "product_id")
-        return lookup_join(first, places, "place", "inner").select(*_PAIR)
+        places = self._ranking.withColumnRenamed("position", "place")
+        return lookup_join(first, places, "place", "inner").select(*_PAIR, "n_buyers")
