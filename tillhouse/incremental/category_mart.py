@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.incremental.batches import BatchLog
 from tillhouse.incremental.source_table import SourceTable
-from tillhouse.incremental.versioned import IdRanges, KeyedTable, VersionedTable
+from tillhouse.incremental.versioned import IdRanges, KeyedTable, LoadedTable, VersionedTable
 from tillhouse.models.marts import CATEGORY_MART, weighted_lines
 from tillhouse.operators.frames import sum_or_zero, union_all
 from tillhouse.schema import MONEY_TOTAL
@@ -26,6 +26,7 @@ class CategoryMartJob:
 
     A distinct count cannot be taken back by itself, so the job also stores how many lines each
     order has in each category: an order starts or stops counting when that leaves or reaches zero.
+    The extract's counts are stored once, and batches rewrite only the differences from them.
     Open the job on the same folder again to resume.
     """
 
@@ -34,7 +35,9 @@ class CategoryMartJob:
         self._spark = spark
         self._lines = SourceTable(spark, root, "order_items", ranges)
         self._products = SourceTable(spark, root, "products", ranges)
-        self._support = KeyedTable(spark, f"{root}/lines_per_order", _SUPPORT_SCHEMA, _PAIR, ranges)
+        folder, layout = f"{root}/lines_per_order", (_SUPPORT_SCHEMA, _PAIR, ranges)
+        self._support = KeyedTable(spark, folder, *layout)
+        self._loaded_support = LoadedTable(spark, f"{folder}_extract", *layout)
         self._totals = VersionedTable(spark, f"{root}/{CATEGORY_MART}", _TOTALS_SCHEMA)
 
     def load(self, order_items: DataFrame, products: DataFrame) -> bool:
@@ -44,7 +47,10 @@ class CategoryMartJob:
         def write(version: int) -> None:
             concurrently(self._spark, lambda table: table.load(version, extracts[table]), extracts)
             lines = self._lines.rows(version).withColumn("sign", F.lit(1))
-            self._absorb(version, lines, self._products.rows(version))
+            deltas = _deltas(lines, self._products.rows(version))
+            self._loaded_support.load(version, _moved(deltas))
+            self._support.start_empty()
+            self._add_up(version, deltas, _moved(deltas).withColumn("nb_orders", F.lit(1)))
 
         return self.log.apply_once("extract", write)
 
@@ -53,7 +59,8 @@ class CategoryMartJob:
 
         def write(version: int) -> None:
             lines = self._lines.merge_signed(version, changes)
-            self._absorb(version, lines, self._products.rows(0, only=lines.select("product_id")))
+            products = self._products.rows(0, only=lines.select("product_id"))
+            self._absorb(version, _deltas(lines, products))
 
         return self.log.apply_once(batch, write)
 
@@ -62,29 +69,41 @@ class CategoryMartJob:
         revenue = F.when(F.col("n_priced") > 0, F.col("revenue")).alias("total_revenue")
         return self._totals.read(self.log.version).select("product_category", "nb_orders", revenue)
 
-    def _absorb(self, version: int, signed: DataFrame, products: DataFrame) -> None:
+    def _absorb(self, version: int, deltas: DataFrame) -> None:
         """Carry the lines that this version added and removed into the counts and the totals."""
-        sign, weight = F.col("sign"), F.col("weight")
-        lines = weighted_lines(signed, products)
-        deltas = lines.groupBy(*_PAIR).agg(
-            F.sum(sign * weight).alias("n_lines"),
-            sum_or_zero(F.when(F.col("revenue").isNotNull(), sign * weight)).alias("n_priced"),
-            sum_or_zero(sign * F.col("revenue")).alias("revenue"),
-        )
-        deltas = materialize(deltas)
-
-        moved = deltas.where(F.col("order_id").isNotNull() & (F.col("n_lines") != 0))
-        before = self._support.matching(version - 1, moved.select(*_PAIR))
-        counts = union_all([before.withColumn("was", F.col("n_lines")), moved]).groupBy(*_PAIR)
-        now = F.sum("n_lines")
-        gained = (now > 0).cast("int") - (sum_or_zero("was") > 0).cast("int")
-        support = materialize(counts.agg(now.alias("n_lines"), gained.alias("nb_orders")))
-        self._support.replace(version, support, support.where(F.col("n_lines") > 0))
-
-        orders = support.select("product_category", "nb_orders")
+        moved, n_lines = _moved(deltas), F.col("n_lines")
+        loaded = self._loaded_support.matching(version - 1, moved.select(*_PAIR))
+        since = self._support.matching(version - 1, moved.select(*_PAIR))
+        counts = union_all(
+            [loaded.withColumnRenamed("n_lines", "loaded"), since.withColumn("was", n_lines), moved]
+        ).groupBy(*_PAIR)
+        now, before = (sum_or_zero("loaded") + sum_or_zero(name) for name in ("n_lines", "was"))
+        gained = ((now > 0).cast("int") - (before > 0).cast("int")).alias("nb_orders")
+        support = materialize(counts.agg(F.sum(n_lines).alias("n_lines"), gained))
+        self._support.replace(version, support, support.where(n_lines != 0))
+        self._add_up(version, deltas, support)
+
+    def _add_up(self, version: int, deltas: DataFrame, gained: DataFrame) -> None:
+        orders = gained.select("product_category", "nb_orders")
         totals = (
             union_all([self._totals.read(version - 1), deltas, orders])
             .groupBy("product_category")
             .agg(*(sum_or_zero(name).alias(name) for name in _TOTALS))
         )
         self._totals.write(version, totals.where(F.col("n_lines") > 0))
+
+
+def _deltas(signed: DataFrame, products: DataFrame) -> DataFrame:
+    """Per order and category, what the added lines bring less what the removed ones brought."""
+    sign, weight = F.col("sign"), F.col("weight")
+    lines = weighted_lines(signed, products)
+    deltas = lines.groupBy(*_PAIR).agg(
+        F.sum(sign * weight).alias("n_lines"),
+        sum_or_zero(F.when(F.col("revenue").isNotNull(), sign * weight)).alias("n_priced"),
+        sum_or_zero(sign * F.col("revenue")).alias("revenue"),
+    )
+    return materialize(deltas)
+
+
+def _moved(deltas: DataFrame) -> DataFrame:
+    return deltas.where(F.col("order_id").isNotNull() & (F.col("n_lines") != 0))
