@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import IngestError
 from tillhouse.operators.cleaning import count_copies, resolve_names
+from tillhouse.operators.sizing import split_if_large
 from tillhouse.schema import SOURCES
 from tillhouse.sources import raw_csv
 from tillhouse.sources.tables import read_table
@@ -105,7 +106,8 @@ class Deliveries:
     def landed_cells(self) -> DataFrame:
         """Every landed value, null included, as ``column_name`` and ``value``."""
         cells = F.inline(F.arrays_zip("columns", "values")).alias("column_name", "value")
-        return self._readable.select(*TABLE, "columns", "values").distinct().select(*TABLE, cells)
+        rows = split_if_large(self._readable.select(*TABLE, "columns", "values"), *TABLE, "values")
+        return rows.distinct().select(*TABLE, cells)
 
     def landed_source(self, source: str, names: Sequence[str] | None = None) -> DataFrame:
         """A source's landed rows of every delivery, with the named or the required columns.
