@@ -43,3 +43,14 @@ def assert_spread(df, n_rows: int) -> None:
 
 def test_landed_cells_are_counted_in_small_tasks(deliveries):
     assert_spread(deliveries.landed_cells(), 2 * ROWS)
+
+
+@pytest.fixture
+def orders(spark, one_split):
+    ids = (f"id % {ROWS} AS order_id", "1L AS customer_id", "1L AS store_id")
+    rows = spark.range(ROWS + 10).selectExpr(*ids, "date(null) AS order_date", "'new' AS status")
+    return one_split(rows, "shop_orders")
+
+
+def test_sources_lose_their_repeats_in_small_tasks(spark, orders, tmp_path):
+    assert_spread(read_sources(spark, str(tmp_path), "orders")["orders"], ROWS)
