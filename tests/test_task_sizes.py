@@ -54,3 +54,11 @@ def orders(spark, one_split):
 
 def test_sources_lose_their_repeats_in_small_tasks(spark, orders, tmp_path):
     assert_spread(read_sources(spark, str(tmp_path), "orders")["orders"], ROWS)
+
+
+def test_a_delivered_source_loses_its_repeats_in_small_tasks(deliveries):
+    assert_spread(deliveries.landed_source("customers"), ROWS)
+
+
+def test_the_orders_of_one_customer_are_summarized_in_small_tasks(shop, orders):
+    assert_spread(orders_summary(**shop | {"orders": orders}).select(*ORDER_GRAIN), ROWS)
