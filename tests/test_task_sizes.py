@@ -62,3 +62,7 @@ def test_a_delivered_source_loses_its_repeats_in_small_tasks(deliveries):
 
 def test_the_orders_of_one_customer_are_summarized_in_small_tasks(shop, orders):
     assert_spread(orders_summary(**shop | {"orders": orders}).select(*ORDER_GRAIN), ROWS)
+
+
+def test_an_extract_is_cleaned_in_small_tasks(orders):
+    assert_spread(clean(orders), ROWS)
