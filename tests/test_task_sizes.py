@@ -56,13 +56,18 @@ def test_sources_lose_their_repeats_in_small_tasks(spark, orders, tmp_path):
     assert_spread(read_sources(spark, str(tmp_path), "orders")["orders"], ROWS)
 
 
-def test_a_delivered_source_loses_its_repeats_in_small_tasks(deliveries):
-    assert_spread(deliveries.landed_source("customers"), ROWS)
-
-
 def test_the_orders_of_one_customer_are_summarized_in_small_tasks(shop, orders):
     assert_spread(orders_summary(**shop | {"orders": orders}).select(*ORDER_GRAIN), ROWS)
 
 
 def test_an_extract_is_cleaned_in_small_tasks(orders):
     assert_spread(clean(orders), ROWS)
+
+
+def test_deliveries_are_landed_and_counted_in_small_tasks(spark, deliveries, tmp_path):
+    assert_spread(deliveries.landed_rows(), ROWS)
+    zone = LandingZone(spark, str(tmp_path / "zone"))
+    zone.land(deliveries)
+    counts = zone.column_counts().select("column_name", "n_read", "n_rows", "n_distinct")
+    assert "REPARTITION_BY_NUM" in plan_of(counts)
+    assert_rows(counts, [("country", ROWS + 10, ROWS, 1), ("customer_id", ROWS + 10, ROWS, ROWS)])

@@ -101,7 +101,7 @@ class Deliveries:
 
         ``values`` follows the table's ``columns``; ``n_copies`` counts the lines that gave the row.
         """
-        return count_copies(self._readable.select(*TABLE, "values"))
+        return count_copies(split_if_large(self._readable.select(*TABLE, "values")))
 
     def landed_cells(self) -> DataFrame:
         """Every landed value, null included, as ``column_name`` and ``value``."""

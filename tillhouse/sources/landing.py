@@ -7,6 +7,7 @@ from tillhouse import storage
 from tillhouse.functions.text import inferred_type, named, respelled
 from tillhouse.operators.frames import sum_or_zero, union_all
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.sizing import split_if_large
 from tillhouse.sources.deliveries import REJECTS_SCHEMA, TABLE, Deliveries, values_as
 
 _LANDED_SCHEMA = (
@@ -52,8 +53,7 @@ class LandingZone:
     def column_counts(self) -> DataFrame:
         """Per stored column: lines read, rows landed, nulls and distinct non-null values."""
         column = [*TABLE, "place"]
-        cell = F.posexplode("values").alias("place", "text")
-        cells = self._rows().select(*TABLE, "n_copies", cell)
+        cells = self._cells()
         counts = cells.groupBy(*column).agg(
             sum_or_zero("n_copies").alias("n_read"),
             F.count("*").alias("n_rows"),
@@ -67,7 +67,7 @@ class LandingZone:
 
     def typed_profile(self) -> DataFrame:
         """Per stored column: its inferred type, rows, nulls, distinct values and numeric range."""
-        cells = self._rows().select(*TABLE, F.posexplode("values").alias("place", "text"))
+        cells = self._cells()
         number = F.when(F.col("text").rlike(r"\A-?[0-9.]+(E-[0-9]+)?\z"), F.col("text"))
         number = number.try_cast("double")
         figures = cells.groupBy(*TABLE, "place").agg(
@@ -107,6 +107,11 @@ class LandingZone:
     def _rows(self) -> DataFrame:
         return self._stored().where(F.col("n_copies").isNotNull())
 
+    def _cells(self) -> DataFrame:
+        """Rows are dealt out, not cells, so that a common value stays spread over the tasks."""
+        rows = split_if_large(self._rows(), *TABLE, "values")
+        return rows.select(*TABLE, "n_copies", F.posexplode("values").alias("place", "text"))
+
 
 def _with_inferred_types(headings: DataFrame, rows: DataFrame) -> list[DataFrame]:
     """The headings with their ``types``, and the rows that are distinct once respelled."""
