@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.builders import plan_of
 from tests.comparison import assert_rows
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -16,7 +17,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tillhouse.llm import near_dedup
+from tillhouse.llm import chosen_path, near_dedup
 from tillhouse.llm.chosen_path import plan_search
 from tillhouse.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from tillhouse.llm.shingles import link_sets, minwise_tokens, shingle_sets
@@ -127,3 +128,17 @@ def test_a_higher_recall_or_a_lower_similarity_takes_more_trees():
 
 def test_no_rows_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_large_nodes_meet_their_verdicts_once(spark, monkeypatch):
+    frontiers, branch = [], chosen_path._branch
+
+    def recording(frontier, branches):
+        frontiers.append(plan_of(frontier))
+        return branch(frontier, branches)
+
+    monkeypatch.setattr(chosen_path, "_branch", recording)
+    texts = [f"{prose(3, 40)} {prose(100 + n, 80)}" for n in range(120)]
+    docs = documents(spark, enumerate(texts))
+    assert_rows(near_duplicate_classes(docs, Similarity(85, small_node=24)), brute_force(texts, 85))
+    assert len(frontiers) > 1 and not any("Join" in plan for plan in frontiers)
