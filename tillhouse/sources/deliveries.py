@@ -134,7 +134,7 @@ class Deliveries:
         own = layouts.cast("map<int,array<int>>")[F.col("delivery_no")]
         # Rows that differ only in other columns are still different rows.
         delivered = self._readable.where(F.col("source_name") == source)
-        rows = delivered.select("delivery_no", "values").distinct()
+        rows = split_if_large(delivered.select("delivery_no", "values")).distinct()
         return rows.select(
             "delivery_no",
             *(F.get("values", own[place]).alias(name) for place, name in enumerate(required)),
