@@ -141,4 +141,39 @@ def test_large_nodes_meet_their_verdicts_once(spark, monkeypatch):
     texts = [f"{prose(3, 40)} {prose(100 + n, 80)}" for n in range(120)]
     docs = documents(spark, enumerate(texts))
     assert_rows(near_duplicate_classes(docs, Similarity(85, small_node=24)), brute_force(texts, 85))
-    assert len(frontiers) > 1 and not any("Join" in plan for plan in frontiers)
+    assert len(frontiers) == 1 and not any("Join" in plan for plan in frontiers)
+
+
+@pytest.fixture
+def levels(monkeypatch):
+    """The ids that each level of the trees branches, with the plan that reads them."""
+    seen, branch = [], chosen_path._branch
+
+    def recording(frontier, branches):
+        seen.append(({row.doc_id for row in frontier.collect()}, plan_of(frontier)))
+        return branch(frontier, branches)
+
+    monkeypatch.setattr(chosen_path, "_branch", recording)
+    return seen
+
+
+def test_pages_that_share_only_a_passage_enter_no_tree(spark, levels):
+    pages = [f"{prose(3, 40)} {prose(100 + n, 80)}" for n in range(120)]
+    texts = [*pages, edited(pages[7], 1, 1)]
+    docs = documents(spark, enumerate(texts))
+    assert_rows(near_duplicate_classes(docs, Similarity(85, small_node=24)), brute_force(texts, 85))
+    assert [ids for ids, _ in levels] == [{7, 120}]
+
+
+def test_pages_with_a_passage_and_a_twin_are_branched_from_stored_levels(spark, levels):
+    pages = [f"{prose(3, 40)} {prose(100 + n, 80)}" for n in range(60)]
+    texts = [*pages, *(f"{page} again" for page in pages)]
+    docs = documents(spark, enumerate(texts))
+    assert_rows(near_duplicate_classes(docs, Similarity(85, small_node=24)), brute_force(texts, 85))
+    assert len(levels) > 1 and not any("Join" in plan for _, plan in levels)
+
+
+def test_an_unrelated_text_under_the_same_id_costs_no_link(spark):
+    text = prose(1, 200)
+    docs = documents(spark, [(1, text), (2, edited(text, 1, 1)), (2, prose(2, 200))])
+    assert {row.component_id for row in near_duplicate_classes(docs).collect()} == {1}

@@ -5,7 +5,8 @@ selected token, that of their own value, so two documents stay together the long
 they are. A small node is compared exhaustively. So is a node whose members are so alike that
 branching would add pairs instead of parting them. Trees are repeated until the recall is reached.
 
-Candidates are groups, not pairs: their size is linear in the number of near copies.
+Candidates are groups, not pairs: their size is linear in the number of near copies. Documents that
+share too few tokens with all others together, such as one common passage, enter no tree.
 """
 
 from math import ceil, comb
@@ -19,6 +20,7 @@ from tillhouse.llm.expressions import shifted
 from tillhouse.llm.shingles import MINWISE_TOKENS
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.sizing import split_if_large
 from tillhouse.storage import materialize
 
 BRANCHES = 2
@@ -64,8 +66,9 @@ def candidate_groups(
     anchor is a group's smallest id, so what several trees find of one cluster falls together.
     """
     trees, agreeing = plan_search(similarity, recall)
+    sharing = _sharing_tokens(sketches.select("doc_id", "tokens"), agreeing)
     # The roots of all trees hold the same documents, so they are grown as one with more branches.
-    frontier = sketches.select(F.lit(0).cast("bigint").alias("node"), "doc_id", "tokens")
+    frontier = sharing.select(F.lit(0).cast("bigint").alias("node"), "doc_id", "tokens")
     branches, small, dense = trees * BRANCHES, [], []
     while True:
         members = _branch(frontier, branches)
@@ -83,6 +86,25 @@ def candidate_groups(
     return union_all([_compare_small_nodes(union_all(small), agreeing), *dense]).distinct()
 
 
+def _sharing_tokens(sketches: DataFrame, agreeing: int) -> DataFrame:
+    """The documents of which at least ``agreeing`` tokens occur in some other sketch too.
+
+    No other can agree with a partner on that many. Left in, the holders of a common passage would
+    follow it into both children of a node, level after level. This takes one count per token.
+    """
+    tokens = split_if_large(sketches).select("doc_id", F.posexplode("tokens"))
+    unshared = (
+        tokens.groupBy("pos", "col")
+        .agg(F.count("*").alias("n_owners"), F.min("doc_id").alias("doc_id"))
+        .where(F.col("n_owners") == 1)
+        .select("doc_id", F.lit(-1).alias("n_tokens"))
+    )
+    held = sketches.select("doc_id", F.lit(MINWISE_TOKENS).alias("n_tokens"))
+    shared = union_all([held, unshared]).groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"))
+    enough = materialize(shared.where(F.col("n_tokens") >= agreeing).select("doc_id"))
+    return materialize(sketches.join(enough, "doc_id", "left_semi"))
+
+
 def _branch(frontier: DataFrame, branches: int) -> DataFrame:
     """The members of the children that have more than one, with each child's size and anchor.
 
