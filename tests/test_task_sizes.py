@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tests.builders import deliveries_of, plan_of
 from tests.comparison import assert_rows, rows_of
 from tillhouse.models.marts import ORDER_GRAIN, orders_summary
+from tillhouse.operators import sizing
 from tillhouse.operators.cleaning import clean
+from tillhouse.sources import raw_csv
 from tillhouse.sources.deliveries import Deliveries
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.tables import read_sources
@@ -75,3 +77,23 @@ def test_deliveries_are_landed_and_counted_in_small_tasks(spark, deliveries, tmp
     counts = zone.column_counts().select("column_name", "n_read", "n_rows", "n_distinct")
     assert "REPARTITION_BY_NUM" in plan_of(counts)
     assert_rows(counts, [("country", ROWS + 10, ROWS, 1), ("customer_id", ROWS + 10, ROWS, ROWS)])
+
+
+def test_many_lines_are_parsed_in_small_tasks(deliveries, monkeypatch):
+    parsed, read_values = [], raw_csv.read_values
+
+    def recording(*arguments):
+        parsed.append(read_values(*arguments))
+        return parsed[-1]
+
+    monkeypatch.setattr(sizing, "ROW_GROUP_BYTES", 0)
+    monkeypatch.setattr(raw_csv, "read_values", recording)
+    cells = deliveries.landed_cells().groupBy("column_name").count()
+    assert_rows(cells, [("country", ROWS), ("customer_id", ROWS)])
+    assert_spread(*parsed, ROWS + 10)
+
+
+def test_stored_cells_get_the_names_of_their_own_table(spark):
+    files = [(1, "orders", "a,b", "1,2"), (2, "orders", "c", "3"), (2, "", "d", "4")]
+    cells = deliveries_of(spark, *files).parsed_once().landed_cells()
+    assert_rows(cells.select("column_name", "value"), list(zip("abcd", "1234")))

@@ -104,10 +104,22 @@ class Deliveries:
         return count_copies(split_if_large(self._readable.select(*TABLE, "values")))
 
     def landed_cells(self) -> DataFrame:
-        """Every landed value, null included, as ``column_name`` and ``value``."""
+        """Every landed value, null included, as ``column_name`` and ``value``.
+
+        A task buffers what it shuffles, and a parsed line is several times its text. So many lines
+        are dealt out before they are parsed, and get their column names only after the shuffles.
+        """
+        if self._stored is not None:
+            readable = self._readable
+        else:
+            lines = split_if_large(self.lines, "line_id")
+            readable = raw_csv.read_values(self.files_with_columns, lines, "columns")
+        rows = split_if_large(readable.select(*TABLE, "values")).distinct()
+        # An empty source name is read back from its folder as null.
+        table = F.struct("delivery_no", F.coalesce("source_name", F.lit("")))
+        names = self.schemas().select(table.alias("table"), "columns")
         cells = F.inline(F.arrays_zip("columns", "values")).alias("column_name", "value")
-        rows = split_if_large(self._readable.select(*TABLE, "columns", "values"), *TABLE, "values")
-        return rows.distinct().select(*TABLE, cells)
+        return rows.join(F.broadcast(names), table == names.table).select(*TABLE, cells)
 
     def landed_source(self, source: str, names: Sequence[str] | None = None) -> DataFrame:
         """A source's landed rows of every delivery, with the named or the required columns.
