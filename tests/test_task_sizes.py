@@ -1,5 +1,7 @@
 """A larger input gives a grouping more tasks, not larger ones."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tests.comparison import assert_rows, rows_of
 from tillhouse.models.marts import ORDER_GRAIN, orders_summary
 from tillhouse.operators import sizing
 from tillhouse.operators.cleaning import clean
+from tillhouse.quality.queries import check_row_count_between
 from tillhouse.sources import raw_csv
 from tillhouse.sources.deliveries import Deliveries
 from tillhouse.sources.landing import LandingZone
@@ -97,3 +100,12 @@ def test_stored_cells_get_the_names_of_their_own_table(spark):
     files = [(1, "orders", "a,b", "1,2"), (2, "orders", "c", "3"), (2, "", "d", "4")]
     cells = deliveries_of(spark, *files).parsed_once().landed_cells()
     assert_rows(cells.select("column_name", "value"), list(zip("abcd", "1234")))
+
+
+def test_the_volume_check_drops_repeats_in_small_tasks(spark, shop, orders, tmp_path):
+    for source in shop.keys() - {"orders"}:
+        store(shop[source].coalesce(1), str(tmp_path / f"shop_{source}.parquet"))
+    results = check_row_count_between(spark, str(tmp_path))
+    assert re.search(r"status#\d+, \d+\), REPARTITION_BY_NUM", plan_of(results))
+    of_orders = results.where("table_name = 'stg_orders'").select("observed", "status")
+    assert_rows(of_orders, [(float(ROWS), "PASS")])
