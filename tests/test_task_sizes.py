@@ -10,6 +10,8 @@ from tests.comparison import assert_rows, rows_of
 from tillhouse.models.marts import ORDER_GRAIN, orders_summary
 from tillhouse.operators import sizing
 from tillhouse.operators.cleaning import clean
+from tillhouse.plans import replay
+from tillhouse.plans.ingest import land_accepted
 from tillhouse.quality.queries import check_row_count_between
 from tillhouse.sources import raw_csv
 from tillhouse.sources.deliveries import Deliveries
@@ -109,3 +111,17 @@ def test_the_volume_check_drops_repeats_in_small_tasks(spark, shop, orders, tmp_
     assert re.search(r"status#\d+, \d+\), REPARTITION_BY_NUM", plan_of(results))
     of_orders = results.where("table_name = 'stg_orders'").select("observed", "status")
     assert_rows(of_orders, [(float(ROWS), "PASS")])
+
+
+def test_a_large_quarantine_is_judged_again_in_small_tasks(warehouse, shop, orders, monkeypatch):
+    land_accepted(warehouse, shop | {"orders": orders})
+    repaired, judge_rows = {}, replay.judge_rows
+
+    def recording(source, rows):
+        repaired[source] = rows
+        return judge_rows(source, rows)
+
+    monkeypatch.setattr(replay, "judge_rows", recording)
+    assert replay.replay_quarantine(warehouse)["orders"].count() == ROWS
+    assert "REPARTITION_BY_NUM" in plan_of(repaired["orders"])
+    assert_spread(repaired["orders"], ROWS)

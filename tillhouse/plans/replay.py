@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import DataError
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.sizing import split_if_large
 from tillhouse.plans.ingest import judge_rows, landed_table, quarantine_table
 from tillhouse.quality.suites import STAGING
 from tillhouse.schema import SOURCES
@@ -52,7 +53,7 @@ def replay_quarantine(
         records = [_repaired_values(held[source], *repair) for repair in repairs[source].items()]
         if warehouse.exists(repairs_table(source)):
             records.append(warehouse.pinned(repairs_table(source)))
-        tables[repairs_table(source)] = union_all(records).distinct()
+        tables[repairs_table(source)] = split_if_large(union_all(records)).distinct()
     warehouse.replace(tables, warehouse.origin(landed_table("orders")))
     return judged
 
@@ -78,10 +79,11 @@ def _repaired(label: Column, allowed: Sequence[str], aliases: Mapping[str, str])
 def _judge_again(source: str, held: DataFrame, repairs: Mapping[str, Column]) -> DataFrame:
     """A broken minimum stays broken, even if the number has too many digits to be read as text."""
     minimums = F.filter(F.split("reasons", ","), lambda reason: reason.startswith("min:"))
-    repaired = held.withColumns({**repairs, "_minimums": minimums}).drop("reasons").distinct()
+    repaired = held.withColumns({**repairs, "_minimums": minimums}).drop("reasons")
+    judged = judge_rows(source, split_if_large(repaired).distinct())
     reasons = F.array_union(F.array_remove(F.split("reasons", ","), ""), "_minimums")
     listed = F.array_join(F.sort_array(reasons), ",")
-    return materialize(judge_rows(source, repaired).withColumn("reasons", listed).drop("_minimums"))
+    return materialize(judged.withColumn("reasons", listed).drop("_minimums"))
 
 
 def _repaired_values(held: DataFrame, column: str, repaired: Column) -> DataFrame:
