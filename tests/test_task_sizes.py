@@ -11,7 +11,7 @@ from tillhouse.models.marts import ORDER_GRAIN, orders_summary
 from tillhouse.operators import sizing
 from tillhouse.operators.cleaning import clean
 from tillhouse.plans import replay
-from tillhouse.plans.ingest import land_accepted
+from tillhouse.plans.ingest import land_accepted, landed_table
 from tillhouse.quality.queries import check_row_count_between
 from tillhouse.sources import raw_csv
 from tillhouse.sources.deliveries import Deliveries
@@ -125,3 +125,23 @@ def test_a_large_quarantine_is_judged_again_in_small_tasks(warehouse, shop, orde
     assert replay.replay_quarantine(warehouse)["orders"].count() == ROWS
     assert "REPARTITION_BY_NUM" in plan_of(repaired["orders"])
     assert_spread(repaired["orders"], ROWS)
+
+
+@pytest.mark.parametrize("hot", ["-1", "null"])
+def test_keeping_keys_together_drops_only_repeats_and_spreads_a_hot_key(spark, one_split, hot):
+    rows = spark.range(ROWS).selectExpr("id AS `a.b`", f"if(id % 2 = 0, {hot}, id div 4) AS key")
+    cleaned = clean(one_split(rows.union(rows), "facts"), together="key")
+    assert_rows(cleaned, rows_of(rows))
+    sizes = rows_of(cleaned.groupBy(F.spark_partition_id()).count())
+    assert max(size for _, size in sizes) < ROWS / 8
+
+
+def test_the_accepted_lines_of_an_order_land_in_one_file(spark, warehouse, shop, one_split):
+    ids = ("id AS item_id", "id % 1000 AS order_id", "1L AS product_id")
+    lines = spark.range(ROWS).selectExpr(*ids, "1 AS quantity", "2.50 AS unit_price")
+    accepted, _ = land_accepted(warehouse, shop | {"order_items": one_split(lines, "lines")})
+    staged = warehouse.table(landed_table("order_items"))
+    places = set(rows_of(staged.select("order_id", F.input_file_name())))
+    assert accepted["order_items"] == ROWS and len({file for _, file in places}) > 20
+    # An order that is sampled twice passes for hot, and is spread.
+    assert len(places) < 1010
