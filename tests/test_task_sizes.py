@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import deliveries_of, plan_of
+from tests.builders import deliveries_of, plan_of, source_frame
 from tests.comparison import assert_rows, rows_of
 from tillhouse.models.marts import ORDER_GRAIN, orders_summary
 from tillhouse.operators import sizing
 from tillhouse.operators.cleaning import clean
 from tillhouse.plans import replay
 from tillhouse.plans.ingest import land_accepted, landed_table
+from tillhouse.quality import integrity
 from tillhouse.quality.queries import check_row_count_between
 from tillhouse.sources import raw_csv
 from tillhouse.sources.deliveries import Deliveries
@@ -145,3 +146,18 @@ def test_the_accepted_lines_of_an_order_land_in_one_file(spark, warehouse, shop,
     assert accepted["order_items"] == ROWS and len({file for _, file in places}) > 20
     # An order that is sampled twice passes for hot, and is spread.
     assert len(places) < 1010
+
+
+def test_only_the_rows_of_repeated_ids_are_compared(spark, shop, monkeypatch):
+    compared, conflicts = {}, integrity._conflicts
+
+    def recording(source, rows):
+        compared[source] = rows.count()
+        return conflicts(source, rows)
+
+    monkeypatch.setattr(integrity, "_conflicts", recording)
+    added = [(1, "UK", None, "retail"), (None, "FR", None, "vip"), (None, "DE", None, "vip")]
+    customers = shop["customers"].union(source_frame(spark, "customers", added))
+    found = integrity.key_conflicts(shop | {"customers": customers})
+    assert_rows(found, [("customers", 1, 2, "country,signup_date", 2)])
+    assert compared == {"customers": 2, "products": 0, "orders": 0, "order_items": 0}

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.models.marts import enriched_line_totals, weighted_orders
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.sizing import with_true_size
 from tillhouse.schema import SOURCES, id_column
 
 # Each relation looks for keys of its first source that its second source lacks.
@@ -50,9 +52,22 @@ def orphan_keys(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def key_conflicts(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Ids on several distinct rows, the columns in dispute and the rows that a join multiplies."""
-    conflicts = union_all(_conflicts(source, rows) for source, rows in sources.items())
-    uses = union_all(_key_uses(sources[source], keys) for source, keys in _FOREIGN_KEYS.items())
+    """Ids on several distinct rows, the columns in dispute and the rows that a join multiplies.
+
+    A count per id finds the repeated ones. Only their rows are compared, and their uses counted.
+    """
+    repeated = {id_column(source): _repeated_ids(source, rows) for source, rows in sources.items()}
+
+    def affected(source: str, key: str) -> DataFrame:
+        rows = sources[source]
+        return lookup_join(rows, repeated[key], key, "left_semi") if key in repeated else rows
+
+    conflicts = union_all(_conflicts(name, affected(name, id_column(name))) for name in sources)
+    uses = union_all(
+        _key_uses(affected(source, key), [key])
+        for source, keys in _FOREIGN_KEYS.items()
+        for key in keys
+    )
     referring = uses.groupBy("key_name", F.col("key_value").alias("row_id")).count()
     return conflicts.join(referring, ["key_name", "row_id"], "left").select(
         "table_name",
@@ -63,6 +78,12 @@ def key_conflicts(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _repeated_ids(source: str, rows: DataFrame) -> DataFrame:
+    key = id_column(source)
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    return with_true_size(counts.where(F.col("count") > 1).select(key))
+
+
 def _conflicts(source: str, rows: DataFrame) -> DataFrame:
     key, *attributes = SOURCES[source]
 
