@@ -148,6 +148,9 @@ def _compare_small_nodes(members: DataFrame, agreeing: int) -> DataFrame:
     """Compare the tokens of all pairs of each node, and group those that agree on enough."""
 
     def compare(batch: pa.Table) -> pa.Table:
+        # An id with several texts brings all of them into a node, so its rows are counted here.
+        _, node_of, counts = np.unique(batch["node"], return_inverse=True, return_counts=True)
+        batch = batch.drop_columns("size").append_column("size", pa.array(counts[node_of]))
         batch = batch.sort_by([(name, "ascending") for name in ("size", "node", "doc_id")])
         sizes, nodes, ids = (batch[name].to_numpy() for name in ("size", "node", "doc_id"))
         tokens = batch["tokens"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
